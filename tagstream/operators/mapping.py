@@ -10,13 +10,13 @@ from tagstream.operators.readings import named
 from tagstream.schemas import WINDOW_CLASSES
 
 
-def attach_names(readings: DataFrame, mapping: DataFrame) -> DataFrame:
+def attach_names(readings: DataFrame, mapping: DataFrame, small: bool | None = None) -> DataFrame:
     """One row per reading and mapping row of its ``tagno``; unmapped readings drop.
 
     A mapping from ``mapping_history`` is applied as of each reading's ``batch_time``.
     """
     names = mapping.withColumnRenamed("tagid", "tagno")
-    joined = lookup(readings, names, ["tagno"])
+    joined = lookup(readings, names, ["tagno"], small=small)
     if "valid_from" not in mapping.columns:
         return joined
     started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("batch_time"))

@@ -38,3 +38,48 @@ complete AS (
 SELECT a.tagname AS tag_a, b.tagname AS tag_b, corr(a.mean, b.mean) AS correlation
 FROM complete AS a JOIN complete AS b USING (hour_start)
 WHERE a.tagname < b.tagname GROUP BY 1, 2 HAVING correlation >= 0.95"""
+
+# The rows of the learned results, without their estimates.
+HELD_OUT_SAMPLES = """
+WITH trained AS (
+    SELECT model_id, avg(assay) AS baseline FROM lab_samples SEMI JOIN model_tags USING (model_id)
+    WHERE isfinite(assay) AND sampled_at < TIMESTAMP '2024-12-31 20:00:00'
+    GROUP BY model_id HAVING count(*) >= 20)
+SELECT sample_id, model_id, assay, baseline FROM lab_samples JOIN trained USING (model_id)
+WHERE sampled_at >= TIMESTAMP '2024-12-31 20:00:00'"""
+
+HELD_OUT_HOURS = f"""
+WITH {ARCHIVE},
+means AS (
+    SELECT tagname, date_trunc('hour', processed_at) AS hour_start, avg(number) AS actual
+    FROM numbers GROUP BY ALL),
+trained AS (
+    SELECT tagname, avg(actual) AS baseline FROM means
+    WHERE hour_start < TIMESTAMP '2024-12-31 20:00:00' GROUP BY tagname HAVING count(*) >= 12)
+FROM means JOIN trained USING (tagname) WHERE hour_start >= TIMESTAMP '2024-12-31 20:00:00'"""
+
+_CELLS = f"""{ARCHIVE},
+inputs AS (SELECT model_id, tagname, min(slot) AS slot FROM model_tags GROUP BY ALL),
+cells AS (
+    SELECT tagname, time_bucket(INTERVAL 10 MINUTES, processed_at) AS interval_start,
+        avg(number) AS cell
+    FROM numbers GROUP BY ALL)"""
+
+CELLS_TO_ESTIMATE = f"""
+WITH {_CELLS},
+visible AS (FROM inputs JOIN cells USING (tagname) WHERE (epoch(interval_start) / 600 + slot) % 10 <> 0),
+baselines AS (SELECT model_id, tagname, avg(cell) AS baseline FROM visible GROUP BY ALL),
+intervals AS (SELECT DISTINCT model_id, interval_start FROM inputs JOIN cells USING (tagname))
+SELECT model_id, tagname, interval_start, cell AS actual, baseline
+FROM baselines JOIN intervals USING (model_id)
+ANTI JOIN visible USING (model_id, tagname, interval_start)
+LEFT JOIN cells USING (tagname, interval_start)"""
+
+# What the operating modes and the anomaly scores are learned from.
+STANDARDISED_CELLS = f"""
+WITH {_CELLS},
+scaling AS (
+    SELECT tagname, avg(cell) AS center, stddev_pop(cell) AS scale
+    FROM cells GROUP BY tagname HAVING {varies("cell")})
+SELECT model_id, tagname, interval_start, (cell - center) / scale AS z
+FROM inputs JOIN cells USING (tagname) JOIN scaling USING (tagname)"""

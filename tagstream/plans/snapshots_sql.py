@@ -97,3 +97,14 @@ stretches AS (
 SELECT tagname, (SELECT count(*) FROM batches) AS batches,
     coalesce(sum(filled), 0)::BIGINT AS filled, coalesce(max(gap), 0) AS longest_gap
 FROM listed LEFT JOIN stretches USING (tagname) GROUP BY tagname"""
+
+# What each model's wide table holds, whatever its columns are called.
+DISCOVERED_COLUMNS = f"""
+WITH {ARCHIVE}, {averages_at("batches")},
+cells AS (
+    SELECT model_id, tagname, t, sum(avg) AS feature
+    FROM averages JOIN (SELECT DISTINCT model_id, tagname FROM model_tags) USING (tagname)
+    GROUP BY ALL),
+sizes AS (SELECT model_id, count(DISTINCT t) AS snapshots FROM cells GROUP BY model_id)
+SELECT model_id, tagname, min(t) AS first_seen, snapshots, count(*) AS filled, avg(feature) AS avg
+FROM cells JOIN sizes USING (model_id) GROUP BY ALL"""

@@ -2,6 +2,16 @@
 
 from tagstream.plans.sql_parts import ARCHIVE
 
+# The compaction's report without its number of files.
+COMPACTED_PARTITIONS = f"""
+WITH {ARCHIVE},
+kept AS (
+    SELECT year, month, day, hour, min(processed_at) AS processed_at, count(*) AS copies
+    FROM typed GROUP BY year, month, day, hour, tagname, timestamp1, value, confidence)
+SELECT year, month, day, hour, sum(copies)::BIGINT AS rows_before, count(*) AS rows_after,
+    count(DISTINCT processed_at) AS batches_after
+FROM kept GROUP BY ALL"""
+
 ARCHIVE_RETENTION_ROLLUP = f"""
 WITH {ARCHIVE},
 expired AS (

@@ -5,12 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream runs the same plans every minute; this keeps all of their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, time_zone: str = "UTC", config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without ``master`` the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tagstream").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tagstream").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(config or {})).getOrCreate(), time_zone)
@@ -36,6 +44,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a stage with much work per byte, which Spark would merge into too few."""
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffled, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

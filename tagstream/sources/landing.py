@@ -5,6 +5,7 @@ copied or are played back, a name like ``20250101T024426.000000Z_<percent-encode
 it instead. Files must appear at once, by rename or upload.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 from uuid import uuid4
@@ -21,7 +22,7 @@ from tagstream.sources.tag_xml import cut_pieces, scan_pieces
 FILE_COLUMNS = ("stored_name", "file_name", "arrived_at")
 
 # Larger files are read in parallel splits instead of as one string.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _STAMPED_NAME = r"\A(\d{8}T\d{6}\.\d{6}Z)_(.*)\z"
 
@@ -64,7 +65,7 @@ def read_pieces(
         .where(F.col("source.file_size") > whole_file_bytes)
         .select(*_source_columns(F.col("source")), "piece")
     )
-    return cut_pieces(small).unionByName(large)
+    return cut_pieces(small, spread=False).unionByName(large)
 
 
 def empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def deliver(files: DataFrame, landing_dir: str) -> None:
 
     def write(name: str, micros: int, content: bytes) -> None:
         stamp = f"{from_micros(micros):%Y%m%dT%H%M%S.%fZ}"
-        encoded_name = quote(name, safe="").replace("._COPYING_", "%2E_COPYING_")
+        # Spark would take other endings for a compression format or for an unfinished copy.
+        encoded_name = re.sub(r"\.(?!xml$)", "%2E", quote(name, safe=""))
         partial = f"{root}/.{uuid4().hex}"
         with file_system.open_output_stream(partial, compression=None) as stream:
             stream.write(content)

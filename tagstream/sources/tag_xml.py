@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tagstream.functions.parsing import with_parsed
 from tagstream.schemas import TAG_ELEMENT
+from tagstream.session import task_count
 from tagstream.sources.concat import concatenate
 from tagstream.sources.storage import Folder
 from tagstream.sources.workspace import OwnFolder
@@ -26,21 +27,28 @@ _CONTENT = (
 # Captures what follows "<tag" without consuming it, so a damaged element hides no other.
 _ELEMENT_REST = rf"(?s){TAG_START}(?=({_ATTRIBUTES}(?:/>|>{_CONTENT}{TAG_END})))"
 
+_PIECES_PER_CHUNK = 200
+
 _DAMAGE = "_damaged text"
 _PARSER_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 
-def cut_pieces(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per ``piece``; every file keeps at least one row."""
+def cut_pieces(files: DataFrame, spread: bool = True) -> DataFrame:
+    """Replace ``content`` by one row per ``piece``; every file keeps at least one row.
+
+    With ``spread``, the pieces of a large file go to many tasks. A small file's stay together, so
+    that sums per file still combine before their shuffle.
+    """
     kept = [name for name in files.columns if name != "content"]
     parts = with_parsed(files, parts=F.split("content", TAG_END))
     numbered = parts.select(*kept, F.size("parts").alias("count"), "parts").select(
         *kept, "count", F.posexplode("parts").alias("position", "part")
     )
+    if spread:
+        chunk = F.floor(F.col("position") / _PIECES_PER_CHUNK)
+        numbered = numbered.repartition(task_count(files.sparkSession), "file_name", chunk)
     ending = F.when(F.col("position") < F.col("count") - 1, TAG_END).otherwise("")
-    return numbered.repartition(*kept, "position").select(
-        *kept, F.concat("part", ending).alias("piece")
-    )
+    return numbered.select(*kept, F.concat("part", ending).alias("piece"))
 
 
 def scan_pieces(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
