@@ -69,6 +69,11 @@ def partition_start() -> Column:
     return F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0))
 
 
+def partition_hour() -> Column:
+    """``partition_start`` in epoch seconds."""
+    return F.unix_seconds(partition_start())
+
+
 def partition_date() -> Column:
     """The date on which an archive row was processed."""
     return F.make_date("year", "month", "day")

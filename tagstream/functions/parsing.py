@@ -1,14 +1,18 @@
-"""Read numbers and times out of the text that devices send. Bad text gives null, never an error."""
+"""Read numbers and times out of the text that devices send. Bad text gives null, not an error."""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The devices' clock format, with or without leading zeros, and the exact shape that it must have.
-DEVICE_TIME_FORMAT = "M/d/yyyy H:m:s"
-DEVICE_TIME_SHAPE = r"\A\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d?:\d\d?\z"
+# A device's clock is M/d/yyyy H:m:s. Nearly all devices send it with leading zeros.
+DEVICE_TIME_SHAPE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d?:\d\d?)\z"
+PADDED_TIME_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d\z"
 
 # Spark's cast alone would also accept "NaN", "1d", hexadecimal floats and outer control characters.
 DECIMAL_SHAPE = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# The usual case, which is too short to overflow.
+SHORT_DECIMAL_SHAPE = r"\A-?\d{1,99}+\.?\d{0,99}+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -16,17 +20,33 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+@cache
 def to_number(column: str = "value") -> Column:
     """The finite decimal number in a text column. Negative zero becomes zero."""
     text = F.col(column)
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_SHAPE) & is_finite(number), number + 0.0)
+    valid = text.rlike(SHORT_DECIMAL_SHAPE) | (text.rlike(DECIMAL_SHAPE) & is_finite(number))
+    return F.when(valid, number + 0.0)
 
 
+@cache
 def to_device_time(column: str = "timestamp1") -> Column:
-    """The device's clock as a timestamp in the session's time zone."""
+    """The device's clock as a timestamp in the session's time zone.
+
+    The text is put in ISO order and cast, which is much faster than parsing it by a pattern.
+    """
     text = F.col(column)
-    return F.when(text.rlike(DEVICE_TIME_SHAPE), F.try_to_timestamp(text, F.lit(DEVICE_TIME_FORMAT)))
+    month, day, year, time = (
+        F.substring(text.cast("binary"), start, length).cast("string")
+        for start, length in ((1, 2), (4, 2), (7, 4), (11, 9))
+    )
+    padded = F.concat(year, F.lit("-"), month, F.lit("-"), day, time)
+    reordered = F.regexp_replace(text, DEVICE_TIME_SHAPE, "$3-$1-$2$4")
+    return (
+        F.when(text.rlike(PADDED_TIME_SHAPE), padded)
+        .when(text.rlike(DEVICE_TIME_SHAPE), reordered)
+        .try_cast("timestamp")
+    )
 
 
 def to_processed_at(column: str = "processed_timestamp") -> Column:

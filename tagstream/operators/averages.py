@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.clock import MINUTE, instant
 from tagstream.functions.parsing import to_device_time, to_number, with_parsed
-from tagstream.operators.joins import lookup
+from tagstream.operators.joins import Dimension, lookup
 from tagstream.operators.readings import distinct_readings, named, numeric
 from tagstream.schemas import LOOKBACK_CLASS, READING_KEY, WINDOW_CLASSES
 from tagstream.sources.workspace import materialize
 
 
-def tag_windows(description: DataFrame, classes: Sequence[int] | None = WINDOW_CLASSES) -> DataFrame:
+def tag_windows(
+    description: DataFrame, classes: Sequence[int] | None = WINDOW_CLASSES
+) -> DataFrame:
     """The distinct windows of each tag among ``classes``; with None, all of positive length."""
     wanted = F.col("windowsec") > 0 if classes is None else F.col("windowsec").isin(*classes)
     return named(description).where(wanted).select("tagname", "windowsec").distinct()
@@ -31,7 +33,7 @@ def _in_window(device_time: Column, as_of: datetime | None, strict: bool) -> Col
 
 
 def trailing_averages(
-    rows: DataFrame, windows: DataFrame, as_of: datetime | None, strict: bool = False
+    rows: DataFrame, windows: DataFrame | Dimension, as_of: datetime | None, strict: bool = False
 ) -> DataFrame:
     """Per tag and window: ``avg`` and ``n`` of its numbers, ``future_n`` of them stamped ahead.
 

@@ -3,7 +3,8 @@
 A side is broadcast only after it has been measured. Otherwise the rows of hot keys are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,20 +70,31 @@ def salted_join(
     return left.join(right.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """A table that many rows are joined to, and whether it is ``small`` enough to broadcast."""
+
+    rows: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, table: "DataFrame | Dimension") -> "Dimension":
+        """Measure a table, unless that has been done."""
+        return table if isinstance(table, cls) else cls(table, fits_broadcast(table))
+
+    def reduced(self, reduce: Callable[[DataFrame], DataFrame]) -> "Dimension":
+        """A selection or summary of the rows, which need not be measured again."""
+        return Dimension(reduce(self.rows), self.small)
+
+
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    small: bool | None = None,
+    facts: DataFrame, dimension: DataFrame | Dimension, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows to a table that describes their keys.
-
-    ``small`` passes on an earlier ``fits_broadcast`` of the dimension or of a superset of it.
-    """
-    if fits_broadcast(dimension) if small is None else small:
-        return facts.join(F.broadcast(dimension), list(on), how)
-    return salted_join(facts, dimension, on, how)
+    """Join many rows to a table that describes their keys: by broadcast if it fits, else salted."""
+    dimension = Dimension.of(dimension)
+    if dimension.small:
+        return facts.join(F.broadcast(dimension.rows), list(on), how)
+    return salted_join(facts, dimension.rows, on, how)
 
 
 def fan_out(rows: DataFrame, subscribers: DataFrame, on: Sequence[str], by: str) -> DataFrame:

@@ -8,20 +8,13 @@ from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import reduce
 from itertools import takewhile
-from operator import and_, or_
+from math import floor
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.clock import (
-    HOUR,
-    hour_of,
-    instant,
-    partition_start,
-    partition_values,
-    steps,
-    time_span,
-)
+from tagstream.functions.clock import HOUR, hour_of, instant, partition_hour, steps, time_span
 from tagstream.functions.parsing import to_processed_at
 from tagstream.schemas import LOOKBACK_HOURS, PARTITION_COLUMNS
 
@@ -31,11 +24,11 @@ _AGES = range(LOOKBACK_HOURS + 1)
 def _in_hours(as_of: datetime, ages: Iterable[int]) -> Column:
     """Compares the partition columns with constants, so Spark prunes folders and row groups."""
 
-    def in_hour(age: int) -> Column:
-        values = partition_values(F.timestamp_seconds(F.unix_seconds(instant(as_of)) - age * HOUR))
-        return reduce(and_, (F.col(name) == value for name, value in values.items()))
+    def in_hour(age: int) -> str:
+        time = f"timestamp_seconds({floor(as_of.timestamp()) - age * HOUR})"
+        return " AND ".join(f"{part} = {part}({time})" for part in PARTITION_COLUMNS)
 
-    return reduce(or_, map(in_hour, ages), F.lit(False))
+    return F.expr(" OR ".join(map(in_hour, ages)) or "false")
 
 
 def _unbroken(ages: Collection[int]) -> Iterable[int]:
@@ -58,11 +51,16 @@ def lookback(archive: DataFrame, as_of: datetime | None) -> DataFrame:
         return archive.where(F.lit(False))
     known = archive.where(to_processed_at() <= instant(as_of))
     partitions = known.where(_in_hours(as_of, _AGES)).select(*PARTITION_COLUMNS).distinct()
-    age = (hour_of(instant(as_of)) - F.unix_seconds(partition_start())) / HOUR
+    age = (hour_of(instant(as_of)) - partition_hour()) / HOUR
     ages = {row[0] for row in partitions.select(age.cast("int")).collect()}
     return known.where(_in_hours(as_of, _unbroken(ages)))
 
 
+def reachable_from(archive: DataFrame, first: datetime | None) -> DataFrame:
+    """The partitions that any snapshot from the instant ``first`` on could read."""
+    return archive.where(partition_hour() >= hour_of(instant(first)) - LOOKBACK_HOURS * HOUR)
+
+
 def seen_from_later_hours(hourly: DataFrame) -> DataFrame:
     """Repeat each ``clock_hour``'s row for every hour that looks back on it, ``age`` hours later."""
     aged = hourly.withColumn("age", F.explode(F.lit(list(_AGES))))
@@ -71,14 +69,14 @@ def seen_from_later_hours(hourly: DataFrame) -> DataFrame:
 
 def hours_read(has_rows: Column) -> Column:
     """Aggregates ``seen_from_later_hours`` to the number of hours before the first empty one."""
-    filled = F.collect_list(F.when(has_rows, F.col("age")))
+    filled = F.collect_set(F.when(has_rows, F.col("age")))
     return F.array_min(F.array_except(F.lit([*_AGES, len(_AGES)]), filled))
 
 
 def lookback_reach(archive: DataFrame) -> DataFrame:
-    """Per clock hour, empty ones included: how many hours and rows its look-back reads and misses."""
+    """Per clock hour, empty ones included: the hours and rows its look-back reads and misses."""
     partitions = archive.groupBy(*PARTITION_COLUMNS).count()
-    hourly = partitions.select(F.unix_seconds(partition_start()).alias("clock_hour"), "count")
+    hourly = partitions.select(partition_hour().alias("clock_hour"), "count")
     counts = [F.sum(F.when(F.col("age") == age, F.col("count")).otherwise(0)) for age in _AGES]
     reach = (
         seen_from_later_hours(hourly)

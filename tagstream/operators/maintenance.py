@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from tagstream.functions.clock import partition_start
 from tagstream.functions.parsing import to_device_time, to_number, to_processed_at, with_parsed
 from tagstream.operators.joins import equal_on, lookup
-from tagstream.operators.readings import count_copies, distinct_readings, named
-from tagstream.schemas import ARCHIVE_DATA, DATA_COLUMNS, LOOKBACK_HOURS, PARTITION_COLUMNS, READING_KEY
+from tagstream.operators.readings import count_copies, distinct_readings, named, reading_hash
+from tagstream.schemas import (
+    ARCHIVE_DATA,
+    DATA_COLUMNS,
+    LOOKBACK_HOURS,
+    PARTITION_COLUMNS,
+    READING_KEY,
+)
 from tagstream.session import settings
 from tagstream.sources.archive import (
     Archive,
+    gathered,
     hour_folder,
     hour_folder_start,
     partitioned_writer,
@@ -28,12 +35,16 @@ _DEVICE_HOUR_FORMAT = "yyyy-MM-dd-HH"
 
 
 def merge_new(archive: Archive, named_readings: DataFrame) -> DataFrame:
-    """Append the first copy of each reading that the archive doesn't hold, and return those rows."""
-    earliest = F.min(F.struct("batch_time", "tagno")).alias("earliest")
-    offered = named_readings.groupBy(*READING_KEY).agg(earliest)
-    held = distinct_readings(archive.read())
-    new = offered.join(held, equal_on(offered, held, READING_KEY), "anti")
-    rows = materialize(to_archive_rows(new.select(*READING_KEY, "earliest.*")))
+    """Append the first copy of each reading that the archive doesn't hold; gives those rows."""
+    offered = materialize(count_copies(to_archive_rows(named_readings)))
+    # Only rows with a device time that is on offer can be copies, so few are shuffled.
+    clock = F.xxhash64("timestamp1").alias("clock")
+    stored = archive.read().select(*READING_KEY, clock)
+    held = distinct_readings(lookup(stored, offered.select(clock).distinct(), ["clock"], "semi"))
+
+    offered, held = (rows.withColumn("digest", reading_hash()) for rows in (offered, held))
+    new = offered.join(held, equal_on(offered, held, ["digest", *READING_KEY]), "anti")
+    rows = materialize(to_archive_rows(new.withColumn("batch_time", to_processed_at())))
     archive.append(rows)
     return rows
 
@@ -42,13 +53,14 @@ def compact(archive: Archive, hours: list[str] | None = None, task_bytes: str =
     """Rewrite partitions as few files, keeping each reading's earliest row in each.
 
     Copies in other partitions stay, since they outlast the first in the look-back. So no snapshot
-    changes. ``task_bytes`` of shuffled rows go into one file.
+    changes. ``task_bytes`` of shuffled rows go into one file, sorted by tag so that a reader of a
+    few tags can skip the rest.
     """
     finish_replacement(archive.folder)
     rows = archive.read(hours)
-    kept = count_copies(rows, *PARTITION_COLUMNS).drop("copies")
+    kept = gathered(count_copies(rows, *PARTITION_COLUMNS).drop("copies"))
     with settings(archive.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
-        archive.replace(rows, kept)
+        archive.replace(rows, kept.sortWithinPartitions(*PARTITION_COLUMNS, "tagname"))
 
 
 def partition_sizes(archive: Archive) -> DataFrame:
@@ -63,7 +75,7 @@ def partition_sizes(archive: Archive) -> DataFrame:
 
 
 def hourly_summaries(rows: DataFrame) -> DataFrame:
-    """Per partition and tag: the row count, and count, sum and extremes of its distinct readings."""
+    """Per partition and tag: its rows, and the count, sum and extremes of its distinct readings."""
     readings = rows.groupBy(*PARTITION_COLUMNS, *READING_KEY).count()
     summaries = (
         with_parsed(readings, number=to_number())
@@ -99,13 +111,14 @@ def name_changes(rows: DataFrame, mapping: DataFrame, *within: str) -> DataFrame
     )
     names = named(mapping).select(F.col("tagid").alias("tagno"), "tagname").distinct()
     per_id = names.groupBy("tagno").agg(F.count("*").alias("names"), F.min("tagname").alias("name"))
-    current = names.select("tagno", F.col("tagname").alias("old_name"), F.lit(True).alias("current"))
+    current = names.withColumnRenamed("tagname", "old_name").withColumn("current", F.lit(True))
     status = (
         F.when(F.col("current"), "current")
         .when(F.col("names") == 1, "renamed")
         .when(F.col("names") > 1, "ambiguous")
         .otherwise("orphan")
     )
+    new_name = F.when(status == "renamed", F.col("name")).otherwise(F.col("old_name"))
     return (
         lookup(stored, per_id, ["tagno"], "left")
         .join(current, ["tagno", "old_name"], "left")
@@ -113,7 +126,7 @@ def name_changes(rows: DataFrame, mapping: DataFrame, *within: str) -> DataFrame
             *within,
             "tagno",
             "old_name",
-            F.when(status == "renamed", F.col("name")).otherwise(F.col("old_name")).alias("new_name"),
+            new_name.alias("new_name"),
             status.alias("status"),
             "row_count",
         )
@@ -139,7 +152,8 @@ def refresh_names(archive: Archive, mapping: DataFrame) -> DataFrame:
 def write_by_device_hour(rows: DataFrame, path: str) -> DataFrame:
     """Copy rows into ``device_hour=`` folders by when they were taken, and open the copy."""
     hour = F.coalesce(F.date_format(to_device_time(), _DEVICE_HOUR_FORMAT), F.lit(UNREADABLE))
-    partitioned_writer(rows.select(*DATA_COLUMNS, hour.alias("device_hour")), ["device_hour"])(path)
+    copy = gathered(rows.select(*DATA_COLUMNS, hour.alias("device_hour")), ["device_hour"])
+    partitioned_writer(copy, ["device_hour"])(path)
     return rows.sparkSession.read.schema(f"{ARCHIVE_DATA}, device_hour string").parquet(path)
 
 

@@ -5,23 +5,48 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.clock import MINUTE, next_batch
 from tagstream.functions.names import to_column_name
-from tagstream.operators.joins import lookup
+from tagstream.operators.joins import Dimension, lookup
 from tagstream.operators.readings import named
 from tagstream.schemas import WINDOW_CLASSES
 
 
-def attach_names(readings: DataFrame, mapping: DataFrame, small: bool | None = None) -> DataFrame:
+def _by_tagno(mapping: DataFrame | Dimension) -> Dimension:
+    return Dimension.of(mapping).reduced(lambda rows: rows.withColumnRenamed("tagid", "tagno"))
+
+
+def _in_force(mapping: Dimension) -> Column:
+    """Whether a joined mapping row holds at ``batch_time``. A plain mapping always does."""
+    if "valid_from" not in mapping.rows.columns:
+        return F.lit(True)
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("batch_time"))
+    return started & (F.col("valid_to").isNull() | (F.col("batch_time") < F.col("valid_to")))
+
+
+def attach_names(readings: DataFrame, mapping: DataFrame | Dimension) -> DataFrame:
     """One row per reading and mapping row of its ``tagno``; unmapped readings drop.
 
     A mapping from ``mapping_history`` is applied as of each reading's ``batch_time``.
     """
-    names = mapping.withColumnRenamed("tagid", "tagno")
-    joined = lookup(readings, names, ["tagno"], small=small)
-    if "valid_from" not in mapping.columns:
-        return joined
-    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("batch_time"))
-    running = F.col("valid_to").isNull() | (F.col("batch_time") < F.col("valid_to"))
-    return joined.where(started & running).drop("valid_from", "valid_to")
+    names = _by_tagno(mapping)
+    joined = lookup(readings, names, ["tagno"])
+    return joined.where(_in_force(names)).drop("valid_from", "valid_to")
+
+
+def count_mapped(sizes: DataFrame, mapping: DataFrame | Dimension, *per: str) -> DataFrame:
+    """Total rows of ``tagno`` and a number of ``readings`` by the columns ``per``.
+
+    Adds how many of them ``attach_names`` drops as ``unmapped``, and the ``named_rows`` it gives.
+    """
+    matches = Dimension.of(mapping).reduced(
+        lambda rows: rows.groupBy(*rows.drop("tagname").columns).count()
+    )
+    readings = F.col("readings")
+    offered = sizes.select(*per, readings, readings.alias("unmapped"), F.lit(0).alias("named_rows"))
+    mapped = attach_names(sizes, matches).select(
+        *per, F.lit(0), -readings, readings * F.col("count")
+    )
+    totals = [F.sum(name).alias(name) for name in ("readings", "unmapped", "named_rows")]
+    return offered.union(mapped).groupBy(*per).agg(*totals)
 
 
 def listed_only(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -29,19 +54,19 @@ def listed_only(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return lookup(rows, listed.select("tagname").distinct(), ["tagname"], "semi")
 
 
-def unmapped_tags(readings: DataFrame, mapping: DataFrame) -> DataFrame:
+def unmapped_tags(elements: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per id that the mapping lacks: the readings lost, and the files that brought them."""
-    per_file = readings.groupBy("tagno", "file_name", "arrived_at").count()
-    ids = mapping.select(F.col("tagid").alias("tagno"))
+    sizes = elements.withColumn("readings", F.size("tagdata")).where(F.col("readings") > 0)
+    ids = mapping.select(F.col("tagid").alias("tagno")).distinct()
     return (
-        per_file.groupBy("tagno")
+        lookup(sizes.select("tagno", "file_name", "arrived_at", "readings"), ids, ["tagno"], "anti")
+        .groupBy("tagno")
         .agg(
-            F.sum("count").alias("readings"),
-            F.count("*").alias("files"),
+            F.sum("readings").alias("readings"),
+            F.count_distinct("file_name").alias("files"),
             F.min("arrived_at").alias("first_arrival"),
             F.max("arrived_at").alias("last_arrival"),
         )
-        .transform(lookup, ids.distinct(), ["tagno"], "anti")
     )
 
 
@@ -63,7 +88,8 @@ def mapping_history(mapping: DataFrame, edits: DataFrame, batch_seconds: int = M
 
     Null bounds are open. An id has at most one version per batch, however often it is edited.
     """
-    versions = _latest_edits(edits, "tagid", next_batch("edited_at", batch_seconds).alias("valid_from"))
+    valid_from = next_batch("edited_at", batch_seconds).alias("valid_from")
+    versions = _latest_edits(edits, "tagid", valid_from)
     successor = F.lead("valid_from").over(Window.partitionBy("tagid").orderBy("valid_from"))
     edited = named(versions.select("tagid", "tagname", "valid_from", successor.alias("valid_to")))
     first_edits = edits.groupBy("tagid").agg(

@@ -4,7 +4,7 @@ Copies are removed by aggregating on the whole reading, so a busy tag spreads ov
 much-repeated reading shrinks before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.parsing import to_device_time, to_number, to_processed_at, with_parsed
@@ -22,11 +22,17 @@ def first_copies(archive: DataFrame, *within: str) -> DataFrame:
     return archive.groupBy(*within, *READING_KEY).agg(earliest)
 
 
+def reading_hash() -> Column:
+    """A 64-bit digest of a reading. The hash skips nulls, so their places are hashed as well."""
+    return F.xxhash64(*READING_KEY, *(F.isnull(name) for name in READING_KEY))
+
+
 def count_copies(archive: DataFrame, *within: str) -> DataFrame:
     """The earliest row of each reading, per value of ``within``, and its number of ``copies``."""
     earliest = F.min(F.struct(to_processed_at().alias("at"), "processed_timestamp", "tagno"))
+    # Spark sorts to aggregate text. With a digest in front it rarely has to compare whole keys.
     return (
-        archive.groupBy(*within, *READING_KEY)
+        archive.groupBy(reading_hash().alias("digest"), *within, *READING_KEY)
         .agg(earliest.alias("earliest"), F.count("*").alias("copies"))
         .select("*", "earliest.tagno", "earliest.processed_timestamp")
         .select(*DATA_COLUMNS, *within, "copies")

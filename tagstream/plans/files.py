@@ -46,7 +46,7 @@ def xml_tag_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def xml_ingest_to_archive(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None
 ) -> DataFrame:
-    """Parse a folder of files, name the readings and append them to the hour-partitioned archive."""
+    """Parse a folder of files, name the readings and append them to the hourly archive."""
     plant = PlantTables(spark, data_dir)
     archive = Archive(spark, archive_dir or scratch(spark, "archive"))
     readings = flatten(parse_pieces(_landed_pieces(plant)))
@@ -93,14 +93,15 @@ def keyword_line_groups(
 def unmapped_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose readings the ingest would drop because the mapping lacks them."""
     plant = PlantTables(spark, data_dir)
-    return unmapped_tags(file_readings(plant.files), plant.mapping)
+    return unmapped_tags(parse_pieces(cut_pieces(plant.files)), plant.mapping)
 
 
 def listed_tag_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive only the readings of tags that some model uses."""
     plant = PlantTables(spark, data_dir)
     named = _named(file_readings(plant.files), listed_only(plant.mapping, plant.model_tags))
-    archive = Archive.copy_of(to_archive_rows(named))
+    archive = Archive.in_scratch(spark)
+    archive.append(to_archive_rows(named))
     return archive.read().select("tagno", *READING_KEY, to_processed_at().alias("batch_time"))
 
 

@@ -6,7 +6,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagstream.plans import configuration, files, models, quality, signals, snapshots, streams, upkeep
+from tagstream.plans import (
+    configuration,
+    files,
+    models,
+    quality,
+    signals,
+    snapshots,
+    streams,
+    upkeep,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 

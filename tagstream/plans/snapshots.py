@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tagstream.operators.averages import beside_averages, tag_windows, trailing_averages
 from tagstream.operators.batches import BatchCalendar, batch_times, last_batch_of_each_hour
-from tagstream.operators.lookback import latest_batch_time, lookback, lookback_reach
+from tagstream.operators.lookback import latest_batch_time, lookback, lookback_reach, reachable_from
 from tagstream.operators.replay import late_corrections, replay_averages, tag_coverage
 from tagstream.operators.snapshot import only_tags, replay_snapshots, snapshot_at, snapshot_schema
 from tagstream.operators.vectors import model_cells, model_vectors, sample_vectors
@@ -28,13 +28,13 @@ def archive_wide_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     The table orders its columns alphabetically, which the write by name does not mind.
     """
     plant = PlantTables(spark, data_dir)
-    archive = Archive.copy_of(plant.archive)
+    now = latest_batch_time(plant.archive)
+    archive = Archive.copy_of(reachable_from(plant.archive, now))
     schema = snapshot_schema(WANTED_TAGS)
     table = Table.in_scratch(spark, "snapshots")
     table.create(StructType(sorted(schema, key=lambda field: field.name)))
 
-    recent = archive.read_recent()
-    table.append(snapshot_at(recent, plant.description, WANTED_TAGS, latest_batch_time(recent)))
+    table.append(snapshot_at(archive.read_recent(), plant.description, WANTED_TAGS, now))
     return table.read(schema.names)
 
 

@@ -10,6 +10,17 @@ PARTITION_COLUMNS = ("year", "month", "day", "hour")
 ARCHIVE_DATA = ", ".join(f"{name} string" for name in DATA_COLUMNS)
 ARCHIVE = ", ".join([ARCHIVE_DATA, *(f"{name} int" for name in PARTITION_COLUMNS)])
 
+# The plant's tables. A mapping edit replaces all rows of its id, and a null name removes the id.
+TABLES = {
+    "tag_archive": ARCHIVE,
+    "tag_files": "file_name string, arrived_at timestamp, content string",
+    "tag_mapping": "tagid string, tagname string",
+    "tag_description": "tagname string, windowsec int",
+    "mapping_edits": "edit_id long, tagid string, tagname string, edited_at timestamp",
+    "model_tags": "model_id long, slot int, tagname string",
+    "lab_samples": "sample_id long, model_id long, sampled_at timestamp, assay double",
+}
+
 # Rows equal in these columns are copies of one reading, whatever their id and processing time.
 READING_KEY = ("tagname", "timestamp1", "value", "confidence")
 

@@ -13,6 +13,18 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DEFAULTS = {
+    # Lets a task take a thousand landing files of a few kilobytes, instead of thirty.
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
+# Spark's sizes for splits and shuffle blocks suit a cluster, and leave a single machine idle.
+_ONE_MACHINE_DEFAULTS = {
+    "parquet.block.row.count.limit": "50000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(
     master: str | None = None, time_zone: str = "UTC", config: Mapping[str, str] | None = None
@@ -29,10 +41,9 @@ def configure(spark: SparkSession, time_zone: str = "UTC") -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", time_zone)
     cores = str(spark.sparkContext.defaultParallelism)
     # Spark would otherwise look up each small landing file in a task of its own.
-    defaults = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    defaults = _DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = cores
-        defaults["spark.sql.files.openCostInBytes"] = "128k"
+        defaults |= _ONE_MACHINE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -23,9 +23,14 @@ def to_archive_rows(named_readings: DataFrame) -> DataFrame:
     )
 
 
+def gathered(rows: DataFrame, columns: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
+    """Bring each partition's rows together, for few and large files. Tasks share a large one."""
+    return rows.hint("rebalance", *columns)
+
+
 def partitioned_writer(rows: DataFrame, columns: Sequence[str] = PARTITION_COLUMNS) -> Write:
-    """Appends few, large files per partition; a large partition is shared among tasks."""
-    return rows.hint("rebalance", *columns).write.mode("append").partitionBy(*columns).parquet
+    """Appends one file for each task and partition that it has rows of."""
+    return rows.write.mode("append").partitionBy(*columns).parquet
 
 
 def hour_folder(time: Column) -> Column:
@@ -45,11 +50,16 @@ class Archive:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession) -> "Archive":
+        """An empty archive of this run's own."""
+        return cls(spark, scratch(spark, "archive"))
+
     @classmethod
     def copy_of(cls, rows: DataFrame) -> "Archive":
-        """Store archive rows in scratch space."""
-        archive = cls(rows.sparkSession, scratch(rows.sparkSession, "archive"))
-        archive.append(rows)
+        """Store another archive's rows in scratch space. They lie hour by hour already."""
+        archive = cls.in_scratch(rows.sparkSession)
+        partitioned_writer(rows)(archive.folder.uri)
         return archive
 
     def hours(self) -> list[str]:
@@ -73,14 +83,15 @@ class Archive:
         oldest = hour_of(instant(first)) - LOOKBACK_HOURS * HOUR
         hours = F.sequence(oldest, hour_of(instant(last)), F.lit(HOUR))
         names = F.transform(hours, lambda hour: hour_folder(F.timestamp_seconds(hour)))
-        return self.read(self.spark.range(1).select(F.array_distinct(names)).first()[0])
+        return self.read(self.spark.sql("VALUES (0)").select(F.array_distinct(names)).first()[0])
 
     def append(self, rows: DataFrame, once_as: str | None = None) -> None:
         """Add rows. Appends under the same name ``once_as`` take effect only once."""
+        write = partitioned_writer(gathered(rows))
         if once_as is None:
-            partitioned_writer(rows)(self.folder.uri)
+            write(self.folder.uri)
         else:
-            append_once(self.folder, once_as, partitioned_writer(rows))
+            append_once(self.folder, once_as, write)
 
     def replace(self, old_rows: DataFrame, new_rows: DataFrame) -> None:
         """Swap the files behind a ``read`` for new rows; files appended since then stay."""

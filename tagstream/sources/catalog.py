@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tagstream.functions.names import quoted
 from tagstream.operators.joins import equal_on
-from tagstream.sources.archive import partitioned_writer
+from tagstream.sources.archive import gathered, partitioned_writer
 from tagstream.sources.workspace import OwnFolder, Versions, materialize, scratch, unique_name
 
 _VERSIONS_SUFFIX = ".versions"
@@ -83,10 +83,13 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, in the place of stored ones with the same keys. Safe to repeat."""
+        if not self.exists():
+            self.append(rows)
+            return
         rows = materialize(rows)
         stored = self._partitions_of(rows)
         same_key = equal_on(stored, rows, keys)
-        if not stored.inputFiles() or stored.join(rows, same_key, "semi").isEmpty():
+        if stored.isEmpty() or stored.join(rows, same_key, "semi").isEmpty():
             self.append(rows)
         else:
             kept = stored.join(rows, same_key, "anti")
@@ -115,7 +118,7 @@ class Table:
         version = OwnFolder(self.spark, home, "version")
         rows = rows.to(self.read().schema.toNullable())
         if partitioning:
-            partitioned_writer(rows, partitioning)(version.uri)
+            partitioned_writer(gathered(rows, partitioning), partitioning)(version.uri)
             partitions = version.glob("*=*")
             self._point_partitions(version, partitions)
             self._versions.add(version, partitions)
@@ -133,7 +136,8 @@ class Table:
         for column in self._details().get("partition_columns", []):
             values = rows.select(F.col(column).cast("string")).distinct().collect()
             kind = stored.schema[column].dataType
-            stored = stored.where(F.col(column).isin([F.lit(row[0]).cast(kind) for row in values]))
+            touched = [F.lit(row[0]).cast(kind) for row in values]
+            stored = stored.where(F.col(column).isin(touched))
         return stored
 
     def _point_partitions(self, version: OwnFolder, partitions: list[str]) -> None:

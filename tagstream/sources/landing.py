@@ -24,6 +24,8 @@ FILE_COLUMNS = ("stored_name", "file_name", "arrived_at")
 # Larger files are read in parallel splits instead of as one string.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+_COMPRESSED_NAME = r"\.(gz|bz2|deflate)\z"
 _STAMPED_NAME = r"\A(\d{8}T\d{6}\.\d{6}Z)_(.*)\z"
 
 
@@ -49,20 +51,27 @@ def read_pieces(
     streaming: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The XML pieces of all non-empty files, beside ``FILE_COLUMNS``."""
+    """The XML pieces of all non-empty files, beside ``FILE_COLUMNS``.
+
+    Small files are fetched as bytes, which costs a fraction of opening each as text. Large and
+    compressed ones are streamed, so no file has to fit into memory.
+    """
 
     def reader():
         return spark.readStream if streaming else spark.read
 
+    def is_small(file: Column) -> Column:
+        return (file["file_size"] <= whole_file_bytes) & ~file["file_name"].rlike(_COMPRESSED_NAME)
+
     small = (
         reader()
-        .text(landing_dir, wholetext=True)
-        .where(F.col("_metadata.file_size") <= whole_file_bytes)
-        .select(*_source_columns(F.col("_metadata")), F.col("value").alias("content"))
+        .load(landing_dir, format="binaryFile", schema=_WHOLE_FILE)
+        .where(is_small(F.col("_metadata")))
+        .select(*_source_columns(F.col("_metadata")), F.col("content").cast("string"))
     )
     large = (
         scan_pieces(reader(), landing_dir)
-        .where(F.col("source.file_size") > whole_file_bytes)
+        .where(~is_small(F.col("source")))
         .select(*_source_columns(F.col("source")), "piece")
     )
     return cut_pieces(small, spread=False).unionByName(large)
@@ -108,8 +117,8 @@ def deliver(files: DataFrame, landing_dir: str) -> None:
             stream.write(content)
         file_system.move(partial, f"{root}/{stamp}_{encoded_name}")
 
-    content = F.col("content").cast("binary")
-    _for_each(files.select("file_name", F.unix_micros("arrived_at").alias("micros"), content), write)
+    arrival = F.unix_micros("arrived_at").alias("micros")
+    _for_each(files.select("file_name", arrival, F.col("content").cast("binary")), write)
 
 
 def move_consumed(files: DataFrame, landing_dir: str, consumed_dir: str) -> None:

@@ -22,7 +22,7 @@ def _move_in(folder: Folder, staged: str) -> None:
 
 
 def append_once(folder: Folder, name: str, write: Write) -> bool:
-    """Add files to a folder once per ``name``, and tell whether it was this call that wrote them."""
+    """Add files to a folder once per ``name``, and tell whether this call wrote them."""
     ready = f"_appended/{name}"
     is_first = not folder.exists(ready)
     if is_first:

@@ -3,21 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tagstream.schemas import TABLES
 from tagstream.session import configure
 from tagstream.sources.workspace import unique_name
 
-TABLE_NAMES = (
-    "tag_archive",
-    "tag_files",
-    "tag_mapping",
-    "tag_description",
-    "mapping_edits",
-    "model_tags",
-    "lab_samples",
-)
-
 # The inputs of the plant's main model, in the order of its input table.
 WANTED_TAGS = tuple(f"U1.AI{number}.PV" for number in range(101, 129))
 
@@ -30,9 +20,7 @@ class PlantTables:
         self._data_dir = data_dir
 
     def read(self, name: str) -> DataFrame:
-        frame = self.spark.read.parquet(f"{self._data_dir}/{name}.parquet")
-        zoneless = [column for column, kind in frame.dtypes if kind == "timestamp_ntz"]
-        return frame.withColumns({column: F.col(column).cast("timestamp") for column in zoneless})
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self._data_dir}/{name}.parquet")
 
     def register(self, name: str) -> str:
         """Make a table known to the session's catalog and return its name there."""

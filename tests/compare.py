@@ -8,12 +8,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tagstream.sources.tables import TABLE_NAMES
+from tagstream.schemas import TABLES
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
+        for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
