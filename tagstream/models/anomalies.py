@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.parsing import with_parsed
 from tagstream.functions.vectors import dot, squared_distance
-from tagstream.models.patterns import PATTERN_WEIGHT
 from tagstream.operators.groups import Columns, map_groups
 from tagstream.operators.joins import lookup
 from tagstream.operators.skew import hot_keys, with_share
+from tagstream.operators.vectors import VECTOR_WEIGHT
 from tagstream.sources.workspace import materialize
 
 # Smaller scores are floating-point error.
@@ -32,7 +32,7 @@ def principal_components(patterns: DataFrame, components: int) -> DataFrame:
         _, vectors = np.linalg.eigh(total.reshape(int(np.sqrt(total.size)), -1))
         return {"loadings": [vectors[:, -components:].tolist()]}
 
-    hot = hot_keys(patterns, ["model_id"], PATTERN_WEIGHT)
+    hot = hot_keys(patterns, ["model_id"], VECTOR_WEIGHT)
     shares = with_share(patterns, hot, "model_id", "interval_start").select("model_id", "share", "features")
     parts = map_groups(shares, ["model_id", "share"], _scatter, "scatter array<double>")
     return map_groups(parts.drop("share"), ["model_id"], leading, "loadings array<array<double>>")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.parsing import with_parsed
 from tagstream.functions.vectors import squared_distance
-from tagstream.models.patterns import PATTERN_WEIGHT
 from tagstream.operators.groups import Columns, map_groups
 from tagstream.operators.joins import lookup
 from tagstream.operators.skew import hot_keys, split_hot, with_share
+from tagstream.operators.vectors import VECTOR_WEIGHT
 from tagstream.sources.workspace import materialize
 
 RESTARTS = 6
@@ -78,7 +78,7 @@ def find_modes(patterns: DataFrame, modes: int = 4) -> DataFrame:
         best = min(fits, key=lambda centers: _distances(points, centers).min(axis=1).sum())
         return {"mode_id": np.arange(len(best)), "center": best}
 
-    hot = hot_keys(patterns, ["model_id"], PATTERN_WEIGHT)
+    hot = hot_keys(patterns, ["model_id"], VECTOR_WEIGHT)
     first_share = with_share(patterns, hot, "model_id", "interval_start").where(F.col("share") == 0)
     returns = "mode_id int, center array<double>"
     centers = _gather(map_groups(first_share, ["model_id"], fit, returns, ["interval_start"]))

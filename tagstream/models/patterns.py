@@ -13,9 +13,6 @@ from tagstream.sources.workspace import materialize
 
 INTERVAL_SECONDS = 10 * MINUTE
 
-# A pattern has about this many numbers, which counts when deciding how many of them fit a task.
-PATTERN_WEIGHT = 10
-
 
 def interval_cells(archive: DataFrame, model_tags: DataFrame) -> DataFrame:
     """Each model tag's mean, its ``cell``, per ``interval_start``."""

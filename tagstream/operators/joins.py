@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructField
 
 from tagstream.operators.skew import hot_keys
 
@@ -25,14 +25,17 @@ def equal_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[
     return [left[name].eqNullSafe(right[name]) for name in columns]
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        variable = F.octet_length(field.name)
-    elif isinstance(field.dataType, AtomicType):
-        return F.lit(_FIELD_BYTES)
-    else:
-        variable = 2 * F.octet_length(F.to_json(field.name))
-    return F.coalesce(variable, F.lit(0)) + _FIELD_BYTES
+def _has_fixed_width(kind: DataType) -> bool:
+    return isinstance(kind, AtomicType) and not isinstance(kind, StringType | BinaryType)
+
+
+def _variable_bytes(field: StructField) -> Column:
+    kind = field.dataType
+    if isinstance(kind, AtomicType):
+        return F.octet_length(field.name)
+    if isinstance(kind, ArrayType) and _has_fixed_width(kind.elementType):
+        return F.array_size(field.name) * _FIELD_BYTES
+    return 2 * F.octet_length(F.to_json(field.name))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -41,8 +44,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     File sizes won't do for this: a table of repeated rows compresses to almost nothing.
     """
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = sum(map(_field_bytes, frame.schema), F.lit(_ROW_BYTES).cast("long"))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    fixed = F.count("*") * (_ROW_BYTES + _FIELD_BYTES * len(frame.schema))
+    variable = [field for field in frame.schema if not _has_fixed_width(field.dataType)]
+    sizes = frame.agg(fixed, *(F.sum(_variable_bytes(field)) for field in variable)).first()
+    return sum(size or 0 for size in sizes) <= limit
 
 
 def salted_join(

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagstream.functions.parsing import to_processed_at
 from tagstream.operators.averages import beside_averages, tag_windows, trailing_averages
 from tagstream.operators.batches import BatchCalendar, batch_times, last_batch_of_each_hour
 from tagstream.operators.lookback import latest_batch_time, lookback, lookback_reach, reachable_from
 from tagstream.operators.replay import late_corrections, replay_averages, tag_coverage
 from tagstream.operators.snapshot import only_tags, replay_snapshots, snapshot_at, snapshot_schema
-from tagstream.operators.vectors import model_cells, model_vectors, sample_vectors
+from tagstream.operators.vectors import model_vectors, sample_vectors, tag_features
 from tagstream.schemas import ARCHIVE_DATA, DATA_COLUMNS, LOOKBACK_CLASS, WINDOW_CLASSES
 from tagstream.sources.archive import Archive
 from tagstream.sources.catalog import Table
@@ -144,7 +145,10 @@ def discovered_column_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
     """
     plant = PlantTables(spark, data_dir)
     tables = ModelTables(spark, scratch(spark, "model_tables"))
-    inputs = plant.model_tags.select("model_id", "tagname").distinct()
     for instalment in split_by_time(batch_times(plant.archive), F.col("batch_time")):
-        tables.append(model_cells(plant.archive, plant.description, inputs, instalment.rows))
+        known = plant.archive.where(to_processed_at() <= instalment.until)
+        rows = reachable_from(known, instalment.after)
+        calendar = BatchCalendar(rows, instalment.rows)
+        features = tag_features(rows, plant.description, plant.model_tags, calendar)
+        tables.append(features, plant.model_tags)
     return tables.describe()

@@ -4,6 +4,7 @@ Every model has other columns, so Spark's writer would need a job per model. Her
 are rows of a registry, and each task writes the tables of its models: one job serves them all.
 """
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 import numpy as np
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagstream.functions.clock import DAY, MICROS, floor_to
+from tagstream.functions.clock import DAY, MICROS, MINUTE, floor_to
 from tagstream.functions.names import quoted, to_column_name
 from tagstream.operators.groups import Columns, map_groups
-from tagstream.operators.joins import lookup
+from tagstream.operators.joins import lookup, salted_join
 from tagstream.sources.catalog import Table
 from tagstream.sources.storage import Folder, is_hidden, task_file_system
 from tagstream.sources.workspace import materialize
@@ -26,10 +27,21 @@ COLUMN = "model_id long, tagname string, column_name string, position int, first
 
 
 def _data_files(file_system: arrow_fs.FileSystem, folder: str) -> list[arrow_fs.FileInfo]:
+    """A table's files, which are named after their first and last time in epoch microseconds."""
     listing = file_system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
     return [file for file in listing if not is_hidden(file.base_name)]
 
 
+def _pivot(times: np.ndarray, series: Iterable[tuple[str, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Lay named series of times and values side by side."""
+    columns = {"datetimeval": pa.array(times, pa.timestamp("us", "UTC"))}
+    for name, own_times, values in series:
+        cells = np.full(len(times), np.nan)
+        cells[np.searchsorted(times, own_times)] = values
+        columns[name] = pa.array(cells, from_pandas=True)
+    return pa.table(columns)
+
+
 class ModelTables:
     """The tables lie in ``model-<id>`` below ``path``, their registry in ``columns``."""
 
@@ -42,80 +54,83 @@ class ModelTables:
         """The registry. A column keeps its name and ``position`` for good."""
         return self.spark.read.schema(COLUMN).parquet(self._folder / "columns")
 
-    def append(self, cells: DataFrame) -> None:
-        """Add snapshots, given as ``model_id``, ``datetimeval``, ``tagname`` and ``feature``.
+    def append(self, features: DataFrame, model_tags: DataFrame) -> None:
+        """Add rows of ``tagname``, ``datetimeval`` and ``feature`` to the models that list the tag.
 
         Snapshots come in time order. Those that a table holds already are passed over, so an
         interrupted append can be repeated.
         """
-        cells = materialize(cells.select("model_id", "datetimeval", "tagname", "feature"))
-        self._register_new_tags(cells)
-        file_system, root = task_file_system(self._folder.uri)
-
-        def write(model, micros, column_name, feature) -> Columns:
-            folder = f"{root}/model-{model[0]}"
-            new = np.ones(len(micros), bool)
-            for file in _data_files(file_system, folder):
-                first, last = map(int, file.base_name.removesuffix(".parquet").split("_"))
-                new &= (micros < first) | (micros > last)
-            times, row = np.unique(micros[new], return_inverse=True)
-            if len(times):
-                names = pa.array(column_name[new]).dictionary_encode()
-                values = np.full((len(names.dictionary), len(times)), np.nan)
-                values[names.indices.to_numpy(), row] = feature[new]
-                arrays = [pa.array(column, from_pandas=True) for column in values]
-                wide = pa.table(
-                    [pa.array(times, pa.timestamp("us", "UTC")), *arrays],
-                    names=["datetimeval", *names.dictionary.to_pylist()],
-                )
-                partial = f"{folder}/.{uuid4().hex}"
-                file_system.create_dir(folder)
-                pq.write_table(wide, partial, filesystem=file_system)
-                file_system.move(partial, f"{folder}/{times[0]}_{times[-1]}.parquet")
-            return {"written": [len(times)]}
-
+        # A tag's day travels to its models as one row, which is far cheaper than cell by cell.
         micros = F.unix_micros("datetimeval")
-        names = self.columns().select("model_id", "tagname", "column_name")
-        rows = lookup(cells, names, ["model_id", "tagname"]).select(
-            "model_id",
-            floor_to(micros, DAY * MICROS).alias("day"),
-            F.col("model_id").alias("model"),
-            micros.alias("micros"),
-            "column_name",
-            "feature",
+        points = F.collect_list(F.struct(micros.alias("micros"), "feature"))
+        days = materialize(
+            features.groupBy("tagname", floor_to(micros, DAY * MICROS).alias("day")).agg(
+                F.min("datetimeval").alias("first_seen"),
+                points["micros"].alias("micros"),
+                points["feature"].alias("values"),
+            )
         )
-        written = map_groups(rows, ["model_id", "day"], write, "written long")
-        written.write.format("noop").mode("append").save()
+        seen = days.groupBy("tagname").agg(F.min("first_seen").alias("first_seen"))
+        inputs = model_tags.select("model_id", "tagname").distinct()
+        self._register_new_tags(lookup(inputs, seen, ["tagname"]))
+        names = self.columns().select("model_id", "tagname", "column_name")
+        self._write(salted_join(names, days, ["tagname"], weight=DAY // MINUTE))
 
-    def _register_new_tags(self, cells: DataFrame) -> None:
+    def _register_new_tags(self, seen: DataFrame) -> None:
         known = self.columns()
-        seen = cells.groupBy("model_id", "tagname").agg(F.min("datetimeval").alias("first_seen"))
         new = seen.join(known, ["model_id", "tagname"], "anti")
         seniority = [F.asc_nulls_last("position"), "first_seen", "tagname"]
         plain = to_column_name()
-        rank = F.row_number().over(Window.partitionBy("model_id", F.lower(plain)).orderBy(*seniority))
+        in_model = Window.partitionBy("model_id").orderBy(*seniority)
+        same_name = Window.partitionBy("model_id", F.lower(plain)).orderBy(*seniority)
+        is_free = (F.row_number().over(same_name) == 1) & ~plain.isin("datetimeval", "")
         # A tag whose name is taken gets a suffix; its values must not mix with another tag's.
         suffixed = F.concat_ws("_", plain, F.substring(F.sha2("tagname", 256), 1, 12))
         placed = known.unionByName(new, allowMissingColumns=True).select(
             "model_id",
             "tagname",
-            F.when((rank == 1) & ~plain.isin("datetimeval", ""), plain).otherwise(suffixed).alias("column_name"),
-            F.row_number().over(Window.partitionBy("model_id").orderBy(*seniority)).alias("position"),
+            F.when(is_free, plain).otherwise(suffixed).alias("column_name"),
+            F.row_number().over(in_model).alias("position"),
             "first_seen",
             F.col("column_name").isNull().alias("is_new"),
         )
         placed.where("is_new").drop("is_new").write.mode("append").parquet(self._folder / "columns")
 
+    def _write(self, days: DataFrame) -> None:
+        file_system, root = task_file_system(self._folder.uri)
+
+        def write(model, column_name, micros, values) -> Columns:
+            folder = f"{root}/model-{model[0]}"
+            times = np.unique(np.concatenate(micros))
+            new = np.ones(len(times), bool)
+            for file in _data_files(file_system, folder):
+                first, last = map(int, file.base_name.removesuffix(".parquet").split("_"))
+                new &= (times < first) | (times > last)
+            if new.any():
+                wide = _pivot(times, zip(column_name, micros, values)).filter(new)
+                partial = f"{folder}/.{uuid4().hex}"
+                file_system.create_dir(folder)
+                pq.write_table(wide, partial, filesystem=file_system)
+                file_system.move(partial, f"{folder}/{times[new][0]}_{times[new][-1]}.parquet")
+            return {"written": [new.sum()]}
+
+        model = F.col("model_id").alias("model")
+        rows = days.select("model_id", "day", model, "column_name", "micros", "values")
+        written = map_groups(rows, ["model_id", "day"], write, "written long")
+        written.write.format("noop").mode("append").save()
+
     def schema(self, model_id: int) -> StructType:
         """One model's columns, in the order in which their tags first reported."""
         schema = StructType().add("datetimeval", "timestamp")
-        for column in self.columns().where(F.col("model_id") == model_id).orderBy("position").collect():
+        own = self.columns().where(F.col("model_id") == model_id)
+        for column in own.orderBy("position").collect():
             schema.add(column.column_name, "double")
         return schema
 
     def read(self, model_id: int) -> DataFrame:
         """One model's table. Rows from before a column was added have null there."""
-        return self.spark.read.schema(self.schema(model_id)).parquet(self._folder / f"model-{model_id}")
+        path = self._folder / f"model-{model_id}"
+        return self.spark.read.schema(self.schema(model_id)).parquet(path)
 
     def register(self, model_id: int, name: str) -> Table:
         """Show one model's table in the catalog, or add the columns found since the last call."""
@@ -140,10 +155,15 @@ class ModelTables:
                     values = wide[column_name[index]].drop_null().to_numpy()
                     filled[index] += len(values)
                     total[index] += values.sum()
-            snapshots = np.full(len(model), rows)
-            return {"column_name": column_name, "snapshots": snapshots, "filled": filled, "avg": total / filled}
+            return {
+                "column_name": column_name,
+                "snapshots": np.full(len(model), rows),
+                "filled": filled,
+                "avg": total / filled,
+            }
 
         columns = self.columns()
         asked = columns.select("model_id", F.col("model_id").alias("model"), "column_name")
         returns = "column_name string, snapshots long, filled long, avg double"
-        return columns.join(map_groups(asked, ["model_id"], measure, returns), ["model_id", "column_name"])
+        measured = map_groups(asked, ["model_id"], measure, returns)
+        return columns.join(measured, ["model_id", "column_name"])

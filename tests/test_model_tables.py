@@ -19,9 +19,11 @@ def test_a_new_tag_adds_a_column_and_a_repeated_append_adds_nothing(spark, tmp_p
     tables, name = ModelTables(spark, str(tmp_path)), unique_name("model")
 
     def append(*cells):
-        rows = [(model, (NOON + minutes(at)).replace(tzinfo=UTC), *rest) for model, at, *rest in cells]
+        noon = NOON.replace(tzinfo=UTC)
+        rows = [(model, noon + minutes(at), *rest) for model, at, *rest in cells]
         schema = "model_id long, datetimeval timestamp, tagname string, feature double"
-        tables.append(spark.createDataFrame(rows, schema))
+        frame = spark.createDataFrame(rows, schema)
+        tables.append(frame.drop("model_id"), frame.select("model_id", "tagname"))
 
     first = [(1, 0, "Z.PV", 1.0), (2, 0, "datetimeval", 5.0)]
     append(*first)
