@@ -52,7 +52,7 @@ def hourly_forecast(archive: DataFrame, train_before: datetime) -> DataFrame:
                 "latest": earlier("closing"),
                 "training_hours": F.count(in_training("actual")).over(tag),
                 "baseline": F.avg(in_training("actual")).over(tag),
-                "level": F.median(in_training("median")).over(tag),
+                "usual": F.median(in_training("median")).over(tag),
                 "unit": F.coalesce(F.median(in_training("change")).over(tag), F.lit(0.0)),
             }
         )
@@ -61,7 +61,7 @@ def hourly_forecast(archive: DataFrame, train_before: datetime) -> DataFrame:
     def relative(value: Column) -> Column:
         return F.try_divide(value - F.col("latest"), F.col("unit"))
 
-    inputs = [earlier("median"), earlier("closing", 2), earlier("median", 2), F.col("level")]
+    inputs = [earlier("median"), earlier("closing", 2), earlier("median", 2), F.col("usual")]
     rows = materialize(
         history.withColumns(
             {
@@ -76,7 +76,7 @@ def hourly_forecast(archive: DataFrame, train_before: datetime) -> DataFrame:
     label = F.when(is_finite(F.col("label")), F.col("label")).otherwise(0.0)
     model = ridge.fit(rows.where(training & F.col("latest").isNotNull()).withColumn("label", label))
     forecast = F.col("latest") + F.col("unit") * F.col("predicted")
-    candidates = forecast, F.col("level"), F.lit(0.0)
+    candidates = forecast, F.col("usual"), F.lit(0.0)
     return ridge.predict(rows.where(~training), model).select(
         "tagname",
         "hour_start",

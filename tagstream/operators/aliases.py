@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.operators.joins import fits_broadcast, lookup
+from tagstream.operators.joins import Dimension, lookup
 from tagstream.operators.skew import group_rows
 from tagstream.sources.workspace import materialize
 
@@ -29,9 +29,9 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their ``component``, where they have one."""
-    small = fits_broadcast(labels)
+    small = Dimension.of(labels).small
     for column in columns:
-        found = lookup(rows, labels.toDF(column, "label"), [column], "left", small)
+        found = lookup(rows, Dimension(labels.toDF(column, "label"), small), [column], "left")
         rows = found.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
     return rows
 
