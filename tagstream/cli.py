@@ -1,12 +1,13 @@
 """The command line: ``python -m tagstream``, or ``spark-submit`` with ``__main__.py``."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.operators import maintenance
 from tagstream.operators.snapshot import replay_snapshots
@@ -14,15 +15,34 @@ from tagstream.plans.index import all_plans
 from tagstream.session import build_session
 from tagstream.sources.archive import Archive
 from tagstream.sources.catalog import Table, read_table
+from tagstream.sources.feed import Feed
+from tagstream.streaming import monitors
+from tagstream.streaming.dedup import start_dedup
 from tagstream.streaming.ingest import Ingest, IngestConfig
 from tagstream.streaming.snapshots import snapshot_job
-
-
-def _session(options: argparse.Namespace) -> SparkSession:
+from tagstream.streaming.window_averages import start_window_averages
+
+_HELP = {
+    "archive": "the folder of the hourly Parquet archive",
+    "checkpoint": "a folder for this job's progress; keep it to resume",
+    "consumed": "the folder to which consumed files are moved",
+    "description-table": "the table of tagname and windowsec (in minutes)",
+    "feed": "the folder that carries new archive rows from the ingest to the monitors",
+    "landing": "the folder in which XML files arrive",
+    "mapping-table": "the table of tagid and tagname",
+    "output": "the folder to which results are appended as Parquet",
+    "snapshot-table": "the model's input table; it is created if absent",
+    "summary-table": "the table of hourly summaries; it is created if absent",
+    "table": "the table of results; it is created if absent",
+    "tags": "the names of the model's inputs, in the order of its columns",
+}
+
+
+def _session(options: Namespace) -> SparkSession:
     return build_session(options.master, options.time_zone)
 
 
-def _main_job(options: argparse.Namespace, one_clock: bool) -> Ingest:
+def _main_job(options: Namespace, **mode) -> Ingest:
     start_at = options.start_at
     if start_at and not start_at.tzinfo:
         start_at = start_at.replace(tzinfo=ZoneInfo(options.time_zone))
@@ -33,59 +53,99 @@ def _main_job(options: argparse.Namespace, one_clock: bool) -> Ingest:
         checkpoint_dir=options.checkpoint,
         mapping_table=options.mapping_table,
         edits_table=options.edits_table,
+        feed_dir=options.feed,
         batch_seconds=options.batch_seconds,
         time_zone=options.time_zone,
         start_at=start_at,
         remember_seconds=options.remember_seconds,
-        one_clock=one_clock,
+        **mode,
     )
     return snapshot_job(
-        _session(options), config, options.description_table, options.tags, options.snapshot_table
+        _session(options),
+        config,
+        options.description_table,
+        options.tags,
+        options.snapshot_table,
+        options.strict,
     )
 
 
-def _stream(options: argparse.Namespace) -> None:
+def _stream(options: Namespace) -> None:
     """Ingest arriving files and write a snapshot for every batch time."""
-    job = _main_job(options, one_clock=False)
+    job = _main_job(options, max_files=options.max_files)
     if options.once:
         job.run_available()
     else:
         job.start().awaitTermination()
 
 
-def _catch_up(options: argparse.Namespace) -> None:
+def _catch_up(options: Namespace) -> None:
     """Ingest all waiting files as one batch, write one snapshot, and stop."""
     _main_job(options, one_clock=True).run_available()
 
 
-def _backfill(options: argparse.Namespace) -> None:
+def _backfill(options: Namespace) -> None:
     """Rebuild the snapshot of every batch in the archive."""
     spark = _session(options)
+    rows = Archive(spark, options.archive).read()
     description = read_table(spark, options.description_table)
-    snapshots = replay_snapshots(Archive(spark, options.archive).read(), description, options.tags)
+    snapshots = replay_snapshots(rows, description, options.tags, strict=options.strict)
     Table(spark, options.snapshot_table).upsert(snapshots, ["datetimeval"])
 
 
-def _compact(options: argparse.Namespace) -> None:
+def _follow(options: Namespace, start: Callable[..., StreamingQuery], *targets) -> None:
+    rows = Feed(_session(options), options.feed).stream()
+    seconds = None if options.once else options.batch_seconds
+    start(rows, *targets, options.checkpoint, trigger_seconds=seconds).awaitTermination()
+
+
+def _dedup(options: Namespace) -> None:
+    """Pass on each reading of the feed once, remembering readings for four hours."""
+    _follow(options, start_dedup, options.output)
+
+
+def _late_readings(options: Namespace) -> None:
+    """Set aside the readings of the feed that arrive out of order for their tag."""
+    _follow(options, monitors.start_late_readings, options.output)
+
+
+def _smooth(options: Namespace) -> None:
+    """Keep an exponentially smoothed value for each tag of the feed."""
+    _follow(options, monitors.start_smoothing, options.output)
+
+
+def _silence_alerts(options: Namespace) -> None:
+    """Open an alert when a tag of the feed falls silent, and close it when the tag returns."""
+    alerts = Table(_session(options), options.table, partition_column="heard_on")
+    _follow(options, monitors.start_silence_alerts, options.description_table, alerts)
+
+
+def _window_averages(options: Namespace) -> None:
+    """Average each tag of the feed over back-to-back windows of its own length."""
+    averages = Table(_session(options), options.table, partition_column="period")
+    _follow(options, start_window_averages, options.description_table, averages)
+
+
+def _compact(options: Namespace) -> None:
     """Rewrite the archive's partitions as few files, without repeats."""
     maintenance.compact(Archive(_session(options), options.archive), options.hours)
 
 
-def _roll_up(options: argparse.Namespace) -> None:
+def _roll_up(options: Namespace) -> None:
     """Replace the partitions beyond the look-back by hourly summaries."""
     spark = _session(options)
     summaries = Table(spark, options.summary_table)
     maintenance.roll_up_expired(Archive(spark, options.archive), summaries)
 
 
-def _refresh_names(options: argparse.Namespace) -> None:
+def _refresh_names(options: Namespace) -> None:
     """Bring the archive's tag names up to date with the mapping."""
     spark = _session(options)
     mapping = read_table(spark, options.mapping_table)
     maintenance.refresh_names(Archive(spark, options.archive), mapping)
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
     """Run a named job on a folder of plant tables."""
     result = all_plans()[options.name](_session(options), options.data_dir)
     if options.output:
@@ -94,36 +154,54 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _list(options: argparse.Namespace) -> None:
+def _list(options: Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, plan in all_plans().items():
         print(f"{name}: {plan.__doc__.splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tagstream")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tagstream")
     parser.add_argument("--master", help="Spark master, unless spark-submit names it")
     parser.add_argument("--time-zone", default="UTC", help="of device clocks and partitions")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, *required: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *required: str) -> ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         for option in required:
-            added.add_argument(f"--{option}", required=True, nargs="+" if option == "tags" else None)
+            count = "+" if option == "tags" else None
+            added.add_argument(f"--{option}", required=True, nargs=count, help=_HELP[option])
         return added
 
     snapshot = ("archive", "description-table", "snapshot-table", "tags")
     ingest = ("landing", "consumed", "checkpoint", "mapping-table")
     stream = command("stream", _stream, *ingest, *snapshot)
-    stream.add_argument("--once", action="store_true", help="stop when no file is waiting")
-    for job in (stream, command("catch-up", _catch_up, *ingest, *snapshot)):
-        job.add_argument("--edits-table", help="a feed of changes to the mapping")
-        job.add_argument("--batch-seconds", type=int, default=IngestConfig.batch_seconds)
+    stream.add_argument("--max-files", type=int, help="work off a backlog so many files at a time")
+    catch_up = command("catch-up", _catch_up, *ingest, *snapshot)
+    backfill = command("backfill", _backfill, *snapshot)
+    for job in (stream, catch_up):
+        job.add_argument("--edits-table", help="a table of changes to the mapping")
+        job.add_argument("--feed", help=_HELP["feed"])
         job.add_argument("--start-at", type=datetime.fromisoformat, help="skip older files")
         job.add_argument("--remember-seconds", type=int, default=IngestConfig.remember_seconds)
+    for job in (stream, catch_up, backfill):
+        job.add_argument("--strict", action="store_true", help="test the age in class 240 as well")
+
+    into_folder = ("feed", "checkpoint", "output")
+    into_table = ("feed", "checkpoint", "description-table", "table")
+    followers = [
+        command("dedup", _dedup, *into_folder),
+        command("late-readings", _late_readings, *into_folder),
+        command("smooth", _smooth, *into_folder),
+        command("silence-alerts", _silence_alerts, *into_table),
+        command("window-averages", _window_averages, *into_table),
+    ]
+    for job in (stream, *followers):
+        job.add_argument("--once", action="store_true", help="stop when nothing is waiting")
+    for job in (stream, catch_up, *followers):
+        job.add_argument("--batch-seconds", type=int, default=IngestConfig.batch_seconds)
 
-    command("backfill", _backfill, *snapshot)
     compact = command("compact", _compact, "archive")
     compact.add_argument("--hours", nargs="+", help="like year=2025/month=1/day=1/hour=2")
     command("roll-up", _roll_up, "archive", "summary-table")

@@ -33,7 +33,8 @@ def principal_components(patterns: DataFrame, components: int) -> DataFrame:
         return {"loadings": [vectors[:, -components:].tolist()]}
 
     hot = hot_keys(patterns, ["model_id"], VECTOR_WEIGHT)
-    shares = with_share(patterns, hot, "model_id", "interval_start").select("model_id", "share", "features")
+    shares = with_share(patterns, hot, "model_id", "interval_start")
+    shares = shares.select("model_id", "share", "features")
     parts = map_groups(shares, ["model_id", "share"], _scatter, "scatter array<double>")
     return map_groups(parts.drop("share"), ["model_id"], leading, "loadings array<array<double>>")
 

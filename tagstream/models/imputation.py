@@ -78,10 +78,11 @@ def estimate_missing(
     Cells that match ``hidden`` are held out and estimated as well, with their ``actual`` value
     beside. ``baseline`` is the mean of the tag's visible cells.
     """
-    cells = interval_cells(archive, model_tags).withColumn("second", F.unix_seconds("interval_start"))
+    second = F.unix_seconds("interval_start").alias("second")
+    cells = interval_cells(archive, model_tags).select("tagname", second, "cell")
     visible = F.col("cell") if hidden is None else F.when(~hidden, F.col("cell"))
     inputs = fan_out(cells, distinct_inputs(model_tags), ["tagname"], by="second")
-    inputs = materialize(inputs.select("model_id", "tagname", "slot", "second", "cell", visible.alias("visible")))
+    inputs = materialize(inputs.withColumn("visible", visible))
 
     period = floor_to(F.col("second"), PERIOD_SECONDS).alias("period")
     estimates = map_groups(
@@ -91,7 +92,8 @@ def estimate_missing(
         "second long, slot int, estimate double",
     )
 
-    baselines = inputs.groupBy("model_id", "tagname", "slot").agg(F.avg("visible").alias("baseline"))
+    baseline = F.avg("visible").alias("baseline")
+    baselines = inputs.groupBy("model_id", "tagname", "slot").agg(baseline)
     intervals = inputs.select("model_id", "second").distinct()
     keys = ["model_id", "slot", "second"]
     estimate = F.when(is_finite(F.col("estimate")), F.col("estimate")).otherwise(F.col("baseline"))

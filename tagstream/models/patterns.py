@@ -52,5 +52,6 @@ def input_patterns(archive: DataFrame, model_tags: DataFrame) -> DataFrame:
         ["model_id", "interval_start"],
         F.count("*").cast("int").alias("present"),
     )
-    filled = F.transform("features", lambda value: F.nanvl(F.coalesce(value, F.lit(0.0)), F.lit(0.0)))
+    zero = F.lit(0.0)
+    filled = F.transform("features", lambda value: F.nanvl(F.coalesce(value, zero), zero))
     return materialize(vectors.withColumn("features", filled))

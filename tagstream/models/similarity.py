@@ -25,7 +25,7 @@ _MIN_BITS = 3
 
 
 def hourly_profiles(archive: DataFrame) -> DataFrame:
-    """The hourly means, as ``profile``, of the tags that vary and have one in every archived hour."""
+    """The hourly means, as ``profile``, of the varying tags with one in every archived hour."""
     hours = archive.select(*PARTITION_COLUMNS).distinct().count()
     means = (
         numeric(first_copies(archive))
@@ -49,7 +49,7 @@ def _signed(profiles: DataFrame, bands: int, bits: int) -> DataFrame:
             unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
             planes = np.random.default_rng(0).standard_normal((bands, unit.shape[1], bits))
             codes = np.column_stack([(unit @ band > 0) @ (1 << np.arange(bits)) for band in planes])
-            yield pd.DataFrame({"tagname": batch["tagname"], "unit": list(unit), "codes": list(codes)})
+            yield batch[["tagname"]].assign(unit=list(unit), codes=list(codes))
 
     return profiles.mapInPandas(sign, "tagname string, unit array<double>, codes array<long>")
 

@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def alias_groups(links: DataFrame) -> DataFrame:
-    """Per id in pairs of ``tagid`` and ``tagname``: its group's smallest id, and the group's size."""
+    """Per id in pairs of ``tagid`` and ``tagname``: its group's smallest id and its size."""
     links = materialize(links.dropna().distinct())
     # Linking each id of a name to just one of them connects them all, without listing pairs.
     hubs = materialize(links.groupBy("tagname").agg(F.min("tagid").alias("hub")))
@@ -81,6 +81,8 @@ def alias_groups(links: DataFrame) -> DataFrame:
     )
     members = materialize(_relabel(per_id, connected_components(edges), "component"))
     groups = members.groupBy("component").agg(
-        F.min("tagid").alias("group_id"), F.count("*").alias("ids"), F.sum("own_names").alias("names")
+        F.min("tagid").alias("group_id"),
+        F.count("*").alias("ids"),
+        F.sum("own_names").alias("names"),
     )
     return lookup(members, groups, ["component"]).select("tagid", "group_id", "ids", "names")

@@ -64,5 +64,45 @@ def beside_averages(rows: DataFrame, windows: DataFrame, as_of: datetime | None)
     """Each distinct reading with each average of its tag, and whether it was ``counted`` there."""
     averages = trailing_averages(rows, windows, as_of).select("tagname", "windowsec", "avg")
     counted = to_number().isNotNull() & _in_window(to_device_time(), as_of, strict=False)
-    joined = lookup(distinct_readings(rows), materialize(averages), ["tagname"])
+    joined = lookup(distinct_readings(rows), materialize(averages), ["tagname"], costly=True)
     return joined.withColumn("counted", F.coalesce(counted, F.lit(False)))
+
+
+def empty_inputs(
+    rows: DataFrame,
+    as_of: datetime | None,
+    mapping: DataFrame,
+    windows: DataFrame,
+    model_tags: DataFrame,
+) -> DataFrame:
+    """The model tags for which ``trailing_averages`` gives nothing, and the first ``cause``.
+
+    ``models`` counts the models that lack the input. ``row_count`` counts the tag's rows, and
+    ``newest`` is the latest device time of its numbers.
+    """
+    inputs = model_tags.groupBy("tagname").agg(F.count_distinct("model_id").alias("models"))
+    mapped = mapping.groupBy("tagname").agg(F.count("tagid").alias("ids"))
+    longest = windows.groupBy("tagname").agg(F.max("windowsec").alias("windowsec"))
+    parsed = with_parsed(rows, is_number=to_number().isNotNull())
+    heard = parsed.groupBy("tagname").agg(
+        F.count("*").alias("row_count"),
+        F.bool_or("is_number").alias("has_number"),
+        F.max(F.when(F.col("is_number"), to_device_time())).alias("newest"),
+    )
+    row_count, newest = F.coalesce("row_count", F.lit(0)), F.col("newest")
+    filled = F.col("has_number") & _in_window(newest, as_of, strict=False)
+    cause = (
+        F.when((row_count == 0) & (F.coalesce("ids", F.lit(0)) == 0), "unmapped")
+        .when(row_count == 0, "no_rows")
+        .when(F.col("windowsec").isNull(), "no_window")
+        .when(~F.col("has_number"), "not_numeric")
+        .when(newest.isNull(), "unreadable_time")
+        .otherwise("too_old")
+    )
+    return (
+        inputs.join(heard, "tagname", "left")
+        .join(mapped, "tagname", "left")
+        .join(longest, "tagname", "left")
+        .where(~filled.eqNullSafe(True))
+        .select("tagname", cause.alias("cause"), "models", row_count.alias("row_count"), newest)
+    )

@@ -46,11 +46,8 @@ def input_correlations(archive: DataFrame, model_tags: DataFrame, minutes: int =
         .agg(F.avg("value_number").alias("mean"))
     )
     inputs = model_tags.select("model_id", "tagname").distinct()
-    wanted = materialize(
-        lookup(inputs.toDF("model_id", "tag_a"), inputs.toDF("model_id", "tag_b"), ["model_id"]).where(
-            F.col("tag_a") < F.col("tag_b")
-        )
-    )
+    firsts, others = inputs.toDF("model_id", "tag_a"), inputs.toDF("model_id", "tag_b")
+    wanted = materialize(lookup(firsts, others, ["model_id"]).where("tag_a < tag_b"))
     pairs = wanted.select("tag_a", "tag_b").distinct()
     correlations = (
         fan_out(series.toDF("tag_a", "interval", "a"), pairs, ["tag_a"], by="interval")
@@ -65,7 +62,7 @@ def input_correlations(archive: DataFrame, model_tags: DataFrame, minutes: int =
 
 
 def means_before(readings: DataFrame, probes: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """For distinct ``tagname`` and ``micros``: the tag's ``means`` over the last ``lengths`` minutes.
+    """Per distinct ``tagname`` and ``micros``: its ``means`` over the last ``lengths`` minutes.
 
     ``readings`` has ``tagname``, ``second`` and ``value_number``. Both ends of a window count, and
     an empty window gives null. A task sees one summary per second of one tag and day, plus those
@@ -77,7 +74,11 @@ def means_before(readings: DataFrame, probes: DataFrame, lengths: Sequence[int])
         F.count("*").alias("n"), F.avg("value_number").alias("mean")
     )
     points = seconds.select(
-        "tagname", F.explode(days).alias("day"), (F.col("second") * MICROS).alias("micros"), "n", "mean"
+        "tagname",
+        F.explode(days).alias("day"),
+        (F.col("second") * MICROS).alias("micros"),
+        "n",
+        "mean",
     )
     probe_day = (floor_to(F.col("micros"), DAY * MICROS) / MICROS).cast("long")
     asked = probes.select("tagname", probe_day, "micros", F.lit(0), F.lit(0.0)).distinct()
@@ -108,7 +109,8 @@ def window_correlations(
     # Device times are whole seconds, so all instants inside one second see the same windows.
     exact = F.unix_micros("sampled_at")
     micros = floor_to(exact, MICROS) + F.least(F.pmod(exact, MICROS), F.lit(1))
-    assays = samples.where(is_finite(F.col("assay"))).select("model_id", micros.alias("micros"), "assay")
+    assays = samples.select("model_id", micros.alias("micros"), "assay")
+    assays = assays.where(is_finite(F.col("assay")))
     probes = lookup(assays, model_tags.select("model_id", "tagname").distinct(), ["model_id"])
 
     readings = measurements(listed_only(archive, model_tags))

@@ -59,9 +59,10 @@ def find_resent(files: DataFrame) -> DataFrame:
             "file_name", "arrived_at", F.unhex(F.sha2("content", 256)).alias("digest")
         )
     )
+    earliest = F.min(F.struct("arrived_at", "file_name"))
     groups = (
         digests.groupBy("digest")
-        .agg(F.min(F.struct("arrived_at", "file_name")).alias("first"), F.count("*").alias("copies"))
+        .agg(earliest.alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .select(
             "digest",
@@ -82,7 +83,8 @@ def matching_lines(files: DataFrame, words: Sequence[str]) -> DataFrame:
     """One row per line of a file and ``word`` that it contains; ``line_number`` counts from 1."""
     if not words or not all(words):
         raise ValueError("Give at least one word, and no empty one")
-    lines = files.select("file_name", F.posexplode(F.split("content", LINE_END)).alias("index", "line"))
+    each_line = F.posexplode(F.split("content", LINE_END)).alias("index", "line")
+    lines = files.select("file_name", each_line)
     return (
         lines.withColumn("word", F.explode(F.lit(sorted(set(words)))))
         .where(F.contains("line", "word"))

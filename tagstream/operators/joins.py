@@ -8,9 +8,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    FractionalType,
+    StringType,
+    StructField,
+)
 
 from tagstream.operators.skew import hot_keys
+from tagstream.session import task_count
+from tagstream.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tagstream.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -50,14 +60,26 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return sum(size or 0 for size in sizes) <= limit
 
 
+def _repeatable_hash(frame: DataFrame) -> Column:
+    """A hash that spreads even equal rows, and is the same when a lost task is run again.
+
+    It leaves out fractions, since the last digits of a sum depend on the order of its terms.
+    """
+    exact = [
+        field.name
+        for field in frame.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+    ]
+    return F.xxhash64(*exact, F.spark_partition_id())
+
+
 def salted_join(
     skewed: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", weight: int = 1
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key of ``skewed`` out to several tasks.
 
     ``other``'s rows of those keys are repeated for each task, so ``how`` must be inner, left, semi
-    or anti. The salt does not depend on row order, which makes it safe when tasks are retried.
-    ``weight`` is the number of matches to expect for each row of ``skewed``.
+    or anti. ``weight`` is the number of matches to expect for each row of ``skewed``.
     """
     on = list(on)
     hot = hot_keys(skewed, on, weight)
@@ -68,7 +90,7 @@ def salted_join(
         joined = frame.join(F.broadcast(hot), equal_on(frame, hot, on), "left")
         return joined.select(frame["*"], F.coalesce(hot["shares"], F.lit(1)).alias("shares"))
 
-    salt = F.pmod(F.xxhash64(*skewed.columns, F.spark_partition_id()), "shares")
+    salt = F.pmod(_repeatable_hash(skewed), "shares")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
     left = with_shares(skewed).withColumn("salt", salt).drop("shares")
     right = with_shares(other).withColumn("salt", every_salt).drop("shares")
@@ -93,13 +115,20 @@ class Dimension:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame | Dimension, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame | Dimension,
+    on: Sequence[str],
+    how: str = "inner",
+    costly: bool = False,
 ) -> DataFrame:
-    """Join many rows to a table that describes their keys: by broadcast if it fits, else salted."""
+    """Join many rows to a table that describes their keys: by broadcast if it fits, else salted.
+
+    Salting reads the facts' keys in advance, so facts that are ``costly`` to compute are stored.
+    """
     dimension = Dimension.of(dimension)
     if dimension.small:
         return facts.join(F.broadcast(dimension.rows), list(on), how)
-    return salted_join(facts, dimension.rows, on, how)
+    return salted_join(materialize(facts) if costly else facts, dimension.rows, on, how)
 
 
 def fan_out(rows: DataFrame, subscribers: DataFrame, on: Sequence[str], by: str) -> DataFrame:
@@ -109,5 +138,6 @@ def fan_out(rows: DataFrame, subscribers: DataFrame, on: Sequence[str], by: str)
     ``by`` when the subscribers can be broadcast, else by salting the popular keys.
     """
     if fits_broadcast(subscribers):
-        return rows.repartition(*on, by).join(F.broadcast(subscribers), list(on))
+        spread = rows.repartition(task_count(rows.sparkSession), *on, by)
+        return spread.join(F.broadcast(subscribers), list(on))
     return salted_join(subscribers, rows, on, weight=rows.select(by).distinct().count())

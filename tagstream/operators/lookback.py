@@ -6,26 +6,37 @@ hour without any row means that ingest was down, and hides all hours before it.
 
 from collections.abc import Collection, Iterable
 from datetime import datetime
-from functools import reduce
 from itertools import takewhile
 from math import floor
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.functions.clock import HOUR, hour_of, instant, partition_hour, steps, time_span
+from tagstream.functions.clock import (
+    HOUR,
+    MICROS,
+    from_micros,
+    hour_of,
+    instant,
+    partition_hour,
+    steps,
+    time_span,
+)
 from tagstream.functions.parsing import to_processed_at
 from tagstream.schemas import LOOKBACK_HOURS, PARTITION_COLUMNS
 
 _AGES = range(LOOKBACK_HOURS + 1)
 
 
+def _hours_before(as_of: datetime, age: int) -> str:
+    return f"timestamp_seconds({floor(as_of.timestamp()) - age * HOUR})"
+
+
 def _in_hours(as_of: datetime, ages: Iterable[int]) -> Column:
     """Compares the partition columns with constants, so Spark prunes folders and row groups."""
 
     def in_hour(age: int) -> str:
-        time = f"timestamp_seconds({floor(as_of.timestamp()) - age * HOUR})"
+        time = _hours_before(as_of, age)
         return " AND ".join(f"{part} = {part}({time})" for part in PARTITION_COLUMNS)
 
     return F.expr(" OR ".join(map(in_hour, ages)) or "false")
@@ -35,14 +46,21 @@ def _unbroken(ages: Collection[int]) -> Iterable[int]:
     return takewhile(lambda age: age in ages, _AGES)
 
 
+def latest_lookback(archive: DataFrame) -> tuple[DataFrame, datetime | None]:
+    """The rows that the latest batch's snapshot reads, and its time; None if there is no row."""
+    hours = archive.select(*PARTITION_COLUMNS).distinct().select(partition_hour().alias("start"))
+    starts = [row.start for row in hours.orderBy(F.desc("start")).take(len(_AGES))]
+    if not starts:
+        return archive, None
+    last_hour = from_micros(starts[0] * MICROS)
+    _, now = time_span(archive.where(_in_hours(last_hour, [0])), to_processed_at())
+    ages = {(starts[0] - start) // HOUR for start in starts}
+    return archive.where(_in_hours(last_hour, _unbroken(ages))), now
+
+
 def latest_batch_time(archive: DataFrame) -> datetime | None:
     """The archive's latest processing time, read from its last partition; None if it is empty."""
-    partitions = archive.select(*PARTITION_COLUMNS).distinct()
-    last = partitions.orderBy(*map(F.desc, PARTITION_COLUMNS)).first()
-    if last is None:
-        return None
-    in_last = reduce(and_, (F.col(name) == last[name] for name in PARTITION_COLUMNS))
-    return time_span(archive.where(in_last), to_processed_at())[1]
+    return latest_lookback(archive)[1]
 
 
 def lookback(archive: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -58,11 +76,16 @@ def lookback(archive: DataFrame, as_of: datetime | None) -> DataFrame:
 
 def reachable_from(archive: DataFrame, first: datetime | None) -> DataFrame:
     """The partitions that any snapshot from the instant ``first`` on could read."""
-    return archive.where(partition_hour() >= hour_of(instant(first)) - LOOKBACK_HOURS * HOUR)
+    if first is None:
+        return archive.where(F.lit(False))
+    oldest, not_older = _hours_before(first, LOOKBACK_HOURS), "true"
+    for part in reversed(PARTITION_COLUMNS):
+        not_older = f"{part} > {part}({oldest}) OR {part} = {part}({oldest}) AND ({not_older})"
+    return archive.where(not_older)
 
 
 def seen_from_later_hours(hourly: DataFrame) -> DataFrame:
-    """Repeat each ``clock_hour``'s row for every hour that looks back on it, ``age`` hours later."""
+    """Repeat a ``clock_hour``'s rows for each hour that looks back on it, ``age`` hours later."""
     aged = hourly.withColumn("age", F.explode(F.lit(list(_AGES))))
     return aged.withColumn("clock_hour", F.col("clock_hour") + F.col("age") * HOUR)
 

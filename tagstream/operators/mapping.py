@@ -8,28 +8,25 @@ from tagstream.functions.names import to_column_name
 from tagstream.operators.joins import Dimension, lookup
 from tagstream.operators.readings import named
 from tagstream.schemas import WINDOW_CLASSES
+from tagstream.sources.workspace import materialize
 
 
-def _by_tagno(mapping: DataFrame | Dimension) -> Dimension:
-    return Dimension.of(mapping).reduced(lambda rows: rows.withColumnRenamed("tagid", "tagno"))
+def _by_tagno(mapping: DataFrame | Dimension) -> tuple[Dimension, list[str]]:
+    """The mapping under the readings' column names, and the columns on which they meet."""
+    names = Dimension.of(mapping).reduced(lambda rows: rows.withColumnRenamed("tagid", "tagno"))
+    return names, [key for key in ("tagno", "batch_time") if key in names.rows.columns]
 
 
-def _in_force(mapping: Dimension) -> Column:
-    """Whether a joined mapping row holds at ``batch_time``. A plain mapping always does."""
-    if "valid_from" not in mapping.rows.columns:
-        return F.lit(True)
-    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("batch_time"))
-    return started & (F.col("valid_to").isNull() | (F.col("batch_time") < F.col("valid_to")))
-
-
-def attach_names(readings: DataFrame, mapping: DataFrame | Dimension) -> DataFrame:
+def attach_names(
+    readings: DataFrame, mapping: DataFrame | Dimension, stored: bool = False
+) -> DataFrame:
     """One row per reading and mapping row of its ``tagno``; unmapped readings drop.
 
-    A mapping from ``mapping_history`` is applied as of each reading's ``batch_time``.
+    A mapping from ``mapping_as_of`` is matched on the ``batch_time`` too. ``stored`` tells that the
+    readings come from a table, and can be read twice without parsing them again.
     """
-    names = _by_tagno(mapping)
-    joined = lookup(readings, names, ["tagno"])
-    return joined.where(_in_force(names)).drop("valid_from", "valid_to")
+    names, keys = _by_tagno(mapping)
+    return lookup(readings, names, keys, costly=not stored)
 
 
 def count_mapped(sizes: DataFrame, mapping: DataFrame | Dimension, *per: str) -> DataFrame:
@@ -37,16 +34,14 @@ def count_mapped(sizes: DataFrame, mapping: DataFrame | Dimension, *per: str) ->
 
     Adds how many of them ``attach_names`` drops as ``unmapped``, and the ``named_rows`` it gives.
     """
-    matches = Dimension.of(mapping).reduced(
-        lambda rows: rows.groupBy(*rows.drop("tagname").columns).count()
-    )
-    readings = F.col("readings")
-    offered = sizes.select(*per, readings, readings.alias("unmapped"), F.lit(0).alias("named_rows"))
-    mapped = attach_names(sizes, matches).select(
-        *per, F.lit(0), -readings, readings * F.col("count")
+    names, keys = _by_tagno(mapping)
+    counted = lookup(sizes, names.reduced(lambda rows: rows.groupBy(*keys).count()), keys, "left")
+    readings, matches = F.col("readings"), F.coalesce("count", F.lit(0))
+    return counted.groupBy(*per).agg(
+        F.sum(readings).alias("readings"),
+        F.sum(F.when(matches == 0, readings).otherwise(0)).alias("unmapped"),
+        F.sum(readings * matches).alias("named_rows"),
     )
-    totals = [F.sum(name).alias(name) for name in ("readings", "unmapped", "named_rows")]
-    return offered.union(mapped).groupBy(*per).agg(*totals)
 
 
 def listed_only(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -56,10 +51,10 @@ def listed_only(rows: DataFrame, listed: DataFrame) -> DataFrame:
 
 def unmapped_tags(elements: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per id that the mapping lacks: the readings lost, and the files that brought them."""
-    sizes = elements.withColumn("readings", F.size("tagdata")).where(F.col("readings") > 0)
+    sizes = elements.select("tagno", "file_name", "arrived_at", F.size("tagdata").alias("readings"))
     ids = mapping.select(F.col("tagid").alias("tagno")).distinct()
     return (
-        lookup(sizes.select("tagno", "file_name", "arrived_at", "readings"), ids, ["tagno"], "anti")
+        lookup(sizes.where(F.col("readings") > 0), ids, ["tagno"], "anti", costly=True)
         .groupBy("tagno")
         .agg(
             F.sum("readings").alias("readings"),
@@ -96,7 +91,36 @@ def mapping_history(mapping: DataFrame, edits: DataFrame, batch_seconds: int = M
         next_batch(F.min("edited_at"), batch_seconds).alias("valid_to")
     )
     original = lookup(mapping.select("tagid", "tagname"), first_edits, ["tagid"], "left")
-    return original.unionByName(edited, allowMissingColumns=True)
+    return edited.unionByName(original, allowMissingColumns=True)
+
+
+def mapping_as_of(history: DataFrame, readings: DataFrame) -> DataFrame:
+    """The rows of a ``mapping_history`` that hold for each ``tagno`` and ``batch_time`` in use.
+
+    An id's versions are searched once per batch, and not for each of its readings.
+    """
+    asked = readings.select(F.col("tagno").alias("tagid"), "batch_time").distinct()
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("batch_time"))
+    not_ended = F.col("valid_to").isNull() | (F.col("batch_time") < F.col("valid_to"))
+    versions = lookup(history, asked, ["tagid"])
+    return versions.where(started & not_ended).select("tagid", "batch_time", "tagname")
+
+
+def recover_unmapped(elements: DataFrame, mapping: DataFrame, edits: DataFrame) -> DataFrame:
+    """The elements whose id was unmapped at their ``batch_time``, and has been mapped since.
+
+    They take the id's present name and, as their new ``batch_time``, the batch from which that name
+    holds. So they change no snapshot from before the edit. The old time is kept as ``dropped_at``.
+    """
+    present = named(_latest_edits(edits, "tagid"))
+    candidates = materialize(attach_names(elements, present))
+    known_then = mapping_as_of(mapping_history(mapping, edits), candidates).drop("tagname")
+    dropped = lookup(candidates, *_by_tagno(materialize(known_then.distinct())), "anti")
+    return (
+        dropped.withColumnRenamed("batch_time", "dropped_at")
+        .withColumn("batch_time", next_batch("edited_at"))
+        .drop("edited_at")
+    )
 
 
 def _problems(counts: DataFrame, subject: str, **problems: Column) -> DataFrame:

@@ -126,8 +126,9 @@ def _clip_across_tasks(values: DataFrame, limit: float) -> DataFrame:
         active, finished = state.where("shrinks"), state.where("not shrinks")
         if active.isEmpty():
             return state.drop("low", "high", "shrinks")
+        # One row per hot tag, and ``hot_keys`` bounds their number.
         ranges = F.broadcast(active.select("tagname", "n", "low", "high"))
-        remaining = values.join(ranges, "tagname").where(number.between(F.col("low"), F.col("high")))
+        remaining = values.join(ranges, "tagname").where("value_number BETWEEN low AND high")
         passes += 1
 
 
@@ -139,4 +140,5 @@ def clipped_baselines(archive: DataFrame, deviations: float = 3.0) -> DataFrame:
     if hot is None:
         return _clip_in_tasks(values, limit)
     ordinary, large = split_hot(materialize(values), hot, "tagname")
-    return _clip_in_tasks(ordinary, limit).unionByName(_clip_across_tasks(materialize(large), limit))
+    clipped = _clip_across_tasks(materialize(large), limit)
+    return _clip_in_tasks(ordinary, limit).unionByName(clipped)

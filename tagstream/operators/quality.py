@@ -12,16 +12,15 @@ from tagstream.operators.joins import lookup
 from tagstream.operators.readings import first_copies, measurements, named, timed
 from tagstream.operators.skew import hot_keys, running_totals
 from tagstream.schemas import DATA_COLUMNS, READING_KEY
+from tagstream.sources.storage import Folder
 from tagstream.sources.workspace import materialize
 
-TYPED_COLUMNS = (
-    "tagno",
-    "tagname",
-    "device_time",
-    "value_number",
-    "confidence_number",
-    "processed_at",
+TYPED_READING = (
+    "tagno string, tagname string, device_time timestamp, value_number double, "
+    "confidence_number double, processed_at timestamp"
 )
+RAW_TEXT = ("timestamp1", "value", "confidence", "processed_timestamp")
+REJECTED_READING = ", ".join([TYPED_READING, *(f"{name} string" for name in ("reason", *RAW_TEXT))])
 
 
 def typed_readings(archive: DataFrame) -> DataFrame:
@@ -41,6 +40,23 @@ def typed_readings(archive: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def write_typed(archive: DataFrame, path: str) -> tuple[str, str]:
+    """Sort the archive into two new folders below ``path`` in one pass, and give their paths.
+
+    The first holds rows of ``TYPED_READING``, the second, the quarantine, ``REJECTED_READING``.
+    """
+    rejected = F.col("reason").isNotNull()
+    raw_text = {name: F.when(rejected, F.col(name)) for name in RAW_TEXT}
+    rows = typed_readings(archive).withColumns({**raw_text, "rejected": rejected})
+    rows.write.partitionBy("rejected").parquet(path)
+
+    folder = Folder(archive.sparkSession, path)
+    typed, quarantine = "rejected=false", "rejected=true"
+    folder.create(typed)
+    folder.create(quarantine)
+    return folder / typed, folder / quarantine
+
+
 def daily_quality(archive: DataFrame) -> DataFrame:
     """Per tag and processing date: counts of rows, repeats and each kind of defect."""
     rows = with_parsed(archive, device_time=to_device_time())
@@ -88,7 +104,7 @@ def arrival_lags(archive: DataFrame, windows: DataFrame) -> DataFrame:
     lag = (F.unix_seconds("processed_at") - F.unix_seconds("device_time")).alias("lag")
     histogram = timed(first_copies(archive)).groupBy("tagname", lag).agg(F.count("*").alias("n"))
     shortest = windows.groupBy("tagname").agg(F.min("windowsec").cast("long").alias("shortest"))
-    described = lookup(histogram, shortest, ["tagname"], "left")
+    described = lookup(histogram, shortest, ["tagname"], "left", costly=True)
     ranked = running_totals(described, "tagname", "lag", ["n"], hot_keys(archive, ["tagname"]))
 
     def percentile(percent: int) -> Column:
@@ -106,10 +122,10 @@ def arrival_lags(archive: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def conflicts(archive: DataFrame) -> DataFrame:
-    """The device times at which a tag has several readings, and the ``kind`` of their difference."""
-    readings = measurements(archive)
-    per_confidence = readings.groupBy("tagname", "device_time", "value_number", "confidence").count()
-    per_number = per_confidence.groupBy("tagname", "device_time", "value_number").agg(
+    """The device times at which a tag has several readings, and the ``kind`` of difference."""
+    same_number = ["tagname", "device_time", "value_number"]
+    per_confidence = measurements(archive).groupBy(*same_number, "confidence").count()
+    per_number = per_confidence.groupBy(*same_number).agg(
         F.sum("count").alias("readings"), F.count("*").alias("confidences")
     )
     kind = (

@@ -17,7 +17,8 @@ def _segments(archive: DataFrame, max_gap_minutes: int) -> DataFrame:
     """Each point's ``second`` and ``level``, and the next point's unless it is too far away."""
     max_gap = max_gap_minutes * MINUTE
     second = F.col("second")
-    points = observations(archive).groupBy("tagname", "second").agg(F.avg("value_number").alias("level"))
+    level = F.avg("value_number").alias("level")
+    points = observations(archive).groupBy("tagname", "second").agg(level)
     # A day also gets the points just after it, which may be the next one of its last point.
     days = steps(floor_to(second - max_gap, DAY), second, DAY)
     in_day = Window.partitionBy("tagname", "day").orderBy("second")
@@ -90,7 +91,8 @@ def _join_stretches(stretches: DataFrame, group: list[str], continues: Column) -
 def flatlines(archive: DataFrame, min_points: int = 5, min_minutes: int = 30) -> DataFrame:
     """The long runs of device times at which a tag has one and the same number."""
     only_number = F.when(F.min("value_number") == F.max("value_number"), F.min("value_number"))
-    times = timed(numeric(archive)).groupBy("tagname", "device_time").agg(only_number.alias("value_number"))
+    readings = timed(numeric(archive))
+    times = readings.groupBy("tagname", "device_time").agg(only_number.alias("value_number"))
     in_day = Window.partitionBy("tagname", "day").orderBy("run_start")
     points = times.select(
         "tagname",
@@ -117,4 +119,4 @@ def flatlines(archive: DataFrame, min_points: int = 5, min_minutes: int = 30) ->
     open_ended = daily.where(is_flatline | F.col("opens_day") | F.col("closes_day"))
     in_tag = Window.partitionBy("tagname").orderBy("run_start")
     runs = _join_stretches(open_ended, ["tagname"], F.col("opens_day") & same_number(in_tag))
-    return runs.where(is_flatline).select("tagname", "run_start", "run_end", "points", "value_number")
+    return runs.where(is_flatline).drop("run", "opens_day", "closes_day")

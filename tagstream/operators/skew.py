@@ -39,7 +39,7 @@ def split_hot(rows: DataFrame, hot: DataFrame, key: str) -> tuple[DataFrame, Dat
 
 
 def with_share(rows: DataFrame, hot: DataFrame | None, key: str, by: str) -> DataFrame:
-    """Deal the rows of hot keys out to task-sized shares by a hash of ``by``; others get share 0."""
+    """Deal a hot key's rows out to task-sized shares by a hash of ``by``; others get share 0."""
     if hot is None:
         return rows.withColumn("share", F.lit(0).cast("long"))
     share = F.pmod(F.xxhash64(by), F.coalesce("shares", F.lit(1)))

@@ -9,9 +9,9 @@ from tagstream.functions.clock import MICROS, MINUTE, instant, partition_date, p
 from tagstream.functions.parsing import to_number, with_parsed
 from tagstream.operators.joins import lookup
 from tagstream.operators.lookback import seen_from_later_hours
-from tagstream.operators.readings import first_copies, measurements, numeric
+from tagstream.operators.readings import first_copies, measurements, numeric, reading_hash
 from tagstream.operators.skew import hot_keys, running_totals
-from tagstream.schemas import PARTITION_COLUMNS, READING_KEY
+from tagstream.schemas import PARTITION_COLUMNS
 from tagstream.sources.workspace import materialize
 
 GRAINS = ("hour", "day", "month", "year")
@@ -119,10 +119,10 @@ def distinct_estimates(archive: DataFrame) -> DataFrame:
 
     Only sketches are shuffled; the five-hour figure is the union of the hourly ones.
     """
-    # The hash skips nulls, so their places are hashed as well.
-    reading = F.xxhash64(*READING_KEY, *(F.col(name).isNull() for name in READING_KEY))
+    # The sketch would pass over an empty name, but not over its hash.
+    tag = F.when(F.col("tagname").isNotNull(), F.xxhash64("tagname"))
     hourly = (
-        archive.select(*PARTITION_COLUMNS, reading.alias("reading"), F.when(F.col("tagname").isNotNull(), F.xxhash64("tagname")).alias("tag"))
+        archive.select(*PARTITION_COLUMNS, reading_hash().alias("reading"), tag.alias("tag"))
         .groupBy(*PARTITION_COLUMNS)
         .agg(
             F.count("*").alias("row_count"),

@@ -24,6 +24,11 @@ from tagstream.sources.workspace import materialize
 
 _ORDER = ["second", "value_number"]
 _KEPT = "second long, value_number double, skipped long"
+_STARTS = (
+    "second long, value_number double, "
+    "end_second long, end_number double, end_skips long, size long"
+)
+_CARRIED = "slice int, second long, value_number double, carried_skips long"
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,7 @@ class _Deadband:
         )
 
     def thin(self, second, value_number, carried_skips=None) -> Columns:
-        """Thin ordered observations. A first row with ``carried_skips`` was kept in an earlier slice."""
+        """Thin ordered observations. A first row with ``carried_skips`` is an earlier slice's."""
         walk = zip(second.tolist(), value_number.tolist())
         kept, skipped = None, 0
         if carried_skips is not None and not np.isnan(carried_skips[0]):
@@ -72,7 +77,9 @@ class _Deadband:
             while lows and numbers[lows[-1]] >= number:
                 lows.pop()
             for records in (highs, lows):
-                outside = bisect_left(records, True, key=lambda at: not self._moved(numbers[at], number))
+                outside = bisect_left(
+                    records, True, key=lambda at: not self._moved(numbers[at], number)
+                )
                 if outside:
                     following = min(following, records[outside - 1])
                 records.append(index)
@@ -110,20 +117,8 @@ class _Deadband:
 
 
 def _thin_slices(sliced: DataFrame, band: _Deadband) -> DataFrame:
-    starts = map_groups(
-        sliced,
-        ["tagname", "slice"],
-        band.possible_starts,
-        "second long, value_number double, end_second long, end_number double, end_skips long, size long",
-        _ORDER,
-    )
-    carried = map_groups(
-        starts,
-        ["tagname"],
-        band.carry,
-        "slice int, second long, value_number double, carried_skips long",
-        _ORDER,
-    )
+    starts = map_groups(sliced, ["tagname", "slice"], band.possible_starts, _STARTS, _ORDER)
+    carried = map_groups(starts, ["tagname"], band.carry, _CARRIED, _ORDER)
     primed = sliced.unionByName(carried, allowMissingColumns=True)
     return map_groups(primed, ["tagname", "slice"], band.thin, _KEPT, _ORDER).drop("slice")
 

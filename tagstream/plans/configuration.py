@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.operators.aliases import alias_groups
-from tagstream.operators.mapping import apply_edits, configuration_problems, name_collisions
+from tagstream.operators.mapping import (
+    apply_edits,
+    configuration_problems,
+    mapping_history,
+    name_collisions,
+)
 from tagstream.sources.catalog import Table
 from tagstream.sources.tables import PlantTables
 
@@ -20,7 +25,7 @@ def column_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mapping as a table and merge the feed of renames, additions and removals into it."""
+    """Store the mapping as a table and merge the renames, additions and removals into it."""
     plant = PlantTables(spark, data_dir)
     table = Table.in_scratch(spark, "mapping")
     table.create("tagid string, tagname string, edited_at timestamp").append(plant.mapping)
@@ -28,8 +33,14 @@ def mapping_apply_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def mapping_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name that an id has had, with the span of batches that were archived under it."""
+    plant = PlantTables(spark, data_dir)
+    return mapping_history(plant.mapping, plant.edits)
+
+
 def tag_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace instruments through renames: group the ids linked by names, past or present."""
     plant = PlantTables(spark, data_dir)
-    configured = plant.mapping.select("tagid", "tagname").union(plant.edits.select("tagid", "tagname"))
+    configured = plant.mapping.union(plant.edits.select("tagid", "tagname"))
     return alias_groups(configured.union(plant.archive.select("tagno", "tagname")))

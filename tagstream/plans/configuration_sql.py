@@ -1,15 +1,19 @@
 """The results of ``configuration`` in DuckDB SQL."""
 
+from tagstream.plans.sql_parts import next_minute
+
 DIMENSION_PROBLEMS = """
 WITH problems(problem, subject, n) AS (
-    SELECT 'several_names', tagid, nullif(count(DISTINCT tagname), 1) FROM tag_mapping GROUP BY tagid
+    SELECT 'several_names', tagid, nullif(count(DISTINCT tagname), 1)
+    FROM tag_mapping GROUP BY tagid
     UNION ALL
     SELECT 'null_name', tagid, count(*) FROM tag_mapping WHERE tagname IS NULL GROUP BY tagid
     UNION ALL
     SELECT 'repeated_mapping', tagid, count(*) - count(DISTINCT [tagname])
     FROM tag_mapping GROUP BY tagid
     UNION ALL
-    SELECT 'several_ids', tagname, nullif(count(DISTINCT tagid), 1) FROM tag_mapping GROUP BY tagname
+    SELECT 'several_ids', tagname, nullif(count(DISTINCT tagid), 1)
+    FROM tag_mapping GROUP BY tagname
     UNION ALL
     SELECT 'no_description', tagname, count(*)
     FROM tag_mapping ANTI JOIN tag_description USING (tagname) GROUP BY tagname
@@ -41,6 +45,19 @@ QUALIFY row_number() OVER (PARTITION BY tagid ORDER BY edited_at DESC, edit_id D
 UNION ALL
 SELECT tagid, tagname, NULL FROM tag_mapping ANTI JOIN mapping_edits USING (tagid)"""
 
+MAPPING_VERSIONS = f"""
+WITH edits AS (SELECT *, {next_minute("edited_at")} AS since FROM mapping_edits),
+versions AS (
+    SELECT tagid, tagname, since AS valid_from FROM edits
+    QUALIFY row_number() OVER (PARTITION BY tagid, since ORDER BY edited_at DESC, edit_id DESC) = 1
+        AND tagname IS NOT NULL
+    UNION ALL
+    SELECT tagid, tagname, NULL FROM tag_mapping)
+SELECT *, (
+    SELECT min(since) FROM edits
+    WHERE edits.tagid = versions.tagid AND (valid_from IS NULL OR since > valid_from)) AS valid_to
+FROM versions"""
+
 TAG_ALIAS_GROUPS = """
 WITH RECURSIVE links AS (
     SELECT * FROM (

@@ -9,7 +9,7 @@ from tagstream.functions.clock import next_batch
 from tagstream.functions.parsing import to_processed_at
 from tagstream.operators.file_checks import audit_files, count_matches, find_resent, matching_lines
 from tagstream.operators.maintenance import merge_new
-from tagstream.operators.mapping import attach_names, listed_only, unmapped_tags
+from tagstream.operators.mapping import attach_names, listed_only, recover_unmapped, unmapped_tags
 from tagstream.schemas import DATA_COLUMNS, READING_KEY
 from tagstream.sources.archive import Archive, to_archive_rows
 from tagstream.sources.landing import deliver, read_pieces
@@ -96,6 +96,18 @@ def unmapped_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmapped_tags(parse_pieces(cut_pieces(plant.files)), plant.mapping)
 
 
+def recovered_unmapped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that the ingest dropped as unmapped, under the name that a later edit gave them.
+
+    Their ``batch_time`` is the edit's, so they can be appended without changing earlier snapshots.
+    """
+    plant = PlantTables(spark, data_dir)
+    elements = sound_elements(cut_pieces(plant.files))
+    stamped = elements.select("tagno", "tagdata", next_batch("arrived_at").alias("batch_time"))
+    recovered = flatten(recover_unmapped(stamped, plant.mapping, plant.edits))
+    return recovered.select("tagno", *READING_KEY, "dropped_at", "batch_time")
+
+
 def listed_tag_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive only the readings of tags that some model uses."""
     plant = PlantTables(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of ``files`` in DuckDB SQL."""
 
-from tagstream.plans.sql_parts import FILES
+from tagstream.plans.sql_parts import FILES, next_minute
 
 XML_TAG_ELEMENTS = f"WITH {FILES} SELECT file_name, tagno, tagdata FROM elements"
 
@@ -35,8 +35,10 @@ WINDOW earliest AS (PARTITION BY content ORDER BY arrived_at, file_name)
 QUALIFY file_name <> original_file"""
 
 KEYWORD_LINE_GROUPS = r"""
-WITH split AS (SELECT file_name, regexp_split_to_array(content, '\r\n|\r|\n') AS lines FROM tag_files),
-lines AS (SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split)
+WITH split AS (
+    SELECT file_name, regexp_split_to_array(content, '\r\n|\r|\n') AS lines FROM tag_files),
+lines AS (
+    SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split)
 SELECT word, file_name, count(*) AS matching_lines, min(number) AS first_line
 FROM lines JOIN (VALUES ('1'), ('5'), ('10')) AS words(word) ON contains(line, word)
 GROUP BY ALL"""
@@ -47,6 +49,20 @@ SELECT tagno, count(*) AS readings, count(DISTINCT file_name) AS files,
     min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
 FROM landed ANTI JOIN tag_mapping ON tagno = tagid GROUP BY tagno"""
 
+RECOVERED_UNMAPPED_READINGS = f"""
+WITH {FILES},
+present AS (
+    FROM mapping_edits
+    QUALIFY row_number() OVER (PARTITION BY tagid ORDER BY edited_at DESC, edit_id DESC) = 1)
+SELECT tagno, tagname, timestamp1, value, confidence, landed.batch_time AS dropped_at,
+    {next_minute("edited_at")} AS batch_time
+FROM landed JOIN present ON tagno = tagid
+WHERE tagname IS NOT NULL AND NOT coalesce(
+    (SELECT earlier.tagname IS NOT NULL FROM mapping_edits AS earlier
+     WHERE earlier.tagid = tagno AND earlier.edited_at <= landed.batch_time
+     ORDER BY earlier.edited_at DESC, earlier.edit_id DESC LIMIT 1),
+    EXISTS (FROM tag_mapping AS original WHERE original.tagid = tagno))"""
+
 LISTED_TAG_INGEST = f"""
 WITH {FILES}
 SELECT tagno, tagname, timestamp1, value, confidence, batch_time

@@ -45,7 +45,7 @@ def soft_sensor_regression(
     train_before: datetime = TRAIN_BEFORE,
     registry_dir: str | None = None,
 ) -> DataFrame:
-    """Train and save one regression per model, then predict the later samples with the saved ones."""
+    """Train and save one regression per model, then predict later samples with the saved ones."""
     plant = PlantTables(spark, data_dir)
     inputs = soft_sensor.sample_inputs(plant.samples, plant.archive, plant.model_tags)
     registry = ModelRegistry(spark, registry_dir or scratch(spark, "models"))

@@ -67,7 +67,8 @@ cells AS (
 
 CELLS_TO_ESTIMATE = f"""
 WITH {_CELLS},
-visible AS (FROM inputs JOIN cells USING (tagname) WHERE (epoch(interval_start) / 600 + slot) % 10 <> 0),
+visible AS (
+    FROM inputs JOIN cells USING (tagname) WHERE (epoch(interval_start) / 600 + slot) % 10 <> 0),
 baselines AS (SELECT model_id, tagname, avg(cell) AS baseline FROM visible GROUP BY ALL),
 intervals AS (SELECT DISTINCT model_id, interval_start FROM inputs JOIN cells USING (tagname))
 SELECT model_id, tagname, interval_start, cell AS actual, baseline

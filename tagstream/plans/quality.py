@@ -1,7 +1,6 @@
 """Reports on the quality of the archived readings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagstream.operators import quality
 from tagstream.operators.averages import tag_windows
@@ -10,7 +9,7 @@ from tagstream.operators.readings import count_copies
 from tagstream.sources.catalog import Table
 from tagstream.sources.csv_files import export_csv, read_csv
 from tagstream.sources.tables import PlantTables
-from tagstream.sources.workspace import scratch
+from tagstream.sources.workspace import scratch, unique_name
 
 
 def readings_dedup(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
@@ -23,12 +22,11 @@ def readings_dedup(spark: SparkSession, data_dir: str, export_dir: str | None =
 
 def typed_readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archive into a typed table and a quarantine that keeps the raw text; gives both."""
-    typed = quality.typed_readings(PlantTables(spark, data_dir).archive)
-    accepted, quarantine = Table.in_scratch(spark, "readings"), Table.in_scratch(spark, "quarantine")
-    accepted.append(typed.where(F.col("reason").isNull()).select(*quality.TYPED_COLUMNS))
-    quarantine.append(typed.where(F.col("reason").isNotNull()))
-    rejected = quarantine.read([*quality.TYPED_COLUMNS, "reason"])
-    return accepted.read().unionByName(rejected, allowMissingColumns=True)
+    archive = PlantTables(spark, data_dir).archive
+    typed_dir, quarantine_dir = quality.write_typed(archive, scratch(spark, "readings"))
+    typed = Table(spark, unique_name("typed_readings"), typed_dir).create(quality.TYPED_READING)
+    rejected = spark.read.schema(quality.REJECTED_READING).parquet(quarantine_dir)
+    return typed.read().unionByName(rejected.drop(*quality.RAW_TEXT), allowMissingColumns=True)
 
 
 def tag_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ shares AS (
     SELECT *,
         count(*) FILTER (recent) OVER so_far / count(*) FILTER (recent) OVER tag
         - count(*) FILTER (NOT recent) OVER so_far / count(*) FILTER (NOT recent) OVER tag AS gap
-    FROM sided WINDOW tag AS (PARTITION BY tagname), so_far AS (PARTITION BY tagname ORDER BY number))
+    FROM sided
+    WINDOW tag AS (PARTITION BY tagname), so_far AS (PARTITION BY tagname ORDER BY number))
 SELECT tagname, count(*) FILTER (recent) AS recent_n, count(*) FILTER (NOT recent) AS earlier_n,
     avg(number) FILTER (recent) AS recent_avg, avg(number) FILTER (NOT recent) AS earlier_avg,
     max(abs(gap)) AS distance
@@ -47,7 +48,8 @@ segments AS (
 TIME_WEIGHTED_AVERAGES = f"""
 WITH {ARCHIVE}, {_SEGMENTS},
 hours AS (
-    SELECT *, unnest(range(date_trunc('hour', device_time), next_time, INTERVAL 1 HOUR)) AS hour_start
+    SELECT *,
+        unnest(range(date_trunc('hour', device_time), next_time, INTERVAL 1 HOUR)) AS hour_start
     FROM segments),
 holds AS (
     SELECT *, date_diff('second', greatest(device_time, hour_start),
@@ -60,7 +62,8 @@ FROM holds GROUP BY 1, 2"""
 MINUTE_RESAMPLE = f"""
 WITH {ARCHIVE}, {_SEGMENTS},
 minutes AS (
-    SELECT *, unnest(range(date_trunc('minute', device_time), next_time, INTERVAL 1 MINUTE)) AS grid_time
+    SELECT *,
+        unnest(range(date_trunc('minute', device_time), next_time, INTERVAL 1 MINUTE)) AS grid_time
     FROM segments)
 SELECT tagname, grid_time, level AS held,
     level + (next_level - level) * epoch(grid_time - device_time) / epoch(next_time - device_time)

@@ -7,9 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagstream.functions.parsing import to_processed_at
-from tagstream.operators.averages import beside_averages, tag_windows, trailing_averages
+from tagstream.operators.averages import (
+    beside_averages,
+    empty_inputs,
+    tag_windows,
+    trailing_averages,
+)
 from tagstream.operators.batches import BatchCalendar, batch_times, last_batch_of_each_hour
-from tagstream.operators.lookback import latest_batch_time, lookback, lookback_reach, reachable_from
+from tagstream.operators.lookback import (
+    latest_batch_time,
+    latest_lookback,
+    lookback_reach,
+    reachable_from,
+)
 from tagstream.operators.replay import late_corrections, replay_averages, tag_coverage
 from tagstream.operators.snapshot import only_tags, replay_snapshots, snapshot_at, snapshot_schema
 from tagstream.operators.vectors import model_vectors, sample_vectors, tag_features
@@ -56,10 +66,9 @@ def lookback_csv_export(
     spark: SparkSession, data_dir: str, export_dir: str | None = None
 ) -> DataFrame:
     """The wanted tags' raw rows behind the latest snapshot, exported as CSV."""
-    archive = PlantTables(spark, data_dir).archive
+    rows, _ = latest_lookback(PlantTables(spark, data_dir).archive)
     export_dir = export_dir or scratch(spark, "lookback_csv")
-    rows = only_tags(lookback(archive, latest_batch_time(archive)), WANTED_TAGS)
-    export_csv(rows.select(*DATA_COLUMNS), export_dir)
+    export_csv(only_tags(rows, WANTED_TAGS).select(*DATA_COLUMNS), export_dir)
     return read_csv(spark, export_dir, ARCHIVE_DATA)
 
 
@@ -71,9 +80,8 @@ def archive_lookback_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_trailing_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's current average over each of its window classes."""
     plant = PlantTables(spark, data_dir)
-    now = latest_batch_time(plant.archive)
-    averages = trailing_averages(lookback(plant.archive, now), tag_windows(plant.description), now)
-    return averages.drop("future_n")
+    rows, now = latest_lookback(plant.archive)
+    return trailing_averages(rows, tag_windows(plant.description), now).drop("future_n")
 
 
 def strict_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +94,15 @@ def strict_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_with_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of the latest look-back beside its tag's current averages."""
     plant = PlantTables(spark, data_dir)
-    now = latest_batch_time(plant.archive)
-    return beside_averages(lookback(plant.archive, now), tag_windows(plant.description), now)
+    rows, now = latest_lookback(plant.archive)
+    return beside_averages(rows, tag_windows(plant.description), now)
+
+
+def empty_input_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs that are empty at the latest batch, each with the step that loses it."""
+    plant = PlantTables(spark, data_dir)
+    rows, now = latest_lookback(plant.archive)
+    return empty_inputs(rows, now, plant.mapping, tag_windows(plant.description), plant.model_tags)
 
 
 def snapshot_replay(spark: SparkSession, data_dir: str, table_name: str | None = None) -> DataFrame:

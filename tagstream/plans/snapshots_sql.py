@@ -46,6 +46,26 @@ WITH {ARCHIVE}, {averages_at("latest")}
 SELECT tagname, timestamp1, value, confidence, windowsec, avg, counted
 FROM windowed JOIN averages USING (tagname, windowsec)"""
 
+EMPTY_INPUT_CAUSES = f"""
+WITH {ARCHIVE}, {averages_at("latest")},
+inputs AS (
+    SELECT tagname, count(DISTINCT model_id) AS models
+    FROM model_tags ANTI JOIN averages USING (tagname) GROUP BY tagname),
+heard AS (
+    SELECT tagname, models, count(tagno) AS row_count, count(number) AS number_count,
+        max(device_time) FILTER (number IS NOT NULL) AS newest
+    FROM inputs LEFT JOIN visible USING (tagname) GROUP BY ALL),
+described AS (SELECT tagname FROM tag_description WHERE windowsec IN (1, 5, 10, 240)),
+mapped AS (SELECT tagname FROM tag_mapping WHERE tagid IS NOT NULL)
+SELECT tagname,
+    CASE WHEN row_count = 0 THEN if(tagname IN (FROM mapped), 'no_rows', 'unmapped')
+        WHEN tagname IN (FROM described) IS NOT TRUE THEN 'no_window'
+        WHEN number_count = 0 THEN 'not_numeric'
+        WHEN newest IS NULL THEN 'unreadable_time'
+        ELSE 'too_old' END AS cause,
+    models, row_count, newest
+FROM heard"""
+
 SNAPSHOT_REPLAY = f"WITH {ARCHIVE}, {averages_at('batches')} {WIDE_ROWS}"
 
 TAG_AVERAGE_REPLAY = f"""

@@ -12,10 +12,16 @@ WANTED = ", ".join(f"'{tag}'" for tag in WANTED_TAGS)
 
 def number(text: str) -> str:
     """The finite decimal number in a text, or null."""
-    return f"""CASE WHEN regexp_full_match({text}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+    shape = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
+    return f"""CASE WHEN regexp_full_match({text}, '{shape}')
         AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) + 0 END"""
 
 
+def next_minute(time: str) -> str:
+    """The first whole minute at or after a time."""
+    return f"date_trunc('minute', {time} + INTERVAL 59999999 MICROSECONDS)"
+
+
 def varies(column: str) -> str:
     """Aggregate: whether a series is more than constant."""
     return f"max({column}) - min({column}) > 1e-9 * max(abs({column}))"
@@ -63,13 +69,12 @@ def _child(xml: str, name: str) -> str:
 
 _TEXT = r"([^<&]|&(lt|gt|amp|quot|apos);|<!\[CDATA\[[^\]]*\]\]>)*"
 _LEAF = "|".join(f"<{name}/>|<{name}>{_TEXT}</{name}>" for name in ("value", "confidence", "note"))
-_SOUND = rf"<tag[^<>]*/>|<tag[^<>]*>(\s|<tagdata[^<>]*/>|<tagdata[^<>]*>(\s|{_LEAF})*</tagdata>)*</tag>"
+_TAGDATA = rf"<tagdata[^<>]*/>|<tagdata[^<>]*>(\s|{_LEAF})*</tagdata>"
+_SOUND = rf"<tag[^<>]*/>|<tag[^<>]*>(\s|{_TAGDATA})*</tag>"
 
 # `elements` has the files' sound elements, `landed` their readings, `named` the mapped ones.
 FILES = rf"""
-files AS (
-    SELECT *, date_trunc('minute', arrived_at + INTERVAL 59999999 MICROSECONDS) AS batch_time
-    FROM tag_files),
+files AS (SELECT *, {next_minute("arrived_at")} AS batch_time FROM tag_files),
 element_texts AS (
     SELECT * EXCLUDE (content), unnest(
         regexp_extract_all(content, '(?s)<tag(\s[^<>]*)?/>|<tag(\s[^<>]*)?>.*?</tag>')) AS xml
@@ -79,7 +84,8 @@ elements AS (
         [{{'timestamp1': {_attribute("data", "timestamp")},
            'value': {_child("data", "value")},
            'confidence': {_child("data", "confidence")}}}
-         FOR data IN regexp_extract_all(xml, '(?s)<tagdata[^<>]*/>|<tagdata.*?</tagdata>')] AS tagdata
+         FOR data IN regexp_extract_all(xml, '(?s)<tagdata[^<>]*/>|<tagdata.*?</tagdata>')]
+         AS tagdata
     FROM element_texts WHERE regexp_full_match(xml, '{_SOUND}')),
 landed AS (SELECT * EXCLUDE (tagdata), unnest(tagdata, recursive := true) FROM elements),
 named AS (
@@ -94,7 +100,8 @@ hours AS (
     SELECT date_trunc('hour', processed_at) AS start, min(processed_at) AS first_row
     FROM {rows} GROUP BY 1),
 reach AS (
-    SELECT t, date_trunc('hour', t) - to_hours(coalesce(min(age) FILTER (start IS NULL), 5) - 1) AS since
+    SELECT t,
+        date_trunc('hour', t) - to_hours(coalesce(min(age) FILTER (start IS NULL), 5) - 1) AS since
     FROM {times} CROSS JOIN range(5) AS ages(age)
     LEFT JOIN hours ON start = date_trunc('hour', t) - to_hours(age) AND first_row <= t
     GROUP BY t),
@@ -102,14 +109,17 @@ visible AS NOT MATERIALIZED (SELECT * FROM reach JOIN {rows} ON processed_at BET
 windowed AS NOT MATERIALIZED (
     SELECT DISTINCT t, tagname, timestamp1, value, confidence, number, windowsec,
         number IS NOT NULL AND (windowsec = 240
-            OR coalesce(device_time >= date_trunc('second', t) - to_minutes(windowsec), false)) AS counted
+            OR coalesce(device_time >= date_trunc('second', t) - to_minutes(windowsec), false))
+            AS counted
     FROM visible JOIN tag_description USING (tagname) WHERE windowsec IN (1, 5, 10, 240)),
 averages AS (
     SELECT t, tagname, windowsec, avg(number) AS avg, count(*) AS n
     FROM windowed WHERE counted GROUP BY ALL)"""
 
 
-_CELLS = ", ".join(f"sum(avg) FILTER (tagname = '{tag}') AS {column_name(tag)}" for tag in WANTED_TAGS)
+_CELLS = ", ".join(
+    f"sum(avg) FILTER (tagname = '{tag}') AS {column_name(tag)}" for tag in WANTED_TAGS
+)
 
 WIDE_ROWS = f"""
 SELECT t AS datetimeval, {_CELLS},

@@ -16,7 +16,8 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive in many small files, as minute appends leave it, and compact it."""
     rows = PlantTables(spark, data_dir).archive
     archive = Archive(spark, scratch(spark, "archive"))
-    scattered = rows.repartition(spark.sparkContext.defaultParallelism, "processed_timestamp", "tagno")
+    tasks = spark.sparkContext.defaultParallelism
+    scattered = rows.repartition(tasks, "processed_timestamp", "tagno")
     scattered.write.partitionBy(*PARTITION_COLUMNS).parquet(archive.folder.uri)
 
     maintenance.compact(archive)

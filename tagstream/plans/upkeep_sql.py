@@ -30,7 +30,8 @@ SELECT date_trunc('hour', device_time) AS device_hour, count(*) AS row_count,
 FROM typed GROUP BY 1"""
 
 ARCHIVE_REFRESH_NAMES = """
-WITH stored AS (SELECT tagno, tagname AS old_name, count(*) AS row_count FROM tag_archive GROUP BY ALL),
+WITH stored AS (
+    SELECT tagno, tagname AS old_name, count(*) AS row_count FROM tag_archive GROUP BY ALL),
 mapped AS (
     SELECT tagid, list(DISTINCT tagname) AS names FROM tag_mapping
     WHERE tagname IS NOT NULL GROUP BY tagid)

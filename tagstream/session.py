@@ -3,7 +3,9 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,6 +18,11 @@ _STARTUP_SETTINGS = {
 _DEFAULTS = {
     # Lets a task take a thousand landing files of a few kilobytes, instead of thirty.
     "spark.sql.files.openCostInBytes": "128k",
+    # Some streams remember hours of readings, which need not fit into the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark's sizes for splits and shuffle blocks suit a cluster, and leave a single machine idle.
@@ -61,6 +68,13 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffled, spark.sparkContext.defaultParallelism)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, unlike ``createDataFrame([])``."""
+    fields = StructType.fromDDL(schema)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.clock import HOUR, hour_of, instant, partition_values
 from tagstream.schemas import ARCHIVE, DATA_COLUMNS, LOOKBACK_HOURS, PARTITION_COLUMNS
+from tagstream.session import no_rows
 from tagstream.sources.publish import Write, append_once, replace_files
 from tagstream.sources.storage import Folder
 from tagstream.sources.workspace import scratch
@@ -71,7 +72,7 @@ class Archive:
         wanted = [""] if hours is None else hours
         paths = [self.folder / name for name in wanted if self.folder.exists(name)]
         if not paths:
-            return self.spark.createDataFrame([], ARCHIVE)
+            return no_rows(self.spark, ARCHIVE)
         return self.spark.read.schema(ARCHIVE).option("basePath", self.folder.uri).parquet(*paths)
 
     def read_recent(self) -> DataFrame:

@@ -50,15 +50,18 @@ def read_pieces(
     landing_dir: str,
     streaming: bool = False,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """The XML pieces of all non-empty files, beside ``FILE_COLUMNS``.
 
     Small files are fetched as bytes, which costs a fraction of opening each as text. Large and
-    compressed ones are streamed, so no file has to fit into memory.
+    compressed ones are streamed, so no file has to fit into memory. A stream takes at most
+    ``max_files`` in one batch, oldest first, and leaves the rest to the next.
     """
+    options = {} if max_files is None else {"maxFilesPerTrigger": max_files}
 
     def reader():
-        return spark.readStream if streaming else spark.read
+        return spark.readStream.options(**options) if streaming else spark.read
 
     def is_small(file: Column) -> Column:
         return (file["file_size"] <= whole_file_bytes) & ~file["file_name"].rlike(_COMPRESSED_NAME)

@@ -17,8 +17,7 @@ _PENDING = "_replacing"
 
 
 def _move_in(folder: Folder, staged: str) -> None:
-    for name in folder.data_files(staged):
-        folder.move(f"{staged}/{name}", name)
+    folder.move_all({f"{staged}/{name}": name for name in folder.data_files(staged)})
 
 
 def append_once(folder: Folder, name: str, write: Write) -> bool:
@@ -51,9 +50,8 @@ def finish_replacement(folder: Folder) -> None:
     if not folder.exists(_PENDING):
         return
     _move_in(folder, f"{_PENDING}/new")
-    for name in folder.read_text(f"{_PENDING}/old.txt").splitlines():
-        if folder.exists(name):
-            folder.move(name, f"{_PENDING}/old/{name}")
+    old_files = folder.read_text(f"{_PENDING}/old.txt").splitlines()
+    folder.move_all({name: f"{_PENDING}/old/{name}" for name in old_files if folder.exists(name)})
     folder.move(_PENDING, f"{BACKUPS}/{unique_name('files')}")
 
 

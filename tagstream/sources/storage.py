@@ -1,11 +1,15 @@
 """File operations on the storage that Spark reads and writes."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from urllib.parse import quote, unquote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 16
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system. Methods take paths relative to it."""
@@ -69,6 +73,13 @@ class Folder:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"Could not move {self / source} to {self / target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """``move`` many sources side by side, as each rename waits for a remote store's answer."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moves = [pool.submit(self.move, source, target) for source, target in targets.items()]
+        for move in moves:
+            move.result()
+
     def read_text(self, relative: str) -> str:
         with closing(self._fs.open(self._path(relative))) as stream:
             return bytes(stream.readAllBytes()).decode()

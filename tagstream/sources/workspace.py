@@ -80,7 +80,7 @@ def _run_folder(spark: SparkSession, parent: str) -> OwnFolder:
 
 
 def scratch(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage. It lasts until the application or ``scratch_scope`` ends."""
+    """An unused path on shared storage, kept until the application or ``scratch_scope`` ends."""
     return (_scope.get() or _run_folder(spark, shared_folder(spark))) / unique_name(label)
 
 

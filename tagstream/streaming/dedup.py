@@ -8,7 +8,9 @@ from tagstream.functions.parsing import to_processed_at
 from tagstream.schemas import READING_KEY
 from tagstream.streaming.runner import MicroBatch, start_batches
 
-PASSED = "tagname string, timestamp1 string, value string, confidence string, processed_at timestamp"
+PASSED = (
+    "tagname string, timestamp1 string, value string, confidence string, processed_at timestamp"
+)
 
 
 def start_dedup(
@@ -28,7 +30,8 @@ def start_dedup(
     it. Both are aggregates over a window of two blocks, which the watermark evicts.
     """
     memory = F.make_dt_interval(mins=F.lit(memory_minutes))
-    two_blocks = F.window("processed_at", f"{2 * memory_minutes} minutes", f"{memory_minutes} minutes")
+    length, slide = f"{2 * memory_minutes} minutes", f"{memory_minutes} minutes"
+    two_blocks = F.window("processed_at", length, slide)
     stamped = (
         rows.select(*READING_KEY, to_processed_at().alias("processed_at"))
         .withWatermark("processed_at", "0 seconds")
@@ -41,7 +44,8 @@ def start_dedup(
         F.min(candidate).alias("processed_at"),
         (F.min_by("delivery", candidate) == F.max_by("delivery", "processed_at")).alias("is_new"),
     )
-    forgotten = F.col("last_before").isNull() | (F.col("last_before") + memory < F.col("processed_at"))
+    last_before = F.col("last_before")
+    forgotten = last_before.isNull() | (last_before + memory < F.col("processed_at"))
     passed = copies.where(F.col("is_new") & forgotten).select(*READING_KEY, "processed_at")
 
     def handle(batch: MicroBatch) -> None:

@@ -43,7 +43,10 @@ def start_latest_values(
     checkpoint_dir: str,
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Upsert the readings of the files that appear in a folder. The files stay where they are."""
+    """Upsert the readings of the files that appear in a folder. The files stay where they are.
+
+    Beside a running ingest, which moves them, give it ``<consumed folder>/*`` to follow.
+    """
 
     def handle(batch: MicroBatch) -> None:
         mapping = read_table(spark, mapping_table).select("tagid", "tagname")

@@ -1,4 +1,9 @@
-"""Per-tag monitors on a stream of archive rows in processing order, equal times together."""
+"""Per-tag monitors on a stream of archive rows in processing order, equal times together.
+
+Each of them first reduces a batch to one row per tag and processing time, and only then puts a
+tag's rows in order. So a tag that floods the stream weighs no more than one that reports each
+minute.
+"""
 
 from itertools import accumulate
 
@@ -28,38 +33,51 @@ SILENCE_ALERT = (
     "tagname string, last_heard timestamp, resumed_at timestamp, windowsec int, heard_on date"
 )
 
+# What each monitor carries from batch to batch.
+_MARKS = "tagname string, latest timestamp"
+_LEVELS = "tagname string, micros long, smoothed double"
+_WAITING = "tagname string, last_heard timestamp, alerted boolean"
+
+
+def _high_marks(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per tag and processing time: the ``high_mark`` before it, and the ``latest`` after it.
+
+    Only the times that are ``overtaken`` and each tag's last one, marked ``is_last``, are given.
+    """
+    spans = readings.groupBy("tagname", "processed_at").agg(
+        F.min("device_time").alias("earliest"), F.max("device_time").alias("latest")
+    )
+    in_tag = Window.partitionBy("tagname").orderBy(F.asc_nulls_first("processed_at"))
+    high_mark = F.max("latest").over(in_tag.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.unionByName(marks, allowMissingColumns=True)
+        .select(
+            "tagname",
+            "processed_at",
+            high_mark.alias("high_mark"),
+            F.greatest(high_mark, "latest").alias("latest"),
+            (F.col("earliest") < high_mark).alias("overtaken"),
+            F.lead("latest").over(in_tag).isNull().alias("is_last"),
+        )
+        .where(F.col("overtaken") | F.col("is_last"))
+    )
+
 
 def start_late_readings(
     rows: DataFrame, output_dir: str, checkpoint_dir: str, trigger_seconds: int | None = None
 ) -> StreamingQuery:
     """Append the rows that are older than the latest device time of their tag's earlier batches."""
     spark = rows.sparkSession
-    state = CarriedState(spark, checkpoint_dir, "tagname string, latest timestamp")
+    state = CarriedState(spark, checkpoint_dir, _MARKS)
 
     def handle(batch: MicroBatch) -> None:
         readings = materialize(batch.rows, into=spark)
-        spans = readings.groupBy("tagname", "processed_at").agg(
-            F.min("device_time").alias("earliest"), F.max("device_time").alias("latest")
-        )
-        spans = spans.unionByName(state.before(batch), allowMissingColumns=True)
-        earlier = (
-            Window.partitionBy("tagname")
-            .orderBy(F.asc_nulls_first("processed_at"))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        overtaken = (
-            spans.withColumn("high_mark", F.max("latest").over(earlier))
-            .where(F.col("earliest") < F.col("high_mark"))
-            .select("tagname", "processed_at", "high_mark")
-        )
-        late = (
-            lookup(readings, materialize(overtaken), ["tagname", "processed_at"])
-            .withColumn("behind_seconds", F.unix_seconds("high_mark") - F.unix_seconds("device_time"))
-            .where(F.col("behind_seconds") > 0)
-        )
-        batch.append(late, output_dir)
-        marks = readings.select("tagname", F.col("device_time").alias("latest")).union(state.before(batch))
-        state.save(batch, marks.groupBy("tagname").agg(F.max("latest").alias("latest")))
+        marks = materialize(_high_marks(readings, state.before(batch)))
+        keys = ["tagname", "processed_at"]
+        suspects = lookup(readings, marks.where("overtaken").select(*keys, "high_mark"), keys)
+        behind = F.unix_seconds("high_mark") - F.unix_seconds("device_time")
+        batch.append(suspects.withColumn("behind_seconds", behind).where(behind > 0), output_dir)
+        state.save(batch, marks.where("is_last").select("tagname", "latest"))
 
     used = (
         timed(rows)
@@ -69,6 +87,26 @@ def start_late_readings(
     return start_batches(used, handle, checkpoint_dir, trigger_seconds)
 
 
+def _smoothed(readings: DataFrame, levels: DataFrame, weight: float) -> DataFrame:
+    """Each tag's means and smoothed values, following on its ``carried`` row from ``levels``."""
+
+    def step(smoothed: float, mean: float) -> float:
+        return weight * mean + (1 - weight) * smoothed
+
+    def smooth(**series) -> Columns:
+        return {**series, "smoothed": list(accumulate(series["batch_avg"].tolist(), step))}
+
+    means = (
+        numeric(readings.distinct())
+        .groupBy("tagname", "micros")
+        .agg(F.avg("value_number").alias("batch_avg"), F.lit(False).alias("carried"))
+    )
+    # A tag's carried value stands first in its series, where a first mean would.
+    series = means.union(levels.withColumn("carried", F.lit(True)))
+    returns = "micros long, batch_avg double, smoothed double, carried boolean"
+    return map_groups(series, ["tagname"], smooth, returns, order=["micros"])
+
+
 def start_smoothing(
     rows: DataFrame,
     output_dir: str,
@@ -77,24 +115,13 @@ def start_smoothing(
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
     """Append each tag's mean per processing time, and those means smoothed exponentially."""
-    state = CarriedState(rows.sparkSession, checkpoint_dir, "tagname string, micros long, smoothed double")
-
-    def smooth(micros, batch_avg, carried) -> Columns:
-        smoothed = accumulate(batch_avg.tolist(), lambda last, new: weight * new + (1 - weight) * last)
-        return {"micros": micros, "batch_avg": batch_avg, "smoothed": list(smoothed), "carried": carried}
+    state = CarriedState(rows.sparkSession, checkpoint_dir, _LEVELS)
 
     def handle(batch: MicroBatch) -> None:
-        means = (
-            numeric(batch.rows.distinct())
-            .groupBy("tagname", "micros")
-            .agg(F.avg("value_number").alias("batch_avg"), F.lit(False).alias("carried"))
+        updates = materialize(_smoothed(batch.rows, state.before(batch), weight))
+        new = updates.where(~F.col("carried")).select(
+            "tagname", F.timestamp_micros("micros").alias("processed_at"), "batch_avg", "smoothed"
         )
-        # A tag's carried value stands first in its series, where a first mean would.
-        series = means.union(state.before(batch).withColumn("carried", F.lit(True)))
-        returns = "micros long, batch_avg double, smoothed double, carried boolean"
-        updates = materialize(map_groups(series, ["tagname"], smooth, returns, order=["micros"]))
-        processed_at = F.timestamp_micros("micros").alias("processed_at")
-        new = updates.where(~F.col("carried")).select("tagname", processed_at, "batch_avg", "smoothed")
         batch.append(new, output_dir)
         latest = F.max("micros").alias("micros"), F.max_by("smoothed", "micros").alias("smoothed")
         state.save(batch, updates.groupBy("tagname").agg(*latest))
@@ -103,6 +130,26 @@ def start_smoothing(
     return start_batches(used, handle, checkpoint_dir, trigger_seconds)
 
 
+def _silences(
+    heard: DataFrame, waiting: DataFrame, windows: DataFrame, grace_minutes: int
+) -> DataFrame:
+    """The silences that are ``too_long``, and each tag's current one, without ``resumed_at``."""
+    now = instant(time_span(heard, F.col("last_heard"))[1])
+    shortest = windows.groupBy("tagname").agg(F.min("windowsec").alias("windowsec"))
+    next_time = F.lead("last_heard").over(Window.partitionBy("tagname").orderBy("last_heard"))
+    silence = F.unix_micros(F.coalesce("resumed_at", now)) - F.unix_micros("last_heard")
+    limit = (F.col("windowsec").cast("long") + grace_minutes) * MINUTE * MICROS
+    return (
+        named(heard)
+        .withColumn("alerted", F.lit(False))
+        .union(waiting)
+        .withColumn("resumed_at", next_time)
+        .join(shortest, "tagname", "left")
+        .withColumn("too_long", F.col("alerted") | F.coalesce(silence > limit, F.lit(False)))
+        .where(F.col("too_long") | F.col("resumed_at").isNull())
+    )
+
+
 def start_silence_alerts(
     rows: DataFrame,
     description_table: str,
@@ -117,33 +164,20 @@ def start_silence_alerts(
     passed, and gets its ``resumed_at`` when the tag returns.
     """
     spark = rows.sparkSession
-    state = CarriedState(spark, checkpoint_dir, "tagname string, last_heard timestamp, alerted boolean")
+    state = CarriedState(spark, checkpoint_dir, _WAITING)
     alerts.create(SILENCE_ALERT)
+    too_long, is_open = F.col("too_long"), F.col("resumed_at").isNull()
 
     def handle(batch: MicroBatch) -> None:
         heard = materialize(batch.rows.distinct(), into=spark)
-        now = instant(time_span(heard, F.col("last_heard"))[1])
         windows = tag_windows(read_table(spark, description_table))
-        shortest = windows.groupBy("tagname").agg(F.min("windowsec").alias("windowsec"))
-        next_time = F.lead("last_heard").over(Window.partitionBy("tagname").orderBy("last_heard"))
-        silence = F.unix_micros(F.coalesce("resumed_at", now)) - F.unix_micros("last_heard")
-        limit = (F.col("windowsec").cast("long") + grace_minutes) * MINUTE * MICROS
-        is_open = F.col("resumed_at").isNull()
-        silences = materialize(
-            named(heard)
-            .withColumn("alerted", F.lit(False))
-            .union(state.before(batch))
-            .withColumn("resumed_at", next_time)
-            .join(shortest, "tagname", "left")
-            .withColumn("too_long", F.col("alerted") | F.coalesce(silence > limit, F.lit(False)))
-            .where(F.col("too_long") | is_open)
-        )
-        changed = silences.where(F.col("too_long") & ~(F.col("alerted") & is_open))
+        silences = materialize(_silences(heard, state.before(batch), windows, grace_minutes))
+        changed = silences.where(too_long & ~(F.col("alerted") & is_open))
         alerts.upsert(
             changed.drop("alerted", "too_long").withColumn("heard_on", F.to_date("last_heard")),
             ["tagname", "last_heard"],
         )
-        waiting = silences.where(is_open).select("tagname", "last_heard", F.col("too_long").alias("alerted"))
+        waiting = silences.where(is_open).select("tagname", "last_heard", too_long.alias("alerted"))
         state.save(batch, waiting)
 
     # Rows without a number still tell the time, under a null name.

@@ -1,4 +1,4 @@
-"""Play stored files or archive rows through a streaming job, to backfill or to rehearse a change."""
+"""Play stored files or archive rows through a streaming job, to backfill or to try out a change."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -6,13 +6,13 @@ from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagstream.functions.clock import next_batch, time_span
-from tagstream.functions.parsing import to_processed_at
-from tagstream.schemas import ARCHIVE_DATA, DATA_COLUMNS
+from tagstream.functions.clock import next_batch, partition_start, time_span
+from tagstream.schemas import DATA_COLUMNS
+from tagstream.sources.feed import Feed
 from tagstream.sources.landing import deliver
-from tagstream.sources.storage import Folder
 from tagstream.sources.workspace import scratch
 from tagstream.streaming.ingest import Ingest, IngestConfig
 
@@ -52,7 +52,9 @@ def file_deliveries(files: DataFrame) -> list[Delivery]:
 def scratch_config(spark: SparkSession, mapping_table: str, **options) -> IngestConfig:
     """An ingest whose folders lie in scratch space, except for those given in ``options``."""
     root = scratch(spark, "ingest")
-    folders = {f"{name}_dir": f"{root}/{name}" for name in ("landing", "consumed", "archive", "checkpoint")}
+    folders = {
+        f"{name}_dir": f"{root}/{name}" for name in ("landing", "consumed", "archive", "checkpoint")
+    }
     return IngestConfig(mapping_table=mapping_table, **(folders | options))
 
 
@@ -87,13 +89,20 @@ def play_files_live(job: Ingest, files: DataFrame, before: Callable[[Delivery],
 
 
 def play_rows(archive: DataFrame, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
-    """Stream archive rows in processing order to ``start(rows, checkpoint_dir)``.
+    """Stream archive rows, some whole hours at a time, to ``start(rows, checkpoint_dir)``.
 
-    The query must stop when it has caught up. It is started anew for each delivery.
+    The query must stop when it has caught up. It is started anew for each delivery. The archive is
+    copied in one pass, however many deliveries there are.
     """
     spark = archive.sparkSession
-    root = Folder(spark, scratch(spark, "playback"))
-    for delivery in split_by_time(archive.select(*DATA_COLUMNS), to_processed_at()):
-        delivery.rows.write.mode("append").parquet(root / "feed")
-        rows = spark.readStream.schema(ARCHIVE_DATA).parquet(root / "feed")
-        start(rows, root / "checkpoint").awaitTermination()
+    feed, checkpoint_dir = Feed(spark, scratch(spark, "feed")), scratch(spark, "checkpoint")
+    hour = partition_start()
+    begun = [(hour > delivery.after).cast("int") for delivery in split_by_time(archive, hour)]
+    numbered = archive.select(*DATA_COLUMNS, sum(begun, F.lit(0)).alias("delivery"))
+    numbered.write.partitionBy("delivery").parquet(feed.folder / "_waiting")
+
+    for number in range(1, len(begun) + 1):
+        waiting = f"_waiting/delivery={number}"
+        if feed.folder.exists(waiting):
+            feed.folder.move(waiting, f"delivery-{number}")
+            start(feed.stream(), checkpoint_dir).awaitTermination()

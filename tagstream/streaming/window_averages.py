@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagstream.functions.clock import MINUTE, floor_to
+from tagstream.functions.clock import MICROS, MINUTE, floor_to
 from tagstream.functions.parsing import to_processed_at
 from tagstream.operators.averages import tag_windows
 from tagstream.operators.readings import numeric, timed
@@ -48,8 +48,8 @@ def start_window_averages(
 
     A reading counts once, if its device time is within ``tolerance_minutes`` of its processing.
     """
-    tolerance = F.make_dt_interval(mins=F.lit(tolerance_minutes))
-    plausible = F.col("device_time").between(to_processed_at() - tolerance, to_processed_at() + tolerance)
+    tolerance = tolerance_minutes * MINUTE * MICROS
+    plausible = F.abs(F.unix_micros("device_time") - F.unix_micros(to_processed_at())) <= tolerance
     # One clock may run ahead by the tolerance while another lags by as much.
     delay = f"{2 * tolerance_minutes + 1} minutes"
     readings = (

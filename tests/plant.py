@@ -1,4 +1,4 @@
-"""Builders for small plants. All rows and files, the damaged ones too, are made up for the tests."""
+"""Builders for small plants. All rows and files, damaged ones too, are made up for the tests."""
 
 import random
 from collections.abc import Sequence
@@ -14,7 +14,9 @@ from tagstream.schemas import ARCHIVE, DATA_COLUMNS, PARTITION_COLUMNS
 
 _TEXT, _TIME = pa.string(), pa.timestamp("us")
 _COLUMNS = {
-    "tag_archive": dict.fromkeys(DATA_COLUMNS, _TEXT) | dict.fromkeys(PARTITION_COLUMNS, pa.int32()),
+    "tag_archive": (
+        dict.fromkeys(DATA_COLUMNS, _TEXT) | dict.fromkeys(PARTITION_COLUMNS, pa.int32())
+    ),
     "tag_files": {"file_name": _TEXT, "arrived_at": _TIME, "content": _TEXT},
     "tag_mapping": {"tagid": _TEXT, "tagname": _TEXT},
     "tag_description": {"tagname": _TEXT, "windowsec": pa.int32()},
@@ -83,10 +85,13 @@ def write_plant(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 _HOT = "U1.AI101.PV"
-_TAGS = [_HOT, "U1.AI102.PV", "U1.AI103.PV", "U1.AI127.PV", "u1.ai101.pv", "Zähler ", "", "frozen", None]
+_WANTED = [_HOT, "U1.AI102.PV", "U1.AI103.PV", "U1.AI127.PV"]
+_TAGS = [*_WANTED, "u1.ai101.pv", "Zähler ", "", "frozen", None]
+_LAGS = [0, 7, 20, 45, 60, 61, 300, 301, 600, 900, 14400, 14401, -90, -14400, -30000]
 _ODD_VALUES = [
     *(None, "", "NaN", "Infinity", "1e999", "12,5", "1d", "0x1p3", "\t7", "7\n", "٣", "A&B <off>"),
-    *('fault, "stale"\r\n\\', "-0.0", "0", " 7 ", "+1.25E+01", "12.50", "5.", ".5", "-9999", "3.4e38"),
+    'fault, "stale"\r\n\\',
+    *("-0.0", "0", " 7 ", "+1.25E+01", "12.50", "5.", ".5", "-9999", "3.4e38"),
 ]
 _ODD_TIMES = [
     *(None, "", "n/a", "2024-12-31T12:00:00", "31/12/2024 12:00:00", "2/30/2024 1:00:00"),
@@ -96,7 +101,7 @@ _ODD_TIMES = [
 
 
 def _odd_reading(chance: random.Random, tag: str | None, now: datetime) -> tuple:
-    lag = chance.choice([0, 7, 20, 45, 60, 61, 300, 301, 600, 900, 14400, 14401, -90, -14400, -30000])
+    lag = chance.choice(_LAGS)
     taken = now.replace(microsecond=0) - timedelta(seconds=lag)
     unpadded = f"{taken.month}/{taken.day}/{taken.year} {taken.hour}:{taken.minute}:{taken.second}"
     usual = "12.5" if tag == "frozen" else f"{20 + now.hour / 10 + chance.gauss(0, 0.2):.2f}"
@@ -112,7 +117,9 @@ def _odd_archive(chance: random.Random) -> list[tuple]:
     hours = [NOON + timedelta(hours=hour) for hour in range(-8, 16) if hour not in (-3, 2)]
     offsets = [0, 0.5, 0.75, 62.003, 120, 301.2, 600, 1800, 1859.999, 2400.04, 3540, 3599.999]
     batches = [
-        hour + timedelta(seconds=offset) for hour in hours for offset in sorted(chance.sample(offsets, 6))
+        hour + timedelta(seconds=offset)
+        for hour in hours
+        for offset in sorted(chance.sample(offsets, 6))
     ]
     rows = []
     for index, batch in enumerate(batches):
@@ -129,22 +136,26 @@ def _odd_archive(chance: random.Random) -> list[tuple]:
 
 def _odd_files(chance: random.Random) -> list[tuple]:
     start = datetime(2025, 1, 1, 3)
-    offsets = [-1800, -40.000001, -40, 0, 0.000001, 59, 60, 250, 3599, 3600, 7000, 11000, 11030, 14500]
+    offsets = [-1800, -40.000001, -40, 0, 0.000001, 59, 60, 250]
+    offsets += [3599, 3600, 7000, 11000, 11030, 14500]
     files = []
     for number, offset in enumerate(offsets * 2):
         arrival = start + timedelta(seconds=offset)
         ids = chance.choices(["0", "0", "0", "1", "2", "3", "5", "8", "20", "99", None], k=12)
         elements = [
-            element(tagno, *(_odd_reading(chance, None, arrival) for _ in range(chance.randrange(4))))
+            element(
+                tagno, *(_odd_reading(chance, None, arrival) for _ in range(chance.randrange(4)))
+            )
             for tagno in ids
         ]
         files.append((f"gw{number}.xml", arrival, document(*elements)))
     whole = files[3][2]
     damaged = '<tag tagno="1"><tagdata><value>1</value><note>in & out</note></tagdata></tag>'
+    partly_damaged = document(damaged, "<tag/>", element("1", (start, 4)))
     return files + [
         ("_again 100%+ü.gz", start + minutes(7), whole),
         (".cut [off]:1", start + minutes(8), whole[:-40]),
-        ("damaged.xml", start + minutes(9), "\ufeff" + document(damaged, "<tag/>", element("1", (start, 4)))),
+        ("damaged.xml", start + minutes(9), "\ufeff" + partly_damaged),
         ("unmapped.xml", start + minutes(130), document(element("99", (start, 1)))),
         ("old empty", start - minutes(5), ""),
         ("last empty", start + minutes(250), ""),
@@ -157,7 +168,8 @@ def write_odd_plant(folder: Path, seed: int) -> str:
     """A plant with nulls, repeats, ties, skew and values right on the limits in every table."""
     chance = random.Random(seed)
     mapping = [(str(number), tag) for number, tag in enumerate(_TAGS)]
-    mapping += [("0", _HOT), ("20", _HOT), ("3", "U1.AI102.PV"), (None, _HOT), (None, None), ("8", None)]
+    mapping += [("0", _HOT), ("20", _HOT), ("3", "U1.AI102.PV")]
+    mapping += [(None, _HOT), (None, None), ("8", None)]
     mapping += [("21", "a.b"), ("21", "A_B"), ("22", "a_b"), ("23", "never reports")]
     mapping += [(f"c{number + step}", f"chain{number}") for number in range(200) for step in (0, 1)]
     windows = {
@@ -173,7 +185,8 @@ def write_odd_plant(folder: Path, seed: int) -> str:
     }
     models = {1: _TAGS[:8], 2: [_HOT, "frozen", _HOT, "never reports", ""], 3: ["never reports"]}
     start = datetime(2025, 1, 1, 3)
-    edit_times = [start + timedelta(seconds=offset) for offset in (-9000, 0, 0, 1, 30, 60, 5000, 90000)]
+    edit_offsets = (-9000, 0, 0, 1, 30, 60, 5000, 90000)
+    edit_times = [start + timedelta(seconds=offset) for offset in edit_offsets]
     assays = [None, float("nan"), float("inf"), 1e6]
     return write_plant(
         folder,
@@ -182,17 +195,21 @@ def write_odd_plant(folder: Path, seed: int) -> str:
         tag_mapping=mapping,
         tag_description=[(tag, window) for tag in windows for window in windows[tag]],
         mapping_edits=[
-            (number, chance.choice(["0", "3", "99", "new"]), chance.choice(_TAGS[5:]), chance.choice(edit_times))
+            (number, *map(chance.choice, (["0", "3", "99", "new"], _TAGS[5:], edit_times)))
             for number in range(20)
         ],
         model_tags=[
-            (model, 7 - 3 * place, tag) for model in models for place, tag in enumerate(models[model])
+            (model, 7 - 3 * place, tag)
+            for model in models
+            for place, tag in enumerate(models[model])
         ],
         lab_samples=[
             (
                 number,
                 chance.choice([1, 1, 1, 2, 3, 4, None]),
-                NOON + timedelta(minutes=5 * chance.randrange(-110, 210), seconds=chance.choice([0, 0.5])),
+                NOON
+                + minutes(5 * chance.randrange(-110, 210))
+                + timedelta(seconds=chance.choice([0, 0.5])),
                 chance.choices([chance.gauss(50, 5), chance.choice(assays)], [9, 1])[0],
             )
             for number in range(500)

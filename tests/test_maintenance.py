@@ -74,7 +74,8 @@ def test_an_interrupted_renaming_doubles_no_row(spark, two_hours):
     expected = rows_of(two_hours.read().withColumn("tagname", F.lit("new")))
     with fail_at_move(4), pytest.raises(Interrupted):
         maintenance.refresh_names(two_hours, mapping)
-    assert_same_rows(maintenance.refresh_names(two_hours, mapping), [("1", "new", "new", "current", 8)])
+    changes = maintenance.refresh_names(two_hours, mapping)
+    assert_same_rows(changes, [("1", "new", "new", "current", 8)])
     assert_same_rows(two_hours.read(), expected)
 
 
@@ -83,7 +84,8 @@ def test_renaming_changes_only_names(plant):
     changes = maintenance.refresh_names(archive, plant.mapping)
     new_names = {(tagno, old): new for tagno, old, new, *_ in rows_of(changes)}
     assert any(old != new for (_, old), new in new_names.items())
-    expected = [(tagno, new_names[tagno, old], *rest) for tagno, old, *rest in rows_of(plant.archive)]
+    before = rows_of(plant.archive)
+    expected = [(tagno, new_names[tagno, old], *rest) for tagno, old, *rest in before]
     assert_same_rows(archive.read(), expected)
 
 

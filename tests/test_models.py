@@ -42,7 +42,8 @@ class TestEstimates:
         assert_matches_sql(result.drop(estimate), statement, medium_plant)
         assert share_beating_baseline(result, truth, estimate, factor) > 0.6
 
-    def test_odd_rows(self, spark, odd_plant, tight_limits, plan, statement, truth, estimate, factor):
+    @pytest.mark.usefixtures("tight_limits")
+    def test_odd_rows(self, spark, odd_plant, plan, statement, truth, estimate, factor):
         result = plan(spark, odd_plant)
         assert_matches_sql(result.drop(estimate), statement, odd_plant)
         assert np.isfinite(result.toPandas()[estimate]).all()
@@ -62,13 +63,15 @@ def test_predictions_know_nothing_of_the_future(spark, odd_plant, tmp_path):
     midnight = datetime(2025, 1, 1)
 
     def garble_values(table):
-        table.loc[(table.year == 2025) & (table.processed_timestamp > "2025-01-01 00:00:01"), "value"] = "21"
+        later = (table.year == 2025) & (table.processed_timestamp > "2025-01-01 00:00:01")
+        table.loc[later, "value"] = "21"
 
     def garble_assays(table):
         table.loc[table.sampled_at >= models.TRAIN_BEFORE.replace(tzinfo=None), "assay"] = 0.0
 
-    altered = altered_copy(odd_plant, tmp_path, tag_archive=garble_values, lab_samples=garble_assays)
-    early = run_sql(f"SELECT sample_id FROM lab_samples WHERE sampled_at <= '{midnight}'", odd_plant)
+    changes = {"tag_archive": garble_values, "lab_samples": garble_assays}
+    altered = altered_copy(odd_plant, tmp_path, **changes)
+    early = run_sql(f"FROM lab_samples WHERE sampled_at <= '{midnight}'", odd_plant)
 
     def predictions(data_dir: str) -> list[tuple]:
         assays = models.soft_sensor_regression(spark, data_dir).drop("assay")
@@ -83,7 +86,8 @@ def test_predictions_know_nothing_of_the_future(spark, odd_plant, tmp_path):
 
 def test_estimates_know_nothing_of_hidden_cells(spark, odd_plant, tmp_path):
     def garble_hidden_cells(table):
-        seconds = pd.to_datetime(table.processed_timestamp, format="ISO8601").astype("datetime64[s]")
+        times = pd.to_datetime(table.processed_timestamp, format="ISO8601")
+        seconds = times.astype("datetime64[s]")
         hidden = (seconds.astype("int64") // 600 + 7) % 10 == 0
         once = ~table.duplicated(["tagname", "timestamp1", "value", "confidence"], keep=False)
         in_slot_7 = (table.tagname == "U1.AI101.PV") & table.value.str.startswith("2")
@@ -105,7 +109,8 @@ def test_ridge_recovers_a_line_despite_outliers(spark, any_limits):
     schema = "model_id long, example_id long, features array<double>, label double"
     fitted = ridge.fit(spark.createDataFrame(rows, schema))
     new = spark.createDataFrame([(1, 0, [1.0, 1.0, 7.0, 3.0], 6.0), (2, 0, [], 0.0)], schema)
-    assert rows_of(ridge.predict(new, fitted).select("predicted")) == [(pytest.approx(6, abs=0.05),)]
+    predicted = ridge.predict(new, fitted).select("predicted")
+    assert rows_of(predicted) == [(pytest.approx(6, abs=0.05),)]
 
 
 def patterns_by_hand(data_dir: str) -> dict[int, pd.DataFrame]:
@@ -150,7 +155,8 @@ def test_anomaly_scores_equal_the_residual_of_a_singular_value_decomposition(
     spark, request, tight_limits, plant
 ):
     data_dir = request.getfixturevalue(plant)
-    expected = {model: rows for model, rows in patterns_by_hand(data_dir).items() if rows.shape[1] >= 5}
+    patterns = patterns_by_hand(data_dir)
+    expected = {model: rows for model, rows in patterns.items() if rows.shape[1] >= 5}
     found = per_model(models.input_anomaly_scores(spark, data_dir))
     assert found.keys() == expected.keys()
     for model, rows in found.items():
@@ -177,8 +183,10 @@ def test_a_crowded_bucket_is_tiled_without_losing_or_doubling_pairs(spark):
     series[:100] = series[0] + 0.22 * series[100:200]
     names = [f"tag{number:03}" for number in range(300)]
     exact = np.corrcoef(series)
-    expected = [(names[a], names[b], float(exact[a, b])) for a, b in np.argwhere(np.triu(exact >= 0.95, 1))]
-    profiles = spark.createDataFrame(zip(names, series.tolist()), "tagname string, profile array<double>")
+    close = np.argwhere(np.triu(exact >= 0.95, 1))
+    expected = [(names[a], names[b], float(exact[a, b])) for a, b in close]
+    schema = "tagname string, profile array<double>"
+    profiles = spark.createDataFrame(zip(names, series.tolist()), schema)
     assert_most_pairs_found(similar_pairs(profiles, tile_tags=25), expected)
 
 

@@ -44,7 +44,8 @@ def test_smaller_deliveries_and_a_repeated_batch_change_nothing(
         playback.play_rows(archive, run)
 
     monkeypatch.setattr(streams, "play_rows", play_with_retry)
-    with settings(spark, {playback.DELIVERIES_SETTING: 5}), fail_at(*last_write, 2, afterwards=True):
+    five_deliveries = settings(spark, {playback.DELIVERIES_SETTING: 5})
+    with five_deliveries, fail_at(*last_write, 2, afterwards=True):
         assert_matches_sql(plan(spark, odd_plant), sql_of(plan), odd_plant)
     assert len(failures) == 1
     assert "Interrupted" in failures[0]
@@ -79,7 +80,8 @@ def test_a_repeat_renews_the_memory_and_old_readings_are_forgotten(spark, tmp_pa
 
 def test_an_alert_opens_before_the_tag_returns(spark, tmp_path, feed):
     description = Table.in_scratch(spark, "description")
-    description.append(spark.createDataFrame([("a", 5), ("a", 10)], "tagname string, windowsec int"))
+    windows = [("a", 5), ("a", 10)]
+    description.append(spark.createDataFrame(windows, "tagname string, windowsec int"))
     alerts = Table.in_scratch(spark, "alerts", "heard_on")
 
     def alerts_after(value, minute):

@@ -15,8 +15,10 @@ def evaluate(spark, expression, texts) -> dict:
 
 def test_only_finite_decimal_numbers_are_numbers(spark):
     numbers = {"1.5": 1.5, " -7 ": -7.0, "+1.25E+02": 125.0, "5.": 5.0, ".5": 0.5, "1e-999": 0.0}
-    others = [None, "", " ", ".", "-", "NaN", "inf", "1e999", "12,5", "1 2", "1f", "0x1p3", "7\n", "٣"]
-    assert evaluate(spark, to_number("text"), [*numbers, *others]) == numbers | dict.fromkeys(others)
+    others = [None, "", " ", ".", "-", "NaN", "inf", "1e999"]
+    others += ["12,5", "1 2", "1f", "0x1p3", "7\n", "٣"]
+    parsed = evaluate(spark, to_number("text"), [*numbers, *others])
+    assert parsed == numbers | dict.fromkeys(others)
 
 
 def test_negative_zero_is_zero(spark):
@@ -31,7 +33,8 @@ def test_device_times_need_a_real_date_and_nothing_around_it(spark):
     }
     others = [None, "", "n/a", "2017-04-13T05:55:00", "13/4/2017 5:55:00", "2/29/2023 0:00:00"]
     others += ["4/13/17 5:55:00", "4/13/2017 24:00:00", "4/13/2017 5:55:00\n", "1/1/0000 0:00:00"]
-    assert evaluate(spark, to_device_time("text"), [*times, *others]) == times | dict.fromkeys(others)
+    parsed = evaluate(spark, to_device_time("text"), [*times, *others])
+    assert parsed == times | dict.fromkeys(others)
 
 
 def test_a_whole_minute_is_its_own_batch_time(spark):

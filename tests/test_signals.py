@@ -33,7 +33,8 @@ def thin_by_hand(data_dir: str) -> list[tuple]:
         skipped = 0
         for time, number in seen[1:]:
             _, last_time, last_number, _ = kept[-1]
-            if abs(number - last_number) > 0.01 * abs(last_number) or time - last_time >= minutes(240):
+            moved = abs(number - last_number) > 0.01 * abs(last_number)
+            if moved or time - last_time >= minutes(240):
                 kept.append((tag, time, number, skipped))
                 skipped = 0
             else:
@@ -95,7 +96,8 @@ def test_range_moments_ignore_what_lies_outside():
     numbers[[0, -1]] = 1e30
     start, stop = np.triu_indices(69)[0] + 1, np.triu_indices(69)[1] + 1
     moments = np.stack([np.ones(70), numbers, np.zeros(70)])
-    for first, beyond, (count, mean, squares) in zip(start, stop, range_moments(moments, start, stop).T):
+    combined = range_moments(moments, start, stop).T
+    for first, beyond, (count, mean, squares) in zip(start, stop, combined):
         assert count == beyond - first
         if count:
             assert mean == pytest.approx(numbers[first:beyond].mean(), rel=1e-14)

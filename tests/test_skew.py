@@ -48,7 +48,7 @@ def test_identical_rows_are_spread_too(spark, tight_limits, many_tasks):
 
 
 def test_a_popular_tag_fans_out_in_many_tasks(spark, any_limits, many_tasks):
-    history = spark.range(0, 200, 1, 1).select((F.col("id") * 0).alias("tag"), F.col("id").alias("at"))
+    history = spark.range(0, 200, 1, 1).selectExpr("id * 0 AS tag", "id AS at")
     subscribers = spark.range(100).select((F.col("id") * 0).alias("tag"), "id")
     handed_out = fan_out(history, subscribers, ["tag"], by="at")
     assert handed_out.distinct().count() == handed_out.count() == 20_000
@@ -74,7 +74,8 @@ def test_components_of_long_chains_and_hubs(spark, any_limits):
     nodes = [str(number) for number in range(1500)]
     random.Random(0).shuffle(nodes)
     chain, star, pairs = nodes[:900], nodes[900:1400], nodes[1400:]
-    edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(pairs[::2], pairs[1::2])]
+    edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star)]
+    edges += zip(pairs[::2], pairs[1::2])
     labels = connected_components(spark.createDataFrame(edges, "node string, other string"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     groups = [chain, star, *zip(pairs[::2], pairs[1::2])]

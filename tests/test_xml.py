@@ -23,9 +23,11 @@ FRAGMENTS = [
     element(None, (None, None, None)),
     element("2"),
     "<tag\ttagno='3' note='a > b/>'/>",
-    "<tag\r\n tagno=' 4&amp;'>\r\n<tagdata timestamp=''><value/><confidence> </confidence></tagdata></tag>",
+    "<tag\r\n tagno=' 4&amp;'>\r\n"
+    + "<tagdata timestamp=''><value/><confidence> </confidence></tagdata></tag>",
     "<tag><!-- <tag old='1'> --><tagdata><value>a<!-- b -->c&#10;\r\nd</value></tagdata></tag>",
-    "<tag><tagdata><value unit='kPa'><![CDATA[<tag > & ]]>&lt;</value><note>x</note></tagdata></tag>",
+    "<tag><tagdata><value unit='kPa'><![CDATA[<tag > & ]]>&lt;</value>"
+    + "<note>x</note></tagdata></tag>",
     "<tag><group><tagdata><value>not a child</value></tagdata></group><tagdata/></tag>",
     "<tag tagno='5'><tag tagno='inner'/><tagdata><value>null</value></tagdata></tag>",
     "<tag tagno='unclosed'><tagdata><value>1</value></tagdata>",
@@ -78,14 +80,15 @@ def test_a_very_long_element_is_read_whole(spark):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 400, 10**6])
-def test_landed_files_keep_their_names_whichever_way_they_are_read(spark, tmp_path, whole_file_bytes):
+def test_landed_files_keep_their_names_however_they_are_read(spark, tmp_path, whole_file_bytes):
     names = ["plain.xml", "_under score+%41.xml", ".dot", "a:b*[c].gz", "ü/é", "x._COPYING_"]
     contents = {name: document(*FRAGMENTS[: 1 + 3 * place]) for place, name in enumerate(names)}
     landing = str(tmp_path / "landing folder")
     deliver(files_of(spark, contents), landing)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 333}):
         elements = sound_elements(read_pieces(spark, landing, whole_file_bytes=whole_file_bytes))
-        assert_same_rows(elements.select("file_name", "tagno", "tagdata"), expected_elements(contents))
+        found = elements.select("file_name", "tagno", "tagdata")
+        assert_same_rows(found, expected_elements(contents))
 
 
 @pytest.mark.parametrize("split_bytes", [7, 50, 1000])
