@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.clock import DAY, MICROS, MINUTE, floor_to, steps
 from tagstream.functions.parsing import is_finite
-from tagstream.operators.groups import Columns, map_groups
+from tagstream.operators.groups import Columns, map_groups_at_once
 from tagstream.operators.joins import fan_out, lookup
 from tagstream.operators.mapping import listed_only
-from tagstream.operators.moments import range_moments
+from tagstream.operators.moments import end_to_end, range_moments
 from tagstream.operators.readings import measurements
 from tagstream.schemas import WINDOW_CLASSES
 from tagstream.sources.workspace import materialize
@@ -83,20 +83,19 @@ def means_before(readings: DataFrame, probes: DataFrame, lengths: Sequence[int])
     probe_day = (floor_to(F.col("micros"), DAY * MICROS) / MICROS).cast("long")
     asked = probes.select("tagname", probe_day, "micros", F.lit(0), F.lit(0.0)).distinct()
 
-    def answer(micros, n, mean) -> Columns | None:
-        is_point = n > 0
-        times, ends = micros[is_point], micros[~is_point]
-        if not len(times) or not len(ends):
-            return None
+    def answer(group, micros, n, mean) -> Columns:
+        axis, is_point = end_to_end(group, micros, reach * MICROS), n > 0
+        times, ends = axis[is_point], axis[~is_point]
         begins = ends[:, None] - np.array(lengths) * MINUTE * MICROS
         start = np.searchsorted(times, begins.ravel())
         stop = np.searchsorted(times, ends, side="right").repeat(len(lengths))
         moments = np.stack([n[is_point], mean[is_point], np.zeros(len(times))])
         count, level, _ = range_moments(moments, start, stop)
-        return {"micros": ends, "means": np.where(count > 0, level, np.nan).reshape(begins.shape)}
+        means = np.where(count > 0, level, np.nan).reshape(begins.shape)
+        return {"group": group[~is_point], "micros": micros[~is_point], "means": means}
 
     returns = "micros long, means array<double>"
-    return map_groups(points.union(asked), ["tagname", "day"], answer, returns, order=["micros"])
+    return map_groups_at_once(points.union(asked), ["tagname", "day"], answer, returns, ["micros"])
 
 
 def window_correlations(

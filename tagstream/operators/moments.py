@@ -34,3 +34,12 @@ def range_moments(moments: np.ndarray, start: np.ndarray, stop: np.ndarray) -> n
         blocks = _merge(blocks[:, :-width], blocks[:, width:])
         width *= 2
     return result
+
+
+def end_to_end(group: np.ndarray, times: np.ndarray, reach: int) -> np.ndarray:
+    """Put the sorted times of several groups on one rising axis, with over ``reach`` between them.
+
+    A single search then finds every row's window, and none of them extends into another group.
+    """
+    steps = np.diff(times, prepend=times[:1])
+    return np.cumsum(np.where(np.diff(group, prepend=group[:1]) > 0, reach + 1, steps))

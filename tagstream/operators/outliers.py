@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.clock import DAY, MINUTE, floor_to, steps
 from tagstream.functions.parsing import is_finite
-from tagstream.operators.groups import Columns, map_groups
+from tagstream.operators.groups import Columns, map_groups, map_groups_at_once
 from tagstream.operators.joins import lookup
-from tagstream.operators.moments import range_moments
+from tagstream.operators.moments import end_to_end, range_moments
 from tagstream.operators.readings import distinct_readings, numeric, observations
 from tagstream.operators.skew import hot_keys, split_hot
 from tagstream.sources.workspace import materialize
@@ -38,20 +38,22 @@ def spikes(
     own_day = floor_to(F.col("second"), DAY)
     days = seconds.withColumn("day", F.explode(steps(own_day, F.col("second") + reach, DAY)))
 
-    def seconds_with_spikes(second, n, mean, squares, low, high, own) -> Columns:
-        start = np.searchsorted(second, second - reach)
+    def seconds_with_spikes(group, second, n, mean, squares, low, high, own) -> Columns:
+        axis = end_to_end(group, second, reach)
+        start = np.searchsorted(axis, axis - reach)
         count, level, spread = range_moments(np.stack([n, mean, squares]), start, np.arange(len(n)))
         sd = np.sqrt(spread / (count - 1))
         farthest = np.maximum(level - low, high - level)
         found = own & (count >= min_history) & (spread > 0) & (farthest > limit * sd)
         return {
+            "group": group[found],
             "second": second[found],
             "history_n": count[found].astype(np.int64),
             "history_avg": level[found],
             "history_sd": sd[found],
         }
 
-    suspects = map_groups(
+    suspects = map_groups_at_once(
         days.withColumn("own", F.col("day") == own_day),
         ["tagname", "day"],
         seconds_with_spikes,

@@ -5,14 +5,17 @@ tag is cut into slices and still comes out exactly, in three steps:
 
 1. Each slice lists the observations that could be the first one it keeps, whatever came before,
    and for each the last one that it would then keep.
-2. A walk through these short lists finds the observation that was last kept before each slice.
+2. A walk along these lists finds the observation that was last kept before each slice.
 3. All slices are thinned side by side, each starting from that observation.
 """
 
-from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +25,16 @@ from tagstream.operators.readings import observations
 from tagstream.operators.skew import hot_keys, ordered_slices, split_hot
 from tagstream.sources.workspace import materialize
 
+# An observation takes a task the time and memory of about this many plain rows.
+_WEIGHT = 8
+
 _ORDER = ["second", "value_number"]
 _KEPT = "second long, value_number double, skipped long"
 _STARTS = (
     "second long, value_number double, "
     "end_second long, end_number double, end_skips long, size long"
 )
-_CARRIED = "slice int, second long, value_number double, carried_skips long"
+_CARRIED = "tagname string, slice long, second long, value_number double, carried_skips long"
 
 
 @dataclass(frozen=True)
@@ -36,89 +42,95 @@ class _Deadband:
     share: float
     max_pause: int
 
-    def _moved(self, number: float, kept_number: float) -> bool:
-        return abs(number - kept_number) > self.share * abs(kept_number)
-
-    def _keeps(self, observation: tuple[int, float], kept: tuple[int, float] | None) -> bool:
-        return (
-            kept is None
-            or observation[0] - kept[0] >= self.max_pause
-            or self._moved(observation[1], kept[1])
-        )
+    def _successors(self, second: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """For each observation, were it kept: the index of the next one kept, or the length.
+
+        All of them leap at once over ever shorter blocks whose extremes stay within their band.
+        """
+        blocks = [(1, number, number)]
+        while 2 * blocks[-1][0] <= len(number):
+            width, lows, highs = blocks[-1]
+            lows = np.minimum(lows[:-width], lows[width:])
+            blocks.append((2 * width, lows, np.maximum(highs[:-width], highs[width:])))
+
+        band = self.share * np.abs(number)
+        position = np.arange(1, len(number) + 1)
+        for width, lows, highs in reversed(blocks):
+            at = np.minimum(position, len(lows) - 1)
+            quiet = np.maximum(number - lows[at], highs[at] - number) <= band
+            position += width * (quiet & (at == position))
+        return np.minimum(position, np.searchsorted(second, second + self.max_pause))
 
     def thin(self, second, value_number, carried_skips=None) -> Columns:
         """Thin ordered observations. A first row with ``carried_skips`` is an earlier slice's."""
-        walk = zip(second.tolist(), value_number.tolist())
-        kept, skipped = None, 0
+        successors, kept = self._successors(second, value_number).tolist(), [0]
+        while successors[kept[-1]] < len(second):
+            kept.append(successors[kept[-1]])
+        kept = np.array(kept)
+        skipped = np.diff(kept, prepend=-1) - 1
         if carried_skips is not None and not np.isnan(carried_skips[0]):
-            kept, skipped = next(walk), int(carried_skips[0])
-        result = {"second": [], "value_number": [], "skipped": []}
-        for observation in walk:
-            if self._keeps(observation, kept):
-                result["second"].append(observation[0])
-                result["value_number"].append(observation[1])
-                result["skipped"].append(skipped)
-                kept, skipped = observation, 0
-            else:
-                skipped += 1
-        return result
+            kept, skipped = kept[1:], skipped[1:]
+            skipped[:1] += int(carried_skips[0])
+        return {"second": second[kept], "value_number": value_number[kept], "skipped": skipped}
 
     def possible_starts(self, second, value_number) -> Columns:
         """Step 1. The first value to leave a band is a new high or low, or opens its second."""
-        size, numbers = len(second), value_number.tolist()
-        overdue = np.searchsorted(second, second + self.max_pause).tolist()
-        last_kept = list(range(size))
-        # The successive new highs and lows after the current observation, the nearest one last.
-        highs, lows = [], []
-        for index in reversed(range(size)):
-            number, following = numbers[index], overdue[index]
-            while highs and numbers[highs[-1]] <= number:
-                highs.pop()
-            while lows and numbers[lows[-1]] >= number:
-                lows.pop()
-            for records in (highs, lows):
-                outside = bisect_left(
-                    records, True, key=lambda at: not self._moved(numbers[at], number)
-                )
-                if outside:
-                    following = min(following, records[outside - 1])
-                records.append(index)
-            if following < size:
-                last_kept[index] = last_kept[following]
-
-        opens_second = np.unique(second[: overdue[0] + 1], return_index=True)[1]
-        starts = np.union1d(opens_second, highs + lows)
-        ends = np.array(last_kept)[starts]
+        size = len(second)
+        successors = self._successors(second, value_number)
+        ends = np.where(successors < size, successors, np.arange(size))
+        for _ in range(size.bit_length()):
+            ends = ends[ends]
+
+        records = (
+            np.minimum.accumulate(value_number),
+            np.maximum.accumulate(value_number),
+            np.minimum(second, second[0] + self.max_pause),
+        )
+        is_new = np.logical_or.reduce([record[1:] != record[:-1] for record in records])
+        starts = np.flatnonzero(np.append(True, is_new))
         return {
             "second": second[starts],
             "value_number": value_number[starts],
-            "end_second": second[ends],
-            "end_number": value_number[ends],
-            "end_skips": size - 1 - ends,
+            "end_second": second[ends[starts]],
+            "end_number": value_number[ends[starts]],
+            "end_skips": size - 1 - ends[starts],
             "size": np.full(len(starts), size),
         }
 
-    def carry(self, **starts: np.ndarray) -> Columns:
-        """Step 2. One row for each slice but the first: the last observation kept before it."""
-        result = {"slice": [], "second": [], "value_number": [], "carried_skips": []}
-        kept, skipped = None, 0
-        slices, firsts, lengths = np.unique(starts["slice"], return_index=True, return_counts=True)
-        for number, first, length in zip(slices, firsts, lengths):
-            if kept is not None:
-                for column, value in zip(result.values(), (number, *kept, skipped)):
-                    column.append(value)
-            skipped += starts["size"][first]
-            for at in range(first, first + length):
-                if self._keeps((starts["second"][at], starts["value_number"][at]), kept):
-                    kept = (starts["end_second"][at], starts["end_number"][at])
-                    skipped = starts["end_skips"][at]
-                    break
-        return result
+    def _follows(self, start: dict, kept: dict) -> bool:
+        change = abs(start["value_number"] - kept["value_number"])
+        overdue = start["second"] - kept["second"] >= self.max_pause
+        return overdue or change > self.share * abs(kept["value_number"])
+
+    def _after_slice(self, kept: dict | None, starts: Iterator[dict]) -> dict:
+        for start in starts:
+            if kept is None or self._follows(start, kept):
+                return {
+                    "second": start["end_second"],
+                    "value_number": start["end_number"],
+                    "carried_skips": start["end_skips"],
+                }
+        return kept | {"carried_skips": kept["carried_skips"] + start["size"]}
+
+    def carry(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Step 2. The lists stream by in order, as those of a steadily rising tag are long."""
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for tagname, of_tag in groupby(rows, itemgetter("tagname")):
+            kept = None
+            for number, starts in groupby(of_tag, itemgetter("slice")):
+                if kept is not None:
+                    before = {"tagname": tagname, "slice": number, **kept}
+                    yield pa.RecordBatch.from_pylist([before])
+                kept = self._after_slice(kept, starts)
 
 
 def _thin_slices(sliced: DataFrame, band: _Deadband) -> DataFrame:
-    starts = map_groups(sliced, ["tagname", "slice"], band.possible_starts, _STARTS, _ORDER)
-    carried = map_groups(starts, ["tagname"], band.carry, _CARRIED, _ORDER)
+    carried = (
+        map_groups(sliced, ["tagname", "slice"], band.possible_starts, _STARTS, _ORDER)
+        .repartition("tagname")
+        .sortWithinPartitions("tagname", *_ORDER)
+        .mapInArrow(band.carry, _CARRIED)
+    )
     primed = sliced.unionByName(carried, allowMissingColumns=True)
     return map_groups(primed, ["tagname", "slice"], band.thin, _KEPT, _ORDER).drop("slice")
 
@@ -128,9 +140,11 @@ def thin(archive: DataFrame, share: float = 0.01, max_pause_minutes: int = 240)
 
     ``skipped`` counts the observations dropped since the previous kept one.
     """
+    if max_pause_minutes < 1:
+        raise ValueError("The longest pause must be at least a minute")
     band = _Deadband(share, max_pause_minutes * MINUTE)
     seen = observations(archive)
-    hot = hot_keys(archive, ["tagname"])
+    hot = hot_keys(archive, ["tagname"], _WEIGHT)
     if hot is None:
         kept = map_groups(seen, ["tagname"], band.thin, _KEPT, _ORDER)
     else:

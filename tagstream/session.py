@@ -64,7 +64,8 @@ def is_local(spark: SparkSession) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """The partitions for a stage with much work per byte, which Spark would merge into too few."""
-    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    shuffled = int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffled, spark.sparkContext.defaultParallelism)
 
 

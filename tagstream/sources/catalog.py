@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tagstream.functions.names import quoted
 from tagstream.operators.joins import equal_on
-from tagstream.sources.archive import gathered, partitioned_writer
+from tagstream.sources.archive import gathered
 from tagstream.sources.workspace import OwnFolder, Versions, materialize, scratch, unique_name
 
 _VERSIONS_SUFFIX = ".versions"
@@ -20,6 +20,16 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_clause(folder: str) -> str:
+    levels = (level.split("=") for level in folder.split("/"))
+    values = (f"{quoted(column)} = {_text(unquote(value))}" for column, value in levels)
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _insert(name: str, rows: DataFrame) -> None:
+    rows.sparkSession.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=rows)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A table or view as it is now, even if another process has just changed it."""
     spark.catalog.refreshTable(name)
@@ -31,8 +41,8 @@ class Table:
 
     ``location`` and ``partition_column`` only apply to that creation. Rows are changed by writing
     the affected partitions anew beside the table and pointing the catalog at them, so readers see
-    either the old or the new rows of a partition. That needs a Parquet table with at most one
-    partition column, which is never null, and one writer at a time.
+    either the old or the new rows of a partition. That needs a table of plain files, in any format,
+    whose partition columns are never null, and one writer at a time.
     """
 
     def __init__(
@@ -77,9 +87,8 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. Table columns that they lack get their default, usually null."""
         self.create(rows.schema)
-        session = rows.sparkSession
-        session.catalog.refreshTable(self.name)
-        session.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        rows.sparkSession.catalog.refreshTable(self.name)
+        _insert(self.name, rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, in the place of stored ones with the same keys. Safe to repeat."""
@@ -108,25 +117,28 @@ class Table:
         self.create(rows.schema)
         details = self._details()
         partitioning = details.get("partition_columns", [])
-        stored_as = f"{details.get('provider')} {details.get('serde_library')}".lower()
-        if "parquet" not in stored_as or len(partitioning) > 1 or "num_buckets" in details:
-            raise ValueError(
-                f"Rows of {self.name} can't be replaced: that needs an unbucketed Parquet table "
-                "with at most one partition column"
-            )
         home = details["location"].partition(_VERSIONS_SUFFIX + "/")[0] + _VERSIONS_SUFFIX
         version = OwnFolder(self.spark, home, "version")
-        rows = rows.to(self.read().schema.toNullable())
         if partitioning:
-            partitioned_writer(gathered(rows, partitioning), partitioning)(version.uri)
-            partitions = version.glob("*=*")
+            self._write_beside(gathered(rows, partitioning), version)
+            partitions = version.glob("/".join("*=*" for _ in partitioning))
             self._point_partitions(version, partitions)
             self._versions.add(version, partitions)
         else:
-            rows.write.mode("append").parquet(version.uri)
+            self._write_beside(rows, version)
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_text(version.uri)}")
             self._versions.add(version, [self.name])
 
+    def _write_beside(self, rows: DataFrame, version: OwnFolder) -> None:
+        """Write files in this table's format and layout, through a passing table just like it."""
+        twin = unique_name("version")
+        self.spark.sql(f"CREATE TABLE {twin} LIKE {self.name} LOCATION {_text(version.uri)}")
+        try:
+            _insert(twin, rows)
+        finally:
+            # A table with a location of its own leaves its files behind.
+            self.spark.sql(f"DROP TABLE {twin}")
+
     def _details(self) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
 
@@ -144,8 +156,7 @@ class Table:
         known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         additions = []
         for partition in partitions:
-            column, _, value = partition.partition("=")
-            clause = f"PARTITION ({quoted(column)} = {_text(unquote(value))})"
+            clause = _partition_clause(partition)
             location = f"LOCATION {_text(version / partition)}"
             if partition in known:
                 self.spark.sql(f"ALTER TABLE {self.name} {clause} SET {location}")

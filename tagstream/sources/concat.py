@@ -1,13 +1,13 @@
 """Join part files, written in parallel, into one large file."""
 
 import shutil
-from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
 
-from pyspark.sql import Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import SparkSession
 
-from tagstream.sources.storage import Folder, task_file_system
+from tagstream.sources.storage import Folder, for_each_row, task_file_system
 
 
 def concatenate(spark: SparkSession, folder: Folder, parts: list[str], name: str) -> None:
@@ -21,13 +21,12 @@ def concatenate(spark: SparkSession, folder: Folder, parts: list[str], name: str
 
     _, root = task_file_system(folder.uri)
 
-    def copy(rows: Iterator[Row]) -> None:
-        for part, offset in rows:
-            with open(f"{root}/{part}", "rb") as source, open(f"{root}/{name}", "r+b") as target:
-                target.seek(offset)
-                shutil.copyfileobj(source, target)
+    def copy(part: str, offset: int) -> None:
+        with open(f"{root}/{part}", "rb") as source, open(f"{root}/{name}", "r+b") as target:
+            target.seek(offset)
+            shutil.copyfileobj(source, target)
 
-    offsets = accumulate((folder.size(part) for part in parts), initial=0)
+    offsets = list(accumulate(map(folder.size, parts[:-1]), initial=0))
     # Made outside Hadoop, which would record the checksum of an empty file.
     Path(root, name).touch(exist_ok=False)
-    spark.createDataFrame(zip(parts, offsets), "part string, offset long").foreachPartition(copy)
+    for_each_row(spark.createDataFrame(pa.table({"part": parts, "offset": offsets})), copy)

@@ -2,11 +2,10 @@
 
 A file's arrival is its modification time. Where that is not to be trusted, because files were
 copied or are played back, a name like ``20250101T024426.000000Z_<percent-encoded name>`` carries
-it instead. Files must appear at once, by rename or upload.
+it instead. Files must appear at once, by rename or upload, and each under a new name.
 """
 
 import re
-from collections.abc import Callable, Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.clock import from_micros
-from tagstream.sources.storage import Folder, is_hidden, task_file_system
+from tagstream.sources.storage import Folder, for_each_row, is_hidden, task_file_system
 from tagstream.sources.tag_xml import cut_pieces, scan_pieces
 
 FILE_COLUMNS = ("stored_name", "file_name", "arrived_at")
@@ -91,20 +90,6 @@ def empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return files.select(*_file_columns(F.col("name"), F.timestamp_micros("micros")))
 
 
-def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
-    """Call ``action`` with the values of every row, on the executors."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for values in zip(*batch.columns):
-                action(*(value.as_py() for value in values))
-            yield pa.record_batch({"done": [batch.num_rows]})
-
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    done = rows.repartition(tasks, rows.columns[0]).mapInArrow(run, "done long")
-    done.write.format("noop").mode("append").save()
-
-
 def deliver(files: DataFrame, landing_dir: str) -> None:
     """Drop rows of ``file_name``, ``arrived_at`` and ``content`` into the folder as files."""
     landing = Folder(files.sparkSession, landing_dir)
@@ -121,7 +106,7 @@ def deliver(files: DataFrame, landing_dir: str) -> None:
         file_system.move(partial, f"{root}/{stamp}_{encoded_name}")
 
     arrival = F.unix_micros("arrived_at").alias("micros")
-    _for_each(files.select("file_name", arrival, F.col("content").cast("binary")), write)
+    for_each_row(files.select("file_name", arrival, F.col("content").cast("binary")), write)
 
 
 def move_consumed(files: DataFrame, landing_dir: str, consumed_dir: str) -> None:
@@ -137,4 +122,4 @@ def move_consumed(files: DataFrame, landing_dir: str, consumed_dir: str) -> None
         if waiting.is_file and not kept.is_file:
             file_system.move(waiting.path, kept.path)
 
-    _for_each(files.select("stored_name"), move)
+    for_each_row(files.select("stored_name"), move)

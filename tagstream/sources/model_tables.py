@@ -19,7 +19,6 @@ from tagstream.functions.clock import DAY, MICROS, MINUTE, floor_to
 from tagstream.functions.names import quoted, to_column_name
 from tagstream.operators.groups import Columns, map_groups
 from tagstream.operators.joins import lookup, salted_join
-from tagstream.session import task_count
 from tagstream.sources.catalog import Table
 from tagstream.sources.storage import Folder, is_hidden, task_file_system
 from tagstream.sources.workspace import materialize
@@ -165,7 +164,6 @@ class ModelTables:
 
         columns = self.columns()
         asked = columns.select("model_id", F.col("model_id").alias("model"), "column_name")
-        asked = asked.repartition(task_count(self.spark), "model_id")
         returns = "column_name string, snapshots long, filled long, avg double"
         measured = map_groups(asked, ["model_id"], measure, returns)
         return columns.join(measured, ["model_id", "column_name"])

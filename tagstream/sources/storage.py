@@ -1,12 +1,13 @@
 """File operations on the storage that Spark reads and writes."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PARALLEL_MOVES = 16
 
@@ -118,3 +119,20 @@ def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
         return arrow_fs.LocalFileSystem(), "/" + path.lstrip("/")
     scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
     return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")
+
+
+def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` with each row's values, spread over the executors by the first column.
+
+    A task may be run again, so the action must be safe to repeat.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                action(*(value.as_py() for value in values))
+            yield pa.record_batch({"done": [batch.num_rows]})
+
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    done = rows.repartition(tasks, rows.columns[0]).mapInArrow(run, "done long")
+    done.write.format("noop").mode("append").save()

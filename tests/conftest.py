@@ -15,7 +15,9 @@ def session(tmp_path_factory):
         "local[4]",
         config={
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.driver.memory": "4g",
+            # Hundreds of distinct plans outgrow the JVM's usual room for compiled code.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -97,7 +97,12 @@ def test_estimates_know_nothing_of_hidden_cells(spark, odd_plant, tmp_path):
     before = models.missing_input_estimates(spark, odd_plant)
     after = models.missing_input_estimates(spark, altered)
     assert after.where("actual > 100").count() > before.where("actual > 100").count()
-    assert_same_rows(after.drop("actual"), before.drop("actual"))
+    assert_same_rows(*(result.where("model_id = 1").drop("actual") for result in (after, before)))
+
+    # Model 2 also lists the tag in a smaller slot, so it sees those cells and must follow them.
+    garbled = "model_id = 2 AND tagname = 'U1.AI101.PV'"
+    estimates = [set(result.where(garbled).toPandas().estimate) for result in (after, before)]
+    assert estimates[0] != estimates[1]
 
 
 def test_ridge_recovers_a_line_despite_outliers(spark, any_limits):

@@ -63,10 +63,10 @@ def feed(spark, tmp_path):
 
 
 def test_a_repeat_renews_the_memory_and_old_readings_are_forgotten(spark, tmp_path, feed):
+    checkpoint = str(tmp_path / "checkpoint")
+
     def run(*rows):
-        query = start_dedup(feed(*rows), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
-        query.awaitTermination()
-        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        start_dedup(feed(*rows), str(tmp_path / "out"), checkpoint).awaitTermination()
 
     returned = NOON + minutes(720) + timedelta(milliseconds=1)
     for time in (NOON, NOON + minutes(240), NOON + minutes(480), returned):
@@ -75,7 +75,9 @@ def test_a_repeat_renews_the_memory_and_old_readings_are_forgotten(spark, tmp_pa
     assert_same_rows(passed.select("processed_at"), [(NOON,), (returned,)])
 
     run(row("b", None, 1, NOON + minutes(2000)))
-    assert run(row("b", None, 1, NOON + minutes(2001))) == 2
+    run(row("b", None, 1, NOON + minutes(2001)))
+    remembered = spark.read.format("statestore").load(checkpoint)
+    assert_same_rows(remembered.select("key.tagname"), [("b",), ("b",)])
 
 
 def test_an_alert_opens_before_the_tag_returns(spark, tmp_path, feed):

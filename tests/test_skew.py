@@ -47,6 +47,15 @@ def test_identical_rows_are_spread_too(spark, tight_limits, many_tasks):
     assert largest_share(lookup(copies, spark.range(5).toDF("key"), ["key"])) < 0.3
 
 
+def test_a_retried_task_salts_its_rows_alike_though_sums_differ(spark, tight_limits, many_tasks):
+    def tasks_of_rows(total: float):
+        facts = spark.range(900).withColumns({"key": F.col("id") * 0, "total": F.lit(total)})
+        joined = lookup(facts, spark.range(5).toDF("key"), ["key"])
+        return joined.select("id", F.spark_partition_id())
+
+    assert_same_rows(tasks_of_rows(0.1 + 0.2 + 0.3), tasks_of_rows(0.3 + 0.2 + 0.1))
+
+
 def test_a_popular_tag_fans_out_in_many_tasks(spark, any_limits, many_tasks):
     history = spark.range(0, 200, 1, 1).selectExpr("id * 0 AS tag", "id AS at")
     subscribers = spark.range(100).select((F.col("id") * 0).alias("tag"), "id")

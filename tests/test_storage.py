@@ -80,11 +80,17 @@ def test_upsert_replaces_equal_keys_and_keeps_the_rest(spark, tmp_path, partitio
     assert list((tmp_path / "it's here").rglob("*.parquet"))
 
 
-def test_rows_of_other_formats_are_not_replaced(spark, tmp_path):
-    name = unique_name("as_json")
-    spark.range(1).write.format("json").option("path", str(tmp_path / "t")).saveAsTable(name)
-    with pytest.raises(ValueError, match="Parquet"):
-        Table(spark, name).replace(spark.range(2))
+@pytest.mark.parametrize(("file_format", "partitioning"), [("json", []), ("orc", ["unit", "day"])])
+def test_upsert_keeps_the_format_and_layout_of_a_table(spark, file_format, partitioning):
+    table, schema = Table(spark, unique_name("existing")), "id int, n int, unit string, day int"
+    stored = [(1, 0, "a/b=c", 1), (2, 0, "a/b=c", 1), (3, 0, "a/b=c", 2), (4, 0, "it's", 1)]
+    writer = spark.createDataFrame(stored, schema).write
+    writer.saveAsTable(table.name, file_format, partitionBy=partitioning)
+
+    changed = [(1, 7, "a/b=c", 1), (5, 7, "it's", 2)]
+    table.upsert(spark.createDataFrame(changed, schema), ["id"])
+    assert_same_rows(table.read(), stored[1:] + changed)
+    assert all(file.endswith(file_format) for file in table.read().inputFiles())
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_its_own(spark):
