@@ -19,6 +19,7 @@ from tagstream.sources.feed import Feed
 from tagstream.streaming import monitors
 from tagstream.streaming.dedup import start_dedup
 from tagstream.streaming.ingest import Ingest, IngestConfig
+from tagstream.streaming.latest_values import load_latest, start_latest_values
 from tagstream.streaming.snapshots import snapshot_job
 from tagstream.streaming.window_averages import start_window_averages
 
@@ -93,10 +94,13 @@ def _backfill(options: Namespace) -> None:
     Table(spark, options.snapshot_table).upsert(snapshots, ["datetimeval"])
 
 
-def _follow(options: Namespace, start: Callable[..., StreamingQuery], *targets) -> None:
-    rows = Feed(_session(options), options.feed).stream()
+def _keep_running(options: Namespace, start: Callable[..., StreamingQuery], *arguments) -> None:
     seconds = None if options.once else options.batch_seconds
-    start(rows, *targets, options.checkpoint, trigger_seconds=seconds).awaitTermination()
+    start(*arguments, options.checkpoint, trigger_seconds=seconds).awaitTermination()
+
+
+def _follow(options: Namespace, start: Callable[..., StreamingQuery], *targets) -> None:
+    _keep_running(options, start, Feed(_session(options), options.feed).stream(), *targets)
 
 
 def _dedup(options: Namespace) -> None:
@@ -126,6 +130,15 @@ def _window_averages(options: Namespace) -> None:
     _follow(options, start_window_averages, options.description_table, averages)
 
 
+def _latest_values(options: Namespace) -> None:
+    """Keep each tag's latest value: at first from the archive, then from the consumed files."""
+    spark = _session(options)
+    table, files = Table(spark, options.table), f"{options.consumed}/*"
+    if not table.exists() or table.read().isEmpty():
+        load_latest(table, Archive(spark, options.archive).read())
+    _keep_running(options, start_latest_values, spark, files, options.mapping_table, table)
+
+
 def _compact(options: Namespace) -> None:
     """Rewrite the archive's partitions as few files, without repeats."""
     maintenance.compact(Archive(_session(options), options.archive), options.hours)
@@ -190,12 +203,14 @@ def _parser() -> ArgumentParser:
 
     into_folder = ("feed", "checkpoint", "output")
     into_table = ("feed", "checkpoint", "description-table", "table")
+    latest = ("archive", "consumed", "checkpoint", "mapping-table", "table")
     followers = [
         command("dedup", _dedup, *into_folder),
         command("late-readings", _late_readings, *into_folder),
         command("smooth", _smooth, *into_folder),
         command("silence-alerts", _silence_alerts, *into_table),
         command("window-averages", _window_averages, *into_table),
+        command("latest-values", _latest_values, *latest),
     ]
     for job in (stream, *followers):
         job.add_argument("--once", action="store_true", help="stop when nothing is waiting")

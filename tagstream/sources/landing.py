@@ -10,12 +10,17 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.clock import from_micros
-from tagstream.sources.storage import Folder, for_each_row, is_hidden, task_file_system
+from tagstream.sources.storage import (
+    Folder,
+    for_each_row,
+    is_hidden,
+    task_file_system,
+    tasks_can_open,
+)
 from tagstream.sources.tag_xml import cut_pieces, scan_pieces
 
 FILE_COLUMNS = ("stored_name", "file_name", "arrived_at")
@@ -81,13 +86,11 @@ def read_pieces(
 
 def empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """``FILE_COLUMNS`` of the zero-length files, which Spark's file sources pass over."""
-    file_system, root = task_file_system(Folder(spark, landing_dir).uri)
-    listing = file_system.get_file_info(arrow_fs.FileSelector(root))
-    found = [f for f in listing if f.is_file and f.size == 0 and not is_hidden(f.base_name)]
-    names = pa.array([file.base_name for file in found], pa.string())
-    micros = pa.array([file.mtime_ns // 1000 for file in found], pa.int64())
-    files = spark.createDataFrame(pa.table({"name": names, "micros": micros}))
-    return files.select(*_file_columns(F.col("name"), F.timestamp_micros("micros")))
+    found = Folder(spark, landing_dir).empty_files()
+    names = [name for name in found if not is_hidden(name)]
+    schema = pa.schema({"name": pa.string(), "millis": pa.int64()})
+    files = spark.createDataFrame(pa.table([names, [found[name] for name in names]], schema=schema))
+    return files.select(*_file_columns(F.col("name"), F.timestamp_millis("millis")))
 
 
 def deliver(files: DataFrame, landing_dir: str) -> None:
@@ -110,11 +113,18 @@ def deliver(files: DataFrame, landing_dir: str) -> None:
 
 
 def move_consumed(files: DataFrame, landing_dir: str, consumed_dir: str) -> None:
-    """Move each ``stored_name`` to ``consumed_dir``, where it is kept. Safe to repeat."""
-    spark = files.sparkSession
-    consumed = Folder(spark, consumed_dir)
+    """Move each ``stored_name`` of one batch to ``consumed_dir``, where it is kept. Safe to repeat.
+
+    The executors share this work, unless only Hadoop can open the store.
+    """
+    landing, consumed = (Folder(files.sparkSession, path) for path in (landing_dir, consumed_dir))
     consumed.create()
-    file_system, source = task_file_system(Folder(spark, landing_dir).uri)
+    if not tasks_can_open(landing.uri):
+        names = files.select("stored_name").toLocalIterator()
+        landing.move_all({name: name for (name,) in names}, into=consumed)
+        return
+
+    file_system, source = task_file_system(landing.uri)
     _, target = task_file_system(consumed.uri)
 
     def move(name: str) -> None:

@@ -51,7 +51,7 @@ def finish_replacement(folder: Folder) -> None:
         return
     _move_in(folder, f"{_PENDING}/new")
     old_files = folder.read_text(f"{_PENDING}/old.txt").splitlines()
-    folder.move_all({name: f"{_PENDING}/old/{name}" for name in old_files if folder.exists(name)})
+    folder.move_all({name: f"{_PENDING}/old/{name}" for name in old_files})
     folder.move(_PENDING, f"{BACKUPS}/{unique_name('files')}")
 
 

@@ -65,19 +65,41 @@ class Folder:
                 found.append(name)
         return sorted(found)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or subfolder. It never takes the place of an existing one."""
-        destination = self._path(target)
+    def empty_files(self) -> dict[str, int]:
+        """The folder's own files of length 0, with their modification time in epoch millis."""
+        if tasks_can_open(self.uri):
+            # Arrow lists a crowded folder in one call, where Hadoop's answer comes file by file.
+            file_system, root = task_file_system(self.uri)
+            files = file_system.get_file_info(arrow_fs.FileSelector(root))
+            return {file.base_name: file.mtime_ns // 10**6 for file in files if file.size == 0}
+        return {
+            entry.getPath().getName(): entry.getModificationTime()
+            for entry in self._fs.listStatus(self._path(""))
+            if entry.getLen() == 0 and entry.isFile()
+        }
+
+    def move(self, source: str, target: str, into: "Folder | None" = None) -> None:
+        """Rename a file or subfolder. It never takes the place of an existing one.
+
+        The target lies in this folder, or ``into`` another one on the same file system.
+        """
+        into = into or self
+        destination = into._path(target)
         if self._fs.exists(destination):
-            raise FileExistsError(self / target)
+            raise FileExistsError(into / target)
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
-            raise OSError(f"Could not move {self / source} to {self / target}")
+            raise OSError(f"Could not move {self / source} to {into / target}")
+
+    def move_all(self, targets: Mapping[str, str], into: "Folder | None" = None) -> None:
+        """``move`` those sources that are still there, side by side, as remote renames are slow."""
+
+        def move_unless_gone(source: str) -> None:
+            if self.exists(source):
+                self.move(source, targets[source], into)
 
-    def move_all(self, targets: Mapping[str, str]) -> None:
-        """``move`` many sources side by side, as each rename waits for a remote store's answer."""
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            moves = [pool.submit(self.move, source, target) for source, target in targets.items()]
+            moves = [pool.submit(move_unless_gone, source) for source in targets]
         for move in moves:
             move.result()
 
@@ -121,6 +143,16 @@ def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")
 
 
+def tasks_can_open(uri: str) -> bool:
+    """Whether Arrow has a client for this store, and is let in."""
+    try:
+        file_system, path = task_file_system(uri)
+        file_system.get_file_info(path)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
     """Call ``action`` with each row's values, spread over the executors by the first column.
 

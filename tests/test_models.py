@@ -50,7 +50,7 @@ class TestEstimates:
 
 
 def altered_copy(data_dir: str, folder, **changes) -> str:
-    """Copy a plant, passing some of its tables through functions that change them in place."""
+    """Copy a plant and garble some of its tables in place. The damage is made up for the test."""
     shutil.copytree(data_dir, folder, dirs_exist_ok=True)
     for name, change in changes.items():
         table = pd.read_parquet(folder / f"{name}.parquet", dtype_backend="pyarrow")

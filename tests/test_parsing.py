@@ -1,3 +1,5 @@
+"""Numbers, times and names out of text. The malformed texts are made up for the tests."""
+
 from datetime import datetime
 
 from pyspark.sql import functions as F
