@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tagstream.functions.clock import DAY, floor_to
 from tagstream.functions.parsing import is_finite
 from tagstream.models.patterns import INTERVAL_SECONDS, distinct_inputs, interval_cells
-from tagstream.models.ridge import FAULT_DEVIATIONS
+from tagstream.models.ridge import FAULT_DEVIATIONS, robust_scaling
 from tagstream.operators.groups import Columns, map_groups
 from tagstream.operators.joins import fan_out, lookup
 from tagstream.sources.workspace import materialize
@@ -16,7 +16,6 @@ from tagstream.sources.workspace import materialize
 PERIOD_SECONDS = 28 * DAY
 
 _PENALTY = 1.0
-_MEDIAN_TO_SD = 1.4826
 
 
 def _from_neighbours(times: np.ndarray, series: np.ndarray) -> np.ndarray:
@@ -45,9 +44,7 @@ def _estimate(second, slot, cell) -> Columns | None:
     table = np.full((len(times), len(slots)), np.nan)
     table[row[visible], column] = cell[visible]
 
-    center = np.nanmedian(table, axis=0)
-    scale = _MEDIAN_TO_SD * np.nanmedian(np.abs(table - center), axis=0)
-    scale = np.where(scale > 1e-9 * np.abs(center), scale, np.nanstd(table, axis=0))
+    center, scale = robust_scaling(table)
     levels = (table - center) / np.where(scale > 0, scale, 1.0)
     levels[~(np.abs(levels) <= FAULT_DEVIATIONS)] = np.nan
 

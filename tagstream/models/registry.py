@@ -7,6 +7,8 @@ from tagstream.sources.workspace import unique_name
 
 
 class ModelRegistry:
+    """One folder of versions, each a table with a row per model. It has one writer at a time."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -17,6 +19,7 @@ class ModelRegistry:
         return max((int(name.removeprefix("version-")) for name in names), default=0)
 
     def publish(self, models: DataFrame) -> int:
+        """Store the models as the next version, and give its number."""
         attempt = unique_name("_attempt")
         models.write.parquet(self._folder / attempt)
         version = self.latest_version() + 1
@@ -24,4 +27,5 @@ class ModelRegistry:
         return version
 
     def load(self, version: int) -> DataFrame:
+        """The models of a published version."""
         return self._spark.read.parquet(self._folder / f"version-{version}")

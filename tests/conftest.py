@@ -2,19 +2,18 @@ import os
 
 import pytest
 
-from tagstream.operators.joins import BROADCAST_BYTES_SETTING
-from tagstream.operators.skew import GROUP_ROWS_SETTING
 from tagstream.session import build_session, configure, settings
-from tests.plant import write_odd_plant
+from tests.plant import TIGHT_LIMITS, write_odd_plant
 
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     spark = build_session(
-        "local[4]",
+        "local[8]",
         config={
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.default.parallelism": "4",
             # Hundreds of distinct plans outgrow the JVM's usual room for compiled code.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.driver.memory": "6g",
@@ -35,8 +34,7 @@ def spark(session):
 
 @pytest.fixture
 def tight_limits(spark):
-    """Makes small inputs take the paths meant for huge ones: no broadcasts, and hot keys split."""
-    with settings(spark, {BROADCAST_BYTES_SETTING: 0, GROUP_ROWS_SETTING: 150}):
+    with settings(spark, TIGHT_LIMITS):
         yield
 
 

@@ -10,8 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tagstream.operators.joins import BROADCAST_BYTES_SETTING
+from tagstream.operators.skew import GROUP_ROWS_SETTING
 from tagstream.schemas import ARCHIVE, DATA_COLUMNS, PARTITION_COLUMNS
 
+# Makes a small plant take the paths meant for a huge one: no broadcasts, and hot keys split.
+TIGHT_LIMITS = {BROADCAST_BYTES_SETTING: 0, GROUP_ROWS_SETTING: 150}
+
 _TEXT, _TIME = pa.string(), pa.timestamp("us")
 _COLUMNS = {
     "tag_archive": (

@@ -1,10 +1,13 @@
 """Every job against its SQL statement: on plant data, on odd rows, and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tagstream.plans.index import all_plans, sql_of
-from tests.compare import assert_matches_sql
-from tests.plant import write_plant
+from tagstream.session import settings
+from tests.compare import assert_same_rows, run_sql
+from tests.plant import TIGHT_LIMITS, write_plant
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
@@ -16,20 +19,44 @@ def empty_plant(tmp_path_factory):
     return write_plant(tmp_path_factory.mktemp("empty_plant"))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_plant_data(spark, small_plant, name, capsys):
-    result = PLANS[name](spark, small_plant)
-    assert_matches_sql(result, sql_of(PLANS[name]), small_plant)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+@pytest.fixture(scope="module")
+def outcome(request, session):
+    """Gives a job's frame and rows. The selected jobs run side by side, in a session each.
+
+    On so little data, a job alone would leave all cores but one idle.
+    """
+
+    def run(name: str, data_dir: str, limits: dict):
+        spark = session.newSession()
+        with settings(spark, limits):
+            frame = PLANS[name](spark, data_dir)
+            return frame, frame.toArrow()
+
+    pool, runs = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, plant = item.callspec.params["name"], item.callspec.params["plant"]
+            limits = TIGHT_LIMITS if plant == "odd_plant" else {}
+            runs[name, plant] = pool.submit(run, name, request.getfixturevalue(plant), limits)
+    yield lambda name, plant: runs[name, plant].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows_on_the_paths_for_large_data(spark, odd_plant, tight_limits, name):
-    assert_matches_sql(PLANS[name](spark, odd_plant), sql_of(PLANS[name]), odd_plant)
+@pytest.mark.parametrize("plant", ["small_plant", "odd_plant"])
+def test_rows_equal_those_of_the_statement(request, outcome, capsys, plant, name):
+    frame, rows = outcome(name, plant)
+    expected = run_sql(sql_of(PLANS[name]), request.getfixturevalue(plant))
+    assert rows.column_names == expected.column_names
+    assert_same_rows(rows, expected)
+
+    frame.explain()
+    plan = capsys.readouterr().out
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_empty_tables(spark, empty_plant, name):
-    assert PLANS[name](spark, empty_plant).collect() == []
+@pytest.mark.parametrize("plant", ["empty_plant"])
+def test_empty_tables_give_no_rows(outcome, plant, name):
+    _, rows = outcome(name, plant)
+    assert rows.num_rows == 0
