@@ -16,7 +16,7 @@ from tagstream.schemas import (
     PARTITION_COLUMNS,
     READING_KEY,
 )
-from tagstream.session import settings
+from tagstream.session import settings, task_count
 from tagstream.sources.archive import (
     Archive,
     gathered,
@@ -59,7 +59,13 @@ def compact(archive: Archive, hours: list[str] | None = None, task_bytes: str =
     finish_replacement(archive.folder)
     rows = archive.read(hours)
     kept = gathered(count_copies(rows, *PARTITION_COLUMNS).drop("copies"))
-    with settings(archive.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
+    # With few hours to a shuffle partition, Spark can deal the hours out to tasks by their size.
+    partitions = max(task_count(archive.spark), 4 * len(hours or archive.hours()))
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
+    }
+    with settings(archive.spark, sizes):
         archive.replace(rows, kept.sortWithinPartitions(*PARTITION_COLUMNS, "tagname"))
 
 

@@ -58,7 +58,7 @@ def xml_bulk_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather all sound elements in one export file, and read that file in parallel splits."""
     elements = sound_elements(cut_pieces(PlantTables(spark, data_dir).files))
     path = write_export(elements, scratch(spark, "export"), "export.xml")
-    return flatten(parse_pieces(scan_pieces(spark.read, path).drop("source")))
+    return flatten(parse_pieces(scan_pieces(spark, path).drop("source")))
 
 
 def landing_file_audit(

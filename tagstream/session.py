@@ -30,6 +30,8 @@ _ONE_MACHINE_DEFAULTS = {
     "parquet.block.row.count.limit": "50000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "16k",
 }
 
 

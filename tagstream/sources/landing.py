@@ -10,8 +10,9 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tagstream.functions.clock import from_micros
 from tagstream.sources.storage import (
@@ -21,15 +22,19 @@ from tagstream.sources.storage import (
     task_file_system,
     tasks_can_open,
 )
-from tagstream.sources.tag_xml import cut_pieces, scan_pieces
+from tagstream.sources.tag_xml import cut_pieces, parse_pieces, scan_pieces
+from tagstream.sources.workspace import materialize
 
 FILE_COLUMNS = ("stored_name", "file_name", "arrived_at")
 
-# Larger files are read in parallel splits instead of as one string.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# Files up to this size are fetched as bytes, at a fraction of the cost of opening each as text.
+# Larger and compressed ones are read bit by bit, so no file has to fit into memory.
+WHOLE_FILE_BYTES_SETTING = "spark.tagstream.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
-_COMPRESSED_NAME = r"\.(gz|bz2|deflate)\z"
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+_COMPRESSED = r"\.(gz|bz2|deflate)\z"
 _STAMPED_NAME = r"\A(\d{8}T\d{6}\.\d{6}Z)_(.*)\z"
 
 
@@ -44,44 +49,61 @@ def _file_columns(stored_name: Column, modified_at: Column) -> list[Column]:
     ]
 
 
-def _source_columns(metadata: Column) -> list[Column]:
-    stored_name = F.url_decode(F.replace(metadata["file_name"], F.lit("+"), F.lit("%2B")))
-    return _file_columns(stored_name, metadata["file_modification_time"])
+def _source_columns() -> list[Column]:
+    stored_name = F.url_decode(F.replace("source.file_name", F.lit("+"), F.lit("%2B")))
+    return _file_columns(stored_name, F.col("source.file_modification_time"))
 
 
-def read_pieces(
-    spark: SparkSession,
-    landing_dir: str,
-    streaming: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    max_files: int | None = None,
-) -> DataFrame:
-    """The XML pieces of all non-empty files, beside ``FILE_COLUMNS``.
+def _split_by_size(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """The XML pieces of the small files and the ``path`` of each other one, from one listing."""
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    files = reader.load(landing_dir, format="binaryFile", schema=_WHOLE_FILE)
+    files = files.withColumn("source", F.col("_metadata"))
+    is_large = (F.col("source.file_size") > limit) | F.col("source.file_name").rlike(_COMPRESSED)
+    small = files.where(~is_large).select(*_source_columns(), F.col("content").cast("string"))
+    return cut_pieces(small, spread=False), files.where(is_large).select("path")
 
-    Small files are fetched as bytes, which costs a fraction of opening each as text. Large and
-    compressed ones are streamed, so no file has to fit into memory. A stream takes at most
-    ``max_files`` in one batch, oldest first, and leaves the rest to the next.
+
+def _pieces_in_splits(files: DataFrame) -> DataFrame | None:
+    """The XML pieces of the files at each ``path``, read in parallel; None if there is no file."""
+    paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", file.path) for file in files.collect()]
+    if not paths:
+        return None
+    return scan_pieces(files.sparkSession, paths).select(*_source_columns(), "piece")
+
+
+def read_pieces(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The XML pieces of all non-empty files, beside ``FILE_COLUMNS``."""
+    small, large_files = _split_by_size(spark, spark.read, landing_dir)
+    large = _pieces_in_splits(large_files)
+    return small if large is None else small.unionByName(large)
+
+
+def _elements(pieces: DataFrame) -> DataFrame:
+    return parse_pieces(pieces).select(*FILE_COLUMNS, "tagno", "tagdata")
+
+
+def stream_files(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+    """The arriving files, oldest first and at most ``max_files`` to a batch.
+
+    Hand each batch to ``stored_elements``.
     """
     options = {} if max_files is None else {"maxFilesPerTrigger": max_files}
+    small, large_files = _split_by_size(spark, spark.readStream.options(**options), landing_dir)
+    return _elements(small).unionByName(large_files, allowMissingColumns=True)
+
 
-    def reader():
-        return spark.readStream.options(**options) if streaming else spark.read
-
-    def is_small(file: Column) -> Column:
-        return (file["file_size"] <= whole_file_bytes) & ~file["file_name"].rlike(_COMPRESSED_NAME)
-
-    small = (
-        reader()
-        .load(landing_dir, format="binaryFile", schema=_WHOLE_FILE)
-        .where(is_small(F.col("_metadata")))
-        .select(*_source_columns(F.col("_metadata")), F.col("content").cast("string"))
-    )
-    large = (
-        scan_pieces(reader(), landing_dir)
-        .where(~is_small(F.col("source")))
-        .select(*_source_columns(F.col("source")), "piece")
-    )
-    return cut_pieces(small, spread=False).unionByName(large)
+def stored_elements(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Parse a batch of ``stream_files`` once, to ``FILE_COLUMNS``, ``tagno`` and ``tagdata``.
+
+    Every non-empty file has at least one row, if need be without readings.
+    """
+    stored, is_large = materialize(batch, into=spark), F.col("path").isNotNull()
+    small = stored.where(~is_large).drop("path")
+    large = _pieces_in_splits(stored.where(is_large).select("path"))
+    return small if large is None else small.unionByName(materialize(_elements(large)))
 
 
 def empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ task. Here the text is first cut into *pieces* that end at ``</tag>``. Pieces sp
 cluster whatever the file sizes are, and ``from_xml`` judges every element by itself.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tagstream.functions.parsing import with_parsed
 from tagstream.schemas import TAG_ELEMENT
@@ -51,13 +50,13 @@ def cut_pieces(files: DataFrame, spread: bool = True) -> DataFrame:
     return numbered.select(*kept, F.concat("part", ending).alias("piece"))
 
 
-def scan_pieces(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def scan_pieces(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read files of any size in parallel splits, as ``piece`` and the file's ``source`` metadata.
 
-    The text source does not tell whether a file ended with the separator. An export that is cut
-    off exactly before a ``</tag>`` therefore keeps that last element, whose readings are all whole.
+    The text source does not tell whether a file ended with the separator. A file that is cut
+    off right after a whole reading therefore keeps its last element, with the readings up to there.
     """
-    lines = reader.option("lineSep", TAG_END).text(path)
+    lines = spark.read.text(paths, lineSep=TAG_END)
     return lines.select(
         F.col("_metadata").alias("source"), F.concat("value", F.lit(TAG_END)).alias("piece")
     )

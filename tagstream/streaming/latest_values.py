@@ -9,8 +9,8 @@ from tagstream.functions.parsing import to_processed_at
 from tagstream.operators.mapping import attach_names
 from tagstream.operators.readings import numeric, timed
 from tagstream.sources.catalog import Table, read_table
-from tagstream.sources.landing import read_pieces
-from tagstream.sources.tag_xml import flatten, parse_pieces
+from tagstream.sources.landing import stored_elements, stream_files
+from tagstream.sources.tag_xml import flatten
 from tagstream.streaming.runner import MicroBatch, start_batches
 
 
@@ -50,8 +50,8 @@ def start_latest_values(
 
     def handle(batch: MicroBatch) -> None:
         mapping = read_table(spark, mapping_table).select("tagid", "tagname")
-        upsert_latest(table, attach_names(batch.rows, mapping))
+        readings = flatten(stored_elements(spark, batch.rows))
+        stamped = readings.withColumn("processed_at", next_batch("arrived_at"))
+        upsert_latest(table, attach_names(stamped, mapping, stored=True))
 
-    readings = flatten(parse_pieces(read_pieces(spark, landing_dir, streaming=True)))
-    stamped = readings.withColumn("processed_at", next_batch("arrived_at"))
-    return start_batches(stamped, handle, checkpoint_dir, trigger_seconds)
+    return start_batches(stream_files(spark, landing_dir), handle, checkpoint_dir, trigger_seconds)

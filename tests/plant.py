@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tagstream.operators.joins import BROADCAST_BYTES_SETTING
 from tagstream.operators.skew import GROUP_ROWS_SETTING
 from tagstream.schemas import ARCHIVE, DATA_COLUMNS, PARTITION_COLUMNS
+from tagstream.sources.landing import WHOLE_FILE_BYTES_SETTING
 
-# Makes a small plant take the paths meant for a huge one: no broadcasts, and hot keys split.
-TIGHT_LIMITS = {BROADCAST_BYTES_SETTING: 0, GROUP_ROWS_SETTING: 150}
+# Makes a small plant take the paths meant for a huge one: no broadcasts, keys and files split.
+TIGHT_LIMITS = {BROADCAST_BYTES_SETTING: 0, GROUP_ROWS_SETTING: 150, WHOLE_FILE_BYTES_SETTING: 2000}
 
 _TEXT, _TIME = pa.string(), pa.timestamp("us")
 _COLUMNS = {

@@ -1,5 +1,6 @@
 """The XML readers against Python's own parser. The odd and damaged XML is made up for the tests."""
 
+import gzip
 import random
 import re
 from contextlib import suppress
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.file_checks import audit_files, matching_lines
 from tagstream.session import settings
-from tagstream.sources.landing import deliver, read_pieces
+from tagstream.sources.landing import WHOLE_FILE_BYTES_SETTING, deliver, read_pieces
 from tagstream.sources.storage import Folder
 from tagstream.sources.tag_xml import cut_pieces, scan_pieces, sound_elements, write_export
 from tests.compare import assert_same_rows, rows_of
@@ -85,8 +86,14 @@ def test_landed_files_keep_their_names_however_they_are_read(spark, tmp_path, wh
     contents = {name: document(*FRAGMENTS[: 1 + 3 * place]) for place, name in enumerate(names)}
     landing = str(tmp_path / "landing folder")
     deliver(files_of(spark, contents), landing)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 333}):
-        elements = sound_elements(read_pieces(spark, landing, whole_file_bytes=whole_file_bytes))
+    contents["not stamped [*] {a,b}.xml"] = contents["ü/é"]
+    Path(landing, "not stamped [*] {a,b}.xml").write_bytes(contents["ü/é"].encode())
+    contents["packed.xml.gz"] = contents["ü/é"]
+    Path(landing, "packed.xml.gz").write_bytes(gzip.compress(contents["ü/é"].encode()))
+
+    sizes = {"spark.sql.files.maxPartitionBytes": 333, WHOLE_FILE_BYTES_SETTING: whole_file_bytes}
+    with settings(spark, sizes):
+        elements = sound_elements(read_pieces(spark, landing))
         found = elements.select("file_name", "tagno", "tagdata")
         assert_same_rows(found, expected_elements(contents))
 
@@ -101,7 +108,7 @@ def test_an_export_reads_the_same_wherever_it_is_split(spark, tmp_path, split_by
     text = Path(tmp_path, "all.xml").read_bytes().decode()
     assert ElementTree.fromstring(text).tag == "tags"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        read_back = sound_elements(scan_pieces(spark.read, path))
+        read_back = sound_elements(scan_pieces(spark, path))
         assert read_back.select(F.spark_partition_id()).distinct().count() > 1
         assert_same_rows(read_back.select("tagno", "tagdata"), parse_by_hand(text))
 
