@@ -39,6 +39,8 @@ def start_dedup(
     )
     in_second_block = F.col("processed_at") >= F.col("window.start") + memory
     candidate = F.when(in_second_block, F.col("processed_at"))
+    # Spark emits a window again with every further copy. The candidate is only new in the
+    # micro-batch that brought it, and current_timestamp() tells micro-batches apart.
     copies = stamped.groupBy(*READING_KEY, "window").agg(
         F.max(F.when(~in_second_block, F.col("processed_at"))).alias("last_before"),
         F.min(candidate).alias("processed_at"),

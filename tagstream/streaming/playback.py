@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.functions.clock import next_batch, partition_start, time_span
-from tagstream.schemas import DATA_COLUMNS
+from tagstream.schemas import DATA_COLUMNS, PARTITION_COLUMNS
 from tagstream.sources.feed import Feed
 from tagstream.sources.landing import deliver
 from tagstream.sources.workspace import scratch
@@ -96,8 +96,8 @@ def play_rows(archive: DataFrame, start: Callable[[DataFrame, str], StreamingQue
     """
     spark = archive.sparkSession
     feed, checkpoint_dir = Feed(spark, scratch(spark, "feed")), scratch(spark, "checkpoint")
-    hour = partition_start()
-    begun = [(hour > delivery.after).cast("int") for delivery in split_by_time(archive, hour)]
+    hours, hour = archive.select(*PARTITION_COLUMNS).distinct(), partition_start()
+    begun = [(hour > delivery.after).cast("int") for delivery in split_by_time(hours, hour)]
     numbered = archive.select(*DATA_COLUMNS, sum(begun, F.lit(0)).alias("delivery"))
     numbered.write.partitionBy("delivery").parquet(feed.folder / "_waiting")
 
