@@ -39,7 +39,7 @@ def trailing_averages(
 
     Copies count once. A reading counts if its device time is at most the window before ``as_of``.
     The look-back class takes every row without that test, unless ``strict`` is set. All classes
-    are computed in one pass, and readings that are too old never reach a shuffle.
+    are computed in one pass, and readings that are too old are dropped before any aggregation.
     """
     described = lookup(rows.select(*READING_KEY), windows, ["tagname"])
     device_time = F.col("device_time")

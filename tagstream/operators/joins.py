@@ -29,6 +29,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_BYTES = 48
 _FIELD_BYTES = 16
 
+# Hashing may send several salts to one task, which matters little if each is a small part of it.
+_SALTS_PER_SHARE = 8
+
 
 def equal_on(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
     """A join condition under which nulls are equal."""
@@ -86,14 +89,15 @@ def salted_join(
     if hot is None:
         return skewed.join(other.hint("merge"), on, how)
 
-    def with_shares(frame: DataFrame) -> DataFrame:
+    def with_salts(frame: DataFrame) -> DataFrame:
         joined = frame.join(F.broadcast(hot), equal_on(frame, hot, on), "left")
-        return joined.select(frame["*"], F.coalesce(hot["shares"], F.lit(1)).alias("shares"))
+        salts = F.coalesce(hot["shares"] * _SALTS_PER_SHARE, F.lit(1))
+        return joined.select(frame["*"], salts.alias("salts"))
 
-    salt = F.pmod(_repeatable_hash(skewed), "shares")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-    left = with_shares(skewed).withColumn("salt", salt).drop("shares")
-    right = with_shares(other).withColumn("salt", every_salt).drop("shares")
+    salt = F.pmod(_repeatable_hash(skewed), "salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    left = with_salts(skewed).withColumn("salt", salt).drop("salts")
+    right = with_salts(other).withColumn("salt", every_salt).drop("salts")
     return left.join(right.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
