@@ -1,71 +1,13 @@
-"""Groups of tag ids that are linked through shared names: connected components."""
+"""Groups of tag ids that are linked through shared names."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.operators.joins import Dimension, lookup
-from tagstream.operators.skew import group_rows
+from tagstream.operators.components import connected_components, relabel
+from tagstream.operators.joins import lookup
 from tagstream.sources.workspace import materialize
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-            parents[root(node)] = root(other)
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})
-
-
-def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in ``columns`` by their ``component``, where they have one."""
-    small = Dimension.of(labels).small
-    for column in columns:
-        found = lookup(rows, Dimension(labels.toDF(column, "label"), small), [column], "left")
-        rows = found.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
-    return rows
-
-
-def _simplify(edges: DataFrame) -> DataFrame:
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the ends of edges ``node`` - ``other`` with a ``component``, one of its nodes.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the lowest hash, itself included. That shrinks any graph, long chains too, by a constant
-    factor on average, and a hub is just a key of an aggregation. Once the rest fits one task,
-    union-find ends it.
-    """
-    limit = group_rows(edges.sparkSession)
-    edges = _simplify(edges)
-    contractions = []
-    while edges.count() > limit:
-        neighbours = edges.union(edges.select("other", "node"))
-        seed = F.lit(len(contractions))
-        ranked = [F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in edges.columns]
-        lowest = F.min(F.least(*ranked))["id"].alias("component")
-        contractions.append(materialize(neighbours.groupBy("node").agg(lowest)))
-        edges = _simplify(_relabel(edges, contractions[-1], "node", "other"))
-
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node string, component string"))
-    for merged in reversed(contractions):
-        labels = materialize(_relabel(merged, labels, "component"))
-    return labels
-
-
 def alias_groups(links: DataFrame) -> DataFrame:
     """Per id in pairs of ``tagid`` and ``tagname``: its group's smallest id and its size."""
     links = materialize(links.dropna().distinct())
@@ -79,7 +21,7 @@ def alias_groups(links: DataFrame) -> DataFrame:
         .groupBy("tagid")
         .agg(F.sum("names").alias("own_names"), F.col("tagid").alias("component"))
     )
-    members = materialize(_relabel(per_id, connected_components(edges), "component"))
+    members = materialize(relabel(per_id, connected_components(edges), "component"))
     groups = members.groupBy("component").agg(
         F.min("tagid").alias("group_id"),
         F.count("*").alias("ids"),
