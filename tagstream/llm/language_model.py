@@ -99,7 +99,7 @@ def _merged(portions: Iterator[np.ndarray], limit: int) -> np.ndarray:
     """Rows of paths and counts, with equal paths added up whenever they exceed ``limit``."""
     held = []
     for portion in portions:
-        held.append(portion[1:])
+        held.append(portion)
         if sum(part.shape[1] for part in held) > limit:
             rows = np.concatenate(held, axis=1)
             nodes = shared_prefixes(rows[:-1])[1]
@@ -138,11 +138,15 @@ def train_ngram_model(
                 for depth, shard in enumerate(shards):
                     paths = [*contexts[: depth + 1], tokens.ids]
                     places, counts = count_paths(paths)
-                    yield make_parcels([*(ids[places] for ids in (shard, *paths)), counts], span)
+                    # All orders travel together, so shorter paths get columns of zeros in front.
+                    unused = [np.zeros_like(counts)] * (order - len(paths))
+                    columns = [shard[places], *unused, *(ids[places] for ids in paths), counts]
+                    yield make_parcels(columns, span)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, portions in open_parcels(batches):
-            *paths, counts = _merged(portions, shard_tokens * 5 // 4)
+            used = (portion[-3 - shard % (order - 1) :] for portion in portions)
+            *paths, counts = _merged(used, shard_tokens * 5 // 4)
             size = write_arrays(model.shard_uri(shard), build_trie(paths, counts, discounts))
             yield pa.record_batch({"shard": [shard], "size": [size]})
 
