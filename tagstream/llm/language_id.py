@@ -145,10 +145,12 @@ def _calibrate(
     right = np.arange(len(means)), np.tile(labels, len(lengths))
 
     def loss(candidate: LanguageClassifier) -> float:
-        # The floor keeps a few wrong labels from making every prediction doubtful.
-        return -np.log(candidate.probabilities(means, subwords)[right] + 0.001).mean()
+        chances = candidate.probabilities(means, subwords)[right]
+        # So many examples can't show an error rate below about one over their number (Platt, 1999),
+        # and the floors keep a few wrong labels from making every prediction doubtful.
+        return -(np.log(chances + 1e-3) + np.log(1 - chances + 1e-12) / (len(chances) + 1)).mean()
 
-    grid = product(2 ** np.arange(-2, 2.5, 0.5), (0, 4, 8, 16, 32, 64, 128))
+    grid = product(2 ** np.arange(-3, 2.5, 0.5), (0, 4, 8, 16, 32, 64, 128))
     return min((replace(model, sharpness=a, doubt=b) for a, b in grid), key=loss)
 
 
