@@ -1,4 +1,4 @@
-"""Join part files, written in parallel, into one large file."""
+"""Join part files, written in parallel, into one large file. Only tasks touch their bytes."""
 
 import shutil
 from itertools import accumulate
@@ -10,15 +10,7 @@ from pyspark.sql import SparkSession
 from tagstream.sources.storage import Folder, for_each_row, task_file_system
 
 
-def concatenate(spark: SparkSession, folder: Folder, parts: list[str], name: str) -> None:
-    """Make the new file ``name`` from ``parts``, in that order. The parts may be used up.
-
-    On a mounted file system every task copies its parts straight to their place in the file.
-    """
-    if not folder.uri.startswith("file:"):
-        folder.join_files(parts, name)
-        return
-
+def _write_in_place(spark: SparkSession, folder: Folder, parts: list[str], name: str) -> None:
     _, root = task_file_system(folder.uri)
 
     def copy(part: str, offset: int) -> None:
@@ -30,3 +22,29 @@ def concatenate(spark: SparkSession, folder: Folder, parts: list[str], name: str
     # Made outside Hadoop, which would record the checksum of an empty file.
     Path(root, name).touch(exist_ok=False)
     for_each_row(spark.createDataFrame(pa.table({"part": parts, "offset": offsets})), copy)
+
+
+def upload_joined(spark: SparkSession, folder: Folder, parts: list[str], name: str) -> None:
+    """Stream the parts into the file in one task, for stores on which tasks can't share a file."""
+    file_system, root = task_file_system(folder.uri)
+
+    def upload(target_name: str) -> None:
+        with file_system.open_output_stream(f"{root}/{target_name}", compression=None) as target:
+            for part in parts:
+                with file_system.open_input_stream(f"{root}/{part}", compression=None) as source:
+                    shutil.copyfileobj(source, target)
+
+    for_each_row(spark.createDataFrame(pa.table({"name": [name]})), upload)
+
+
+def concatenate(spark: SparkSession, folder: Folder, parts: list[str], name: str) -> None:
+    """Make the new file ``name`` from ``parts``, in that order. The parts may be used up.
+
+    On a mounted file system every task copies its parts straight to their place in the file. HDFS
+    relinks their blocks. An object store allows neither, so prefer another for a very large file.
+    """
+    folder = Folder(spark, folder.real_uri())
+    if folder.uri.startswith("file:"):
+        _write_in_place(spark, folder, parts, name)
+    elif not folder.relink(parts, name):
+        upload_joined(spark, folder, parts, name)

@@ -6,6 +6,8 @@ it instead. Files must appear at once, by rename or upload, and each under a new
 """
 
 import re
+from collections.abc import Sequence
+from datetime import timedelta
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -15,14 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tagstream.functions.clock import from_micros
-from tagstream.sources.storage import (
-    Folder,
-    for_each_row,
-    is_hidden,
-    task_file_system,
-    tasks_can_open,
-)
-from tagstream.sources.tag_xml import cut_pieces, parse_pieces, scan_pieces
+from tagstream.sources.storage import Folder, Listed, for_each_row, task_file_system, tasks_can_open
+from tagstream.sources.tag_xml import COMPRESSED_NAME, cut_pieces, parse_pieces, scan_pieces
 from tagstream.sources.workspace import materialize
 
 FILE_COLUMNS = ("stored_name", "file_name", "arrived_at")
@@ -34,7 +30,7 @@ DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 _GLOB_CHARACTER = r"[\\*?\[\]{}]"
-_COMPRESSED = r"\.(gz|bz2|deflate)\z"
+_FOR_EVER = timedelta(days=3_000_000)
 _STAMPED_NAME = r"\A(\d{8}T\d{6}\.\d{6}Z)_(.*)\z"
 
 
@@ -54,21 +50,30 @@ def _source_columns() -> list[Column]:
     return _file_columns(stored_name, F.col("source.file_modification_time"))
 
 
+def _literal_path(path: str) -> str:
+    return re.sub(_GLOB_CHARACTER, r"\\\g<0>", path)
+
+
 def _split_by_size(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing_dir: str
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], wanted: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """The XML pieces of the small files and the ``path`` of each other one, from one listing."""
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    files = reader.load(landing_dir, format="binaryFile", schema=_WHOLE_FILE)
-    files = files.withColumn("source", F.col("_metadata"))
-    is_large = (F.col("source.file_size") > limit) | F.col("source.file_name").rlike(_COMPRESSED)
-    small = files.where(~is_large).select(*_source_columns(), F.col("content").cast("string"))
-    return cut_pieces(small, spread=False), files.where(is_large).select("path")
+    """From one listing: the XML pieces of the small files that are wanted, and the other files.
+
+    Of these, the large ones that are wanted have a ``path``. No content of theirs is read.
+    """
+    files = reader.load(paths, format="binaryFile", schema=_WHOLE_FILE)
+    limit = files.sparkSession.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES))
+    files = files.withColumn("source", F.col("_metadata")).select("*", *_source_columns())
+    is_plain = ~F.col("source.file_name").rlike(COMPRESSED_NAME)
+    at_once = wanted & is_plain & (F.col("source.file_size") <= int(limit))
+    small = files.where(at_once).select(*FILE_COLUMNS, F.col("content").cast("string"))
+    others = files.where(~at_once).select(*FILE_COLUMNS, F.when(wanted, F.col("path")).alias("path"))
+    return cut_pieces(small, spread=False), others
 
 
 def _pieces_in_splits(files: DataFrame) -> DataFrame | None:
-    """The XML pieces of the files at each ``path``, read in parallel; None if there is no file."""
-    paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", file.path) for file in files.collect()]
+    """The XML pieces of the files with a ``path``, read in parallel; None if there is no such file."""
+    paths = [_literal_path(file.path) for file in files.select("path").dropna().collect()]
     if not paths:
         return None
     return scan_pieces(files.sparkSession, paths).select(*_source_columns(), "piece")
@@ -76,7 +81,7 @@ def _pieces_in_splits(files: DataFrame) -> DataFrame | None:
 
 def read_pieces(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The XML pieces of all non-empty files, beside ``FILE_COLUMNS``."""
-    small, large_files = _split_by_size(spark, spark.read, landing_dir)
+    small, large_files = _split_by_size(spark.read, landing_dir, F.lit(True))
     large = _pieces_in_splits(large_files)
     return small if large is None else small.unionByName(large)
 
@@ -85,14 +90,50 @@ def _elements(pieces: DataFrame) -> DataFrame:
     return parse_pieces(pieces).select(*FILE_COLUMNS, "tagno", "tagdata")
 
 
-def stream_files(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
+def _files(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], wanted: Column | bool
+) -> DataFrame:
+    small, others = _split_by_size(reader, paths, F.lit(wanted))
+    return _elements(small).unionByName(others, allowMissingColumns=True)
+
+
+def stream_files(
+    spark: SparkSession,
+    landing_dir: str,
+    max_files: int | None = None,
+    wanted: Column | bool = True,
+    memory: timedelta = _FOR_EVER,
+) -> DataFrame:
     """The arriving files, oldest first and at most ``max_files`` to a batch.
 
-    Hand each batch to ``stored_elements``.
+    Only those whose ``FILE_COLUMNS`` make them ``wanted`` are opened. Spark forgets, and then passes
+    over, files dated more than ``memory`` before the newest. Hand each batch to ``stored_elements``.
     """
-    options = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-    small, large_files = _split_by_size(spark, spark.readStream.options(**options), landing_dir)
-    return _elements(small).unionByName(large_files, allowMissingColumns=True)
+    reader = spark.readStream.option("maxFileAge", f"{int(memory.total_seconds())}s")
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _files(reader, landing_dir, wanted)
+
+
+def listed_files(spark: SparkSession, files: Sequence[Listed]) -> DataFrame:
+    """The ``FILE_COLUMNS`` of files from a listing."""
+    columns = [[file.name for file in files], [file.millis for file in files]]
+    table = pa.table(columns, schema=pa.schema({"name": pa.string(), "millis": pa.int64()}))
+    listing = spark.createDataFrame(table)
+    return listing.select(*_file_columns(F.col("name"), F.timestamp_millis("millis")))
+
+
+def read_listed(
+    spark: SparkSession, landing_dir: str, files: Sequence[Listed], wanted: Column
+) -> DataFrame:
+    """Like ``stored_elements``, for files from a listing of the folder, empty ones too."""
+    landing = Folder(spark, landing_dir)
+    paths = [_literal_path(landing / file.name) for file in files if file.size]
+    empty = listed_files(spark, [file for file in files if not file.size])
+    if not paths:
+        return empty
+    parsed = stored_elements(spark, _files(spark.read, paths, wanted))
+    return parsed.unionByName(empty, allowMissingColumns=True)
 
 
 def stored_elements(spark: SparkSession, batch: DataFrame) -> DataFrame:
@@ -100,21 +141,11 @@ def stored_elements(spark: SparkSession, batch: DataFrame) -> DataFrame:
 
     Every non-empty file has at least one row, if need be without readings.
     """
-    stored, is_large = materialize(batch, into=spark), F.col("path").isNotNull()
-    small = stored.where(~is_large).drop("path")
-    large = _pieces_in_splits(stored.where(is_large).select("path"))
+    stored = materialize(batch, into=spark)
+    small, large = stored.drop("path"), _pieces_in_splits(stored)
     return small if large is None else small.unionByName(materialize(_elements(large)))
 
 
-def empty_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """``FILE_COLUMNS`` of the zero-length files, which Spark's file sources pass over."""
-    found = Folder(spark, landing_dir).empty_files()
-    names = [name for name in found if not is_hidden(name)]
-    schema = pa.schema({"name": pa.string(), "millis": pa.int64()})
-    files = spark.createDataFrame(pa.table([names, [found[name] for name in names]], schema=schema))
-    return files.select(*_file_columns(F.col("name"), F.timestamp_millis("millis")))
-
-
 def deliver(files: DataFrame, landing_dir: str) -> None:
     """Drop rows of ``file_name``, ``arrived_at`` and ``content`` into the folder as files."""
     landing = Folder(files.sparkSession, landing_dir)

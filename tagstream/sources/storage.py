@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -12,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 _PARALLEL_MOVES = 16
 
 
+class Listed(NamedTuple):
+    """A file, with its modification time in epoch milliseconds."""
+
+    name: str
+    millis: int
+    size: int
+
+
 class Folder:
     """A folder on any Hadoop-compatible file system. Methods take paths relative to it."""
 
@@ -65,18 +74,24 @@ class Folder:
                 found.append(name)
         return sorted(found)
 
-    def empty_files(self) -> dict[str, int]:
-        """The folder's own files of length 0, with their modification time in epoch millis."""
+    def listing(self) -> list[Listed]:
+        """The folder's own files that Spark doesn't take for hidden."""
         if tasks_can_open(self.uri):
             # Arrow lists a crowded folder in one call, where Hadoop's answer comes file by file.
             file_system, root = task_file_system(self.uri)
-            files = file_system.get_file_info(arrow_fs.FileSelector(root))
-            return {file.base_name: file.mtime_ns // 10**6 for file in files if file.size == 0}
-        return {
-            entry.getPath().getName(): entry.getModificationTime()
-            for entry in self._fs.listStatus(self._path(""))
-            if entry.getLen() == 0 and entry.isFile()
-        }
+            entries = file_system.get_file_info(arrow_fs.FileSelector(root))
+            files = (Listed(e.base_name, e.mtime_ns // 10**6, e.size) for e in entries if e.is_file)
+        else:
+            files = (
+                Listed(entry.getPath().getName(), entry.getModificationTime(), entry.getLen())
+                for entry in self._fs.listStatus(self._path(""))
+                if entry.isFile()
+            )
+        return [file for file in files if not is_hidden(file.name)]
+
+    def real_uri(self) -> str:
+        """Where the folder lies once links and mount tables have been followed."""
+        return self._fs.resolvePath(self._path("")).toString()
 
     def move(self, source: str, target: str, into: "Folder | None" = None) -> None:
         """Rename a file or subfolder. It never takes the place of an existing one.
@@ -103,6 +118,9 @@ class Folder:
         for move in moves:
             move.result()
 
+    def set_time(self, relative: str, millis: int) -> None:
+        self._fs.setTimes(self._path(relative), millis, -1)
+
     def read_text(self, relative: str) -> str:
         with closing(self._fs.open(self._path(relative))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -112,21 +130,34 @@ class Folder:
         with closing(self._fs.create(self._path(relative), False)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def join_files(self, parts: list[str], name: str) -> None:
-        """Join files: by relinking blocks where the store can (HDFS), else by streaming them."""
-        parts = [part for part in parts if self.size(part)]
-        relinks = self._fs.hasPathCapability(self._path(""), "fs.capability.paths.concat")
-        if relinks and len(parts) > 1:
-            rest = self._gateway.new_array(self._path_class, len(parts) - 1)
-            for position, part in enumerate(parts[1:]):
-                rest[position] = self._path(part)
-            self._fs.concat(self._path(parts[0]), rest)
-            self.move(parts[0], name)
-            return
-        with closing(self._fs.create(self._path(name), False)) as target:
-            for part in parts:
-                with closing(self._fs.open(self._path(part))) as source:
-                    source.transferTo(target)
+    def relink(self, parts: list[str], name: str) -> bool:
+        """Join files without copying their bytes, if the store can do that, as HDFS can."""
+        if not self._fs.hasPathCapability(self._path(""), "fs.capability.paths.concat"):
+            return False
+        first, *others = [part for part in parts if self.size(part)]
+        rest = self._gateway.new_array(self._path_class, len(others))
+        for position, part in enumerate(others):
+            rest[position] = self._path(part)
+        self._fs.concat(self._path(first), rest)
+        self.move(first, name)
+        return True
+
+
+class HighMark:
+    """The highest of some whole numbers, kept as the name of a file so that one rename raises it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def get(self) -> int | None:
+        return max(map(int, self._folder.data_files()), default=None)
+
+    def raise_to(self, number: int) -> None:
+        mark = self.get()
+        if mark is None:
+            self._folder.write_text(str(number), "")
+        elif number > mark:
+            self._folder.move(str(mark), str(number))
 
 
 def is_hidden(name: str) -> bool:

@@ -5,7 +5,10 @@ task. Here the text is first cut into *pieces* that end at ``</tag>``. Pieces sp
 cluster whatever the file sizes are, and ``from_xml`` judges every element by itself.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.functions.parsing import with_parsed
@@ -13,18 +16,20 @@ from tagstream.schemas import TAG_ELEMENT
 from tagstream.session import task_count
 from tagstream.sources.concat import concatenate
 from tagstream.sources.storage import Folder
-from tagstream.sources.workspace import OwnFolder
+from tagstream.sources.workspace import OwnFolder, materialize
 
 TAG_END = "</tag>"
 TAG_START = r"<tag(?=[ \t\r\n/>])"
+COMPRESSED_NAME = r"\.(gz|bz2|deflate)$"
 
 _ATTRIBUTES = r"""(?:[^<>"'/]++|"[^<"]*+"|'[^<']*+')*+"""
-_CONTENT = (
-    r"(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->"
-    rf"|(?!{TAG_END}|{TAG_START})<|{TAG_START}{_ATTRIBUTES}/>)*+"
-)
+# Character data, comments and processing instructions, in which "<" opens nothing.
+_LITERAL = r"<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
+_CONTENT = rf"(?:[^<]++|{_LITERAL}|(?!{TAG_END}|{TAG_START})<|{TAG_START}{_ATTRIBUTES}/>)*+"
 # Captures what follows "<tag" without consuming it, so a damaged element hides no other.
-_ELEMENT_REST = rf"(?s){TAG_START}(?=({_ATTRIBUTES}(?:/>|>{_CONTENT}{TAG_END})))"
+# It is empty where no complete element starts.
+_ELEMENT_REST = rf"(?s){TAG_START}(?=({_ATTRIBUTES}(?:/>|>{_CONTENT}{TAG_END})|))"
+_START_AFTER_LITERAL = rf"(?s)\A(?>.*?{TAG_START})(?>.*?<[!?])(?>.*?{TAG_START})"
 
 _PIECES_PER_CHUNK = 200
 
@@ -53,13 +58,76 @@ def cut_pieces(files: DataFrame, spread: bool = True) -> DataFrame:
 def scan_pieces(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read files of any size in parallel splits, as ``piece`` and the file's ``source`` metadata.
 
-    The text source does not tell whether a file ended with the separator. A file that is cut
-    off right after a whole reading therefore keeps its last element, with the readings up to there.
+    The text source drops the separator, and doesn't tell whether a file ended with one. That matters
+    only if no ``</tag>`` follows the file's last ``<tag``, so a first scan finds such files.
     """
-    lines = spark.read.text(paths, lineSep=TAG_END)
-    return lines.select(
-        F.col("_metadata").alias("source"), F.concat("value", F.lit(TAG_END)).alias("piece")
+
+    def parts(separator: str) -> DataFrame:
+        lines = spark.read.text(paths, lineSep=separator)
+        return lines.select(F.col("_metadata").alias("source"), "value")
+
+    file, piece = F.col("source.file_path"), F.concat("value", F.lit(TAG_END))
+    place = F.struct("source.file_block_start", F.monotonically_increasing_id().alias("row"))
+    splits = (
+        parts("<tag")
+        .select(file.alias("file"), place.alias("place"), F.col("value").contains(TAG_END).alias("closed"))
+        .groupBy("file", "place.file_block_start")
+        .agg(F.max_by("closed", "place.row").alias("closed"))
     )
+    endings = splits.groupBy("file").agg(F.max_by("closed", "file_block_start").alias("closed"))
+    cut_off = [row.file for row in endings.where("not closed").collect()]
+
+    pieces = parts(TAG_END).where(~file.isin(cut_off)).select("source", piece.alias("piece"))
+    if cut_off:
+        placed = materialize(parts(TAG_END).where(file.isin(cut_off)).withColumn("place", place))
+        lasts = placed.groupBy(file.alias("file")).agg(F.max("place").alias("last"))
+        as_written = F.when(F.col("place") < F.col("last"), piece).otherwise(F.col("value"))
+        placed = placed.join(F.broadcast(lasts), file == F.col("file"))
+        pieces = pieces.union(placed.select("source", as_written))
+    if any(re.search(COMPRESSED_NAME, path) for path in ([paths] if isinstance(paths, str) else paths)):
+        # One task must unpack such a file, but all can parse it.
+        return pieces.repartition(task_count(spark))
+    return pieces
+
+
+def _xml(rest: Column) -> Column:
+    return F.when(rest != "", F.concat(F.lit("<tag"), rest))
+
+
+def _parsed(xml: Column) -> Column:
+    return F.from_xml(xml, f"{TAG_ELEMENT}, `{_DAMAGE}` string", _PARSER_OPTIONS)
+
+
+def _rests(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_ELEMENT_REST), 1)
+
+
+@cache
+def _element_rests() -> Column:
+    """What follows each ``<tag`` of a piece, but for those in a sound element's literal parts."""
+
+    def visit(found: Column, rest: Column) -> Column:
+        def with_rests(rests: Column, to_skip: Column) -> Column:
+            return F.struct(F.concat(found["rests"], rests).alias("rests"), to_skip.alias("skip"))
+
+        without_literals = F.regexp_replace(rest, f"(?s){_LITERAL}", "")
+        return (
+            F.when(found["skip"] > 0, with_rests(F.array(), found["skip"] - 1))
+            .when(
+                _parsed(_xml(rest))[_DAMAGE].isNull(),
+                with_rests(
+                    F.array_prepend(_rests(without_literals), rest),
+                    F.regexp_count(rest, F.lit(TAG_START)),
+                ),
+            )
+            .otherwise(found)
+        )
+
+    piece = F.col("piece")
+    nothing = F.struct(F.array().cast("array<string>").alias("rests"), F.lit(0).alias("skip"))
+    doubtful = (piece.contains("<!") | piece.contains("<?")) & piece.rlike(_START_AFTER_LITERAL)
+    one_by_one = F.aggregate(_rests(piece), nothing, visit)["rests"]
+    return F.when(doubtful, one_by_one).otherwise(_rests(piece))
 
 
 def parse_pieces(pieces: DataFrame) -> DataFrame:
@@ -69,11 +137,9 @@ def parse_pieces(pieces: DataFrame) -> DataFrame:
     no file vanishes. Rows that are not sound have no tagdata.
     """
     kept = [name for name in pieces.columns if name != "piece"]
-    rests = F.regexp_extract_all("piece", F.lit(_ELEMENT_REST), 1)
-    texts = pieces.select(*kept, F.posexplode_outer(rests).alias("index", "rest")).select(
-        *kept, "index", F.concat(F.lit("<tag"), "rest").alias("xml")
-    )
-    element = F.from_xml("xml", f"{TAG_ELEMENT}, `{_DAMAGE}` string", _PARSER_OPTIONS)
+    rests = pieces.select(*kept, F.posexplode_outer(_element_rests()).alias("index", "rest"))
+    texts = rests.select(*kept, "index", _xml(F.col("rest")).alias("xml"))
+    element = _parsed(F.col("xml"))
     sound = F.col("xml").isNotNull() & F.col("element")[_DAMAGE].isNull()
     tagdata = F.col("element.tagdata").cast(
         "array<struct<timestamp1: string, value: string, confidence: string>>"

@@ -1,5 +1,6 @@
 """The XML readers against Python's own parser. The odd and damaged XML is made up for the tests."""
 
+import bz2
 import gzip
 import random
 import re
@@ -12,9 +13,24 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.file_checks import audit_files, matching_lines
 from tagstream.session import settings
-from tagstream.sources.landing import WHOLE_FILE_BYTES_SETTING, deliver, read_pieces
+from tagstream.sources.concat import upload_joined
+from tagstream.sources.landing import (
+    WHOLE_FILE_BYTES_SETTING,
+    deliver,
+    read_pieces,
+    stored_elements,
+    stream_files,
+)
 from tagstream.sources.storage import Folder
-from tagstream.sources.tag_xml import cut_pieces, scan_pieces, sound_elements, write_export
+from tagstream.sources.tag_xml import (
+    cut_pieces,
+    file_readings,
+    flatten,
+    scan_pieces,
+    sound_elements,
+    write_export,
+)
+from tagstream.streaming.runner import start_batches
 from tests.compare import assert_same_rows, rows_of
 from tests.plant import NOON, document, element
 
@@ -39,21 +55,24 @@ FRAGMENTS = [
     "<tag tagno='10'><tagdata><value>&nbsp;\x01</value></tagdata></tag>",
     "<tag tagno='cut",
     "<Tag tagno='11'/><tagged/>stray & text</tag>",
+    "<tag tagno='12'><?was <tag tagno='0'>?><!-- <tag/> --><tag tagno='13'/><tagdata/></tag>",
+    "<tag tagno='cut in a comment'><!-- lost",
 ]
 
 
 def parse_by_hand(content: str) -> list[tuple]:
-    found = []
+    found, resume = [], 0
     for start in re.finditer(r"<tag[ \t\r\n/>]", content):
-        rest = content[start.start() :]
+        rest = content[start.start() :] if start.start() >= resume else ""
         text = re.match(r"""<tag(?:[^>"']|"[^"]*"|'[^']*')*?/>|.*?</tag>""", rest, re.DOTALL)
         with suppress(ElementTree.ParseError):
-            tag = ElementTree.fromstring(text.group() if text else "")
-            data = [
-                (child.get("timestamp"), child.findtext("value"), child.findtext("confidence"))
-                for child in tag.findall("tagdata")
-            ]
-            found.append((tag.get("tagno"), data))
+            for tag in ElementTree.fromstring(text.group() if text else "").iter("tag"):
+                data = [
+                    (child.get("timestamp"), child.findtext("value"), child.findtext("confidence"))
+                    for child in tag.findall("tagdata")
+                ]
+                found.append((tag.get("tagno"), data))
+            resume = start.start() + text.end()
     return found
 
 
@@ -74,6 +93,47 @@ def test_a_damaged_element_loses_only_itself(spark):
     assert_same_rows(elements.select("file_name", "tagno", "tagdata"), expected_elements(contents))
 
 
+def test_a_tag_in_a_comment_is_no_element(spark):
+    content = '<tag tagno="1"><!-- was <tag tagno="2"> --><tagdata><value>7</value></tagdata></tag>'
+    files = files_of(spark, {"f": content})
+    assert_same_rows(file_readings(files).select("tagno", "value"), [("1", "7")])
+    assert_same_rows(audit_files(files).select("tag_starts", "sound_elements"), [(2, 1)])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_a_cut_off_file_reads_the_same_in_every_way(spark, tmp_path, whole_file_bytes):
+    whole, contents = "<tag><tagdata/></tag><tag><tagdata/></tag><tag/>", {}
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for length in range(1, len(whole) + 1):
+        for ending, pack in {"xml": bytes, "gz": gzip.compress, "bz2": bz2.compress}.items():
+            contents[f"{length}.{ending}"] = whole[:length]
+            (landing / f"{length}.{ending}").write_bytes(pack(whole[:length].encode()))
+    expected, streamed = expected_elements(contents), []
+
+    def handle(batch):
+        streamed.extend(rows_of(flatten(stored_elements(spark, batch.rows)).select("file_name")))
+
+    with settings(spark, {WHOLE_FILE_BYTES_SETTING: whole_file_bytes}):
+        elements = sound_elements(read_pieces(spark, str(landing)))
+        assert_same_rows(elements.select("file_name", "tagno", "tagdata"), expected)
+        files = stream_files(spark, str(landing))
+        start_batches(files, handle, str(tmp_path / "checkpoint"), None).awaitTermination()
+    assert_same_rows(streamed, [(name,) for name, _, data in expected if data])
+
+
+def test_only_the_last_of_many_splits_is_left_open(spark, tmp_path):
+    text = ("<tag><tagdata/></tag>" * 50).removesuffix("</tag>").encode()
+    (tmp_path / "plain").write_bytes(text)
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(text))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50}):
+        for name in ("plain", "packed.gz"):
+            elements = sound_elements(scan_pieces(spark, str(tmp_path / name)))
+            tasks = rows_of(elements.select(F.spark_partition_id()))
+            assert len(tasks) == 49
+            assert len(set(tasks)) > 1
+
+
 def test_a_very_long_element_is_read_whole(spark):
     content = document(element("1", *[(NOON, number, 100) for number in range(30_000)]))
     elements = sound_elements(cut_pieces(files_of(spark, {"long": content})))
@@ -110,14 +170,15 @@ def test_an_export_reads_the_same_wherever_it_is_split(spark, tmp_path, split_by
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         read_back = sound_elements(scan_pieces(spark, path))
         assert read_back.select(F.spark_partition_id()).distinct().count() > 1
-        assert_same_rows(read_back.select("tagno", "tagdata"), parse_by_hand(text))
+        readings = [(tagno, *reading) for tagno, data in parse_by_hand(content) for reading in data]
+        assert_same_rows(flatten(read_back).drop("source"), readings * 2)
 
 
 def test_parts_are_joined_on_stores_without_random_writes(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     for name, text in {"a": "<tags>", "b": "", "c": "é</tags>"}.items():
         folder.write_text(name, text)
-    folder.join_files(["a", "b", "c"], "whole")
+    upload_joined(spark, folder, ["a", "b", "c"], "whole")
     assert folder.read_text("whole") == "<tags>é</tags>"
 
 
