@@ -13,6 +13,11 @@ MICROS = 1_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def system_clock() -> datetime:
+    """The current instant."""
+    return datetime.now(UTC)
+
+
 def from_micros(micros: int) -> datetime:
     """The instant so many microseconds after the epoch."""
     return EPOCH + timedelta(microseconds=micros)

@@ -64,6 +64,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_running(spark: SparkSession) -> bool:
+    """Whether the session has not been stopped."""
+    return spark.sparkContext._jsc is not None
+
+
 def task_count(spark: SparkSession) -> int:
     """The partitions for a stage with much work per byte, which Spark would merge into too few."""
     before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
