@@ -1,16 +1,41 @@
 """Pass on each reading of a stream of archive rows once, with a bounded memory."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tagstream.functions.clock import instant, time_span
 from tagstream.functions.parsing import to_processed_at
+from tagstream.operators.readings import reading_hash
 from tagstream.schemas import READING_KEY
-from tagstream.streaming.runner import MicroBatch, start_batches
+from tagstream.sources.workspace import materialize
+from tagstream.streaming.runner import CarriedState, MicroBatch, start_batches
+
+_READING = "tagname string, timestamp1 string, value string, confidence string"
+PASSED = f"{_READING}, processed_at timestamp"
+REMEMBERED = f"{_READING}, last_seen timestamp"
+
+
+def _sightings(rows: DataFrame, remembered: DataFrame, memory: timedelta) -> DataFrame:
+    """Per reading: when it was ``last_seen``, and the times of the batch at which it ``passes``."""
 
-PASSED = (
-    "tagname string, timestamp1 string, value string, confidence string, processed_at timestamp"
-)
+    def follows_a_pause(time: Column, place: Column) -> Column:
+        earlier = F.when(F.col("last_seen") <= time, F.col("last_seen"))
+        return F.coalesce(F.greatest(F.get("times", place - 1), earlier) + memory < time, F.lit(True))
+
+    times = F.sort_array(F.collect_set("processed_at")).alias("times")
+    return (
+        rows.unionByName(remembered, allowMissingColumns=True)
+        .groupBy(reading_hash(), *READING_KEY)
+        .agg(times, F.max("last_seen").alias("last_seen"))
+        .select(
+            *READING_KEY,
+            F.filter("times", follows_a_pause).alias("passes"),
+            F.greatest("last_seen", F.array_max("times")).alias("last_seen"),
+        )
+    )
 
 
 def start_dedup(
@@ -22,37 +47,22 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append each row unless a copy, passed or not, was processed up to ``memory_minutes`` before.
 
-    Rows must arrive in processing order, equal times together.
+    The state is one row per reading with the time it was last seen, and it is dropped once the
+    stream has moved on by more than the memory. Rows should arrive in processing order. One that
+    doesn't is never lost, but may pass although a copy did.
 
     ``dropDuplicatesWithinWatermark`` won't do: a repeat does not renew its memory, and when it
-    forgets depends on the batching. Instead, time is cut into blocks as long as the memory. Only a
-    reading's first copy in a block can pass, and only its last copy in the block before can stop
-    it. Both are aggregates over a window of two blocks, which the watermark evicts.
+    forgets depends on the batching.
     """
-    memory = F.make_dt_interval(mins=F.lit(memory_minutes))
-    length, slide = f"{2 * memory_minutes} minutes", f"{memory_minutes} minutes"
-    two_blocks = F.window("processed_at", length, slide)
-    stamped = (
-        rows.select(*READING_KEY, to_processed_at().alias("processed_at"))
-        .withWatermark("processed_at", "0 seconds")
-        .select("*", two_blocks, F.current_timestamp().alias("delivery"))
-    )
-    in_second_block = F.col("processed_at") >= F.col("window.start") + memory
-    candidate = F.when(in_second_block, F.col("processed_at"))
-    # Spark emits a window again with every further copy. The candidate is only new in the
-    # micro-batch that brought it, and current_timestamp() tells micro-batches apart.
-    copies = stamped.groupBy(*READING_KEY, "window").agg(
-        F.max(F.when(~in_second_block, F.col("processed_at"))).alias("last_before"),
-        F.min(candidate).alias("processed_at"),
-        (F.min_by("delivery", candidate) == F.max_by("delivery", "processed_at")).alias("is_new"),
-    )
-    last_before = F.col("last_before")
-    forgotten = last_before.isNull() | (last_before + memory < F.col("processed_at"))
-    passed = copies.where(F.col("is_new") & forgotten).select(*READING_KEY, "processed_at")
+    memory = timedelta(minutes=memory_minutes)
+    spark = rows.sparkSession
+    state = CarriedState(spark, checkpoint_dir, REMEMBERED)
 
     def handle(batch: MicroBatch) -> None:
-        if not batch.append(batch.rows, output_dir):
-            # The state is only saved as the batch is computed, which a repeated batch must be too.
-            batch.rows.write.format("noop").mode("append").save()
+        seen = materialize(_sightings(batch.rows, state.before(batch), memory), into=spark)
+        batch.append(seen.select(*READING_KEY, F.explode("passes").alias("processed_at")), output_dir)
+        now = instant(time_span(seen, F.col("last_seen"))[1])
+        state.save(batch, seen.where(F.col("last_seen") >= now - memory).drop("passes"))
 
-    return start_batches(passed, handle, checkpoint_dir, trigger_seconds, output_mode="update")
+    used = rows.select(*READING_KEY, to_processed_at().alias("processed_at"))
+    return start_batches(used, handle, checkpoint_dir, trigger_seconds)

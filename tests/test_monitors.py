@@ -11,9 +11,9 @@ from tagstream.schemas import ARCHIVE
 from tagstream.session import settings
 from tagstream.sources.catalog import Table
 from tagstream.streaming import monitors, playback
-from tagstream.streaming.dedup import start_dedup
+from tagstream.streaming.dedup import REMEMBERED, start_dedup
 from tagstream.streaming.runner import CarriedState, MicroBatch
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import fail_at
 from tests.plant import NOON, archive_of, minutes, row
 
@@ -74,10 +74,14 @@ def test_a_repeat_renews_the_memory_and_old_readings_are_forgotten(spark, tmp_pa
     passed = spark.read.parquet(str(tmp_path / "out"))
     assert_same_rows(passed.select("processed_at"), [(NOON,), (returned,)])
 
-    run(row("b", None, 1, NOON + minutes(2000)))
-    run(row("b", None, 1, NOON + minutes(2001)))
-    remembered = spark.read.format("statestore").load(checkpoint)
-    assert_same_rows(remembered.select("key.tagname"), [("b",), ("b",)])
+    def remembered_after(batch: int):
+        return CarriedState(spark, checkpoint, REMEMBERED).before(MicroBatch(None, batch + 1, ""))
+
+    run(row("b", None, 1, returned + minutes(240)))
+    assert_same_rows(remembered_after(4).select("tagname"), [("a",), ("b",)])
+    run(row("b", None, 1, returned + minutes(240.01)), row("out of order", None, 1, NOON))
+    assert_same_rows(remembered_after(5).select("tagname"), [("b",)])
+    assert ("out of order",) in rows_of(spark.read.parquet(str(tmp_path / "out")).select("tagname"))
 
 
 def test_an_alert_opens_before_the_tag_returns(spark, tmp_path, feed):
