@@ -74,7 +74,8 @@ def hourly_forecast(archive: DataFrame, train_before: datetime) -> DataFrame:
     )
     # A tag that never changes teaches that nothing changes, so there always is a model.
     label = F.when(is_finite(F.col("label")), F.col("label")).otherwise(0.0)
-    model = ridge.fit(rows.where(training & F.col("latest").isNotNull()).withColumn("label", label))
+    examples = rows.where(training & F.col("latest").isNotNull()).withColumn("label", label)
+    model = ridge.fit(examples, min_shares=archive.sparkSession.sparkContext.defaultParallelism)
     forecast = F.col("latest") + F.col("unit") * F.col("predicted")
     candidates = forecast, F.col("usual"), F.lit(0.0)
     return ridge.predict(rows.where(~training), model).select(

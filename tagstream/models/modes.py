@@ -1,88 +1,74 @@
 """Operating modes: k-means on each model's input patterns."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.functions.parsing import with_parsed
 from tagstream.functions.vectors import squared_distance
-from tagstream.operators.groups import Columns, map_groups
+from tagstream.models.rounds import fit_models
 from tagstream.operators.joins import lookup
-from tagstream.operators.skew import hot_keys, split_hot, with_share
-from tagstream.operators.vectors import VECTOR_WEIGHT
-from tagstream.sources.workspace import materialize
 
 RESTARTS = 6
-MAX_ITERATIONS = 300
 
+# Distances are compared at this many decimals, so that ties don't hang on the order of a sum.
+_DECIMALS = 10
 
-def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centers) ** 2).sum(axis=2)
 
+@dataclass(frozen=True)
+class _KMeans:
+    """k-means++ seeding, then Lloyd's iteration until no center moves, for all restarts at once.
 
-def _k_means(points: np.ndarray, modes: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding, then Lloyd's iteration until no point changes its mode."""
-    centers = points[[random.integers(len(points))]]
-    while len(centers) < modes and (nearest := _distances(points, centers).min(axis=1)).any():
-        centers = np.vstack([centers, random.choice(points, p=nearest / nearest.sum())])
-    for _ in range(MAX_ITERATIONS):
-        assigned = _distances(points, centers).argmin(axis=1)
-        members = assigned == np.unique(assigned)[:, None]
-        previous, centers = centers, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centers):
-            break
-    return centers
+    ``centers`` has a row for each restart and mode; that of a mode without patterns is NaN. A seed is
+    drawn by a race: each pattern's own exponential ``waits`` are divided by its squared distance, and
+    the shortest wins. That is a minimum, so every pattern takes part however they are split.
+    """
 
+    modes: int
+    returns = "centers array<array<double>>"
+
+    def summarise(self, state: dict, rows: dict[str, np.ndarray]) -> tuple:
+        points, seeds = rows["features"], state.get("rounds", 0)
+        distances = np.ones((RESTARTS, 1, len(points)))
+        if seeds:
+            squares = [((points - centers[:, None]) ** 2).sum(axis=2) for centers in state["centers"]]
+            distances = np.nan_to_num(squares, nan=np.inf).round(_DECIMALS)
+        nearest = distances.min(axis=1)
+        if seeds < self.modes:
+            times = rows["waits"][:, seeds :: self.modes].T / nearest
+            return times.min(axis=1), points[times.argmin(axis=1)]
+        members = distances.argmin(axis=1)[:, None] == np.arange(self.modes)[:, None]
+        return members @ points, members.sum(axis=2), nearest.sum(axis=1)
+
+    def advance(self, state: dict, summaries: list[tuple]) -> dict:
+        parts = [np.stack(part) for part in zip(*summaries)]
+        if state.get("rounds", 0) < self.modes:
+            times, points = parts
+            seeds = points[times.argmin(axis=0), np.arange(RESTARTS), None]
+            seeds[np.isinf(times.min(axis=0))] = np.nan
+            return {"centers": np.concatenate([state.get("centers", seeds[:, :0]), seeds], axis=1)}
+
+        totals, sizes, errors = (part.sum(axis=0) for part in parts)
+        centers = totals / sizes[..., None]
+        if not np.array_equal(centers, state["centers"], equal_nan=True):
+            return {"centers": centers}
+        best = np.argmax(errors <= errors.min() * (1 + 1e-9) + 1e-9)
+        return {"result": {"centers": [centers[best, sizes[best] > 0].tolist()]}}
 
-def _gather(centers: DataFrame) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct("mode_id", "center")))
-    return materialize(centers.groupBy("model_id").agg(ordered["center"].alias("centers")))
 
+def find_modes(patterns: DataFrame, modes: int = 4) -> DataFrame:
+    """Give each pattern its ``mode_id`` and its squared ``distance`` to that mode's mean."""
+    draws = (F.xxhash64("interval_start", F.lit(number)) for number in range(RESTARTS * modes))
+    waits = F.array(*(-F.log((F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52) for draw in draws))
+    rows = patterns.select("model_id", "interval_start", "features", waits.alias("waits"))
+    centers = fit_models(rows, _KMeans(modes), "interval_start")
 
-def _assign(patterns: DataFrame, centers: DataFrame) -> DataFrame:
     distances = F.transform("centers", lambda center: squared_distance("features", center))
     measured = with_parsed(lookup(patterns, centers, ["model_id"]), distances=distances)
     nearest = F.array_min("distances")
-    mode = (F.array_position("distances", nearest) - 1).cast("int")
-    return measured.select(*patterns.columns, mode.alias("mode_id"), nearest.alias("distance"))
-
-
-def _refine(patterns: DataFrame, centers: DataFrame) -> DataFrame:
-    """Lloyd's iteration as Spark jobs, for models with more patterns than a task should hold."""
-    for _ in range(MAX_ITERATIONS):
-        means = (
-            _assign(patterns, centers)
-            .select("model_id", "mode_id", F.posexplode("features"))
-            .groupBy("model_id", "mode_id", "pos")
-            .agg(F.avg("col").alias("mean"))
-            .groupBy("model_id", "mode_id")
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("center"))
-        )
-        previous, centers = centers.toDF("model_id", "previous"), _gather(means)
-        shift = squared_distance(F.flatten("centers"), F.flatten("previous"))
-        if centers.join(previous, "model_id").where(shift.isNull() | (shift > 1e-20)).isEmpty():
-            break
-    return centers
-
-
-def find_modes(patterns: DataFrame, modes: int = 4) -> DataFrame:
-    """Give each pattern its ``mode_id`` and its squared ``distance`` to that mode's mean.
-
-    Models are fitted side by side, one per task. One that is too large for that is started on a
-    share of its patterns and then refined on all of them.
-    """
-
-    def fit(features, **_) -> Columns:
-        points, random = np.stack(features), np.random.default_rng(0)
-        fits = [_k_means(points, modes, random) for _ in range(RESTARTS)]
-        best = min(fits, key=lambda centers: _distances(points, centers).min(axis=1).sum())
-        return {"mode_id": np.arange(len(best)), "center": best}
-
-    hot = hot_keys(patterns, ["model_id"], VECTOR_WEIGHT)
-    first_share = with_share(patterns, hot, "model_id", "interval_start").where(F.col("share") == 0)
-    returns = "mode_id int, center array<double>"
-    centers = _gather(map_groups(first_share, ["model_id"], fit, returns, ["interval_start"]))
-    if hot is not None:
-        final, started = split_hot(centers, hot, "model_id")
-        centers = final.unionByName(_refine(patterns, materialize(started)))
-    return _assign(patterns, centers).select("model_id", "interval_start", "mode_id", "distance")
+    mode = F.array_position(F.transform("distances", lambda d: d <= nearest + 10.0**-_DECIMALS), True)
+    return measured.select(
+        "model_id", "interval_start", (mode - 1).cast("int").alias("mode_id"), nearest.alias("distance")
+    )

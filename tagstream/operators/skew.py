@@ -20,13 +20,15 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str], weight: int = 1) -> DataFrame | None:
+def hot_keys(
+    frame: DataFrame, keys: Sequence[str], weight: int = 1, min_shares: int = 1
+) -> DataFrame | None:
     """The keys with too many rows, and into how many ``shares`` to split each; None if none.
 
-    Each row counts ``weight`` times.
+    Each row counts ``weight`` times. With ``min_shares`` above 1, every key is split.
     """
     limit = group_rows(frame.sparkSession)
-    shares = F.ceil(F.count("*") * weight / limit)
+    shares = F.greatest(F.ceil(F.count("*") * weight / limit), F.lit(min_shares))
     hot = frame.groupBy(*keys).agg(shares.alias("shares")).where(F.col("shares") > 1)
     found = hot.orderBy(F.desc("shares")).limit(MAX_HOT_KEYS).toArrow()
     return frame.sparkSession.createDataFrame(found) if found.num_rows else None

@@ -6,10 +6,13 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tagstream.models import ridge
+from tagstream.models import ridge, rounds
+from tagstream.models.registry import ModelRegistry
 from tagstream.models.similarity import similar_pairs
+from tagstream.operators.skew import GROUP_ROWS_SETTING
 from tagstream.plans import models, streams
 from tagstream.plans.models_sql import (
     ALL_SIMILAR_TAG_PAIRS,
@@ -18,6 +21,8 @@ from tagstream.plans.models_sql import (
     HELD_OUT_SAMPLES,
     STANDARDISED_CELLS,
 )
+from tagstream.plans.streams_sql import LIVE_MODEL_VECTORS
+from tagstream.session import settings
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -118,6 +123,22 @@ def test_ridge_recovers_a_line_despite_outliers(spark, any_limits):
     assert rows_of(predicted) == [(pytest.approx(6, abs=0.05),)]
 
 
+@pytest.mark.parametrize(
+    "plan", [models.soft_sensor_regression, models.tag_hourly_forecast, models.operating_modes]
+)
+def test_splitting_a_model_over_tasks_changes_nothing(spark, small_plant, plan):
+    whole = rows_of(plan(spark, small_plant))
+    with settings(spark, {GROUP_ROWS_SETTING: 150}):
+        assert_same_rows(plan(spark, small_plant), whole)
+    assert whole
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, small_plant, monkeypatch):
+    monkeypatch.setattr(rounds, "MAX_ROUNDS", 5)
+    with pytest.raises(PythonException, match="not converged"):
+        models.operating_modes(spark, small_plant)
+
+
 def patterns_by_hand(data_dir: str) -> dict[int, pd.DataFrame]:
     cells = run_sql(STANDARDISED_CELLS, data_dir).to_pandas()
     return {
@@ -195,8 +216,25 @@ def test_a_crowded_bucket_is_tiled_without_losing_or_doubling_pairs(spark):
     assert_most_pairs_found(similar_pairs(profiles, tile_tags=25), expected)
 
 
-def test_the_stream_switches_to_retrained_models(spark, medium_plant):
-    predictions = streams.stream_model_scoring(spark, medium_plant).toPandas()
+def test_the_stream_switches_to_retrained_models(spark, medium_plant, monkeypatch):
+    published, publish = [], ModelRegistry.publish
+
+    def record(registry, fits):
+        published.append({fit["model_id"]: fit for fit in fits.toArrow().to_pylist()})
+        return publish(registry, fits)
+
+    monkeypatch.setattr(ModelRegistry, "publish", record)
+    result = streams.stream_model_scoring(spark, medium_plant)
+    versions = dict(rows_of(result.select("datetimeval", "model_version")))
+    expected = []
+    for model, time, features in rows_of(run_sql(LIVE_MODEL_VECTORS, medium_plant)):
+        if fit := published[versions[time] - 1].get(model):
+            offsets = np.array(features, float) - np.array(fit["centers"], float)
+            plausible = np.where(np.abs(offsets) <= fit["limits"], offsets, 0)
+            expected.append((model, time, float(fit["level"] + plausible @ fit["slopes"])))
+    assert_same_rows(result.select("model_id", "datetimeval", "predicted"), expected)
+
+    predictions = result.toPandas()
     assert not predictions.duplicated(["model_id", "datetimeval"]).any()
     assert list(predictions.sort_values("datetimeval").model_version.unique()) == [1, 2]
 
