@@ -1,6 +1,8 @@
 """Upkeep of a stored archive. Each job can be interrupted and run again."""
 
 from datetime import timedelta
+from itertools import groupby
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +28,27 @@ from tagstream.sources.archive import (
     to_archive_rows,
 )
 from tagstream.sources.catalog import Table
-from tagstream.sources.publish import finish_replacement, withdraw
-from tagstream.sources.workspace import materialize
+from tagstream.sources.publish import BACKUPS, finish_replacement
+from tagstream.sources.workspace import materialize, unique_name
 
 # The partition of the device-time layout for rows whose clock can't be read.
 UNREADABLE = "unreadable"
 _DEVICE_HOUR_FORMAT = "yyyy-MM-dd-HH"
 
+SUMMARY = (
+    "hour_start timestamp, tagname string, row_count long, n long, "
+    "value_sum double, value_min double, value_max double"
+)
+_SUMMARY_KEY = ["hour_start", "tagname"]
+_ROLLING_UP = "_rolling_up"
+_ROLLED_UP = f"{BACKUPS}/hours"
+
+
+def _prepare_rewrite(archive: Archive) -> None:
+    if archive.folder.exists(_ROLLING_UP):
+        raise RuntimeError("A roll-up was interrupted; run it again before rewriting the archive")
+    finish_replacement(archive.folder)
+
 
 def merge_new(archive: Archive, named_readings: DataFrame) -> DataFrame:
     """Append the first copy of each reading that the archive doesn't hold; gives those rows."""
@@ -40,7 +56,8 @@ def merge_new(archive: Archive, named_readings: DataFrame) -> DataFrame:
     # Only rows with a device time that is on offer can be copies, so few are shuffled.
     clock = F.xxhash64("timestamp1").alias("clock")
     stored = archive.read().select(*READING_KEY, clock)
-    held = distinct_readings(lookup(stored, offered.select(clock).distinct(), ["clock"], "semi"))
+    clocks = materialize(offered.select(clock).distinct())
+    held = distinct_readings(lookup(stored, clocks, ["clock"], "semi"))
 
     offered, held = (rows.withColumn("digest", reading_hash()) for rows in (offered, held))
     new = offered.join(held, equal_on(offered, held, ["digest", *READING_KEY]), "anti")
@@ -56,7 +73,7 @@ def compact(archive: Archive, hours: list[str] | None = None, task_bytes: str =
     changes. ``task_bytes`` of shuffled rows go into one file, sorted by tag so that a reader of a
     few tags can skip the rest.
     """
-    finish_replacement(archive.folder)
+    _prepare_rewrite(archive)
     rows = archive.read(hours)
     kept = gathered(count_copies(rows, *PARTITION_COLUMNS).drop("copies"))
     # With few hours to a shuffle partition, Spark can deal the hours out to tasks by their size.
@@ -80,14 +97,20 @@ def partition_sizes(archive: Archive) -> DataFrame:
     )
 
 
-def hourly_summaries(rows: DataFrame) -> DataFrame:
-    """Per partition and tag: its rows, and the count, sum and extremes of its distinct readings."""
-    readings = rows.groupBy(*PARTITION_COLUMNS, *READING_KEY).count()
+def hourly_summaries(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per partition and tag: its rows, and the count, sum and extremes of its distinct readings.
+
+    A reading that is among the rows ``counted`` earlier adds only to the number of rows.
+    """
+    both = rows.withColumn("new", F.lit(True)).union(counted.withColumn("new", F.lit(False)))
+    readings = both.groupBy(*PARTITION_COLUMNS, *READING_KEY).agg(
+        F.count_if("new").alias("rows"), F.bool_and("new").alias("new")
+    )
     summaries = (
-        with_parsed(readings, number=to_number())
+        with_parsed(readings.where(F.col("rows") > 0), number=F.when(F.col("new"), to_number()))
         .groupBy(*PARTITION_COLUMNS, "tagname")
         .agg(
-            F.sum("count").alias("row_count"),
+            F.sum("rows").alias("row_count"),
             F.count("number").alias("n"),
             F.sum("number").alias("value_sum"),
             F.min("number").alias("value_min"),
@@ -97,17 +120,54 @@ def hourly_summaries(rows: DataFrame) -> DataFrame:
     return summaries.select(partition_start().alias("hour_start"), "*").drop(*PARTITION_COLUMNS)
 
 
+def _plan_roll_up(archive: Archive, summaries: Table, hours: list[str]) -> None:
+    """Record the files of these hours, and their summaries as they must be with those files."""
+    rows = archive.read(hours)
+    # A late file can bring back an hour that has been rolled up before.
+    withdrawn = Archive(archive.spark, archive.folder / _ROLLED_UP).read(hours)
+    added = hourly_summaries(rows, withdrawn.select(rows.columns))
+    starts = [F.lit(str(hour_folder_start(hour))).cast("timestamp") for hour in hours]
+    stored = summaries.create(SUMMARY).read(added.columns).where(F.col("hour_start").isin(starts))
+    totals = {"row_count": F.sum, "n": F.sum, "value_sum": F.sum, "value_min": F.min, "value_max": F.max}
+    merged = added.union(stored).groupBy(*_SUMMARY_KEY)
+
+    attempt = unique_name("_attempt")
+    merged.agg(*(totals[name](name).alias(name) for name in totals)).write.parquet(archive.folder / attempt)
+    files = map(archive.folder.relative_to_url, rows.inputFiles())
+    archive.folder.write_text(f"{attempt}/_files", "\n".join(sorted(files)))
+    archive.folder.move(attempt, _ROLLING_UP)
+
+
+def _finish_roll_up(archive: Archive, summaries: Table) -> None:
+    """Carry out a recorded roll-up, if there is one. Files appended since then stay."""
+    folder = archive.folder
+    if not folder.exists(_ROLLING_UP):
+        return
+    planned = archive.spark.read.schema(SUMMARY).parquet(folder / _ROLLING_UP)
+    summaries.upsert(planned, _SUMMARY_KEY)
+    run = f"run={unique_name('roll_up')}"
+    for hour, paths in groupby(folder.read_text(f"{_ROLLING_UP}/_files").splitlines(), dirname):
+        names, backup = list(map(basename, paths)), f"{_ROLLED_UP}/{hour}/{run}"
+        if folder.data_files(hour) == names:
+            folder.move(hour, backup)
+        else:
+            folder.move_all({f"{hour}/{name}": f"{backup}/{name}" for name in names})
+    folder.move(_ROLLING_UP, f"{BACKUPS}/{unique_name('summaries')}")
+
+
 def roll_up_expired(archive: Archive, summaries: Table, keep_hours: int = LOOKBACK_HOURS) -> None:
-    """Summarise the partitions over ``keep_hours`` older than the latest, then withdraw them."""
+    """Add the partitions over ``keep_hours`` older than the latest to the summaries; withdraw them.
+
+    Partitions dated in the future don't count as the latest, so they expire nothing.
+    """
     finish_replacement(archive.folder)
-    hours = archive.hours()
-    expired = [
-        name
-        for name in hours
-        if hour_folder_start(hours[-1]) - hour_folder_start(name) > timedelta(hours=keep_hours)
-    ]
-    summaries.upsert(hourly_summaries(archive.read(expired)), ["hour_start", "tagname"])
-    withdraw(archive.folder, expired)
+    _finish_roll_up(archive, summaries)
+    starts = {name: hour_folder_start(name) for name in archive.hours()}
+    now = archive.spark.sql("SELECT localtimestamp()").first()[0]
+    latest = max((start for start in starts.values() if start <= now), default=now)
+    expired = [name for name in starts if latest - starts[name] > timedelta(hours=keep_hours)]
+    _plan_roll_up(archive, summaries, expired)
+    _finish_roll_up(archive, summaries)
 
 
 def name_changes(rows: DataFrame, mapping: DataFrame, *within: str) -> DataFrame:
@@ -141,7 +201,7 @@ def name_changes(rows: DataFrame, mapping: DataFrame, *within: str) -> DataFrame
 
 def refresh_names(archive: Archive, mapping: DataFrame) -> DataFrame:
     """Apply and return ``name_changes``, rewriting only the partitions that hold a renamed row."""
-    finish_replacement(archive.folder)
+    _prepare_rewrite(archive)
     changes = materialize(name_changes(archive.read(), mapping, *PARTITION_COLUMNS))
     renamed = changes.where(F.col("status") == "renamed")
     hours = [row[0] for row in renamed.select(hour_folder(partition_start())).distinct().collect()]

@@ -53,10 +53,3 @@ def finish_replacement(folder: Folder) -> None:
     old_files = folder.read_text(f"{_PENDING}/old.txt").splitlines()
     folder.move_all({name: f"{_PENDING}/old/{name}" for name in old_files})
     folder.move(_PENDING, f"{BACKUPS}/{unique_name('files')}")
-
-
-def withdraw(folder: Folder, subfolders: Sequence[str]) -> None:
-    """Take whole subfolders out of readers' sight, one rename each."""
-    backup = f"{BACKUPS}/{unique_name('folders')}"
-    for name in subfolders:
-        folder.move(name, f"{backup}/{name}")

@@ -100,6 +100,32 @@ def test_an_interrupted_roll_up_neither_loses_nor_doubles(spark, plant, odd_plan
     assert sorted(archive.read().inputFiles()) == untouched
 
 
+@pytest.mark.parametrize("move", [0, 1, 2])
+@pytest.mark.parametrize("backups_kept", [True, False])
+def test_late_rows_add_to_an_hour_that_was_rolled_up(spark, tmp_path, move, backups_kept):
+    archive, summaries = Archive(spark, str(tmp_path / "a")), Table.in_scratch(spark, "summaries")
+    recent = row("a", None, 0, NOON + minutes(300))
+    archive.append(archive_of(spark, [recent, *(row("a", None, value) for value in range(8, 13))]))
+    maintenance.roll_up_expired(archive, summaries)
+    if not backups_kept:
+        (tmp_path / "a/_replaced").rename(tmp_path / "elsewhere")
+
+    archive.append(archive_of(spark, [row("a", None, 7), row("a", None, 10)]))
+    with fail_at_move(move), pytest.raises(Interrupted):
+        maintenance.roll_up_expired(archive, summaries)
+    archive.append(archive_of(spark, [row("a", None, 13)]))
+    maintenance.roll_up_expired(archive, summaries)
+    numbers = (7, 70.0) if backups_kept else (8, 80.0)
+    assert_same_rows(summaries.read(), [(NOON, "a", 8, *numbers, 7.0, 13.0)])
+    assert_same_rows(archive.read(), [recent])
+
+
+def test_a_partition_in_the_future_expires_nothing(spark, two_hours):
+    two_hours.append(archive_of(spark, [row("a", None, 1, NOON.replace(year=2999))]))
+    maintenance.roll_up_expired(two_hours, Table.in_scratch(spark, "summaries"))
+    assert len(two_hours.hours()) == 3
+
+
 def test_a_second_merge_adds_nothing(plant):
     archive = Archive.copy_of(plant.archive)
     named = attach_names(file_readings(plant.files), plant.mapping)
