@@ -5,17 +5,18 @@ tag is cut into slices and still comes out exactly, in three steps:
 
 1. Each slice lists the observations that could be the first one it keeps, whatever came before,
    and for each the last one that it would then keep.
-2. A walk along these lists finds the observation that was last kept before each slice.
+2. A walk over one summary row per slice finds the observation that was last kept before each. It
+   opens a slice's list only if the slice leaves the band, which a rising counter's rarely does.
 3. All slices are thinned side by side, each starting from that observation.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +24,16 @@ from tagstream.functions.clock import MINUTE
 from tagstream.operators.groups import Columns, map_groups
 from tagstream.operators.readings import observations
 from tagstream.operators.skew import hot_keys, ordered_slices, split_hot
-from tagstream.sources.workspace import materialize
+from tagstream.sources.storage import Folder, task_file_system
+from tagstream.sources.workspace import materialize, scratch
 
 # An observation takes a task the time and memory of about this many plain rows.
 _WEIGHT = 8
 
 _ORDER = ["second", "value_number"]
 _KEPT = "second long, value_number double, skipped long"
-_STARTS = (
-    "second long, value_number double, "
-    "end_second long, end_number double, end_skips long, size long"
-)
-_CARRIED = "tagname string, slice long, second long, value_number double, carried_skips long"
+_SUMMARY = "size long, low double, high double, last_second long, starts_file string"
+_CARRIED = "slice int, second long, value_number double, carried_skips long"
 
 
 @dataclass(frozen=True)
@@ -73,64 +72,70 @@ class _Deadband:
             skipped[:1] += int(carried_skips[0])
         return {"second": second[kept], "value_number": value_number[kept], "skipped": skipped}
 
-    def possible_starts(self, second, value_number) -> Columns:
-        """Step 1. The first value to leave a band is a new high or low, or opens its second."""
+    def _possible_starts(self, second: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """The first value to leave a band is a new high or low, or opens its second.
+
+        None comes after the values have spread wider than any band, or after the longest pause.
+        """
+        lows, highs = np.minimum.accumulate(number), np.maximum.accumulate(number)
+        is_new = np.logical_or.reduce([record[1:] != record[:-1] for record in (lows, highs, second)])
+        # A band that holds the first value is at most 2 * share / (1 - share) of it wide.
+        too_wide = (highs - lows) * (1 - self.share) > 2.001 * self.share * abs(number[0])
+        decided = too_wide | (second - second[0] >= self.max_pause)
+        return np.flatnonzero(np.append(True, is_new & ~decided[:-1]))
+
+    def summarise(self, folder: str, second, value_number) -> Columns:
+        """Step 1. The list goes to a file in ``folder``."""
         size = len(second)
         successors = self._successors(second, value_number)
         ends = np.where(successors < size, successors, np.arange(size))
         for _ in range(size.bit_length()):
             ends = ends[ends]
 
-        records = (
-            np.minimum.accumulate(value_number),
-            np.maximum.accumulate(value_number),
-            np.minimum(second, second[0] + self.max_pause),
-        )
-        is_new = np.logical_or.reduce([record[1:] != record[:-1] for record in records])
-        starts = np.flatnonzero(np.append(True, is_new))
-        return {
+        starts = self._possible_starts(second, value_number)
+        listed = {
             "second": second[starts],
-            "value_number": value_number[starts],
+            "number": value_number[starts],
             "end_second": second[ends[starts]],
             "end_number": value_number[ends[starts]],
             "end_skips": size - 1 - ends[starts],
-            "size": np.full(len(starts), size),
         }
+        file_system, path = task_file_system(f"{folder}/{uuid4().hex}")
+        pq.write_table(pa.table(listed), path, filesystem=file_system)
+        return {
+            "size": [size],
+            "low": [value_number.min()],
+            "high": [value_number.max()],
+            "last_second": second[-1:],
+            "starts_file": [path],
+        }
+
+    def carry(self, folder: str, slice, size, low, high, last_second, starts_file) -> Columns:
+        """Step 2, for the slices of one tag in their order."""
+        file_system, _ = task_file_system(folder)
+        kept_second, kept_number, skips, carried = -np.inf, 0.0, 0, []
+
+        def follows(second: np.ndarray, number: np.ndarray) -> np.ndarray:
+            moved = np.abs(number - kept_number) > self.share * abs(kept_number)
+            return moved | (second - kept_second >= self.max_pause)
 
-    def _follows(self, start: dict, kept: dict) -> bool:
-        change = abs(start["value_number"] - kept["value_number"])
-        overdue = start["second"] - kept["second"] >= self.max_pause
-        return overdue or change > self.share * abs(kept["value_number"])
-
-    def _after_slice(self, kept: dict | None, starts: Iterator[dict]) -> dict:
-        for start in starts:
-            if kept is None or self._follows(start, kept):
-                return {
-                    "second": start["end_second"],
-                    "value_number": start["end_number"],
-                    "carried_skips": start["end_skips"],
-                }
-        return kept | {"carried_skips": kept["carried_skips"] + start["size"]}
-
-    def carry(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Step 2. The lists stream by in order, as those of a steadily rising tag are long."""
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for tagname, of_tag in groupby(rows, itemgetter("tagname")):
-            kept = None
-            for number, starts in groupby(of_tag, itemgetter("slice")):
-                if kept is not None:
-                    before = {"tagname": tagname, "slice": number, **kept}
-                    yield pa.RecordBatch.from_pylist([before])
-                kept = self._after_slice(kept, starts)
+        for at in range(len(slice) - 1):
+            skips += size[at]
+            if follows(last_second[at], np.array([low[at], high[at]])).any():
+                starts = pq.ParquetFile(starts_file[at], filesystem=file_system).read()
+                second, number, *ends = (column.to_numpy() for column in starts.columns)
+                first = follows(second, number).argmax()
+                kept_second, kept_number, skips = (end[first] for end in ends)
+            carried.append((slice[at + 1], kept_second, kept_number, skips))
+        return dict(zip(("slice", *_ORDER, "carried_skips"), zip(*carried))) or None
 
 
 def _thin_slices(sliced: DataFrame, band: _Deadband) -> DataFrame:
-    carried = (
-        map_groups(sliced, ["tagname", "slice"], band.possible_starts, _STARTS, _ORDER)
-        .repartition("tagname")
-        .sortWithinPartitions("tagname", *_ORDER)
-        .mapInArrow(band.carry, _CARRIED)
-    )
+    folder = Folder(sliced.sparkSession, scratch(sliced.sparkSession, "starts"))
+    folder.create()
+    summarise, carry = partial(band.summarise, folder.uri), partial(band.carry, folder.uri)
+    summaries = map_groups(sliced, ["tagname", "slice"], summarise, _SUMMARY, _ORDER)
+    carried = map_groups(summaries, ["tagname"], carry, _CARRIED, ["slice"])
     primed = sliced.unionByName(carried, allowMissingColumns=True)
     return map_groups(primed, ["tagname", "slice"], band.thin, _KEPT, _ORDER).drop("slice")
 

@@ -54,6 +54,8 @@ def test_thinning_carries_its_state_over_many_slices(spark, tmp_path, tight_limi
         "noise in the band": 100 + chance.uniform(-0.5, 0.5, size),
         "noise on its edge": 100 + chance.normal(0, 0.4, size),
         "ramp": np.linspace(100, 104, size),
+        "counter": 1e5 + np.arange(size),
+        "steep rise": np.geomspace(1, 1e6, size),
         "walk through zero": chance.normal(0, 0.01, size).cumsum().round(2),
         "slow walk": -50 + chance.normal(0, 0.03, size).cumsum(),
     }
