@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.operators import maintenance
-from tagstream.operators.snapshot import replay_snapshots
+from tagstream.operators.snapshot import DAY_COLUMNS, replay_snapshots
 from tagstream.plans.index import all_plans
 from tagstream.session import build_session
 from tagstream.sources.archive import Archive
@@ -32,6 +32,7 @@ _HELP = {
     "landing": "the folder in which XML files arrive",
     "mapping-table": "the table of tagid and tagname",
     "output": "the folder to which results are appended as Parquet",
+    "processing-clock": "stamp each batch by this machine's clock instead of its files' dates",
     "snapshot-table": "the model's input table; it is created if absent",
     "summary-table": "the table of hourly summaries; it is created if absent",
     "table": "the table of results; it is created if absent",
@@ -59,6 +60,7 @@ def _main_job(options: Namespace, **mode) -> Ingest:
         time_zone=options.time_zone,
         start_at=start_at,
         remember_seconds=options.remember_seconds,
+        processing_clock=options.processing_clock,
         **mode,
     )
     return snapshot_job(
@@ -91,7 +93,8 @@ def _backfill(options: Namespace) -> None:
     rows = Archive(spark, options.archive).read()
     description = read_table(spark, options.description_table)
     snapshots = replay_snapshots(rows, description, options.tags, strict=options.strict)
-    Table(spark, options.snapshot_table).upsert(snapshots, ["datetimeval"])
+    table = Table(spark, options.snapshot_table, partition_columns=DAY_COLUMNS)
+    table.upsert(snapshots, ["datetimeval"])
 
 
 def _keep_running(options: Namespace, start: Callable[..., StreamingQuery], *arguments) -> None:
@@ -120,13 +123,13 @@ def _smooth(options: Namespace) -> None:
 
 def _silence_alerts(options: Namespace) -> None:
     """Open an alert when a tag of the feed falls silent, and close it when the tag returns."""
-    alerts = Table(_session(options), options.table, partition_column="heard_on")
+    alerts = Table(_session(options), options.table, partition_columns=["heard_on"])
     _follow(options, monitors.start_silence_alerts, options.description_table, alerts)
 
 
 def _window_averages(options: Namespace) -> None:
     """Average each tag of the feed over back-to-back windows of its own length."""
-    averages = Table(_session(options), options.table, partition_column="period")
+    averages = Table(_session(options), options.table, partition_columns=["period"])
     _follow(options, start_window_averages, options.description_table, averages)
 
 
@@ -198,6 +201,7 @@ def _parser() -> ArgumentParser:
         job.add_argument("--feed", help=_HELP["feed"])
         job.add_argument("--start-at", type=datetime.fromisoformat, help="skip older files")
         job.add_argument("--remember-seconds", type=int, default=IngestConfig.remember_seconds)
+        job.add_argument("--processing-clock", action="store_true", help=_HELP["processing-clock"])
     for job in (stream, catch_up, backfill):
         job.add_argument("--strict", action="store_true", help="test the age in class 240 as well")
 

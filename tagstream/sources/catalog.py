@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 class Table:
     """A table that is created on its first write unless it exists.
 
-    ``location`` and ``partition_column`` only apply to that creation. Rows are changed by writing
+    ``location`` and ``partition_columns`` only apply to that creation. Rows are changed by writing
     the affected partitions anew beside the table and pointing the catalog at them, so readers see
     either the old or the new rows of a partition. That needs a table of plain files, in any format,
     whose partition columns are never null, and one writer at a time.
@@ -50,20 +50,18 @@ class Table:
         spark: SparkSession,
         name: str,
         location: str | None = None,
-        partition_column: str | None = None,
+        partition_columns: Sequence[str] = (),
     ):
         self.spark = spark
         self.name = name
         self._location = location
-        self._partition_column = partition_column
+        self._partition_columns = partition_columns
         self._versions = Versions()
 
     @classmethod
-    def in_scratch(
-        cls, spark: SparkSession, label: str, partition_column: str | None = None
-    ) -> "Table":
+    def in_scratch(cls, spark: SparkSession, label: str, *partition_columns: str) -> "Table":
         """A table of this run's own, stored in scratch space."""
-        return cls(spark, unique_name(label), scratch(spark, label), partition_column)
+        return cls(spark, unique_name(label), scratch(spark, label), partition_columns)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -73,8 +71,8 @@ class Table:
         if not self.exists():
             columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
             statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet"
-            if self._partition_column:
-                statement += f" PARTITIONED BY ({quoted(self._partition_column)})"
+            if self._partition_columns:
+                statement += f" PARTITIONED BY ({', '.join(map(quoted, self._partition_columns))})"
             if self._location:
                 statement += f" LOCATION {_text(self._location)}"
             self.spark.sql(statement)
@@ -145,12 +143,12 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall in."""
         stored = self.create(rows.schema).read()
-        for column in self._details().get("partition_columns", []):
-            values = rows.select(F.col(column).cast("string")).distinct().collect()
-            kind = stored.schema[column].dataType
-            touched = [F.lit(row[0]).cast(kind) for row in values]
-            stored = stored.where(F.col(column).isin(touched))
-        return stored
+        columns = self._details().get("partition_columns", [])
+        if not columns:
+            return stored
+        partition = F.concat_ws("/", *(F.col(column).cast("string") for column in columns))
+        touched = [row[0] for row in rows.select(partition).distinct().collect()]
+        return stored.where(partition.isin(touched))
 
     def _point_partitions(self, version: OwnFolder, partitions: list[str]) -> None:
         known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}

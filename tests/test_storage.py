@@ -61,9 +61,9 @@ def test_tables_are_written_by_column_name(spark):
         table.append(spark.createDataFrame([(1.0,)], "unknown double"))
 
 
-@pytest.mark.parametrize("partition_column", [None, "day"])
-def test_upsert_replaces_equal_keys_and_keeps_the_rest(spark, tmp_path, partition_column):
-    table = Table(spark, unique_name("keyed"), str(tmp_path / "it's here"), partition_column)
+@pytest.mark.parametrize("partition_columns", [[], ["day"]])
+def test_upsert_replaces_equal_keys_and_keeps_the_rest(spark, tmp_path, partition_columns):
+    table = Table(spark, unique_name("keyed"), str(tmp_path / "it's here"), partition_columns)
     first, second = date(2024, 12, 31), date(2025, 1, 1)
 
     def upsert(*rows):
