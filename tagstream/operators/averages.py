@@ -39,13 +39,13 @@ def trailing_averages(
 
     Copies count once. A reading counts if its device time is at most the window before ``as_of``.
     The look-back class takes every row without that test, unless ``strict`` is set. All classes
-    are computed in one pass, and readings that are too old are dropped before any aggregation.
+    are computed in one pass, and readings that are too old or no numbers are never shuffled.
     """
     described = lookup(rows.select(*READING_KEY), windows, ["tagname"])
     device_time = F.col("device_time")
     readings = (
         with_parsed(described, device_time=to_device_time())
-        .where(_in_window(device_time, as_of, strict))
+        .where(_in_window(device_time, as_of, strict) & to_number().isNotNull())
         .select(*READING_KEY, "windowsec", (device_time > instant(as_of)).alias("future"))
         .distinct()
     )

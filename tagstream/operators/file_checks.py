@@ -73,7 +73,7 @@ def find_resent(files: DataFrame) -> DataFrame:
     )
     delay = F.floor((F.unix_micros("arrived_at") - F.unix_micros("original_at")) / MICROS)
     return (
-        lookup(digests, groups, ["digest"])
+        lookup(digests, materialize(groups), ["digest"])
         .where(F.col("file_name") != F.col("original_file"))
         .select("file_name", "original_file", delay.alias("delay_seconds"), "copies")
     )

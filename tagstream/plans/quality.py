@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagstream.operators import quality
 from tagstream.operators.averages import tag_windows
+from tagstream.operators.clocks import clock_episodes
 from tagstream.operators.lookback import latest_batch_time
 from tagstream.operators.readings import count_copies
 from tagstream.sources.catalog import Table
@@ -50,6 +51,11 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicts(PlantTables(spark, data_dir).archive)
 
 
+def clock_offset_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a device's clock ran ahead, ran behind or was reset."""
+    return clock_episodes(PlantTables(spark, data_dir).archive)
+
+
 def silent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped tags that have not delivered a number in the last four hours."""
     plant = PlantTables(spark, data_dir)

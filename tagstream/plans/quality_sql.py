@@ -61,6 +61,26 @@ SELECT tagname, device_time, count(*) AS readings, count(DISTINCT number) AS dis
         ELSE 'spelling' END AS kind
 FROM measured GROUP BY tagname, device_time HAVING count(*) > 1"""
 
+CLOCK_OFFSET_EPISODES = f"""
+WITH {ARCHIVE},
+firsts AS (
+    SELECT tagno, device_time, min(processed_at) AS t
+    FROM typed WHERE device_time IS NOT NULL GROUP BY ALL),
+offsets AS (
+    SELECT tagno, t, date_diff('second', date_trunc('second', t), max(device_time)) AS seconds,
+        CASE WHEN max(device_time) < '1971-01-01' THEN 'reset'
+            WHEN seconds > 60 THEN 'ahead'
+            WHEN seconds < -600 THEN 'behind' END AS kind
+    FROM firsts GROUP BY tagno, t),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY tagno ORDER BY t)
+        - row_number() OVER (PARTITION BY tagno, kind ORDER BY t) AS run
+    FROM offsets)
+SELECT tagno, kind, min(t) AS episode_start, max(t) AS episode_end, count(*) AS batches,
+    min(seconds) AS offset_min, max(seconds) AS offset_max
+FROM runs WHERE kind IS NOT NULL
+GROUP BY tagno, kind, run HAVING kind <> 'behind' OR count(*) >= 5"""
+
 SILENT_TAGS = f"""
 WITH {ARCHIVE},
 heard AS (

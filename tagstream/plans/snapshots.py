@@ -20,8 +20,21 @@ from tagstream.operators.lookback import (
     lookback_reach,
     reachable_from,
 )
-from tagstream.operators.replay import late_corrections, replay_averages, tag_coverage
-from tagstream.operators.snapshot import only_tags, replay_snapshots, snapshot_at, snapshot_schema
+from tagstream.operators.mapping import listed_only
+from tagstream.operators.replay import (
+    backfill_changes,
+    class_fill_rates,
+    late_corrections,
+    replay_averages,
+    tag_coverage,
+)
+from tagstream.operators.snapshot import (
+    DAY_COLUMNS,
+    only_tags,
+    replay_snapshots,
+    snapshot_at,
+    snapshot_schema,
+)
 from tagstream.operators.vectors import model_vectors, sample_vectors, tag_features
 from tagstream.schemas import ARCHIVE_DATA, DATA_COLUMNS, LOOKBACK_CLASS, WINDOW_CLASSES
 from tagstream.sources.archive import Archive
@@ -108,7 +121,9 @@ def empty_input_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_replay(spark: SparkSession, data_dir: str, table_name: str | None = None) -> DataFrame:
     """Backfill the model's input table with every past batch's row, replacing any already there."""
     plant = PlantTables(spark, data_dir)
-    table = Table(spark, table_name) if table_name else Table.in_scratch(spark, "snapshots")
+    table = Table.in_scratch(spark, "snapshots", *DAY_COLUMNS)
+    if table_name:
+        table = Table(spark, table_name, partition_columns=DAY_COLUMNS)
     snapshots = replay_snapshots(plant.archive, plant.description, WANTED_TAGS)
     table.upsert(snapshots, ["datetimeval"])
     return table.read(snapshots.columns)
@@ -152,6 +167,20 @@ def snapshot_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_coverage(plant.archive, tag_windows(plant.description), plant.model_tags)
 
 
+def window_class_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """To choose a tag's window class: how often each class would have had an average so far."""
+    return class_fill_rates(PlantTables(spark, data_dir).archive)
+
+
+def snapshot_backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past model inputs that a backfill under the current mapping would change, as a table."""
+    plant = PlantTables(spark, data_dir)
+    windows = listed_only(tag_windows(plant.description), plant.model_tags)
+    audit = Table.in_scratch(spark, "backfill_audit")
+    audit.append(backfill_changes(plant.archive, plant.mapping, windows))
+    return audit.read()
+
+
 def discovered_column_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one wide table per model from all past batches, in instalments, finding its columns.
 

@@ -118,6 +118,36 @@ SELECT tagname, (SELECT count(*) FROM batches) AS batches,
     coalesce(sum(filled), 0)::BIGINT AS filled, coalesce(max(gap), 0) AS longest_gap
 FROM listed LEFT JOIN stretches USING (tagname) GROUP BY tagname"""
 
+WINDOW_CLASS_FILL_RATES = f"""
+WITH {ARCHIVE}, {averages_at("batches")},
+newest AS (
+    SELECT t, tagname, max(device_time) AS device_time
+    FROM visible WHERE number IS NOT NULL GROUP BY ALL),
+classes AS (
+    SELECT DISTINCT tagname, unnest([1, 5, 10, 240]) AS windowsec
+    FROM typed WHERE tagname IS NOT NULL),
+counts AS (
+    SELECT tagname, windowsec, (SELECT count(*) FROM batches) AS batches, count(t) FILTER (
+        windowsec = 240 OR device_time >= date_trunc('second', t) - to_minutes(windowsec)) AS filled
+    FROM classes LEFT JOIN newest USING (tagname) GROUP BY tagname, windowsec)
+SELECT *, filled / batches AS fill_rate FROM counts"""
+
+SNAPSHOT_BACKFILL_AUDIT = f"""
+WITH {ARCHIVE},
+renamed AS (
+    SELECT typed.* REPLACE (tag_mapping.tagname AS tagname)
+    FROM typed LEFT JOIN tag_mapping ON tagno = tagid),
+live AS (
+    WITH {averages_at("batches")}
+    SELECT t, tagname, sum(avg) AS live_value FROM averages GROUP BY ALL),
+backfill AS (
+    WITH {averages_at("batches", "renamed")}
+    SELECT t, tagname, sum(avg) AS backfill_value FROM averages GROUP BY ALL)
+SELECT t AS datetimeval, tagname, live_value, backfill_value
+FROM live FULL JOIN backfill USING (t, tagname)
+WHERE tagname IN (SELECT tagname FROM model_tags)
+    AND coalesce(abs(backfill_value - live_value) > 1e-6 * greatest(abs(live_value), 1), true)"""
+
 # What each model's wide table holds, whatever its columns are called.
 DISCOVERED_COLUMNS = f"""
 WITH {ARCHIVE}, {averages_at("batches")},

@@ -8,6 +8,15 @@ arrivals AS (SELECT DISTINCT batch_time AS t FROM landed), {averages_at("arrival
 
 SNAPSHOT_STREAM_JOB = f"WITH {_LIVE_AVERAGES} {WIDE_ROWS}"
 
+# The inputs from which the scoring stream predicts.
+LIVE_MODEL_VECTORS = f"""
+WITH {_LIVE_AVERAGES},
+sums AS (SELECT t, tagname, sum(avg) AS feature FROM averages GROUP BY ALL),
+active AS (SELECT DISTINCT model_id, t FROM model_tags JOIN sums USING (tagname))
+SELECT model_id, t AS datetimeval, list(feature ORDER BY slot) AS features
+FROM active JOIN model_tags USING (model_id) LEFT JOIN sums USING (t, tagname)
+GROUP BY ALL"""
+
 BACKLOG_CATCHUP_RUN = f"""
 WITH {ARCHIVE}, {FILES},
 clock AS (SELECT max(batch_time) AS t FROM files HAVING EXISTS (FROM landed)),
@@ -17,6 +26,19 @@ extended AS (
 {averages_at("clock", "extended")}
 {WIDE_ROWS}"""
 
+STREAM_PROCESSING_CLOCK = f"""
+WITH {ARCHIVE}, {FILES},
+stamps AS (
+    SELECT file_name, TIMESTAMP '2025-01-01 02:57:30'
+        + to_minutes(dense_rank() OVER (ORDER BY date_trunc('hour', arrived_at)) - 1) AS stamp
+    FROM files),
+stamped AS (SELECT * REPLACE (stamp AS processed_at) FROM named JOIN stamps USING (file_name)),
+extended AS (FROM typed UNION ALL BY NAME FROM stamped),
+clock AS (SELECT DISTINCT stamp AS t FROM landed JOIN stamps USING (file_name)),
+{averages_at("clock", "extended")}
+SELECT *, (SELECT count(*) FROM stamped WHERE stamp = datetimeval) AS archived_rows
+FROM ({WIDE_ROWS})"""
+
 SNAPSHOT_STREAM_RESTART = f"""
 WITH {_LIVE_AVERAGES},
 added AS (SELECT batch_time AS t, count(*) AS added FROM named GROUP BY 1),

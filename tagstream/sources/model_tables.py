@@ -9,6 +9,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -146,24 +147,27 @@ class ModelTables:
         """The registry beside what the stored tables hold: their rows, and each column's cells."""
         file_system, root = task_file_system(self._folder.uri)
 
-        def measure(model, column_name) -> Columns:
-            rows, filled, total = 0, np.zeros(len(model), np.int64), np.zeros(len(model))
-            for file in _data_files(file_system, f"{root}/model-{model[0]}"):
-                wide = pq.ParquetFile(file.path, filesystem=file_system).read(use_threads=False)
-                rows += wide.num_rows
-                for index in np.flatnonzero(np.isin(column_name, wide.column_names)):
-                    values = wide[column_name[index]].drop_null().to_numpy()
-                    filled[index] += len(values)
-                    total[index] += values.sum()
+        def list_files(model) -> Columns:
+            return {"path": [file.path for file in _data_files(file_system, f"{root}/model-{model[0]}")]}
+
+        def measure(file) -> Columns:
+            wide = pq.ParquetFile(file[0], filesystem=file_system).read(use_threads=False)
             return {
-                "column_name": column_name,
-                "snapshots": np.full(len(model), rows),
-                "filled": filled,
-                "avg": total / filled,
+                "column_name": wide.column_names,
+                "filled": [len(column) - column.null_count for column in wide.columns],
+                "total": [None, *(pc.sum(column).as_py() for column in wide.columns[1:])],
             }
 
         columns = self.columns()
-        asked = columns.select("model_id", F.col("model_id").alias("model"), "column_name")
-        returns = "column_name string, snapshots long, filled long, avg double"
-        measured = map_groups(asked, ["model_id"], measure, returns)
+        models = columns.select("model_id", F.col("model_id").alias("model"))
+        files = map_groups(models, ["model_id"], list_files, "path string").withColumn("file", F.col("path"))
+        returns = "column_name string, filled long, total double"
+        measured = (
+            map_groups(files, ["model_id", "path"], measure, returns)
+            .groupBy("model_id", "column_name")
+            .agg(F.sum("filled").alias("filled"), F.try_divide(F.sum("total"), F.sum("filled")).alias("avg"))
+        )
+        # The time column is filled in every row.
+        snapshots = F.max("filled").over(Window.partitionBy("model_id")).alias("snapshots")
+        measured = measured.select("model_id", "column_name", snapshots, "filled", "avg")
         return columns.join(measured, ["model_id", "column_name"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagstream.functions.clock import next_batch, partition_start, time_span
+from tagstream.functions.clock import hour_of, next_batch, partition_start, time_span
 from tagstream.schemas import DATA_COLUMNS, PARTITION_COLUMNS
 from tagstream.sources.feed import Feed
 from tagstream.sources.landing import deliver
@@ -65,6 +65,14 @@ def play_files(job: Ingest, files: DataFrame) -> None:
         job.run_available()
 
 
+def play_files_by_hour(job: Ingest, files: DataFrame) -> None:
+    """Like ``play_files``, with one delivery for each clock hour in which files arrived."""
+    hour = hour_of(F.col("arrived_at"))
+    for (start,) in sorted(files.select(hour).distinct().collect()):
+        deliver(files.where(hour == start), job.config.landing_dir)
+        job.run_available()
+
+
 def play_files_live(job: Ingest, files: DataFrame, before: Callable[[Delivery], None]) -> None:
     """Deliver files in order to a job that never stops, calling ``before`` ahead of each delivery.
 

@@ -1,5 +1,6 @@
 """Every job against its SQL statement: on plant data, on odd rows, and on empty tables."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,11 +8,13 @@ import pytest
 from tagstream.plans.index import all_plans, sql_of
 from tagstream.session import settings
 from tests.compare import assert_same_rows, run_sql
+from tests.plans import on_execution, physical_plan
 from tests.plant import TIGHT_LIMITS, write_plant
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+JOB_SETTING = "tests.job"
 
 
 @pytest.fixture(scope="module")
@@ -21,42 +24,45 @@ def empty_plant(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcome(request, session):
-    """Gives a job's frame and rows. The selected jobs run side by side, in a session each.
+    """Gives a job's rows, and the forbidden operators in all frames that it wrote or returned.
 
-    On so little data, a job alone would leave all cores but one idle.
+    The selected jobs run side by side, in a session each. On so little data, a job alone would
+    leave all cores but one idle.
     """
+    forbidden = defaultdict(set)
+
+    def inspect(frame) -> None:
+        plan, job = physical_plan(frame), frame.sparkSession.conf.get(JOB_SETTING, None)
+        forbidden[job].update(operator for operator in FORBIDDEN_OPERATORS if operator in plan)
 
     def run(name: str, data_dir: str, limits: dict):
         spark = session.newSession()
-        with settings(spark, limits):
-            frame = PLANS[name](spark, data_dir)
-            return frame, frame.toArrow()
+        with settings(spark, limits | {JOB_SETTING: name}):
+            return PLANS[name](spark, data_dir).toArrow(), forbidden[name]
 
     pool, runs = ThreadPoolExecutor(5), {}
-    for item in request.session.items:
-        if item.module is request.module:
-            name, plant = item.callspec.params["name"], item.callspec.params["plant"]
-            limits = TIGHT_LIMITS if plant == "odd_plant" else {}
-            runs[name, plant] = pool.submit(run, name, request.getfixturevalue(plant), limits)
-    yield lambda name, plant: runs[name, plant].result()
-    pool.shutdown(cancel_futures=True)
+    with on_execution(inspect):
+        for item in request.session.items:
+            if item.module is request.module:
+                name, plant = item.callspec.params["name"], item.callspec.params["plant"]
+                limits = TIGHT_LIMITS if plant == "odd_plant" else {}
+                runs[name, plant] = pool.submit(run, name, request.getfixturevalue(plant), limits)
+        yield lambda name, plant: runs[name, plant].result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("plant", ["small_plant", "odd_plant"])
-def test_rows_equal_those_of_the_statement(request, outcome, capsys, plant, name):
-    frame, rows = outcome(name, plant)
+def test_rows_equal_those_of_the_statement(request, outcome, plant, name):
+    rows, forbidden = outcome(name, plant)
     expected = run_sql(sql_of(PLANS[name]), request.getfixturevalue(plant))
     assert rows.column_names == expected.column_names
     assert_same_rows(rows, expected)
-
-    frame.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    assert not forbidden
 
 
 @pytest.mark.parametrize("name", PLANS)
 @pytest.mark.parametrize("plant", ["empty_plant"])
 def test_empty_tables_give_no_rows(outcome, plant, name):
-    _, rows = outcome(name, plant)
+    rows, _ = outcome(name, plant)
     assert rows.num_rows == 0
