@@ -34,8 +34,8 @@ BLOCKS = TEXT_BLOCKS | _names(
 )
 # Blocks that are a menu if they are mostly links, even inside the article.
 MENU_BLOCKS = _names("body div section table ul ol dl")
-# Inline elements whose end also ends the blocks in them.
-WRAPS_BLOCKS = _names("a span font")
+# Inline elements whose end tag leaves the blocks that began in them open.
+FORMATTING = _names("b big em i s small strike strong tt u")
 # Elements whose end tag may be left out, and the start tags that imply it.
 ENDED_BY = {
     "p": BLOCKS,

@@ -25,7 +25,10 @@ _SIBLING_SHARE = 0.2
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """``chars`` and ``link_chars`` count the text of the element and of those inside it."""
+    """``chars`` and ``link_chars`` count the text of the element and of those inside it.
+
+    ``parts`` counts the blocks and line breaks right inside it; it is ``headed`` by a headline.
+    """
 
     tag: str
     parent: "_Element | None" = None
@@ -35,6 +38,8 @@ class _Element:
     link_chars: int = 0
     points: float = 0.0
     own_points: float = 0.0
+    parts: int = 0
+    headed: bool = False
     block: "_Element" = field(init=False)
     in_link: bool = field(init=False)
 
@@ -47,9 +52,16 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether it holds running text. Many pages use a plain ``div`` for that."""
+        if self.tag == "div":
+            return not self.parts and not self.hint and self.parent.block.tag != "body"
+        return self.tag in rules.TEXT_BLOCKS
+
     @property
     def score(self) -> float:
-        marked = self.points * 2 + 3 if self.hint > 0 and self.points else self.points
+        marked = self.points * 2 + 3 if self.points and (self.hint > 0 or self.headed) else self.points
         return marked * (1 - self.link_density)
 
 
@@ -70,17 +82,16 @@ def _parse(html: str) -> tuple[list[_Element], list[_Paragraph]]:
     for token in rules.TOKEN.finditer(html):
         text, end, tag, attributes = token.group("text", "end", "tag", "attributes")
         tag = tag and tag.lower()
+        current.block.parts += not end and (tag == "br" or tag in rules.BLOCKS)
         if text or tag == "br":
-            paragraphs[-1].append((current, unescape(rules.HUGE_NUMBER.sub("�", text or " "))))
+            paragraphs[-1].append((current, unescape(rules.HUGE_NUMBER.sub("\ufffd", text or " "))))
         elif tag and tag not in rules.IGNORED:
-            is_block = tag in rules.BLOCKS or "-" in tag
             if tag in rules.BLOCKS and paragraphs[-1]:
                 paragraphs.append([])
             if (end or tag == "a") and opened[tag]:
-                if is_block or tag in rules.WRAPS_BLOCKS or opened[tag][-1].block is current.block:
-                    close(opened[tag][-1])
-                elif opened[tag][-1].hint:
-                    close(opened[tag][-1])
+                last = opened[tag][-1]
+                if tag not in rules.FORMATTING or last.block is current.block:
+                    close(last)
             if not end:
                 while tag in rules.ENDED_BY.get(current.block.tag, ()):
                     close(current.block)
@@ -138,10 +149,11 @@ def _award_points(paragraph: _Paragraph) -> None:
     text = "".join(text for element, text in paragraph if not element.in_link).strip()
     commas = sum(map(text.count, rules.COMMAS))
     points = min(len(text) / _SENTENCE_CHARS, 1) * (1 + commas + min(len(text) / 100, 3))
-    container = paragraph[0][0].block
-    while container.tag in rules.TEXT_BLOCKS:
+    container = block = paragraph[0][0].block
+    while container.is_paragraph:
         container = container.parent.block
     container.own_points += points
+    container.headed |= block.tag == "h1" and container.chars > 2 * block.chars
     for share in _ANCESTOR_SHARES:
         container.points += points * share
         if not container.parent:
@@ -151,22 +163,26 @@ def _award_points(paragraph: _Paragraph) -> None:
 
 def _article(elements: list[_Element]) -> set[_Element]:
     """The best container and the siblings that continue it."""
-    best = ancestor = max(elements, key=lambda element: element.score)
+    body, *inner = elements
+    best = ancestor = max([*inner, body], key=lambda element: element.score)
     # The best element may be one section of a marked article, or sit in wrappers that add nothing.
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
     best = ancestor or best
+    is_whole = best.tag in ("article", "main") or best.headed
     while best.parent and best.parent.chars == best.chars:
         best = best.parent
 
     def continues(sibling: _Element) -> bool:
         if sibling.link_density > 0.25:
             return False
-        if ancestor or best.tag == "main":
-            return sibling.tag == "article" and sibling.score >= best.score / 2
+        if sibling.tag == best.tag == "article":
+            return sibling.points >= best.points / 2
         alike = (sibling.tag, sibling.attributes) == (best.tag, best.attributes)
-        if sibling.tag in rules.TEXT_BLOCKS or alike and (best.attributes or best.tag == "section"):
+        if alike and (best.attributes or best.tag == "section"):
             return True
+        if is_whole or sibling.tag in rules.TEXT_BLOCKS:
+            return not is_whole
         points = sibling.points if sibling.hint > 0 else sibling.own_points * (best.hint <= 0)
         return points >= max(best.points * _SIBLING_SHARE, 10)
 
@@ -176,7 +192,7 @@ def _article(elements: list[_Element]) -> set[_Element]:
 
 def main_text(html: str | None) -> str:
     """The article of one page, as a single line."""
-    elements, paragraphs = _parse((html or "").removeprefix("﻿"))
+    elements, paragraphs = _parse((html or "").removeprefix("\ufeff"))
     _measure(elements, paragraphs)
     unwanted = _boilerplate(elements)
     paragraphs = [[run for run in runs if run[0] not in unwanted] for runs in paragraphs]

@@ -20,6 +20,8 @@ LAYOUTS = {
     f"<main><article>{ARTICLE}</article><aside><p>{NOISE}</aside></main><footer>{NOISE}</footer>",
     "unnamed divs": f"<div><ul>{LINKS}</ul></div><div><div>{ARTICLE}</div><div><p>{NOISE}"
     f"<ul>{LINKS}</ul></div></div><div>© Site</div>",
+    "divs for paragraphs": f"<div><div>{ONE}</div><div>{TWO}</div><div>{THREE}</div></div>"
+    f"<div>{NOISE}</div>",
     "a table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<br>{THREE}<tr><td>©</table>",
     "more comments than article": f"<div class=post>{ARTICLE}</div><section id='userComments'>"
     + f"<article><p>{NOISE}</article>" * 30,
@@ -42,6 +44,11 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == f"{ONE} {TWO} {THREE}"
 
 
+def test_a_headline_marks_the_article_among_unnamed_blocks():
+    page = f"<p>{NOISE}<div><h1>Title</h1>{ARTICLE}</div><div>{f'<p>{NOISE}' * 3}</div><p>{NOISE}"
+    assert main_text(page) == f"Title {ONE} {TWO} {THREE}"
+
+
 def test_text_is_decoded_and_spaced():
     page = "<article><h1>T</h1><p><b>Fish &amp;\n\t chips<br>caf&#233; &lt;b&gt;<p>un<i>usu</i>al"
     page += " 1 < 2<p>&nbsp;<p><a href=x>A link</a><pre>a\n  b</pre></article>"
