@@ -150,7 +150,7 @@ def _calibrate(
         # and the floors keep a few wrong labels from making every prediction doubtful.
         return -(np.log(chances + 1e-3) + np.log(1 - chances + 1e-12) / (len(chances) + 1)).mean()
 
-    grid = product(2 ** np.arange(-3, 2.5, 0.5), (0, 4, 8, 16, 32, 64, 128))
+    grid = product(2 ** np.arange(-3, 2.5, 0.5), 2 ** np.arange(1, 8))
     return min((replace(model, sharpness=a, doubt=b) for a, b in grid), key=loss)
 
 
@@ -159,8 +159,8 @@ def train_language_classifier(
 ) -> LanguageClassifier:
     """Learn from ``text`` and ``lang`` of at most ``max_examples`` distinct documents.
 
-    The bound is shared equally by the languages. Each example reaches the driver as 1 KB, however
-    long it is, and every tenth of a language is kept back for calibration. Rows without a language
+    The bound is shared equally by the languages. An example is fetched as 1 KB, however long
+    it is, and every tenth of a language is kept back for calibration. Rows without a language
     or a letter are passed over; with none left, the model calls every text undetermined.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
