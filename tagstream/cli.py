@@ -19,7 +19,7 @@ from tagstream.sources.feed import Feed
 from tagstream.streaming import monitors
 from tagstream.streaming.dedup import start_dedup
 from tagstream.streaming.ingest import Ingest, IngestConfig
-from tagstream.streaming.latest_values import load_latest, start_latest_values
+from tagstream.streaming.latest_values import follow_latest_values, load_latest
 from tagstream.streaming.snapshots import snapshot_job
 from tagstream.streaming.window_averages import start_window_averages
 
@@ -97,13 +97,10 @@ def _backfill(options: Namespace) -> None:
     table.upsert(snapshots, ["datetimeval"])
 
 
-def _keep_running(options: Namespace, start: Callable[..., StreamingQuery], *arguments) -> None:
-    seconds = None if options.once else options.batch_seconds
-    start(*arguments, options.checkpoint, trigger_seconds=seconds).awaitTermination()
-
-
 def _follow(options: Namespace, start: Callable[..., StreamingQuery], *targets) -> None:
-    _keep_running(options, start, Feed(_session(options), options.feed).stream(), *targets)
+    rows = Feed(_session(options), options.feed).stream()
+    seconds = None if options.once else options.batch_seconds
+    start(rows, *targets, options.checkpoint, trigger_seconds=seconds).awaitTermination()
 
 
 def _dedup(options: Namespace) -> None:
@@ -134,12 +131,12 @@ def _window_averages(options: Namespace) -> None:
 
 
 def _latest_values(options: Namespace) -> None:
-    """Keep each tag's latest value: at first from the archive, then from the consumed files."""
+    """Keep each tag's latest value: at first from the archive, then from the feed."""
     spark = _session(options)
-    table, files = Table(spark, options.table), f"{options.consumed}/*"
+    table = Table(spark, options.table)
     if not table.exists() or table.read().isEmpty():
         load_latest(table, Archive(spark, options.archive).read())
-    _keep_running(options, start_latest_values, spark, files, options.mapping_table, table)
+    _follow(options, follow_latest_values, table)
 
 
 def _compact(options: Namespace) -> None:
@@ -207,7 +204,7 @@ def _parser() -> ArgumentParser:
 
     into_folder = ("feed", "checkpoint", "output")
     into_table = ("feed", "checkpoint", "description-table", "table")
-    latest = ("archive", "consumed", "checkpoint", "mapping-table", "table")
+    latest = ("archive", "feed", "checkpoint", "table")
     followers = [
         command("dedup", _dedup, *into_folder),
         command("late-readings", _late_readings, *into_folder),

@@ -1,4 +1,4 @@
-"""A table of every tag's latest value, loaded from the archive and kept current from files."""
+"""A table of every tag's latest value, loaded from the archive and kept current by a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tagstream.operators.readings import numeric, timed
 from tagstream.sources.catalog import Table, read_table
 from tagstream.sources.landing import stored_elements, stream_files
 from tagstream.sources.tag_xml import flatten
+from tagstream.sources.workspace import materialize
 from tagstream.streaming.runner import MicroBatch, start_batches
 
 
@@ -35,6 +36,17 @@ def load_latest(table: Table, archive: DataFrame) -> None:
     upsert_latest(table, archive.withColumn("processed_at", to_processed_at()))
 
 
+def follow_latest_values(
+    rows: DataFrame, table: Table, checkpoint_dir: str, trigger_seconds: int | None = None
+) -> StreamingQuery:
+    """Upsert a stream of archive rows, such as the feed of a running ingest."""
+
+    def handle(batch: MicroBatch) -> None:
+        load_latest(table, materialize(batch.rows, into=table.spark))
+
+    return start_batches(rows, handle, checkpoint_dir, trigger_seconds)
+
+
 def start_latest_values(
     spark: SparkSession,
     landing_dir: str,
@@ -43,10 +55,7 @@ def start_latest_values(
     checkpoint_dir: str,
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Upsert the readings of the files that appear in a folder. The files stay where they are.
-
-    Beside a running ingest, which moves them, give it ``<consumed folder>/*`` to follow.
-    """
+    """Upsert the readings of the files that appear in a folder. The files stay where they are."""
 
     def handle(batch: MicroBatch) -> None:
         mapping = read_table(spark, mapping_table).select("tagid", "tagname")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.functions.clock import hour_of, next_batch, partition_start, time_span
-from tagstream.schemas import DATA_COLUMNS, PARTITION_COLUMNS
-from tagstream.sources.feed import Feed
+from tagstream.schemas import ARCHIVE_DATA, DATA_COLUMNS, PARTITION_COLUMNS
 from tagstream.sources.landing import deliver
+from tagstream.sources.storage import Folder
 from tagstream.sources.workspace import scratch
 from tagstream.streaming.ingest import Ingest, IngestConfig
 
@@ -103,14 +103,15 @@ def play_rows(archive: DataFrame, start: Callable[[DataFrame, str], StreamingQue
     copied in one pass, however many deliveries there are.
     """
     spark = archive.sparkSession
-    feed, checkpoint_dir = Feed(spark, scratch(spark, "feed")), scratch(spark, "checkpoint")
+    folder, checkpoint_dir = Folder(spark, scratch(spark, "rows")), scratch(spark, "checkpoint")
     hours, hour = archive.select(*PARTITION_COLUMNS).distinct(), partition_start()
     begun = [(hour > delivery.after).cast("int") for delivery in split_by_time(hours, hour)]
     numbered = archive.select(*DATA_COLUMNS, sum(begun, F.lit(0)).alias("delivery"))
-    numbered.write.partitionBy("delivery").parquet(feed.folder / "_waiting")
+    numbered.write.partitionBy("delivery").parquet(folder / "_waiting")
 
     for number in range(1, len(begun) + 1):
         waiting = f"_waiting/delivery={number}"
-        if feed.folder.exists(waiting):
-            feed.folder.move(waiting, f"delivery-{number}")
-            start(feed.stream(), checkpoint_dir).awaitTermination()
+        if folder.exists(waiting):
+            folder.move(waiting, f"delivery-{number}")
+            rows = spark.readStream.schema(ARCHIVE_DATA).parquet(folder / "delivery-*")
+            start(rows, checkpoint_dir).awaitTermination()
