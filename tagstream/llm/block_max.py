@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tagstream.llm.arrays import offsets_of, owners_of, ranges, sums
+from tagstream.llm.arrays import offsets_of, owners_of, ranges
 
 _BLOCK_ROWS = 64
 _FIRST_BLOCKS = 8

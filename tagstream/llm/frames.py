@@ -31,7 +31,8 @@ def row_key(*more: str) -> Column:
     return F.struct(unnamed, "doc_id", F.xxhash64("text").alias("text_hash"), *more).alias("key")
 
 
-def _unpacked(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def unpacked(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """The fields of the struct ``row`` as columns again, with these added or replaced."""
     row = F.col("row")
     for name, value in columns.items():
         row = row.withField(name, value)
@@ -42,7 +43,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names."""
     packed = rows.select(F.struct("*").alias("row"), result.alias("result"))
     names = packed.schema["result"].dataType.names
-    return _unpacked(packed, {name: F.col("result")[name] for name in names})
+    return unpacked(packed, {name: F.col("result")[name] for name in names})
 
 
 def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
@@ -52,7 +53,7 @@ def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "left")
     """
     packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     joined = packed.join(measured(results), "key", how)
-    return _unpacked(joined, {name: F.col(name) for name in joined.columns[2:]})
+    return unpacked(joined, {name: F.col(name) for name in joined.columns[2:]})
 
 
 def fraction(*columns: str | Column) -> Column:

@@ -5,7 +5,6 @@ with every step up. An element's points are discounted by the share of its text
 The best element is the article, together with those of its siblings that read like more of it.
 """
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
@@ -61,8 +60,8 @@ class _Element:
 
     @property
     def score(self) -> float:
-        marked = self.points * 2 + 3 if self.points and (self.hint > 0 or self.headed) else self.points
-        return marked * (1 - self.link_density)
+        is_marked = self.points and (self.hint > 0 or self.headed)
+        return (self.points * 2 + 3 if is_marked else self.points) * (1 - self.link_density)
 
 
 # A stretch of text and the element it stands in. A paragraph is the stretches between two breaks.
@@ -215,7 +214,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     are left out. Character references are decoded, and blocks and runs of white space are separated
     by one space. Of containers that score the same, the first wins. A page that is null, empty or
     without an article gives empty text; broken, deep or long markup is read whole. Each row stands
-    alone, so repeated rows stay and an empty table stays empty. Columns of those names are replaced.
+    alone, so repeated rows stay and an empty table stays empty. Columns of those names are
+    replaced.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

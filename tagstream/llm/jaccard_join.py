@@ -39,7 +39,9 @@ _SAMPLE_MARGIN = 1.6
 # Bits of the masks by which members of a region are kept from being compared.
 _LOOSE, _MET, _LEFT, _RIGHT = 1, 2, 4, 8
 _SPLIT_BITS = range(4, 44, 2)
-_MEMBER = "node long, copies long, draw double, load double, earlier array<long>, shingles array<long>"
+_MEMBER = (
+    "node long, copies long, draw double, load double, earlier array<long>, shingles array<long>"
+)
 _MEMBER_COLUMNS = [field.split()[0] for field in _MEMBER.split(", ")]
 
 
@@ -137,14 +139,15 @@ def _first_regions(sets: DataFrame, rules: JoinRules) -> DataFrame:
     visits = lookup(visits, stored(origins.groupBy("hub").agg(commonest)), ["hub"], "left")
     met = F.coalesce(F.col("origin") == F.col("commonest"), F.lit(False))
     mask = F.col("loose").cast("long") * _LOOSE + met.cast("long") * _MET
-    return visits.select(F.col("hub").cast("string").alias("region"), "node", "earlier", mask.alias("mask"))
+    region = F.col("hub").cast("string").alias("region")
+    return visits.select(region, "node", "earlier", mask.alias("mask"))
 
 
 def _split(members: DataFrame, rules: JoinRules, bit: int) -> DataFrame:
     """Cut large regions into cells, in shares of a task's load."""
     shares = F.ceil("region_load")
-    by_draw = Window.partitionBy("region").orderBy("draw", "node")
-    sample = members.withColumn("place", F.row_number().over(by_draw)).where(f"place <= {PIVOT_SAMPLE}")
+    place = F.row_number().over(Window.partitionBy("region").orderBy("draw", "node"))
+    sample = members.withColumn("place", place).where(F.col("place") <= PIVOT_SAMPLE)
     columns = "region", "region_load", *_MEMBER_COLUMNS, "mask"
     own = F.pmod(F.xxhash64("node"), shares).alias("share")
     every = F.explode(F.sequence(F.lit(0), shares - 1))
@@ -205,7 +208,8 @@ def _join_regions(members: DataFrame, rules: JoinRules) -> DataFrame:
         members = stored(_split(members.where("step = 'split'"), rules, bit))
         cores.append(_core_links(members))
 
-    small = reduce(DataFrame.union, (leaf.select("region", "mask", *_MEMBER_COLUMNS) for leaf in leaves))
+    columns = ["region", "mask", *_MEMBER_COLUMNS]
+    small = reduce(DataFrame.union, (leaf.select(columns) for leaf in leaves))
     joined = small.groupBy("region").applyInArrow(
         lambda region: join_region(region, rules), "node long, other long, links long"
     )
@@ -250,8 +254,8 @@ def _join(
     nodes = nodes.join(links, "node", "left").withColumn("component", F.col("node"))
     nodes = stored(relabel(nodes, components, "component"))
     firsts = stored(nodes.groupBy("component").agg(F.min("key").alias("first")))
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    groups = lookup(nodes, firsts, ["component"]).select("digest", "first", n_links.alias("n_links"))
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    groups = lookup(nodes, firsts, ["component"]).select("digest", "first", n_links)
     return sketches.drop("sample"), stored(groups)
 
 
@@ -260,10 +264,10 @@ def similar_documents(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
-    Words are separated by ASCII white space, and A to Z count as lower case. A document's set is its
-    distinct runs of ``shingle_words`` words; a shorter text is one shingle. Two documents link if
-    the Jaccard similarity of their sets is at least ``threshold``. ``n_links`` counts the other rows
-    that one links with, and ``component_id`` is the smallest id it reaches through links.
+    Words are separated by ASCII white space, and A to Z count as lower case. A document's set is
+    its distinct runs of ``shingle_words`` words; a shorter text is one shingle. Two documents link
+    if the Jaccard similarity of their sets is at least ``threshold``. ``n_links`` counts the other
+    rows that one links with, and ``component_id`` is the smallest id it reaches through links.
 
     A null or blank text has no shingles and no links. Repeated rows and ids are documents of their
     own. A null id is never a component's id unless it has no other. A long text is taken whole, an
@@ -285,8 +289,8 @@ def drop_near_duplicates(
     """Keep one row of each component of ``similar_documents``: that with the smallest id.
 
     Links are not counted, so a group of any size that lies around a pivot costs one comparison per
-    member. Of rows with the same id, a hash of the text decides, and a repeated row stays once. Null
-    and blank texts all stay. All columns pass through.
+    member. Of rows with the same id, a hash of the text decides, and a repeated row stays once.
+    Null and blank texts all stay. All columns pass through.
     """
     rows, groups = _join(docs, shingle_words, threshold, False, sets_per_task)
     keys = lookup(rows, groups, ["digest"]).groupBy("key", "first").count()

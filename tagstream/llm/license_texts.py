@@ -32,19 +32,20 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         " the GNU General Public License as published by the Free Software Foundation, either"
         " version 3 of the License, or (at your option) any later version.",
-        "You should have received a copy of the GNU General Public License along with this program.",
+        "You should have received a copy of the GNU General Public License along with this"
+        " program.",
     ],
     "LGPL": [
         "This library is free software; you can redistribute it and/or modify it under the terms of"
-        " the GNU Lesser General Public License as published by the Free Software Foundation; either"
-        " version 2.1 of the License, or (at your option) any later version.",
+        " the GNU Lesser General Public License as published by the Free Software Foundation;"
+        " either version 2.1 of the License, or (at your option) any later version.",
         "You should have received a copy of the GNU Lesser General Public License along with this"
         " program.",
     ],
     "AGPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of"
-        " the GNU Affero General Public License as published by the Free Software Foundation, either"
-        " version 3 of the License, or (at your option) any later version.",
+        " the GNU Affero General Public License as published by the Free Software Foundation,"
+        " either version 3 of the License, or (at your option) any later version.",
         "You should have received a copy of the GNU Affero General Public License along with this"
         " program.",
     ],

@@ -71,7 +71,8 @@ def _constant_table(spark: SparkSession, rows: Iterable[tuple], schema: str) ->
     """Like ``createDataFrame``, but without Python on the executors."""
     fields = StructType.fromDDL(schema)
     content = json.dumps([dict(zip(fields.names, row)) for row in rows])
-    return stored(spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(content), ArrayType(fields)))))
+    parsed = F.inline(F.from_json(F.lit(content), ArrayType(fields)))
+    return stored(spark.range(1, numPartitions=1).select(parsed))
 
 
 def _words(text: str) -> Column:
@@ -80,13 +81,14 @@ def _words(text: str) -> Column:
 
 def _pairs(words: str) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(pairs)
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
 
 
 def _grams(words: str) -> Column:
     """The hashes of the distinct words and word pairs."""
-    return F.concat(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), _pairs(words))
+    singles = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.concat(singles, _pairs(words))
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
@@ -163,7 +165,8 @@ def train_license_model(docs: DataFrame, max_background: int = 2000) -> LicenseM
     regression = LogisticRegression(
         family="multinomial", regParam=0.0003, standardization=False, maxIter=60
     ).fit(vectorizer.transform(examples.where("not unseen").select("label", terms)))
-    columns = zip(map(int, vectorizer.vocabulary), regression.coefficientMatrix.toArray().T.tolist())
+    per_gram = regression.coefficientMatrix.toArray().T.tolist()
+    columns = zip(map(int, vectorizer.vocabulary), per_gram)
     weights = _constant_table(spark, columns, "gram long, weights array<double>")
     model = LicenseModel(classes, regression.interceptVector.toArray().tolist(), weights, wordings)
     return _calibrated(model, examples.where("unseen"))
@@ -173,14 +176,14 @@ def _contenders(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     """The paragraphs in which some family can be as likely as the unknown class.
 
     Each n-gram counts with its greatest lead of any family over that class. The sum bounds every
-    family's lead, so it loses no notice, and takes one number per paragraph instead of one per class.
+    family's lead, so it loses no notice, and takes just one number per paragraph.
     """
-    of_families = F.slice("weights", 2, len(model.classes))
-    leads = model.weights.select("gram", (F.array_max(of_families) - F.col("weights")[0]).alias("lead"))
+    lead = F.array_max(F.slice("weights", 2, len(model.classes))) - F.col("weights")[0]
+    leads = F.broadcast(model.weights.select("gram", lead.alias("lead")))
     needed = model.biases[0] + model.unknown_offset / model.sharpness - max(model.biases[1:])
     words = paragraphs.select("key", "paragraph", _words("text"))
     grams = words.select("key", "paragraph", F.explode_outer(_grams("words")).alias("gram"))
-    totals = grams.join(F.broadcast(leads), "gram").groupBy("key", "paragraph").agg(F.sum("lead").alias("lead"))
+    totals = grams.join(leads, "gram").groupBy("key", "paragraph").agg(F.sum("lead").alias("lead"))
     return totals.where(F.col("lead") >= needed).drop("lead")
 
 
@@ -208,9 +211,12 @@ def scan_licenses(
         F.get(F.lit(model.classes), "best").alias("family"),
         F.round(model.probability(F.col("best")), 6).alias("probability"),
     )
-    predictions = predictions.where((F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability))
-    compared = predictions.join(_likeness(contenders, model.wordings, *place), [*place, "family"], "left")
-    compared = compared.fillna(0.0, "similarity").withColumn("confirmed", F.col("similarity") >= min_similarity)
+    compared = (
+        predictions.where((F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability))
+        .join(_likeness(contenders, model.wordings, *place), [*place, "family"], "left")
+        .fillna(0.0, "similarity")
+        .withColumn("confirmed", F.col("similarity") >= min_similarity)
+    )
 
     finding = F.struct("paragraph", "family", "probability", "template", "similarity", "confirmed")
     rank = F.struct(-F.col("probability"), "paragraph", "family")

@@ -23,7 +23,9 @@ def _queue() -> Column:
     return F.struct("source").alias("queue")
 
 
-def running_sum(rows: DataFrame, value: str, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+def running_sum(
+    rows: DataFrame, value: str, order: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
     """Add ``so_far``, the sum of ``value`` up to each row, to stored rows with a unique order.
 
     The rows are range-sorted into slices, so a large group is summed by many tasks. Each slice then

@@ -16,7 +16,7 @@ from tagstream.llm.arrays import equal_runs
 
 PARCEL = "route long, parcel binary"
 
-# A batch is cut into at most this many parcels, so that they stay large. More shards take more hops.
+# A batch is cut into at most this many parcels, so they stay large. More shards take more hops.
 FAN_OUT = 512
 _GATHERED_ROWS = 500_000
 

@@ -1,10 +1,13 @@
 """Plain DuckDB statements for the reports in ``plans`` whose results SQL can state."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
 
-NEAR_DUPLICATE_GROUPS = rf"""
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+
+NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE
-texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+texts AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 3, 1) + 1), lambda i: array_to_string(words[i : i + 3], ' ')

@@ -43,7 +43,7 @@ class JoinRules:
         return float(1 - self.threshold)
 
     def reaches(self, part, whole):
-        """Whether ``part / whole`` reaches the threshold, for whole numbers in arrays or columns."""
+        """Whether ``part / whole`` reaches the threshold, for arrays or columns of integers."""
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
 
@@ -69,7 +69,7 @@ def _bit_sets(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Region:
-    """Rows of ``node``, ``copies``, ``shingles`` and ``earlier``, the regions it has been in before."""
+    """Rows of ``node``, ``copies``, ``shingles`` and ``earlier``, its regions before this one."""
 
     def __init__(self, members: pa.Table, rules: JoinRules):
         self.rules = rules
@@ -155,7 +155,8 @@ def join_region(members: pa.Table, rules: JoinRules) -> pa.Table:
     smallest = np.full(len(groups), region.nodes.max())
     np.minimum.at(smallest, groups, region.nodes)
     linked = np.bincount(groups)[groups] > 1
-    return pa.table({"node": region.nodes, "other": smallest[groups], "links": links}).filter(linked)
+    found = pa.table({"node": region.nodes, "other": smallest[groups], "links": links})
+    return found.filter(linked)
 
 
 def split_share(share: pa.Table, rules: JoinRules, bit: int) -> pa.Table:

@@ -1,7 +1,7 @@
 """Read, write and deduplicate web archives (WARC 1.1, ISO 28500).
 
 Only headers are shuffled to find equal payloads. One record of each stays a ``response``, and the
-others become ``revisit`` records that point to it. Frames of records have the columns of ``RECORD``.
+others become ``revisit`` records that point to it. ``RECORD`` lists the columns of a record.
 """
 
 import gzip
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagstream.llm.files import new_folder, task_output
-from tagstream.llm.frames import stored
+from tagstream.llm.frames import stored, unpacked
 from tagstream.operators.joins import lookup
 from tagstream.sources.storage import task_file_system
 
@@ -54,7 +54,9 @@ _FIELDS = {
     "refers_to_date": "WARC-Refers-To-Date",
 }
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:blank"
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 _HTTP_HEAD = re.compile(rb"HTTP/.*?(?:\r?\n\r?\n|\Z)|", re.DOTALL)
@@ -138,14 +140,15 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     responses = stored(lookup(responses, digests, ["payload_digest"], "semi"))
 
     named = responses.withColumnRenamed("record_id", "refers_to_id").groupBy(reference)
-    first = responses.groupBy("payload_digest").agg(F.min_by("original", "record_id").alias("first"))
+    by_id = F.min_by("original", "record_id").alias("first")
+    first = responses.groupBy("payload_digest").agg(by_id)
     found = wanted.join(named.agg(F.min("original").alias("named")), "reference", "left")
     found = lookup(found, stored(first), ["payload_digest"])
     found = stored(found.select("reference", F.coalesce("named", "first").alias("original")))
     rows = records.select(reference, F.struct("*").alias("row"))
     resolved = lookup(rows, found, ["reference"], "left")
     original = F.when(F.col("row.record_type") == "revisit", F.col("original"))
-    return resolved.select(F.col("row").withField("original", original).alias("row")).select("row.*")
+    return unpacked(resolved, {"original": original})
 
 
 def _labelled_digest(digest: bytes) -> str:
@@ -224,7 +227,11 @@ def _as_row(fields: dict[str, str], block: bytes) -> dict:
     elif algorithm == "SHA1":
         row["payload_digest"] = b32decode(digest).hex() if len(digest) == 32 else digest.lower()
     numbered = re.fullmatch(r"-?[0-9]{1,19}", row["page_id"] or "")
-    return row | {"page_id": numbered and int(numbered[0]), "http_head": head, "payload": block[len(head) :]}
+    return row | {
+        "page_id": numbered and int(numbered[0]),
+        "http_head": head,
+        "payload": block[len(head) :],
+    }
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -251,6 +258,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(read, from_arrow_schema(RECORD))
 
 
-def deduplicate_archives(spark: SparkSession, source: str, target: str, min_bytes: int = 1000) -> None:
+def deduplicate_archives(
+    spark: SparkSession, source: str, target: str, min_bytes: int = 1000
+) -> None:
     """Write the responses and revisits of a folder of archives anew, each payload only once."""
     write_archives(deduplicate(read_archives(spark, source), min_bytes), target)

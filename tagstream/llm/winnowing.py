@@ -34,7 +34,7 @@ def _rolling_hashes(points: np.ndarray, k: int) -> np.ndarray:
 
 
 def _rightmost_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For the window from each place, where its smallest hash is. Hashes rank by their high half."""
+    """Where the smallest hash of each window is. Hashes rank by their high half."""
     ranked = (hashes | _LOW_HALF) - np.arange(len(hashes), dtype=np.uint64)
     width = 1
     while width < window:
@@ -87,17 +87,19 @@ def fingerprint(text: str | Column, k: int = 20, window: int = 21) -> Column:
 def likeness(left: Column, right: Column) -> Column:
     """The Jaccard similarity of two fingerprints' hashes; 1 if neither has any."""
     left, right = left["hashes"], right["hashes"]
-    shared = F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))
-    return F.coalesce(shared, F.lit(1.0))
+    both, either = F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))
+    return F.coalesce(F.try_divide(both, either), F.lit(1.0))
 
 
 def shared_positions(left: Column, right: Column) -> Column:
-    """Where two texts match: each position in ``left`` of a shared hash, and its first in ``right``."""
+    """Each position of a shared hash in ``left``, with its first position in ``right``."""
 
     def match(own: pa.Scalar, other: pa.Scalar) -> list[tuple[int, int]]:
         own, other = own.as_py(), other.as_py()
         first = dict(zip(reversed(other["hashes"]), reversed(other["positions"])))
-        return [(at, first[key]) for key, at in zip(own["hashes"], own["positions"]) if key in first]
+        return [
+            (at, first[key]) for key, at in zip(own["hashes"], own["positions"]) if key in first
+        ]
 
     @F.arrow_udf("array<struct<left: int, right: int>>")
     def matches(lefts: pa.Array, rights: pa.Array) -> pa.Array:

@@ -61,7 +61,9 @@ def records(result: DataFrame) -> list[dict]:
 
 def prose(chance: random.Random, words: int, language: str = "south") -> str:
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def insulting(chance: random.Random, text: str) -> str:
@@ -72,7 +74,9 @@ def insulting(chance: random.Random, text: str) -> str:
 
 
 def plain_words(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
-    return re.findall(pattern, (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return re.findall(
+        pattern, (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+    )
 
 
 def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:

@@ -41,18 +41,33 @@ def test_hits_are_exact_however_the_benchmark_is_split(spark, any_limits):
 
 
 def test_spans_or_documents_are_removed_from_odd_rows(spark):
-    items = [(1, "one two three four"), (1, "one two three four"), (None, "stop"), (2, None), (3, "?")]
+    items = [
+        (1, "one two three four"),
+        (1, "one two three four"),
+        (None, "stop"),
+        (2, None),
+        (3, "?"),
+    ]
     leaking = '"Intro: ONE, two three four! Middle\nstop. Two three four"'
     rows = [(1, leaking), (1, leaking), (1, "one two, four"), (2, None), (3, ""), (None, "Stop")]
     docs = with_clashes(frame(spark, "documents", rows), "spans", "pieces")
     leaks = find_leaks(docs, with_clashes(frame(spark, "benchmark", items)), window_words=3)
 
     found = (8, [(1, 5), (6, 10)], [1])
-    expected = [(1, *found), (1, *found), (None, 1, [(0, 1)], []), *((n, 0, [], []) for n in (1, 2, 3))]
-    assert_same_rows(mark_leaks(docs, leaks).select("doc_id", "n_hit", "spans", "item_ids"), expected)
+    expected = [
+        (1, *found),
+        (1, *found),
+        (None, 1, [(0, 1)], []),
+        *((n, 0, [], []) for n in (1, 2, 3)),
+    ]
+    assert_same_rows(
+        mark_leaks(docs, leaks).select("doc_id", "n_hit", "spans", "item_ids"), expected
+    )
     assert_same_rows(drop_leaking_documents(docs, leaks).select("doc_id", "text"), rows[2:5])
     cut = remove_leaked_spans(docs, leaks)
-    assert_same_rows(cut.select("doc_id", "text"), [*[(1, '"Intro: Middle\n')] * 2, *rows[2:5], (None, "")])
+    assert_same_rows(
+        cut.select("doc_id", "text"), [*[(1, '"Intro: Middle\n')] * 2, *rows[2:5], (None, "")]
+    )
     assert cut.columns == docs.columns
     assert kept_clashes(records(cut))
 

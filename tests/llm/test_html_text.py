@@ -65,22 +65,35 @@ def test_deep_and_hostile_markup():
     assert main_text("&#" + "9" * 5000) == "�"
 
 
-PIECES = "<p> </p> <div> </div> <a href=x> </a> <td> <li> </ul> <nav> <br/> <x-y> <![ < > & = \" word"
+PIECES = "<p> </p> <div> </div> <a href=x> </a> <td> <li> </ul> <nav> <br/> <x-y> <![ < > & = '"
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
-@given(st.lists(st.sampled_from([*PIECES.split(), " ", "</body>", "<article>", "<h1>"])))
+@given(st.lists(st.sampled_from([*PIECES.split(), " a", "</body>", "<article>", "<h1>"])))
 def test_any_tag_soup_gives_one_trimmed_line(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (2, "u", ""), (3, "u", f"<nav>{LINKS}</nav>"), (4, "u", f"<p>{ONE}" * 20_000)]
+    rows = [
+        (1, None, None),
+        (2, "u", ""),
+        (3, "u", f"<nav>{LINKS}</nav>"),
+        (4, "u", f"<p>{ONE}" * 20_000),
+    ]
     rows += [(5, "u", "<p>😀é"), (5, "u", "<p>😀é"), (None, None, "plain")]
     pages = with_clashes(frame(spark, "pages", rows), "text")
     found = records(extract_main_text(pages))
-    assert [row["text"] for row in found] == ["", "", "", " ".join([ONE] * 20_000), "😀é", "😀é", "plain"]
+    assert [row["text"] for row in found] == [
+        "",
+        "",
+        "",
+        " ".join([ONE] * 20_000),
+        "😀é",
+        "😀é",
+        "plain",
+    ]
     assert all(row["n_chars"] == len(row["text"]) for row in found)
     assert kept_clashes(found)
     assert extract_main_text(pages.limit(0)).count() == 0

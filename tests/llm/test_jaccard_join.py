@@ -12,7 +12,15 @@ from tagstream.llm import jaccard_join
 from tagstream.llm.jaccard_join import drop_near_duplicates, similar_documents
 from tagstream.llm.voronoi import JoinRules, join_region
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, frame, kept_clashes, plain_words, prose, records, with_clashes
+from tests.llm.corpus import (
+    documents,
+    frame,
+    kept_clashes,
+    plain_words,
+    prose,
+    records,
+    with_clashes,
+)
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -45,7 +53,20 @@ def crowded_corpus() -> list[str | None]:
     texts += [" ".join(long[start : start + 70]) for start in range(0, 240, 2)]
     texts += [f"{prose(chance, chance.randrange(14))} {footer}" for _ in range(60)]
     texts += [prose(chance, 50) for _ in range(30)]
-    texts += [None, "", " \t\n", "a", "A", "a b", "a  b\n", "b a", "É", "é", "a a a a a", "a a a a a a"]
+    texts += [
+        None,
+        "",
+        " \t\n",
+        "a",
+        "A",
+        "a b",
+        "a  b\n",
+        "b a",
+        "É",
+        "é",
+        "a a a a a",
+        "a a a a a a",
+    ]
     chance.shuffle(texts)
     return texts
 
@@ -63,7 +84,9 @@ def test_a_region_finds_each_link_once(percent, count_links):
     earlier = pa.array([[]] * len(sets), pa.list_(pa.int64()))
     region = pa.Table.from_pylist(members).append_column("earlier", earlier)
     found = join_region(region, JoinRules(Fraction(percent, 100), count_links))
-    expected = [(node, group, links) for node, _, group, links in join_by_hand(sets, percent) if links]
+    expected = [
+        (node, group, links) for node, _, group, links in join_by_hand(sets, percent) if links
+    ]
     if count_links:
         assert_same_rows(found, expected)
     assert_same_rows(found.drop_columns("links"), [row[:2] for row in expected])
@@ -85,7 +108,9 @@ def test_regions_too_large_for_a_task_give_the_same(spark, tight_limits):
 
 def test_one_of_each_component_stays(spark):
     texts = crowded_corpus()
-    firsts = {(first,) for _, _, first, _ in join_by_hand([shingles(text, 5) for text in texts], 80)}
+    firsts = {
+        (first,) for _, _, first, _ in join_by_hand([shingles(text, 5) for text in texts], 80)
+    }
     kept = drop_near_duplicates(documents(spark, texts), sets_per_task=16)
     assert_same_rows(kept.select("doc_id"), firsts)
 

@@ -43,7 +43,9 @@ def test_unknown_languages_are_rejected_and_short_texts_doubted(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 !? ́"), (4, "mali pe"), (4, "mali pe"), (None, "mali pe")]
-    found = records(identify_languages(with_clashes(frame(spark, "documents", rows), "score"), model))
+    found = records(
+        identify_languages(with_clashes(frame(spark, "documents", rows), "score"), model)
+    )
     verdicts = [(row["lang_pred"], row["score"], row["rejected"]) for row in found]
     assert verdicts[:3] == [("und", 0.0, True)] * 3
     assert verdicts[3:] == [("south", verdicts[3][1], False)] * 3
@@ -53,4 +55,6 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).count() == 0
     ignorant = train_language_classifier(documents(spark, []))
-    assert records(identify_languages(documents(spark, ["word"]), ignorant))[0]["lang_pred"] == "und"
+    assert (
+        records(identify_languages(documents(spark, ["word"]), ignorant))[0]["lang_pred"] == "und"
+    )

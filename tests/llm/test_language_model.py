@@ -12,7 +12,15 @@ from tagstream.llm.elias_fano import EliasFano
 from tagstream.llm.language_model import NgramModel, score_texts, train_ngram_model
 from tagstream.llm.ngram_trie import build_trie, look_up
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, frame, kept_clashes, plain_words, prose, records, with_clashes
+from tests.llm.corpus import (
+    documents,
+    frame,
+    kept_clashes,
+    plain_words,
+    prose,
+    records,
+    with_clashes,
+)
 
 DISCOUNTS = (0.85, 1.4, 2.0)
 
@@ -35,7 +43,9 @@ def test_a_coded_sequence_answers_like_a_sorted_array(count, largest):
 def test_a_trie_is_compact_and_its_probabilities_add_up():
     paths = np.minimum(np.random.default_rng(0).zipf(1.3, (3, 100_000)), 40) - 1
     trie = build_trie(paths, np.ones(100_000), DISCOUNTS)
-    shares, backoffs = (part.reshape(41, 41, 41) for part in look_up(trie, np.indices((41,) * 3).reshape(3, -1)))
+    shares, backoffs = (
+        part.reshape(41, 41, 41) for part in look_up(trie, np.indices((41,) * 3).reshape(3, -1))
+    )
     seen = np.zeros((41, 41, 41), bool)
     seen[*paths] = True
     assert ((shares > 0) == seen).all()
@@ -77,14 +87,18 @@ def scores_by_hand(training: list, texts: list, order: int) -> list[tuple]:
 def texts():
     chance = random.Random(0)
     phrases = [prose(chance, chance.randint(1, 4)) for _ in range(150)] + ["of THE"] * 70
-    return [" ".join(chance.choices(phrases, k=chance.randrange(9))) for _ in range(400)] + [None, "É é"]
+    return [
+        " ".join(chance.choices(phrases, k=chance.randrange(9))) for _ in range(400)
+    ] + [None, "É é"]
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_scores_equal_those_of_dictionaries_up_to_quantisation(spark, tmp_path, texts, order):
     model = train_ngram_model(documents(spark, texts[:300]), str(tmp_path), order, shard_tokens=900)
     found = records(score_texts(documents(spark, texts), model))
-    for row, (tokens, known, base, score) in zip(found, scores_by_hand(texts[:300], texts, order), strict=True):
+    for row, (tokens, known, base, score) in zip(
+        found, scores_by_hand(texts[:300], texts, order), strict=True
+    ):
         assert (row["n_tokens"], row["n_known"]) == (tokens, known)
         assert row["base_score"] == pytest.approx(base)
         assert row["score"] == pytest.approx(score, abs=0.05 * tokens**0.5)
@@ -104,7 +118,14 @@ def test_neither_shards_nor_routes_change_a_score(spark, tmp_path, texts, monkey
 
 
 def test_odd_rows(spark, tmp_path):
-    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "a " * 1_000_000), (None, "x" * 100_000)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "a b"),
+        (3, "a b"),
+        (4, "a " * 1_000_000),
+        (None, "x" * 100_000),
+    ]
     docs = with_clashes(frame(spark, "documents", rows), "score")
     model = train_ngram_model(docs, str(tmp_path))
     found = records(score_texts(docs, model))

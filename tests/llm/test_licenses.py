@@ -54,17 +54,29 @@ def test_each_template_confirms_itself(spark, model):
 
 def test_a_prediction_without_its_wording_is_not_confirmed(spark, model):
     words = templates()[0][1].split()
-    (found,) = records(scan_licenses(documents(spark, [" ".join(words[:20] + words[:19:-1])]), model))
-    assert [(finding["family"], finding["confirmed"]) for finding in found["findings"]] == [("MIT", False)]
+    (found,) = records(
+        scan_licenses(documents(spark, [" ".join(words[:20] + words[:19:-1])]), model)
+    )
+    assert [
+        (finding["family"], finding["confirmed"]) for finding in found["findings"]
+    ] == [("MIT", False)]
     assert found["license"] == "unknown"
 
 
 def test_odd_rows(spark, model):
     mit, reserved = "Released under the MIT License.", "All rights reserved."
-    long = f"{prose(random.Random(2), 200_000)}.\n" + "Filler.\n" * 5000 + f"{reserved}\n{mit}\n{mit}"
+    lines = [f"{prose(random.Random(2), 200_000)}.", *["Filler."] * 5000, reserved, mit, mit]
+    long = "\n".join(lines)
     rows = [(1, None), (2, ""), (3, mit), (3, mit), (4, long), (None, reserved)]
     found = records(scan_licenses(with_clashes(frame(spark, "documents", rows), "license"), model))
-    assert [row["licenses"] for row in found] == [[], [], ["MIT"], ["MIT"], ["MIT", "proprietary"], ["proprietary"]]
+    assert [row["licenses"] for row in found] == [
+        [],
+        [],
+        ["MIT"],
+        ["MIT"],
+        ["MIT", "proprietary"],
+        ["proprietary"],
+    ]
     assert [row["license"] for row in found[:4]] == ["unknown", "unknown", "MIT", "MIT"]
     assert [finding["paragraph"] for finding in found[4]["findings"]] == [5001, 5002, 5003]
     assert found[2] == found[3]
@@ -74,4 +86,6 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark):
     model = train_license_model(documents(spark, []))
     assert scan_licenses(documents(spark, []), model).count() == 0
-    assert records(scan_licenses(documents(spark, ["Licensed under the MIT License."]), model))[0]["license"] == "MIT"
+    assert records(
+        scan_licenses(documents(spark, ["Licensed under the MIT License."]), model)
+    )[0]["license"] == "MIT"

@@ -7,7 +7,15 @@ import pytest
 import corpus_pipeline
 from tagstream.llm.corpus import Corpus
 from tagstream.llm.frames import stored
-from tests.llm.corpus import SYLLABLES, insulting, kept_clashes, prose, records, with_clashes, write_corpus
+from tests.llm.corpus import (
+    SYLLABLES,
+    insulting,
+    kept_clashes,
+    prose,
+    records,
+    with_clashes,
+    write_corpus,
+)
 
 CLEAN = range(300)
 TOXIC = range(300, 380)
@@ -26,14 +34,18 @@ def corpus_dir(tmp_path_factory):
     texts = [prose(chance, 80, language) for language in languages]
     texts[300:] = [insulting(chance, text) for text in texts[300:]]
     question = prose(chance, 25)
-    rows = [(number, texts[number], languages[number], f"source {number % 4}") for number in range(380)]
+    rows = [
+        (number, texts[number], languages[number], f"source {number % 4}") for number in range(380)
+    ]
     rows += [(400, None), (401, ""), (402, "12 34"), (403, "καλημέρα σε όλους τους φίλους")]
     rows += [(410, texts[1]), (411, f"{texts[2]} ma"), rows[3], (None, prose(chance, 50_000))]
     rows += [(420, f"{prose(chance, 40)}: {question}? {prose(chance, 40)}")]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=rows,
-        labels=[(number, int(number in TOXIC)) for number in range(380) if number % 4] + [(0, None), (None, 1)],
+        labels=[
+            (number, int(number in TOXIC)) for number in range(380) if number % 4
+        ] + [(0, None), (None, 1)],
         benchmark=[(1, question), (2, None)],
     )
 

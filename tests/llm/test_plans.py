@@ -59,7 +59,9 @@ def test_licenses(spark, medium_plant):
         result = plans.document_licenses(spark, medium_plant)
     assert not any(map(PYTHON_STEP.search, seen))
     found = beside(result, "FROM documents", medium_plant)
-    expected = [",".join(sorted(lines[line] for line in lines if line in text)) for text in found.text]
+    expected = [
+        ",".join(sorted(lines[line] for line in lines if line in text)) for text in found.text
+    ]
     assert list(found.licenses) == expected
 
 
@@ -77,7 +79,9 @@ def test_mix(spark, medium_plant):
 def test_main_texts(spark, medium_plant):
     found = beside(plans.page_main_texts(spark, medium_plant), "FROM pages", medium_plant)
     articles = (re.search("<article>(.*)</article>", html, re.DOTALL)[1] for html in found.html)
-    assert list(found.text) == [" ".join(unescape(re.sub("<.*?>", " ", part)).split()) for part in articles]
+    assert list(found.text) == [
+        " ".join(unescape(re.sub("<.*?>", " ", part)).split()) for part in articles
+    ]
 
 
 def test_language_model(spark, medium_plant):

@@ -53,7 +53,9 @@ def model(session):
 
 
 def test_unseen_texts_are_told_apart_with_evidence(spark, model):
-    found = records(score_toxicity(documents(spark, every_fifth_toxic(random.Random(1), 200)), model))
+    found = records(
+        score_toxicity(documents(spark, every_fifth_toxic(random.Random(1), 200)), model)
+    )
     assert len(model.labels) <= 400
     assert [row["predicted"] for row in found] == [1, 0, 0, 0, 0] * 40
     assert sum(row["score"] for row in found) == pytest.approx(40, abs=2)
@@ -64,7 +66,9 @@ def test_unseen_texts_are_told_apart_with_evidence(spark, model):
 
 def test_the_end_of_a_long_text_counts(spark, model):
     text = prose(random.Random(2), 300_000)
-    clean, abusive = records(score_toxicity(documents(spark, [text, f"{text} Oaf! DIMWIT."]), model))
+    clean, abusive = records(
+        score_toxicity(documents(spark, [text, f"{text} Oaf! DIMWIT."]), model)
+    )
     assert {"oaf", "dimwit"} <= set(abusive["terms"]) - set(clean["terms"])
     assert abusive["score"] > clean["score"]
 

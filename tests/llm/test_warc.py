@@ -48,35 +48,53 @@ def test_each_large_payload_is_stored_once_and_comes_back(spark, tmp_path, any_l
     warc.deduplicate_archives(spark, str(tmp_path / "raw crawl"), str(tmp_path / "small"))
 
     stored = list(members(tmp_path / "small"))
-    responses = {fields["WARC-Record-ID"]: fields for fields, _ in stored if fields["WARC-Type"] == "response"}
+    responses = {
+        fields["WARC-Record-ID"]: fields
+        for fields, _ in stored
+        if fields["WARC-Type"] == "response"
+    }
     assert len({fields["WARC-Record-ID"] for fields, _ in stored}) == len(PAGES) - 1
     for fields, block in stored:
         assert int(fields["Content-Length"]) == len(block)
         assert fields["WARC-Block-Digest"] == f"sha1:{b32encode(sha1(block).digest()).decode()}"
         if fields["WARC-Type"] == "revisit":
             assert len(block) < 100
-            assert responses[fields["WARC-Refers-To"]]["WARC-Payload-Digest"] == fields["WARC-Payload-Digest"]
+            assert responses[fields["WARC-Refers-To"]]["WARC-Payload-Digest"] == fields[
+                "WARC-Payload-Digest"
+            ]
 
-    resolved = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "small")), "page_id", "payload")
+    resolved = warc.resolve_revisits(
+        warc.read_archives(spark, str(tmp_path / "small")), "page_id", "payload"
+    )
     html = F.coalesce("original.payload", "payload").cast("string")
     originals = {ON_LIMIT: 199, TRICKY: 202}
-    expected = [(n, text or "", None if originals.get(text) == n else originals.get(text)) for n, _, text in PAGES]
+    expected = [
+        (n, text or "", None if originals.get(text) == n else originals.get(text))
+        for n, _, text in PAGES
+    ]
     assert_same_rows(resolved.select("page_id", html, "original.page_id"), expected)
 
 
 def foreign_record(kind: str, name: str, block: bytes, *fields: str) -> bytes:
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID:\r\n <{name}>", *fields]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}\r\n\r\n"]).encode() + block + b"\r\n\r\n"
+    return "\r\n".join(
+        [*lines, f"Content-Length: {len(block)}\r\n\r\n"]
+    ).encode() + block + b"\r\n\r\n"
 
 
 def test_revisits_of_other_crawlers_are_resolved_by_digest(spark, tmp_path):
     digest = f"WARC-Payload-Digest: sha1:{sha1(b'body').hexdigest()}"
-    first = foreign_record("warcinfo", "info", b"x: y") + foreign_record("response", "a", b"HTTP/1.0 200\n\nbody")
+    first = foreign_record("warcinfo", "info", b"x: y") + foreign_record(
+        "response", "a", b"HTTP/1.0 200\n\nbody"
+    )
     second = foreign_record("revisit", "b", b"", digest) + foreign_record("revisit", "lost", b"")
     (tmp_path / "first.warc").write_bytes(first)
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(second))
     resolved = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path)), "record_id")
-    assert_same_rows(resolved.select("record_id", "original.record_id"), [("<a>", None), ("<b>", "<a>"), ("<lost>", None)])
+    assert_same_rows(
+        resolved.select("record_id", "original.record_id"),
+        [("<a>", None), ("<b>", "<a>"), ("<lost>", None)],
+    )
 
     (tmp_path / "cut.warc").write_bytes(first[:-6])
     with pytest.raises(PythonException, match="ends inside a record"):

@@ -16,7 +16,10 @@ def winnow_by_hand(text: str, k: int, window: int) -> tuple[list[int], list[int]
     grams = [kept[at : at + k] for at in range(max(len(kept) - k + 1, bool(kept)))]
     sums = [sum((ord(c) + 1) * _BASE**n for n, (_, c) in enumerate(gram)) % 2**64 for gram in grams]
     hashes = mix(np.array(sums, np.uint64))
-    windows = [range(len(grams))[at : at + window] for at in range(max(len(grams) - window + 1, bool(grams)))]
+    windows = [
+        range(len(grams))[at : at + window]
+        for at in range(max(len(grams) - window + 1, bool(grams)))
+    ]
     picks = sorted({min(reversed(places), key=hashes.__getitem__) for places in windows})
     return hashes[picks].view(np.int64).tolist(), [kept[at][0] for at in picks]
 
@@ -25,7 +28,9 @@ def test_the_rightmost_minimum_of_each_window_is_kept(spark):
     chance = random.Random(0)
     texts = ["".join(chance.choices("aAb \n é😀", k=size)) for size in range(300)] + ["a" * 20]
     found = documents(spark, texts).select("doc_id", fingerprint("text", k=3, window=6))
-    assert_same_rows(found, [(number, winnow_by_hand(text, 3, 6)) for number, text in enumerate(texts)])
+    assert_same_rows(
+        found, [(number, winnow_by_hand(text, 3, 6)) for number, text in enumerate(texts)]
+    )
 
 
 def test_long_matches_are_always_found_and_short_ones_never(spark):
@@ -33,7 +38,9 @@ def test_long_matches_are_always_found_and_short_ones_never(spark):
     rows = []
     for size in [19, 40] * 100:
         shared = "".join(chance.choices("0123456789", k=size))
-        around = [[prose(chance, chance.randint(1, 30), name) for _ in "ab"] for name in ("south", "east")]
+        around = [
+            [prose(chance, chance.randint(1, 30), name) for _ in "ab"] for name in ("south", "east")
+        ]
         rows.append((size, *(shared.join(parts) for parts in around)))
     pairs = spark.createDataFrame(rows, "size int, a string, b string")
     matches = shared_positions(fingerprint("a"), fingerprint("b")).alias("matches")
@@ -46,10 +53,18 @@ def test_long_matches_are_always_found_and_short_ones_never(spark):
 def test_odd_rows(spark):
     chance = random.Random(2)
     first, second, third = (prose(chance, 100_000) for _ in range(3))
-    rows = [(1, None, ""), (2, " \n", "a"), (3, "A b", "ab"), (3, "A b", "ab"), (None, first + second, first + third)]
+    rows = [
+        (1, None, ""),
+        (2, " \n", "a"),
+        (3, "A b", "ab"),
+        (3, "A b", "ab"),
+        (None, first + second, first + third),
+    ]
     docs = with_clashes(frame(spark, "documents", rows))
     own, other = fingerprint("text"), fingerprint(F.col("lang"))
-    compared = docs.withColumns({"near": likeness(own, other), "equal": as_text(own) == as_text(other)})
+    compared = docs.withColumns(
+        {"near": likeness(own, other), "equal": as_text(own) == as_text(other)}
+    )
     found = records(compared)
     assert [round(row["near"], 2) for row in found] == [1, 0, 1, 1, 0.33]
     assert [row["equal"] for row in found] == [True, False, True, True, False]
