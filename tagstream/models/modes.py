@@ -21,9 +21,10 @@ _DECIMALS = 10
 class _KMeans:
     """k-means++ seeding, then Lloyd's iteration until no center moves, for all restarts at once.
 
-    ``centers`` has a row for each restart and mode; that of a mode without patterns is NaN. A seed is
-    drawn by a race: each pattern's own exponential ``waits`` are divided by its squared distance, and
-    the shortest wins. That is a minimum, so every pattern takes part however they are split.
+    ``centers`` has a row for each restart and mode; that of a mode without patterns is NaN. A seed
+    is drawn by a race: each pattern's own exponential ``waits`` are divided by its squared
+    distance, and the shortest wins. That is a minimum, so every pattern takes part however they are
+    split.
     """
 
     modes: int
@@ -33,7 +34,9 @@ class _KMeans:
         points, seeds = rows["features"], state.get("rounds", 0)
         distances = np.ones((RESTARTS, 1, len(points)))
         if seeds:
-            squares = [((points - centers[:, None]) ** 2).sum(axis=2) for centers in state["centers"]]
+            squares = [
+                ((points - centers[:, None]) ** 2).sum(axis=2) for centers in state["centers"]
+            ]
             distances = np.nan_to_num(squares, nan=np.inf).round(_DECIMALS)
         nearest = distances.min(axis=1)
         if seeds < self.modes:
@@ -68,7 +71,6 @@ def find_modes(patterns: DataFrame, modes: int = 4) -> DataFrame:
     distances = F.transform("centers", lambda center: squared_distance("features", center))
     measured = with_parsed(lookup(patterns, centers, ["model_id"]), distances=distances)
     nearest = F.array_min("distances")
-    mode = F.array_position(F.transform("distances", lambda d: d <= nearest + 10.0**-_DECIMALS), True)
-    return measured.select(
-        "model_id", "interval_start", (mode - 1).cast("int").alias("mode_id"), nearest.alias("distance")
-    )
+    is_nearest = F.transform("distances", lambda distance: distance <= nearest + 10.0**-_DECIMALS)
+    mode = (F.array_position(is_nearest, True) - 1).cast("int").alias("mode_id")
+    return measured.select("model_id", "interval_start", mode, nearest.alias("distance"))

@@ -128,11 +128,12 @@ def _plan_roll_up(archive: Archive, summaries: Table, hours: list[str]) -> None:
     added = hourly_summaries(rows, withdrawn.select(rows.columns))
     starts = [F.lit(str(hour_folder_start(hour))).cast("timestamp") for hour in hours]
     stored = summaries.create(SUMMARY).read(added.columns).where(F.col("hour_start").isin(starts))
-    totals = {"row_count": F.sum, "n": F.sum, "value_sum": F.sum, "value_min": F.min, "value_max": F.max}
-    merged = added.union(stored).groupBy(*_SUMMARY_KEY)
+    totals = [F.sum("row_count"), F.sum("n"), F.sum("value_sum")]
+    extremes = [F.min("value_min"), F.max("value_max")]
+    merged = added.union(stored).groupBy(*_SUMMARY_KEY).agg(*totals, *extremes)
 
     attempt = unique_name("_attempt")
-    merged.agg(*(totals[name](name).alias(name) for name in totals)).write.parquet(archive.folder / attempt)
+    merged.toDF(*added.columns).write.parquet(archive.folder / attempt)
     files = map(archive.folder.relative_to_url, rows.inputFiles())
     archive.folder.write_text(f"{attempt}/_files", "\n".join(sorted(files)))
     archive.folder.move(attempt, _ROLLING_UP)

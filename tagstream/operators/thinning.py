@@ -78,7 +78,7 @@ class _Deadband:
         None comes after the values have spread wider than any band, or after the longest pause.
         """
         lows, highs = np.minimum.accumulate(number), np.maximum.accumulate(number)
-        is_new = np.logical_or.reduce([record[1:] != record[:-1] for record in (lows, highs, second)])
+        is_new = np.any([record[1:] != record[:-1] for record in (lows, highs, second)], axis=0)
         # A band that holds the first value is at most 2 * share / (1 - share) of it wide.
         too_wide = (highs - lows) * (1 - self.share) > 2.001 * self.share * abs(number[0])
         decided = too_wide | (second - second[0] >= self.max_pause)

@@ -67,12 +67,12 @@ def _split_by_size(
     is_plain = ~F.col("source.file_name").rlike(COMPRESSED_NAME)
     at_once = wanted & is_plain & (F.col("source.file_size") <= int(limit))
     small = files.where(at_once).select(*FILE_COLUMNS, F.col("content").cast("string"))
-    others = files.where(~at_once).select(*FILE_COLUMNS, F.when(wanted, F.col("path")).alias("path"))
-    return cut_pieces(small, spread=False), others
+    path = F.when(wanted, F.col("path")).alias("path")
+    return cut_pieces(small, spread=False), files.where(~at_once).select(*FILE_COLUMNS, path)
 
 
 def _pieces_in_splits(files: DataFrame) -> DataFrame | None:
-    """The XML pieces of the files with a ``path``, read in parallel; None if there is no such file."""
+    """The XML pieces of the files with a ``path``, read in parallel; None if there is none."""
     paths = [_literal_path(file.path) for file in files.select("path").dropna().collect()]
     if not paths:
         return None
@@ -106,8 +106,9 @@ def stream_files(
 ) -> DataFrame:
     """The arriving files, oldest first and at most ``max_files`` to a batch.
 
-    Only those whose ``FILE_COLUMNS`` make them ``wanted`` are opened. Spark forgets, and then passes
-    over, files dated more than ``memory`` before the newest. Hand each batch to ``stored_elements``.
+    Only those whose ``FILE_COLUMNS`` make them ``wanted`` are opened. Spark forgets, and then
+    passes over, files dated more than ``memory`` before the newest. Hand each batch to
+    ``stored_elements``.
     """
     reader = spark.readStream.option("maxFileAge", f"{int(memory.total_seconds())}s")
     if max_files is not None:

@@ -148,7 +148,8 @@ class ModelTables:
         file_system, root = task_file_system(self._folder.uri)
 
         def list_files(model) -> Columns:
-            return {"path": [file.path for file in _data_files(file_system, f"{root}/model-{model[0]}")]}
+            paths = [file.path for file in _data_files(file_system, f"{root}/model-{model[0]}")]
+            return {"path": paths, "file": paths}
 
         def measure(file) -> Columns:
             wide = pq.ParquetFile(file[0], filesystem=file_system).read(use_threads=False)
@@ -160,12 +161,15 @@ class ModelTables:
 
         columns = self.columns()
         models = columns.select("model_id", F.col("model_id").alias("model"))
-        files = map_groups(models, ["model_id"], list_files, "path string").withColumn("file", F.col("path"))
+        files = map_groups(models, ["model_id"], list_files, "path string, file string")
         returns = "column_name string, filled long, total double"
         measured = (
             map_groups(files, ["model_id", "path"], measure, returns)
             .groupBy("model_id", "column_name")
-            .agg(F.sum("filled").alias("filled"), F.try_divide(F.sum("total"), F.sum("filled")).alias("avg"))
+            .agg(
+                F.sum("filled").alias("filled"),
+                F.try_divide(F.sum("total"), F.sum("filled")).alias("avg"),
+            )
         )
         # The time column is filled in every row.
         snapshots = F.max("filled").over(Window.partitionBy("model_id")).alias("snapshots")

@@ -144,7 +144,7 @@ class Folder:
 
 
 class HighMark:
-    """The highest of some whole numbers, kept as the name of a file so that one rename raises it."""
+    """The highest of some whole numbers, kept as a file's name so that one rename raises it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)

@@ -58,9 +58,11 @@ def cut_pieces(files: DataFrame, spread: bool = True) -> DataFrame:
 def scan_pieces(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read files of any size in parallel splits, as ``piece`` and the file's ``source`` metadata.
 
-    The text source drops the separator, and doesn't tell whether a file ended with one. That matters
-    only if no ``</tag>`` follows the file's last ``<tag``, so a first scan finds such files.
+    The text source drops the separator, and doesn't tell whether a file ended with one. That
+    matters only if no ``</tag>`` follows the file's last ``<tag``, so a first scan finds such
+    files.
     """
+    paths = [paths] if isinstance(paths, str) else paths
 
     def parts(separator: str) -> DataFrame:
         lines = spark.read.text(paths, lineSep=separator)
@@ -70,7 +72,11 @@ def scan_pieces(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     place = F.struct("source.file_block_start", F.monotonically_increasing_id().alias("row"))
     splits = (
         parts("<tag")
-        .select(file.alias("file"), place.alias("place"), F.col("value").contains(TAG_END).alias("closed"))
+        .select(
+            file.alias("file"),
+            place.alias("place"),
+            F.col("value").contains(TAG_END).alias("closed"),
+        )
         .groupBy("file", "place.file_block_start")
         .agg(F.max_by("closed", "place.row").alias("closed"))
     )
@@ -84,7 +90,7 @@ def scan_pieces(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         as_written = F.when(F.col("place") < F.col("last"), piece).otherwise(F.col("value"))
         placed = placed.join(F.broadcast(lasts), file == F.col("file"))
         pieces = pieces.union(placed.select("source", as_written))
-    if any(re.search(COMPRESSED_NAME, path) for path in ([paths] if isinstance(paths, str) else paths)):
+    if any(re.search(COMPRESSED_NAME, path) for path in paths):
         # One task must unpack such a file, but all can parse it.
         return pieces.repartition(task_count(spark))
     return pieces

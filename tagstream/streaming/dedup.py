@@ -22,8 +22,9 @@ def _sightings(rows: DataFrame, remembered: DataFrame, memory: timedelta) -> Dat
     """Per reading: when it was ``last_seen``, and the times of the batch at which it ``passes``."""
 
     def follows_a_pause(time: Column, place: Column) -> Column:
-        earlier = F.when(F.col("last_seen") <= time, F.col("last_seen"))
-        return F.coalesce(F.greatest(F.get("times", place - 1), earlier) + memory < time, F.lit(True))
+        last_seen = F.when(F.col("last_seen") <= time, F.col("last_seen"))
+        previous = F.greatest(F.get("times", place - 1), last_seen)
+        return previous.isNull() | (previous + memory < time)
 
     times = F.sort_array(F.collect_set("processed_at")).alias("times")
     return (
@@ -60,7 +61,8 @@ def start_dedup(
 
     def handle(batch: MicroBatch) -> None:
         seen = materialize(_sightings(batch.rows, state.before(batch), memory), into=spark)
-        batch.append(seen.select(*READING_KEY, F.explode("passes").alias("processed_at")), output_dir)
+        passed = seen.select(*READING_KEY, F.explode("passes").alias("processed_at"))
+        batch.append(passed, output_dir)
         now = instant(time_span(seen, F.col("last_seen"))[1])
         state.save(batch, seen.where(F.col("last_seen") >= now - memory).drop("passes"))
 
