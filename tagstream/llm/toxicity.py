@@ -35,6 +35,8 @@ _EVIDENCE_EXAMPLES = 3
 # Levels of the G statistic from which a term counts. Cross-validation chooses among them.
 _TERM_LEVELS = (48, 24, 16, 12, 8)
 _CANDIDATE_LEVEL = 4
+# A term must also be this many times as frequent in toxic examples as in clean ones.
+_MIN_RATIO = 2
 _FOLDS = 5
 _MAX_FOLD_QUERIES = 1000
 _RIDGE = 0.05
@@ -88,7 +90,7 @@ def _association(toxic: np.ndarray, clean: np.ndarray, toxics: int, cleans: int)
         return -sum(count * np.log(np.maximum(count, 1) / total) for count in counts)
 
     gain = entropy(toxics, cleans) - entropy(toxic, clean) - entropy(toxics - toxic, cleans - clean)
-    return np.where(toxic * cleans > clean * toxics, 2 * gain, 0)
+    return np.where(toxic * cleans > _MIN_RATIO * clean * toxics, 2 * gain, 0)
 
 
 def _holders(rows: SparseRows, labels: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +178,8 @@ class ToxicityModel:
         )
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that lean most to the toxic examples."""
+def _candidate_terms(examples: DataFrame, max_terms: int, max_postings: int) -> pa.Array:
+    """The terms that lean most to the toxic examples, as many as both bounds allow."""
     sizes = tuple(examples.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first())
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,11 +199,12 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") > 1)
-        .select("term", level("toxic", "clean").alias("level"))
+        .withColumn("level", level("toxic", "clean"))
     )
     best = stored(ranked).where(F.col("level") >= _CANDIDATE_LEVEL)
-    terms = best.orderBy(F.desc("level"), "term").limit(max_terms).toArrow()["term"]
-    return terms.combine_chunks().cast(pa.string())
+    terms = best.orderBy(F.desc("level"), "term").limit(max_terms).toArrow()
+    postings = np.cumsum(terms["toxic"].to_numpy() + terms["clean"].to_numpy())
+    return terms["term"].filter(postings <= max_postings).combine_chunks().cast(pa.string())
 
 
 def _inverse_frequencies(corpus: DataFrame, terms: pa.Array) -> np.ndarray:
@@ -230,13 +233,15 @@ def train_toxicity_model(
     neighbours: int = 25,
     max_examples: int = 50_000,
     max_terms: int = 10_000,
+    max_postings: int = 1_000_000,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
     The sample goes by a hash of the text, and copies of a text with one label count once. Rows
-    without text or label are passed over. Only each example's counts of at most ``max_terms`` terms
-    reach the driver. Document frequencies are those of all of ``corpus``. Without examples every
-    score is 0.5, and without telling terms it is the share of toxic examples.
+    without text or label are passed over. The model has at most ``max_terms`` terms and
+    ``max_postings`` pairs of term and example, and no text leaves the executors. Document
+    frequencies are those of all of ``corpus``. Without examples every score is 0.5, and without
+    telling terms it is the share of toxic examples.
     """
     labelled = examples.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select(
         F.col("doc_id").cast("long"),
@@ -245,7 +250,7 @@ def train_toxicity_model(
     )
     share = max_examples / max(labelled.count(), 1)
     sample = stored(sample_examples(labelled, share, F.min("doc_id").alias("doc_id")))
-    terms = _candidate_terms(sample, max_terms)
+    terms = _candidate_terms(sample, max_terms, max_postings)
     idf = _inverse_frequencies(corpus, terms)
 
     def describe(texts: pa.Array) -> pa.Array:
