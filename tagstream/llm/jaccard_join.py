@@ -162,10 +162,10 @@ def _split(members: DataFrame, rules: JoinRules, bit: int) -> DataFrame:
 
 
 def _core_links(cells: DataFrame) -> DataFrame:
-    core = cells.where("core").select("region", "node", "pivot", "copies")
-    totals = stored(core.groupBy("region").agg(F.sum("copies").alias("total")))
+    core = cells.where("core").select("region", "node", "copies")
+    sums = core.groupBy("region").agg(F.min("node").alias("first"), F.sum("copies").alias("total"))
     links = F.col("total") - F.col("copies")
-    return lookup(core, totals, ["region"]).select("node", "pivot", links)
+    return lookup(core, stored(sums), ["region"]).select("node", "first", links)
 
 
 def _tiles(members: DataFrame) -> DataFrame:

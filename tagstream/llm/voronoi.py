@@ -8,7 +8,7 @@ Every member of a region has a bit mask. Two members that share a bit are not co
 in another place, have been linked already, or can't be linked. So each link is found exactly once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -47,6 +47,14 @@ class JoinRules:
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
 
+class Pivot(NamedTuple):
+    """A point of the metric space: the set of a ``row``, or the consensus of those around it."""
+
+    row: int
+    shingles: np.ndarray
+    size: int
+
+
 class Cell(NamedTuple):
     """A pivot's own members and guests. Those in its ``core`` are linked without comparing them."""
 
@@ -77,30 +85,47 @@ class Region:
         self._shingles, self._sizes = _bit_sets(members["shingles"])
         self._earlier, self._visits = _bit_sets(members["earlier"])
 
-    def _overlaps(self, rows: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
-        common = np.bitwise_count(self._shingles[rows] & self._shingles[other])
+    def _point(self, row: int) -> Pivot:
+        return Pivot(row, self._shingles[row], self._sizes[row])
+
+    def _consensus(self, row: int, around: np.ndarray) -> Pivot:
+        """The shingles that most of some rows have: the original of which they are variants."""
+        holders = np.unpackbits(self._shingles[around].view(np.uint8), axis=1).sum(axis=0)
+        majority = holders > len(around) / 2
+        return Pivot(row, np.packbits(majority).view(np.uint64), np.count_nonzero(majority))
+
+    def _overlaps(self, rows: np.ndarray, other: Pivot) -> tuple[np.ndarray, np.ndarray]:
+        common = np.bitwise_count(self._shingles[rows] & other.shingles)
         intersections = common.sum(axis=1, dtype=np.int64)
-        return intersections, self._sizes[rows] + self._sizes[other] - intersections
+        return intersections, self._sizes[rows] + other.size - intersections
 
-    def _distances(self, rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    def _distances(self, rows: np.ndarray, pivots: Iterable[Pivot]) -> np.ndarray:
         return np.stack([1 - np.divide(*self._overlaps(rows, pivot)) for pivot in pivots], axis=1)
 
     def partners(self, rows: np.ndarray, other: int) -> np.ndarray:
         """Those of ``rows`` that link with ``other``, and haven't met it in an earlier region."""
         rows = rows[~(self._earlier[rows] & self._earlier[other]).any(axis=1)]
-        return rows[self.rules.reaches(*self._overlaps(rows, other))]
+        return rows[self.rules.reaches(*self._overlaps(rows, self._point(other)))]
+
+    def choose_pivots(self, sample: np.ndarray) -> list[Pivot]:
+        """Members of the sample, the most central first, that lie outside each other's windows.
 
-    def choose_pivots(self, sample: np.ndarray) -> np.ndarray:
-        """Members of the sample, the most central first, that lie outside each other's windows."""
-        distances = self._distances(sample, sample)
-        chosen = []
+        Where links are counted, a core needn't link with its pivot, so this can be more central
+        than any member.
+        """
+        distances = self._distances(sample, map(self._point, sample))
+        near, chosen = distances <= 2 * self.rules.radius, []
         for candidate in np.argsort(distances.sum(axis=1), kind="stable"):
-            if (distances[candidate, chosen] > 2 * self.rules.radius).all():
+            if not near[candidate, chosen].any():
                 chosen.append(candidate)
-        return sample[chosen]
+        crowded = (near.sum(axis=1) > 2) & self.rules.count_links
+        return [
+            self._consensus(row, sample[near[at]]) if crowded[at] else self._point(row)
+            for at, row in zip(chosen, sample[chosen])
+        ]
 
     def cells(
-        self, rows: np.ndarray, masks: np.ndarray, pivots: np.ndarray, bit: int
+        self, rows: np.ndarray, masks: np.ndarray, pivots: list[Pivot], bit: int
     ) -> Iterator[Cell]:
         """Split rows among pivots. Guests get ``bit`` in their mask, and the core the next one."""
         distances = self._distances(rows, pivots)
@@ -116,7 +141,7 @@ class Region:
             guests, core = window & (homes > number), central & (homes == number)
             marked = masks | (guests + 2 * core) << bit
             inside = guests | (homes == number)
-            yield Cell(pivot, rows[inside], marked[inside], core[inside])
+            yield Cell(pivot.row, rows[inside], marked[inside], core[inside])
 
 
 def join_region(members: pa.Table, rules: JoinRules) -> pa.Table:
@@ -145,7 +170,8 @@ def join_region(members: pa.Table, rules: JoinRules) -> pa.Table:
         for cell in region.cells(rows, masks, region.choose_pivots(rows[:PIVOT_SAMPLE]), bit):
             core = cell.rows[cell.core]
             links[core] += region.copies[core].sum() - region.copies[core]
-            connect(core, cell.pivot)
+            if len(core):
+                connect(core, core[0])
             if len(cell.rows) > 1 and not np.bitwise_and.reduce(cell.masks):
                 divisible = _FEW_MEMBERS < len(cell.rows) <= SHRINKS_TO * len(rows)
                 (split if divisible and bit < _LAST_BIT else compare)(cell.rows, cell.masks)
