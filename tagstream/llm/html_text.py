@@ -17,6 +17,13 @@ from tagstream.llm import html_rules as rules
 from tagstream.llm.frames import text_function
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# The factor and the bonus for an element, by whether it is named as the article and has a headline.
+_MARKS = {
+    (False, False): (1, 0),
+    (True, False): (1.5, 3),
+    (False, True): (2, 3),
+    (True, True): (2, 25),
+}
 _SENTENCE_CHARS = 25
 _ARTICLE_CHARS = 200
 _SIBLING_SHARE = 0.2
@@ -60,8 +67,8 @@ class _Element:
 
     @property
     def score(self) -> float:
-        is_marked = self.points and (self.hint > 0 or self.headed)
-        return (self.points * 2 + 3 if is_marked else self.points) * (1 - self.link_density)
+        factor, bonus = _MARKS[self.hint > 0, self.headed]
+        return (self.points * factor + bonus * (self.points > 0)) * (1 - self.link_density)
 
 
 # A stretch of text and the element it stands in. A paragraph is the stretches between two breaks.
@@ -152,7 +159,8 @@ def _award_points(paragraph: _Paragraph) -> None:
     while container.is_paragraph:
         container = container.parent.block
     container.own_points += points
-    container.headed |= block.tag == "h1" and container.chars > 2 * block.chars
+    if block.tag == "h1" and container.chars >= 2 * block.chars:
+        container.headed = container.parent is not None
     for share in _ANCESTOR_SHARES:
         container.points += points * share
         if not container.parent:
@@ -181,7 +189,7 @@ def _article(elements: list[_Element]) -> set[_Element]:
         if alike and (best.attributes or best.tag == "section"):
             return True
         if is_whole or sibling.tag in rules.TEXT_BLOCKS:
-            return not is_whole
+            return not is_whole or sibling.tag == "h1" and sibling.parent.headed
         points = sibling.points if sibling.hint > 0 else sibling.own_points * (best.hint <= 0)
         return points >= max(best.points * _SIBLING_SHARE, 10)
 

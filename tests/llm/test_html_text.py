@@ -22,6 +22,8 @@ LAYOUTS = {
     f"<ul>{LINKS}</ul></div></div><div>© Site</div>",
     "divs for paragraphs": f"<div><div>{ONE}</div><div>{TWO}</div><div>{THREE}</div></div>"
     f"<div>{NOISE}</div>",
+    "a named wrapper of two columns": f"<div id=content><div>{ARTICLE}</div>"
+    "<div><p>About this site.</div></div>",
     "a table": f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<br>{THREE}<tr><td>©</table>",
     "more comments than article": f"<div class=post>{ARTICLE}</div><section id='userComments'>"
     + f"<article><p>{NOISE}</article>" * 30,
@@ -49,6 +51,11 @@ def test_a_headline_marks_the_article_among_unnamed_blocks():
     assert main_text(page) == f"Title {ONE} {TWO} {THREE}"
 
 
+def test_a_short_marked_article_beats_longer_text_around_it():
+    page = f"<article><h1>Title</h1><p>Short text.</article><div>{f'<p>{NOISE}' * 3}</div>"
+    assert main_text(page) == "Title Short text."
+
+
 def test_text_is_decoded_and_spaced():
     page = "<article><h1>T</h1><p><b>Fish &amp;\n\t chips<br>caf&#233; &lt;b&gt;<p>un<i>usu</i>al"
     page += " 1 < 2<p>&nbsp;<p><a href=x>A link</a><pre>a\n  b</pre></article>"
