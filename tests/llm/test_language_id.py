@@ -46,9 +46,9 @@ def test_odd_rows(spark, model):
     found = records(
         identify_languages(with_clashes(frame(spark, "documents", rows), "score"), model)
     )
-    verdicts = [(row["lang_pred"], row["score"], row["rejected"]) for row in found]
-    assert verdicts[:3] == [("und", 0.0, True)] * 3
-    assert verdicts[3:] == [("south", verdicts[3][1], False)] * 3
+    answers = [(row["lang_pred"], row["score"], row["rejected"]) for row in found]
+    assert answers[:3] == [("und", 0.0, True)] * 3
+    assert answers[3:] == [("south", answers[3][1], False)] * 3
     assert kept_clashes(found)
 
 
