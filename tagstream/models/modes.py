@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagstream.functions.parsing import with_parsed
 from tagstream.functions.vectors import squared_distance
-from tagstream.models.rounds import fit_models
+from tagstream.models.passes import fit_models
 from tagstream.operators.joins import lookup
 
 RESTARTS = 6
@@ -31,7 +31,7 @@ class _KMeans:
     returns = "centers array<array<double>>"
 
     def summarise(self, state: dict, rows: dict[str, np.ndarray]) -> tuple:
-        points, seeds = rows["features"], state.get("rounds", 0)
+        points, seeds = rows["features"], state.get("passes", 0)
         distances = np.ones((RESTARTS, 1, len(points)))
         if seeds:
             squares = [
@@ -47,7 +47,7 @@ class _KMeans:
 
     def advance(self, state: dict, summaries: list[tuple]) -> dict:
         parts = [np.stack(part) for part in zip(*summaries)]
-        if state.get("rounds", 0) < self.modes:
+        if state.get("passes", 0) < self.modes:
             times, points = parts
             seeds = points[times.argmin(axis=0), np.arange(RESTARTS), None]
             seeds[np.isinf(times.min(axis=0))] = np.nan

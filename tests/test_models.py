@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tagstream.models import ridge, rounds
+from tagstream.models import passes, ridge
 from tagstream.models.registry import ModelRegistry
 from tagstream.models.similarity import similar_pairs
 from tagstream.operators.skew import GROUP_ROWS_SETTING
@@ -134,7 +134,7 @@ def test_splitting_a_model_over_tasks_changes_nothing(spark, small_plant, plan):
 
 
 def test_a_fit_that_does_not_converge_is_an_error(spark, small_plant, monkeypatch):
-    monkeypatch.setattr(rounds, "MAX_ROUNDS", 5)
+    monkeypatch.setattr(passes, "MAX_PASSES", 5)
     with pytest.raises(PythonException, match="not converged"):
         models.operating_modes(spark, small_plant)
 
