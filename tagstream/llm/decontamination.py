@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tagstream.llm.frames import attach, measured, row_key, stored
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java tests single characters in one table, which is much faster than trying range after range.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
