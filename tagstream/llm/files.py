@@ -1,7 +1,8 @@
 """Files that tasks write to shared storage, and read from it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from tagstream.sources.storage import Folder, task_file_system
 
+_OPEN_MAPS = 4096
+_FILES_IN_MEMORY = 8
+
 
 def new_folder(spark: SparkSession, path: str) -> Folder:
     """Create a folder for tasks to write to. It is an error if it holds files already."""
@@ -44,6 +48,12 @@ def is_mounted(uri: str) -> bool:
     return isinstance(task_file_system(uri)[0], LocalFileSystem)
 
 
+def array_reader(folder_uri: str) -> Callable[[str], dict[str, np.ndarray]]:
+    """``map_arrays`` by file name. Mapped files stay open, but only a few that had to be read."""
+    kept = _OPEN_MAPS if is_mounted(folder_uri) else _FILES_IN_MEMORY
+    return lru_cache(kept)(lambda name: map_arrays(f"{folder_uri}/{name}"))
+
+
 def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """The arrays of such a file: mapped into memory if its store is mounted, else read."""
     file_system, path = task_file_system(uri)

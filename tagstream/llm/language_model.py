@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagstream.llm.arrays import as_structs, equal_runs, mix, sums
-from tagstream.llm.files import is_mounted, map_arrays, new_folder, write_arrays
+from tagstream.llm.files import is_mounted, new_folder, write_arrays
 from tagstream.llm.frames import attach, stored, text_function, with_fields
 from tagstream.llm.ngram_trie import build_trie, count_paths, look_up, shared_prefixes
 from tagstream.llm.parcels import PARCEL, by_shard, first_span, make_parcels, open_parcels, spread
@@ -51,9 +51,6 @@ class NgramModel:
     def shards(self) -> int:
         return (self.vocabulary.tokens // self.shard_tokens + 1) * (self.order - 1)
 
-    def shard_uri(self, shard: int) -> str:
-        return f"{self.vocabulary.uri}/trie-{shard}"
-
     def contexts(self, tokens: Tokens) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of the words before each token, nearest first, and the shard of each context.
 
@@ -84,7 +81,7 @@ class NgramModel:
             paths = [words[order] for words in (*contexts[: depth + 1], ids)]
             for shard, part in equal_runs(shard_of[order]):
                 if shard not in empty:
-                    trie = map_arrays(self.shard_uri(shard))
+                    trie = self.vocabulary.read_file(f"trie-{shard}")
                     share, backoff = look_up(trie, [words[part] for words in paths])
                     chances[order[part]] = share + backoff * chances[order[part]]
         return {
@@ -147,7 +144,8 @@ def train_ngram_model(
         for shard, portions in open_parcels(batches):
             used = (portion[-3 - shard % (order - 1) :] for portion in portions)
             *paths, counts = _merged(used, shard_tokens * 5 // 4)
-            size = write_arrays(model.shard_uri(shard), build_trie(paths, counts, discounts))
+            trie = build_trie(paths, counts, discounts)
+            size = write_arrays(f"{model.vocabulary.uri}/trie-{shard}", trie)
             yield pa.record_batch({"shard": [shard], "size": [size]})
 
     parcels = by_shard(texts.mapInArrow(count, PARCEL), span)

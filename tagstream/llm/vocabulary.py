@@ -1,7 +1,8 @@
 """The words of a training corpus and their counts, in memory-mapped files sorted by hash."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import astuple, dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.llm.arrays import equal_runs, offsets_of
-from tagstream.llm.files import map_arrays, write_arrays
+from tagstream.llm.files import array_reader, write_arrays
 from tagstream.llm.frames import stored
 from tagstream.llm.tokens import slices, word_hashes
 
@@ -53,6 +54,14 @@ class Vocabulary:
     def tokens(self) -> int:
         return self.tokens_before[-1]
 
+    @cached_property
+    def read_file(self) -> Callable[[str], dict[str, np.ndarray]]:
+        """Opens the folder's files, for as long as a task uses this object."""
+        return array_reader(self.uri)
+
+    def __reduce__(self) -> tuple:
+        return Vocabulary, astuple(self)
+
     def tokenize(self, texts: pa.Array) -> Tokens:
         """The words of each text and its end. Unknown words get the id after the last."""
         hashes, per_text = _token_hashes(texts)
@@ -62,7 +71,7 @@ class Vocabulary:
         found[0] = self.size
         for number, part in equal_runs(distinct[order] >> np.uint64(64 - self.bits)):
             if self.words_before[number] < self.words_before[number + 1]:
-                file, wanted = map_arrays(f"{self.uri}/words-{number}"), distinct[order[part]]
+                file, wanted = self.read_file(f"words-{number}"), distinct[order[part]]
                 places = np.searchsorted(file["hashes"], wanted)
                 known = file["hashes"].take(places, mode="clip") == wanted
                 places, before = places[known], file["before"]
