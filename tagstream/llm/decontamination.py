@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.llm.frames import attach, measured, row_key, stored
+from tagstream.llm.frames import attach, measured, row_key, stored, unpacked
 
 # Java tests single characters in one table, which is much faster than trying range after range.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
@@ -45,8 +45,11 @@ def _scan(docs: DataFrame, hashes: DataFrame) -> DataFrame:
     words = docs.select(row_key(), _words("text").alias("words"))
     places = words.select("key", "words", F.posexplode_outer("words").alias("start", "word"))
     window = F.slice("words", F.col("start") + 1, F.col("length")).alias("window")
-    windows = places.join(openings, F.xxhash64("word") == F.col("opening")).select("key", "start", window)
-    return windows.join(F.broadcast(hashes.select("hash")), F.xxhash64("window") == F.col("hash"), "semi")
+    return (
+        places.join(openings, F.xxhash64("word") == F.col("opening"))
+        .select("key", "start", window)
+        .join(F.broadcast(hashes.select("hash")), F.xxhash64("window") == F.col("hash"), "semi")
+    )
 
 
 def _merged(spans: Column) -> Column:
@@ -63,7 +66,10 @@ def _spans(places: Column) -> Column:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_windows: int = 4_000_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    broadcast_windows: int = 4_000_000,
 ) -> DataFrame:
     """A stored row for each document that holds a window of a ``benchmark`` item's ``text``.
 
@@ -72,9 +78,9 @@ def find_leaks(
     these form (``start`` from 0, ``end`` excluded), and the sorted distinct ``item_ids``. Pass the
     result to the functions below.
 
-    About ``broadcast_windows`` hashes are broadcast at a time; a larger benchmark takes several scans.
-    Null and empty texts have no windows. An item without an id is found, but not listed. Repeated
-    documents and items change nothing, and an empty table on either side gives no rows.
+    About ``broadcast_windows`` hashes are broadcast at a time; a larger benchmark takes several
+    scans. Null and empty texts have no windows. An item without an id is found, but not listed.
+    Repeated documents and items change nothing, and an empty table on either side gives no rows.
     """
     windows = stored(_benchmark_windows(benchmark, window_words))
     hashes = windows.select(
@@ -130,4 +136,4 @@ def remove_leaked_spans(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         lambda start, end: F.array_join(F.slice("pieces", start + 1, end - start), ""),
     )
     cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(between, ""))
-    return rows.select(F.col("row").withField("text", F.coalesce(cut, text)).alias("row")).select("row.*")
+    return unpacked(rows, {"text": F.coalesce(cut, text)})

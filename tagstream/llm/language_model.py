@@ -33,7 +33,7 @@ _MANIFEST = "model.json"
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The files in the vocabulary's folder. Shards without any n-gram are ``empty`` and have none."""
+    """The files in the vocabulary's folder. Shards that are ``empty`` have none."""
 
     vocabulary: Vocabulary
     order: int
@@ -187,8 +187,9 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, portions in open_parcels(batches):
             for rows in portions:
-                ids, counts, high, low, last = rows[2 * depth :]
-                scores = model.token_scores(ids, counts, rows[depth : 2 * depth], rows[depth - 1 :: -1])
+                shards, contexts, rest = np.split(rows, [depth, 2 * depth])
+                ids, counts, high, low, last = rest
+                scores = model.token_scores(ids, counts, contexts, shards[::-1])
                 yield pa.record_batch({"high": high, "low": low, "copies": last} | scores)
 
     questions = docs.select(key.alias("key"), text.alias("text")).mapInArrow(ask, PARCEL)
@@ -199,7 +200,8 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
     fields = answers.schema[3:]
     means = ((F.sum(f.name) / F.sum("copies")).cast(f.dataType).alias(f.name) for f in fields)
     totals = answers.groupBy("high", "low").agg(*means)
-    return attach(docs, key, stored(totals.select(F.struct("high", "low").alias("key"), *fields.names)))
+    results = stored(totals.select(F.struct("high", "low").alias("key"), *fields.names))
+    return attach(docs, key, results)
 
 
 def score_texts(docs: DataFrame, model: NgramModel, mapped_bytes: int = 8 * 2**30) -> DataFrame:

@@ -113,7 +113,8 @@ def build_vocabulary(texts: DataFrame, uri: str) -> Vocabulary:
         return pa.table({"number": [number], "words": [len(hashes)], "tokens": before[-1:]})
 
     files = words.withColumn("number", F.shiftrightunsigned("hash", 64 - bits)).groupBy("number")
+    written = files.applyInArrow(write, "number long, words long, tokens long")
     sizes = np.zeros((2, 1 << bits), np.int64)
-    for number, *size in files.applyInArrow(write, "number long, words long, tokens long").collect():
+    for number, *size in written.collect():
         sizes[:, number] = size
     return Vocabulary(uri, bits, *(offsets_of(size).tolist() for size in sizes))
