@@ -155,7 +155,7 @@ def _award_points(paragraph: _Paragraph) -> None:
     text = "".join(text for element, text in paragraph if not element.in_link).strip()
     commas = sum(map(text.count, rules.COMMAS))
     points = min(len(text) / _SENTENCE_CHARS, 1) * (1 + commas + min(len(text) / 100, 3))
-    container = block = paragraph[0][0].block
+    container = block = max(paragraph, key=lambda run: len(run[1]))[0].block
     while container.is_paragraph:
         container = container.parent.block
     container.own_points += points
