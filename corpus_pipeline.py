@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of corpus
 tables, from which it reads its labelled examples or the benchmark. All but the last return rows of
-their input unchanged, with every column that it has. An empty input gives an empty output.
+their input unchanged, with every column that it has, whatever its name. An empty input gives an
+empty output, and a text counts whole however long it is. The filters decide by the text alone, so
+nulls in other columns change nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,27 +31,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are toxic with a probability of 0.7 or more. Null counts as empty."""
+    """Drop texts that are toxic with a probability of 0.7 or more.
+
+    Null and empty texts score like any text without a telling term. Repeated rows share their fate.
+    """
     corpus = Corpus(spark, sf_dir)
     model = train_toxicity_model(corpus.toxicity_examples, corpus.documents)
     return score_toxicity(_set_aside(docs), model).where(F.col("predicted") == 0).select("doc.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies, near copies and repeated rows, keep one with the smallest id. Blank texts stay."""
+    """Of copies, near copies and repeated rows, keep one with the smallest id.
+
+    Null ids come last, and equal ids go by a hash of the text. Null and blank texts all stay.
+    """
     configure_for_text(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that quote ten words of a benchmark item. Null and empty texts stay."""
+    """Drop texts that quote ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Repeated rows share their fate.
+    """
     return drop_leaking_documents(docs, find_leaks(docs, Corpus(spark, sf_dir).benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Order and repeat documents to the sources' weights, adding ``epoch`` and ``position``.
 
-    Texts without words are not taken, and a null source is a source of its own.
+    These replace columns of the same names. Texts without words are not taken, a null source is a
+    source of its own, repeated rows are taken together, and ties go by source, then by id.
     """
     configure_for_text(spark)
     return plan_mix(docs, rotating_weights(docs), max_epochs=3).apply(docs)
