@@ -17,8 +17,8 @@ _SELECT_IN_BYTE = np.argsort(1 - _BYTE_BITS, axis=1, kind="stable").astype(np.ui
 def _select(words: np.ndarray, before: np.ndarray, ranks: np.ndarray, zeros: bool) -> np.ndarray:
     """The places of the ones or zeros with these ranks, given their number before each word."""
     word = np.searchsorted(before, ranks.astype(before.dtype), "right") - 1
-    bits = ~words[word] if zeros else words[word]
-    rank, place = (ranks - before[word]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
+    bits = ~words.take(word) if zeros else words.take(word)
+    rank, place = (ranks - before.take(word)).astype(np.uint8), np.zeros(len(ranks), np.uint8)
     for half in (np.uint32, np.uint16, np.uint8):
         below = np.bitwise_count(bits.astype(half))
         skipped = (rank >= below) * np.uint8(np.iinfo(half).bits)
@@ -27,6 +27,19 @@ def _select(words: np.ndarray, before: np.ndarray, ranks: np.ndarray, zeros: boo
     return (word << 6) + (place + _SELECT_IN_BYTE.take(bits.astype(np.uint16) * 8 + rank))
 
 
+def _select_two(
+    words: np.ndarray, before: np.ndarray, ranks: np.ndarray, zeros: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_select`` for these ranks and the next ones, which mostly lie in the same words."""
+    places = _select(words, before, ranks, zeros)
+    bits = ~words.take(places >> 6) if zeros else words.take(places >> 6)
+    rest = bits >> (places & 63).view(np.uint64) >> 1
+    following = places + np.bitwise_count(rest ^ (rest - 1))
+    elsewhere = np.flatnonzero(rest == 0)
+    following[elsewhere] = _select(words, before, ranks[elsewhere] + 1, zeros)
+    return places, following
+
+
 class EliasFano(NamedTuple):
     """``header`` holds the number of values, the width of their low part and the highest part."""
 
@@ -49,38 +62,48 @@ class EliasFano(NamedTuple):
 
         as_bytes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(count, 8)
         low_bits = np.unpackbits(as_bytes, axis=1, count=width, bitorder="little")
-        lower = np.append(np.packbits(low_bits, bitorder="little"), np.zeros(16, np.uint8))
+        packed = np.packbits(low_bits, bitorder="little")
+        lower = np.pad(packed, (0, 16 + -len(packed) % 8)).view("<u8")
         header = np.array([count, width, largest >> width])
         return cls(header, lower, upper, ones.astype(np.uint32), zeros.astype(np.uint32))
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
         width = int(self.header[1])
-        eights = np.ndarray(len(self.lower) - 7, "<i8", self.lower, strides=1)
         bit = indexes * width
-        return (eights[bit >> 3] >> (bit & 7)) & ((1 << width) - 1)
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        # NumPy gives 0 for a shift by 64, so the second word counts only where it is needed.
+        joined = self.lower.take(word) >> shift | self.lower[1:].take(word) << (64 - shift)
+        return joined.view(np.int64) & ((1 << width) - 1)
+
+    def _value(self, indexes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return (places - indexes - 1) << int(self.header[1]) | self._low(indexes)
 
     def at(self, indexes: np.ndarray) -> np.ndarray:
         """The values with these indexes."""
-        high = _select(self.upper, self.ones_before, indexes, False) - indexes - 1
-        return (high << int(self.header[1])) | self._low(indexes)
+        return self._value(indexes, _select(self.upper, self.ones_before, indexes, False))
+
+    def pairs_at(self, indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values with these indexes, and those that follow them."""
+        places, following = _select_two(self.upper, self.ones_before, indexes, False)
+        return self._value(indexes, places), self._value(indexes + 1, following)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is at least each target, and whether it is equal."""
         _, width, highest = self.header.tolist()
         high, low = np.minimum(targets >> width, highest + 1), targets & ((1 << width) - 1)
-        first = _select(self.upper, self.zeros_before, high, True) - high
-        end = _select(self.upper, self.zeros_before, high + 1, True) - high - 1
+        opening, closing = _select_two(self.upper, self.zeros_before, high, True)
+        first, end = opening - high, closing - high - 1
 
         # The values with a target's high part are few, or else are bisected by their low parts.
-        open_ = np.flatnonzero(end - first > 1)
-        start, size, wanted = first[open_], (end - first)[open_], low[open_]
-        while len(open_):
+        unsure = np.flatnonzero(end - first > 1)
+        start, size, wanted = first[unsure], (end - first)[unsure], low[unsure]
+        while len(unsure):
             for _ in range(2):
                 half = size >> 1
                 start += half * (self._low(start + half - (half > 0)) < wanted)
                 size -= half
-            first[open_] = start
+            first[unsure] = start
             left = np.flatnonzero(size > 1)
-            open_, start, size, wanted = open_[left], start[left], size[left], wanted[left]
+            unsure, start, size, wanted = unsure[left], start[left], size[left], wanted[left]
         found, inside = self._low(first), first < end
         return first + (inside & (found < low)), inside & (found == low)

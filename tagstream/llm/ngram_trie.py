@@ -87,17 +87,14 @@ def look_up(
     nodes = np.zeros(1, np.int64)
     for depth, (parents, words) in enumerate(levels):
         pointers, values = sequence(f"pointers{depth}"), sequence(f"words{depth}")
-        contexts, known = nodes, nodes[nodes >= 0]
-        base, end = values.at(pointers.at(known)), pointers.at(known + 1)
+        contexts, (start, end) = nodes, pointers.pairs_at(nodes[nodes >= 0])
         wanted = np.flatnonzero(contexts[parents] >= 0)
         context = (np.cumsum(contexts >= 0) - 1)[parents[wanted]]
-        index, equal = values.successor(base[context] + words[wanted] + 1)
+        index, equal = values.successor(values.at(start)[context] + words[wanted] + 1)
         nodes = np.full(len(words), -1)
         nodes[wanted] = np.where(equal & (index <= end[context]), index - 1, -1)
 
     def decoded(name: str, found: np.ndarray, otherwise: float) -> np.ndarray:
-        result = np.full(len(found), otherwise)
-        result[found >= 0] = _PROBABILITIES[arrays[name][found[found >= 0]]]
-        return result
+        return np.where(found >= 0, _PROBABILITIES.take(arrays[name].take(found)), otherwise)
 
     return decoded("shares", nodes, 0.0)[asked], decoded("backoffs", contexts, 1.0)[parents[asked]]
