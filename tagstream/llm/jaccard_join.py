@@ -26,8 +26,8 @@ from tagstream.llm.arrays import as_lists, as_structs, mix, offsets_of, ranges,
 from tagstream.llm.frames import attach, measured, row_key, stored, text_function
 from tagstream.llm.tokens import word_hashes
 from tagstream.llm.voronoi import PIVOT_SAMPLE, SHRINKS_TO, JoinRules, join_region, split_share
-from tagstream.operators.components import connected_components, relabel
-from tagstream.operators.joins import lookup
+from tagstream.operators.components import connected_components
+from tagstream.operators.joins import lookup, salted_join
 
 _SLICE_BYTES = 512 * 1024
 # A task's load is counted in sets of up to this many shingles. It takes at least a few of any size.
@@ -97,7 +97,7 @@ def _linkable(nodes: DataFrame, sketches: DataFrame, rules: JoinRules) -> DataFr
     Most of a corpus goes here. The count among a node's sampled shingles is a lower bound, so
     sampling can only let a node stay.
     """
-    samples = sketches.join(measured(nodes.select("key", "node")), "key")
+    samples = sketches.join(nodes.select("key", "node"), "key")
     held = samples.select("node", F.explode("sample").alias("shingle"))
     alone = _holders(held).where(F.col("holders") == 1).groupBy(F.col("hub").alias("node")).count()
     rest = F.col("size") - F.coalesce("count", F.lit(0))
@@ -219,7 +219,7 @@ def _join_regions(members: DataFrame, rules: JoinRules) -> DataFrame:
 def _join(
     docs: DataFrame, width: int, threshold: float, count_links: bool, sets_per_task: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key``, ``size`` and ``digest``, and per digest its group's ``first`` key."""
+    """Each row's ``key``, ``size`` and ``digest``, and the ``first`` key of linked digests."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     rules = JoinRules(Fraction(threshold).limit_denominator(10**6), count_links)
@@ -251,11 +251,14 @@ def _join(
 
     components = connected_components(found.select("node", "other"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = nodes.join(links, "node", "left").withColumn("component", F.col("node"))
-    nodes = stored(relabel(nodes, components, "component"))
-    firsts = stored(nodes.groupBy("component").agg(F.min("key").alias("first")))
+    grouped = stored(
+        nodes.join(links.join(components, "node"), "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    firsts = grouped.groupBy("component").agg(F.min("key").alias("first"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    groups = lookup(nodes, firsts, ["component"]).select("digest", "first", n_links)
+    groups = salted_join(grouped, firsts, ["component"]).select("digest", "first", n_links)
     return sketches.drop("sample"), stored(groups)
 
 
@@ -275,7 +278,7 @@ def similar_documents(
     memory and doesn't change the result.
     """
     rows, groups = _join(docs, shingle_words, threshold, True, sets_per_task)
-    return lookup(rows, groups, ["digest"], "left").select(
+    return salted_join(rows, groups, ["digest"], "left").select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first", "key")["doc_id"].alias("component_id"),
@@ -293,7 +296,7 @@ def drop_near_duplicates(
     Null and blank texts all stay. All columns pass through.
     """
     rows, groups = _join(docs, shingle_words, threshold, False, sets_per_task)
-    keys = lookup(rows, groups, ["digest"]).groupBy("key", "first").count()
+    keys = salted_join(rows, groups, ["digest"]).groupBy("key", "first").count()
     surplus = stored(keys.where((F.col("key") != F.col("first")) | (F.col("count") > 1)))
     repeated = surplus.where(F.col("key") == F.col("first")).select("key")
     once = docs.select(row_key(), F.struct("*").alias("row")).join(measured(repeated), "key")
