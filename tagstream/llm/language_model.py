@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 
 from tagstream.llm.arrays import as_structs, equal_runs, mix, sums
 from tagstream.llm.files import is_mounted, new_folder, write_arrays
-from tagstream.llm.frames import attach, stored, text_function, with_fields
+from tagstream.llm.frames import attach, stored, with_fields
 from tagstream.llm.ngram_trie import build_trie, count_paths, look_up, shared_prefixes
 from tagstream.llm.parcels import PARCEL, by_shard, first_span, make_parcels, open_parcels, spread
-from tagstream.llm.tokens import slices
+from tagstream.llm.tokens import regrouped, slices
 from tagstream.llm.vocabulary import END, Tokens, Vocabulary, build_vocabulary
 from tagstream.session import task_count
 from tagstream.sources.storage import Folder
 
 SCORE = "n_tokens long, n_known long, base_score double, score double"
 _MANIFEST = "model.json"
+# This much text is scored at a time, so that each visit to a shard answers many tokens.
+_SCORED_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -164,7 +166,11 @@ def _score_in_place(docs: DataFrame, model: NgramModel) -> DataFrame:
         scores = model.token_scores(tokens.ids, tokens.counts, *model.contexts(tokens))
         return as_structs(**{name: sums(scores[name], tokens.per_text) for name in scores})
 
-    return with_fields(docs, text_function(score, SCORE)("text"))
+    @F.arrow_udf(SCORE)
+    def score_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(score, regrouped(batches, _SCORED_BYTES))
+
+    return with_fields(docs, score_all(F.make_valid_utf8("text")))
 
 
 def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cut a batch of texts into words or characters inside a task. A null text counts as empty."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,17 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (part for _, part in equal_runs(offsets_of(sizes)[:-1] // max_bytes))
 
 
+def regrouped(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Array]:
+    """The same texts in ``slices`` that run across the ends of batches."""
+    rest = []
+    for batch in batches:
+        texts = pa.concat_arrays([*rest, batch])
+        parts = [texts[part] for part in slices(texts, max_bytes)]
+        yield from parts[:-1]
+        rest = parts[-1:]
+    yield from rest
+
+
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts in UTF-8 with eight blanks after each, and where each starts."""
     padded = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" " * 8)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagstream.llm.tokens import code_points, letter_words, slices, word_hashes
+from tagstream.llm.tokens import code_points, letter_words, regrouped, word_hashes
 from tests.llm.corpus import plain_words
 
 TEXTS = st.lists(st.none() | st.text("aAzZ \t\n\x0b\x1c\0éÉ́ж—7.\xa0😀", max_size=40), min_size=1)
@@ -39,6 +39,6 @@ def test_letter_words_are_runs_of_letters_and_marks(texts):
 @quickly
 @given(TEXTS)
 def test_slices_cover_all_characters_once(texts):
-    array = pa.array(texts, pa.string())
-    found = [point for part in slices(array, 30) for point in code_points(array[part])[0]]
+    batches = [pa.array(part, pa.string()) for part in (texts[:3], texts[3:])]
+    found = [point for part in regrouped(batches, 30) for point in code_points(part)[0]]
     assert found == [ord(char) for text in texts for char in text or ""]
