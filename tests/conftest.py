@@ -18,6 +18,11 @@ def session(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
+            # Nobody reads the history of these jobs, and keeping it slows each of them.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.ui.retainedJobs": "20",
+            "spark.ui.retainedStages": "20",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -168,10 +168,11 @@ def test_an_export_reads_the_same_wherever_it_is_split(spark, tmp_path, split_by
     text = Path(tmp_path, "all.xml").read_bytes().decode()
     assert ElementTree.fromstring(text).tag == "tags"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        read_back = sound_elements(scan_pieces(spark, path))
-        assert read_back.select(F.spark_partition_id()).distinct().count() > 1
-        readings = [(tagno, *reading) for tagno, data in parse_by_hand(content) for reading in data]
-        assert_same_rows(flatten(read_back).drop("source"), readings * 2)
+        read_back = flatten(sound_elements(scan_pieces(spark, path))).drop("source")
+        found = rows_of(read_back.withColumn("task", F.spark_partition_id()))
+    assert len({task for *_, task in found}) > 1
+    readings = [(tagno, *reading) for tagno, data in parse_by_hand(content) for reading in data]
+    assert_same_rows([row[:-1] for row in found], readings * 2)
 
 
 def test_parts_are_joined_on_stores_without_random_writes(spark, tmp_path):
