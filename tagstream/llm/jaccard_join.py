@@ -256,7 +256,7 @@ def _join(
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .withColumn("component", F.coalesce("component", "node"))
     )
-    firsts = grouped.groupBy("component").agg(F.min("key").alias("first"))
+    firsts = stored(grouped.groupBy("component").agg(F.min("key").alias("first")))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     groups = salted_join(grouped, firsts, ["component"]).select("digest", "first", n_links)
     return sketches.drop("sample"), stored(groups)
