@@ -6,7 +6,7 @@ A side is broadcast only after it has been measured. Otherwise the rows of hot k
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -51,16 +51,24 @@ def _variable_bytes(field: StructField) -> Column:
     return 2 * F.octet_length(F.to_json(field.name))
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def broadcast_rows(spark: SparkSession, fields: int) -> int:
+    """How many rows of so many numbers may be broadcast."""
+    return _broadcast_bytes(spark) // (_ROW_BYTES + _FIELD_BYTES * fields)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame against ``spark.tagstream.broadcastBytes``.
 
     File sizes won't do for this: a table of repeated rows compresses to almost nothing.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     fixed = F.count("*") * (_ROW_BYTES + _FIELD_BYTES * len(frame.schema))
     variable = [field for field in frame.schema if not _has_fixed_width(field.dataType)]
     sizes = frame.agg(fixed, *(F.sum(_variable_bytes(field)) for field in variable)).first()
-    return sum(size or 0 for size in sizes) <= limit
+    return sum(size or 0 for size in sizes) <= _broadcast_bytes(frame.sparkSession)
 
 
 def _repeatable_hash(frame: DataFrame) -> Column:

@@ -30,8 +30,8 @@ def hot_keys(
     limit = group_rows(frame.sparkSession)
     shares = F.greatest(F.ceil(F.count("*") * weight / limit), F.lit(min_shares))
     hot = frame.groupBy(*keys).agg(shares.alias("shares")).where(F.col("shares") > 1)
-    found = hot.orderBy(F.desc("shares")).limit(MAX_HOT_KEYS).toArrow()
-    return frame.sparkSession.createDataFrame(found) if found.num_rows else None
+    found = materialize(hot.orderBy(F.desc("shares")).limit(MAX_HOT_KEYS))
+    return None if found.isEmpty() else found
 
 
 def split_hot(rows: DataFrame, hot: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
