@@ -14,7 +14,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagstream.llm.frames import attach, measured, row_key, stored, unpacked
+from tagstream.llm.frames import attach, join_results, row_key, stored, unpacked
+from tagstream.operators.joins import lookup
 
 # Java tests single characters in one table, which is much faster than trying range after range.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
@@ -94,7 +95,7 @@ def find_leaks(
 
     span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
     leaks = (
-        hits.join(measured(windows), "window")
+        lookup(hits, windows, ["window"])
         .groupBy("key")
         .agg(
             _merged(F.collect_set(span)).alias("places"),
@@ -126,7 +127,7 @@ def remove_leaked_spans(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     Every row stays, and the rest of its text and its other columns are left as they were.
     """
     rows = docs.select(row_key(), F.struct("*").alias("row"))
-    rows = rows.join(measured(leaks.select("key", "spans")), "key", "left")
+    rows = join_results(rows, leaks.select("key", "spans"), "key", "left")
     text, spans = F.col("row.text"), F.col("spans")
     pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     rows = rows.withColumn("pieces", F.when(spans.isNotNull(), pieces))

@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagstream.llm.tokens import SLICE_BYTES, slices
-from tagstream.operators.joins import fits_broadcast
+from tagstream.operators.joins import broadcast_rows, fits_broadcast, salted_join
 from tagstream.session import settings
 from tagstream.sources.workspace import materialize
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A key sets two of the 64 bits of one word of a Bloom filter. With this many keys to a word, the
+# filter still stops six in ten of all other keys.
+_KEYS_PER_WORD = 32
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write a frame to shared storage, and free the shuffle files that led to it."""
@@ -25,6 +29,39 @@ def measured(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
 
 
+def _sift(
+    rows: DataFrame, results: DataFrame, on: str, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a result and those that can't, by a Bloom filter of ``words`` rows."""
+    hashed = F.xxhash64(on)
+    word = F.pmod(hashed, F.lit(words))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).cast("int"))
+        for by in (52, 58)
+    )
+    bits = first.bitwiseOR(second)
+    bloom = results.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    bloom = F.broadcast(stored(bloom))
+    passes = (word == bloom["bloom_word"]) & (bits.bitwiseAND(bloom["bloom_bits"]) == bits)
+    return rows.join(bloom, passes, "semi"), rows.join(bloom, passes, "anti")
+
+
+def join_results(rows: DataFrame, results: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An inner, left or anti join of rows that hold whole texts with stored ``results``.
+
+    The results are broadcast if they fit. Otherwise the rows are shuffled, with hot keys salted.
+    While a Bloom filter of the keys fits, the rows that it rules out stay where they are.
+    """
+    if fits_broadcast(results):
+        return rows.join(F.broadcast(results), on, how)
+    words = broadcast_rows(rows.sparkSession, fields=2)
+    if results.count() > words * _KEYS_PER_WORD:
+        return salted_join(rows, results, [on], how)
+    likely, unmatched = _sift(rows, results, on, words)
+    joined = salted_join(likely, results, [on], how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def row_key(*more: str) -> Column:
     """Tells documents apart even if their ids are null or repeated. Sorts by id, null last."""
     unnamed = F.col("doc_id").isNull().alias("unnamed")
@@ -52,7 +89,7 @@ def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "left")
     The results' columns replace those of the same names.
     """
     packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    joined = packed.join(measured(results), "key", how)
+    joined = join_results(packed, results, "key", how)
     return unpacked(joined, {name: F.col(name) for name in joined.columns[2:]})
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.arrays import as_lists, as_structs, mix, offsets_of, ranges, sums
-from tagstream.llm.frames import attach, measured, row_key, stored, text_function
+from tagstream.llm.frames import attach, join_results, measured, row_key, stored, text_function
 from tagstream.llm.tokens import word_hashes
 from tagstream.llm.voronoi import PIVOT_SAMPLE, SHRINKS_TO, JoinRules, join_region, split_share
 from tagstream.operators.components import connected_components
@@ -234,7 +234,7 @@ def _join(
     )
 
     linkable = stored(_linkable(nodes, sketches, rules).select("key", "node", "size", "copies"))
-    chosen = texts.join(measured(linkable), "key").dropDuplicates(["node"])
+    chosen = join_results(texts, linkable, "key").dropDuplicates(["node"])
     load = F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1)) / sets_per_task
     # A text with many copies is likely to be the original of its variants, and a good pivot.
     draw = F.abs(F.col("key.text_hash").cast("double")) / F.col("copies")
@@ -299,6 +299,6 @@ def drop_near_duplicates(
     keys = salted_join(rows, groups, ["digest"]).groupBy("key", "first").count()
     surplus = stored(keys.where((F.col("key") != F.col("first")) | (F.col("count") > 1)))
     repeated = surplus.where(F.col("key") == F.col("first")).select("key")
-    once = docs.select(row_key(), F.struct("*").alias("row")).join(measured(repeated), "key")
+    once = join_results(docs.select(row_key(), F.struct("*").alias("row")), repeated, "key")
     single = attach(docs, row_key(), surplus.select("key"), "anti")
     return single.union(once.dropDuplicates(["key"]).select("row.*"))

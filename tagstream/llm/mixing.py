@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagstream.llm.frames import attach, measured, row_key, stored
+from tagstream.operators.joins import lookup
 from tagstream.session import task_count
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -67,7 +68,7 @@ class Mix:
     def report(self) -> DataFrame:
         """Per row of the corpus: its words, its source's words and target, and the words taken."""
         uses = self.schedule.groupBy("key").agg(F.count("*").alias("uses"))
-        rows = self.documents.join(uses, "key", "left").join(measured(self.sources), "queue")
+        rows = lookup(self.documents, self.sources, ["queue"]).join(uses, "key", "left")
         rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         taken = (F.coalesce("uses", F.lit(0)) * F.col("size")).alias("taken")
         return rows.select("key.doc_id", "size", "source_size", "target", taken, "key.source")
@@ -113,7 +114,7 @@ def plan_mix(
     sources = _with_targets(sources, budget, max_epochs)
 
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
-    turns = documents.where(F.col("size") > 0).join(measured(sources.where("target > 0")), "queue")
+    turns = lookup(documents.where("size > 0"), sources.where("target > 0"), ["queue"])
     turns = turns.select("key", "queue", "target", words, F.explode(epochs).alias("epoch"))
     turns = turns.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key"))
     queues = running_sum(turns, "words", ["epoch", "draw", "key"], per=["queue"])

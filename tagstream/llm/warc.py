@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagstream.llm.files import new_folder, task_output
-from tagstream.llm.frames import stored, unpacked
+from tagstream.llm.frames import join_results, stored, unpacked
 from tagstream.operators.joins import lookup
 from tagstream.sources.storage import task_file_system
 
@@ -108,7 +108,7 @@ def deduplicate(records: DataFrame, min_bytes: int = 1000) -> DataFrame:
     originals = originals.where((F.col("records") > 1) & F.col("original").isNotNull())
     originals = stored(originals.drop("records"))
 
-    joined = lookup(records.select(RECORD.names), originals, ["payload_digest"], "left")
+    joined = join_results(records.select(RECORD.names), originals, "payload_digest", "left")
     original = F.col("original")
     fresh_id = F.when(is_response, _record_id("record_id")).otherwise(F.col("record_id"))
     revisit = {
