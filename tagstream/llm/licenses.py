@@ -2,12 +2,13 @@
 
 A logistic regression on the words and word pairs of each paragraph tells the families apart from
 each other and from ordinary text, the unknown class. A prediction stands only if the paragraph also
-holds most of a known wording of that family. The model is a small table of weights, so scanning is
-a broadcast join and a sum. All of it is built-in Spark functions and Spark ML.
+holds most of a known wording of that family. The model is a small table of weights, by which
+ordinary paragraphs are ruled out as they are read; only possible notices are shuffled. All of it
+is built-in Spark functions and Spark ML.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tagstream.llm.frames import attach, fraction, measured, row_key, stored
+from tagstream.llm.frames import attach, fraction, row_key, stored
 from tagstream.llm.license_texts import LOOKALIKES, templates
 
 UNKNOWN = "unknown"
@@ -75,6 +76,26 @@ def _constant_table(spark: SparkSession, rows: Iterable[tuple], schema: str) ->
     return stored(spark.range(1, numPartitions=1).select(parsed))
 
 
+def _constant_lookup(values: Mapping[int, float]) -> Callable[[Column], Column]:
+    """Look up hashes inside an expression; absent ones give 0.
+
+    Spark would search a map from end to end, so the entries are dealt out to buckets.
+    """
+    buckets = [[] for _ in range(len(values) + 1)]
+    for key in values:
+        buckets[key % len(buckets)].append(key)
+    # Positions count from 1, and 0 means absent.
+    answers = [[0.0, *map(values.get, bucket)] for bucket in buckets]
+    all_keys = F.from_json(F.lit(json.dumps(buckets)), "array<array<long>>")
+    all_answers = F.from_json(F.lit(json.dumps(answers)), "array<array<double>>")
+
+    def look_up(key: Column) -> Column:
+        bucket = F.pmod(key, F.lit(len(buckets)))
+        return all_answers[bucket][F.array_position(all_keys[bucket], key)]
+
+    return look_up
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0).alias("words")
 
@@ -173,18 +194,18 @@ def train_license_model(docs: DataFrame, max_background: int = 2000) -> LicenseM
 
 
 def _contenders(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The paragraphs in which some family can be as likely as the unknown class.
+    """The ``words`` of the paragraphs in which some family can be as likely as the unknown class.
 
     Each n-gram counts with its greatest lead of any family over that class. The sum bounds every
-    family's lead, so it loses no notice, and takes just one number per paragraph.
+    family's lead, so it loses no notice, and it is taken within the row.
     """
     lead = F.array_max(F.slice("weights", 2, len(model.classes))) - F.col("weights")[0]
-    leads = F.broadcast(model.weights.select("gram", lead.alias("lead")))
+    lead_of = _constant_lookup(dict(model.weights.select("gram", lead).collect()))
+    total = F.aggregate(_grams("words"), F.lit(0.0), lambda so_far, gram: so_far + lead_of(gram))
     needed = model.biases[0] + model.unknown_offset / model.sharpness - max(model.biases[1:])
-    words = paragraphs.select("key", "paragraph", _words("text"))
-    grams = words.select("key", "paragraph", F.explode_outer(_grams("words")).alias("gram"))
-    totals = grams.join(leads, "gram").groupBy("key", "paragraph").agg(F.sum("lead").alias("lead"))
-    return totals.where(F.col("lead") >= needed).drop("lead")
+    # A filter can't be pushed below a generator, where it would split the text anew for each use.
+    words = F.explode(F.array(_words("text"))).alias("words")
+    return paragraphs.select("key", "paragraph", words).where(total >= needed)
 
 
 def scan_licenses(
@@ -201,9 +222,7 @@ def scan_licenses(
     Repeated rows all stay, with equal results, and an empty table stays empty.
     """
     place = ["key", "paragraph"]
-    paragraphs = _paragraphs(docs)
-    contenders = paragraphs.join(measured(stored(_contenders(paragraphs, model))), place)
-    contenders = stored(contenders.dropDuplicates(place).select(*place, _words("text")))
+    contenders = stored(_contenders(_paragraphs(docs), model).dropDuplicates(place))
 
     best = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")
     predictions = model.logits(contenders, *place).withColumn("best", best).select(

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tagstream.llm import licenses
 from tagstream.llm.license_texts import templates
 from tagstream.llm.licenses import scan_licenses, train_license_model
 from tests.llm.corpus import documents, frame, kept_clashes, prose, records, with_clashes
@@ -63,6 +64,25 @@ def test_a_prediction_without_its_wording_is_not_confirmed(spark, model):
     assert found["license"] == "unknown"
 
 
+def test_ruling_out_paragraphs_early_loses_no_finding(spark, model, monkeypatch):
+    chance = random.Random(3)
+    wordings = [text.split() for text in (*NOTICES, *(text for _, text in templates()))]
+    scraps = [
+        " ".join(word for word in words if chance.random() < share)
+        for words in wordings
+        for share in (0.2, 0.4, 0.6, 0.8)
+    ]
+    docs = documents(spark, scraps)
+    found = records(scan_licenses(docs, model, min_probability=0))
+    assert 0 < sum(bool(row["findings"]) for row in found) < len(scraps)
+
+    def every_paragraph(paragraphs, _):
+        return paragraphs.select("key", "paragraph", licenses._words("text"))
+
+    monkeypatch.setattr(licenses, "_contenders", every_paragraph)
+    assert found == records(scan_licenses(docs, model, min_probability=0))
+
+
 def test_odd_rows(spark, model):
     mit, reserved = "Released under the MIT License.", "All rights reserved."
     lines = [f"{prose(random.Random(2), 200_000)}.", *["Filler."] * 5000, reserved, mit, mit]
