@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagstream.llm.frames import measured, stored
+from tagstream.llm.frames import stored
 from tagstream.llm.mixing import running_sum
 from tagstream.session import configure
 
@@ -50,10 +50,9 @@ class Corpus:
         return self._read("benchmark")
 
     @cached_property
-    def toxicity_examples(self) -> DataFrame:
-        """The documents that the table ``labels`` marks: doc_id, text, toxic (0 or 1)."""
-        labels = self._read("labels").select("doc_id", "toxic")
-        return self.documents.select("doc_id", "text").join(measured(labels), "doc_id")
+    def labels(self) -> DataFrame:
+        """Verdicts on some of the documents: doc_id, toxic (0 or 1)."""
+        return self._read("labels")
 
 
 def rotating_weights(docs: DataFrame, levels: int = 3) -> DataFrame:

@@ -19,7 +19,7 @@ from tagstream.llm.language_id import identify_languages, train_language_classif
 from tagstream.llm.language_model import score_texts, train_ngram_model
 from tagstream.llm.licenses import scan_licenses, train_license_model
 from tagstream.llm.mixing import plan_mix
-from tagstream.llm.toxicity import score_toxicity, train_toxicity_model
+from tagstream.llm.toxicity import labelled_examples, score_toxicity, train_toxicity_model
 from tagstream.sources.workspace import scratch
 
 
@@ -118,7 +118,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, its telling terms and its nearest example."""
     corpus, held_out = Corpus(spark, data_dir), _held_out(3, 1)
-    model = train_toxicity_model(corpus.toxicity_examples.where(~held_out), corpus.documents)
+    examples = labelled_examples(corpus.documents, corpus.labels.where(~held_out))
+    model = train_toxicity_model(examples, corpus.documents)
     nearest = F.get("evidence", 0)
     return score_toxicity(corpus.documents.select("doc_id", "text"), model, threshold=0.7).select(
         "doc_id",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tagstream.llm.arrays import as_lists, as_structs, from_lists, owners_of, ranges, sums
 from tagstream.llm.block_max import BlockMaxIndex, SparseRows
-from tagstream.llm.frames import sample_examples, stored, text_function, with_fields
+from tagstream.llm.frames import fraction, sample_examples, stored, text_function, with_fields
 from tagstream.llm.tokens import letter_words, slices
 
 SCORE = (
@@ -28,6 +28,8 @@ SCORE = (
     " evidence array<struct<example_id: long, toxic: int, similarity: double>>"
 )
 
+MAX_EXAMPLES = 50_000
+
 _STEM_LETTERS = 5
 # What each word of a text adds to the squared length of its vector.
 _REST_PER_WORD = 0.5
@@ -227,11 +229,29 @@ def _inverse_frequencies(corpus: DataFrame, terms: pa.Array) -> np.ndarray:
     return np.log((holders[-1] + 1) / (holders[:-1] + 0.5))
 
 
+def labelled_examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` for at most ``max_examples`` of the documents' labels.
+
+    The labels are drawn by a hash of their id before the texts are fetched, so no text is shuffled
+    however many there are. Repeated labels count once, and conflicting ones each count. Those with
+    a null or without a document are passed over. All documents of a repeated id get its labels.
+    """
+    ids = docs.select("doc_id").distinct().hint("merge")
+    given = labels.select("doc_id", "toxic").dropna().distinct()
+    usable = stored(given.join(ids, "doc_id", "semi"))
+    draw = fraction("doc_id")
+    drawn = usable.where(draw * usable.count() < max_examples)
+    drawn = stored(drawn.orderBy(draw, "doc_id", "toxic").limit(max_examples))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
 def train_toxicity_model(
     examples: DataFrame,
     corpus: DataFrame,
     neighbours: int = 25,
-    max_examples: int = 50_000,
+    max_examples: int = MAX_EXAMPLES,
     max_terms: int = 10_000,
     max_postings: int = 1_000_000,
 ) -> ToxicityModel:

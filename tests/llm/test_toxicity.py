@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagstream.llm.block_max import BlockMaxIndex, SparseRows
-from tagstream.llm.toxicity import score_toxicity, train_toxicity_model
+from tagstream.llm.toxicity import labelled_examples, score_toxicity, train_toxicity_model
+from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     INSULTS,
     documents,
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     records,
     with_clashes,
 )
+from tests.plans import physical_plan
 
 
 def sparse(matrix: np.ndarray) -> SparseRows:
@@ -73,6 +75,25 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert abusive["score"] > clean["score"]
 
 
+def test_labels_are_drawn_before_their_texts_are_fetched(spark, tight_limits):
+    docs = documents(spark, map(str, range(1000)))
+    labels = frame(spark, "labels", [(number, number % 2) for number in range(20_000)])
+    examples = labelled_examples(docs, labels, max_examples=200)
+    found = records(examples)
+    assert 160 < len(found) <= 200
+    assert all(row["toxic"] == int(row["text"]) % 2 for row in found)
+    assert "BroadcastHashJoin" in physical_plan(examples)
+    assert_same_rows(labelled_examples(docs, labels.repartition(7), max_examples=200), examples)
+
+
+def test_odd_labels(spark):
+    docs = frame(spark, "documents", [(1, "a"), (2, "b"), (2, "c"), (3, "d"), (None, "e")])
+    labels = frame(spark, "labels", [(1, 0), (1, 0), (1, 1), (2, 1), (3, None), (None, 1), (9, 1)])
+    examples = labelled_examples(with_clashes(docs, "toxic"), with_clashes(labels, "text"))
+    assert_same_rows(examples, [(1, "a", 0), (1, "a", 1), (2, "b", 1), (2, "c", 1)])
+    assert labelled_examples(docs, frame(spark, "labels", [])).count() == 0
+
+
 def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "you oaf"), (3, "you oaf"), (None, "you oaf")]
     found = records(score_toxicity(with_clashes(frame(spark, "documents", rows), "terms"), model))
