@@ -16,7 +16,7 @@ from tagstream.llm.frames import stored
 from tagstream.llm.jaccard_join import drop_near_duplicates
 from tagstream.llm.language_id import identify_languages, train_language_classifier
 from tagstream.llm.mixing import plan_mix
-from tagstream.llm.toxicity import score_toxicity, train_toxicity_model
+from tagstream.llm.toxicity import labelled_examples, score_toxicity, train_toxicity_model
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts score like any text without a telling term. Repeated rows share their fate.
     """
     corpus = Corpus(spark, sf_dir)
-    model = train_toxicity_model(corpus.toxicity_examples, corpus.documents)
+    examples = labelled_examples(corpus.documents, corpus.labels)
+    model = train_toxicity_model(examples, corpus.documents)
     return score_toxicity(_set_aside(docs), model).where(F.col("predicted") == 0).select("doc.*")
 
 
