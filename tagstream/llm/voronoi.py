@@ -111,9 +111,11 @@ class Region:
         """Members of the sample, the most central first, that lie outside each other's windows.
 
         Where links are counted, a core needn't link with its pivot, so this can be more central
-        than any member.
+        than any member. The choice depends on the sample alone, whatever else the region holds.
         """
         distances = self._distances(sample, map(self._point, sample))
+        # Shingles that one row holds alone have no bit, which would set it apart from itself.
+        np.fill_diagonal(distances, 0)
         near, chosen = distances <= 2 * self.rules.radius, []
         for candidate in np.argsort(distances.sum(axis=1), kind="stable"):
             if not near[candidate, chosen].any():

@@ -66,6 +66,12 @@ def prose(chance: random.Random, words: int, language: str = "south") -> str:
     )
 
 
+def variants(chance: random.Random, count: int, words: int) -> list[str]:
+    """Near copies of a text that is not among them, each with a last word of its own."""
+    original = prose(chance, words)
+    return [f"{original} end{number}" for number in range(count)]
+
+
 def insulting(chance: random.Random, text: str) -> str:
     words = text.split()
     for insult in chance.choices(INSULTS, k=3):

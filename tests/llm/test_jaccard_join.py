@@ -19,6 +19,7 @@ from tests.llm.corpus import (
     plain_words,
     prose,
     records,
+    variants,
     with_clashes,
 )
 
@@ -106,6 +107,12 @@ def test_regions_too_large_for_a_task_give_the_same(spark, tight_limits):
     assert_same_rows(found, join_by_hand([shingles(text, 5) for text in texts], 80))
 
 
+def test_equally_edited_variants_beyond_a_task_keep_all_links(spark):
+    texts = variants(random.Random(2), 600, 60)
+    found = similar_documents(documents(spark, texts))
+    assert_same_rows(found, join_by_hand([shingles(text, 5) for text in texts], 80))
+
+
 def test_one_of_each_component_stays(spark):
     texts = crowded_corpus()
     firsts = {
