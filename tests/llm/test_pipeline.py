@@ -9,10 +9,12 @@ from tagstream.llm.corpus import Corpus
 from tagstream.llm.frames import stored
 from tests.llm.corpus import (
     SYLLABLES,
+    documents,
     insulting,
     kept_clashes,
     prose,
     records,
+    variants,
     with_clashes,
     write_corpus,
 )
@@ -65,6 +67,12 @@ def test_each_stage_drops_its_cases_and_nothing_else(spark, corpus_dir):
     assert mixed and kept_clashes(mixed)
 
 
+def test_one_stays_of_more_near_copies_than_a_task_takes(spark, corpus_dir):
+    docs = documents(spark, variants(random.Random(1), 2000, 200))
+    kept = corpus_pipeline.keep_one_per_group(spark, docs, corpus_dir)
+    assert [row["doc_id"] for row in records(kept)] == [0]
+
+
 def test_a_run_gives_a_mix_without_copies(spark, small_plant):
     mixed = corpus_pipeline.run(spark, small_plant).toPandas()
     assert mixed.position.is_unique
