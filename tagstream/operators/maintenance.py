@@ -18,7 +18,6 @@ from tagstream.schemas import (
     PARTITION_COLUMNS,
     READING_KEY,
 )
-from tagstream.session import settings, task_count
 from tagstream.sources.archive import (
     Archive,
     gathered,
@@ -66,24 +65,34 @@ def merge_new(archive: Archive, named_readings: DataFrame) -> DataFrame:
     return rows
 
 
-def compact(archive: Archive, hours: list[str] | None = None, task_bytes: str = "512m") -> None:
+def _dealt_to_files(rows: DataFrame, file_rows: int) -> DataFrame:
+    """One task for each new ``file``, with all copies of a reading in one partition together."""
+    per_file = rows.withColumn("old", F.input_file_name()).groupBy(*PARTITION_COLUMNS, "old")
+    needed = F.least(F.ceil(F.sum("count") / file_rows), F.count("*"))
+    layout, total = [], 0
+    for *partition, files in per_file.count().groupBy(*PARTITION_COLUMNS).agg(needed).collect():
+        layout.append((*partition, total, files))
+        total += files
+    schema = ", ".join(f"{name} int" for name in (*PARTITION_COLUMNS, "first", "files"))
+    places = F.broadcast(rows.sparkSession.createDataFrame(layout, schema))
+    file = F.col("first") + F.pmod(F.hash(*READING_KEY), "files")
+    numbered = rows.join(places, list(PARTITION_COLUMNS)).select(*rows.columns, file.alias("file"))
+    return numbered.repartitionById(max(total, 1), "file")
+
+
+def compact(archive: Archive, hours: list[str] | None = None, file_rows: int = 2_000_000) -> None:
     """Rewrite partitions as few files, keeping each reading's earliest row in each.
 
     Copies in other partitions stay, since they outlast the first in the look-back. So no snapshot
-    changes. ``task_bytes`` of shuffled rows go into one file, sorted by tag so that a reader of a
-    few tags can skip the rest.
+    changes. Up to about ``file_rows`` go into one file, unless that would make more files than
+    there were. The rows are shuffled once, and the sort that finds the copies also orders them by
+    tag, so that a reader of a few tags can skip the rest.
     """
     _prepare_rewrite(archive)
     rows = archive.read(hours)
-    kept = gathered(count_copies(rows, *PARTITION_COLUMNS).drop("copies"))
-    # With few hours to a shuffle partition, Spark can deal the hours out to tasks by their size.
-    partitions = max(task_count(archive.spark), 4 * len(hours or archive.hours()))
-    sizes = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions,
-    }
-    with settings(archive.spark, sizes):
-        archive.replace(rows, kept.sortWithinPartitions(*PARTITION_COLUMNS, "tagname"))
+    kept = count_copies(_dealt_to_files(rows, file_rows), *PARTITION_COLUMNS, "file")
+    in_order = kept.sortWithinPartitions(*PARTITION_COLUMNS, "file", "tagname")
+    archive.replace(rows, in_order.drop("file", "copies"))
 
 
 def partition_sizes(archive: Archive) -> DataFrame:

@@ -30,9 +30,9 @@ def reading_hash() -> Column:
 def count_copies(archive: DataFrame, *within: str) -> DataFrame:
     """The earliest row of each reading, per value of ``within``, and its number of ``copies``."""
     earliest = F.min(F.struct(to_processed_at().alias("at"), "processed_timestamp", "tagno"))
-    # Spark sorts to aggregate text. With a digest in front it rarely has to compare whole keys.
+    # Spark sorts to aggregate text. In the order of their keys, rows shuffle and store compactly.
     return (
-        archive.groupBy(reading_hash().alias("digest"), *within, *READING_KEY)
+        archive.groupBy(*within, *READING_KEY)
         .agg(earliest.alias("earliest"), F.count("*").alias("copies"))
         .select("*", "earliest.tagno", "earliest.processed_timestamp")
         .select(*DATA_COLUMNS, *within, "copies")

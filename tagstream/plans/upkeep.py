@@ -1,5 +1,7 @@
 """Upkeep jobs, each run on a stored copy of the archive."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,16 @@ from tagstream.sources.catalog import Table
 from tagstream.sources.tables import PlantTables
 from tagstream.sources.workspace import scratch
 
+# The small files that each split of the archive leaves in each of its hours.
+_SCATTERED_FILES = 4
+
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive in many small files, as minute appends leave it, and compact it."""
     rows = PlantTables(spark, data_dir).archive
     archive = Archive(spark, scratch(spark, "archive"))
-    tasks = spark.sparkContext.defaultParallelism
-    scattered = rows.repartition(tasks, "processed_timestamp", "tagno")
+    share = F.pmod(F.hash("processed_timestamp", "tagno"), _SCATTERED_FILES)
+    scattered = reduce(DataFrame.union, (rows.where(share == n) for n in range(_SCATTERED_FILES)))
     scattered.write.partitionBy(*PARTITION_COLUMNS).parquet(archive.folder.uri)
 
     maintenance.compact(archive)

@@ -18,6 +18,7 @@ from tagstream.sources.tables import WANTED_TAGS, PlantTables
 from tagstream.sources.tag_xml import file_readings
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import Interrupted, fail_at_move
+from tests.plans import executed_plans
 from tests.plant import NOON, archive_of, minutes, row
 
 
@@ -42,6 +43,22 @@ def test_compaction_report(spark, odd_plant):
     assert set(rows_of(report.select("files_after"))) == {(1,)}
 
 
+def test_compaction_shuffles_once_and_shares_out_a_large_hour(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    for minute in range(4):
+        rows = [row(f"t{n % 7}", None, n, NOON + minutes(minute)) for n in range(50)]
+        archive.append(archive_of(spark, rows))
+    with executed_plans() as plans:
+        maintenance.compact(archive, file_rows=100)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert "REBALANCE" not in plans[0]
+    assert_same_rows(archive.read(), [row(f"t{n % 7}", None, n) for n in range(50)])
+    first, second = (spark.read.parquet(path) for path in archive.read().inputFiles())
+    for file in (first, second):
+        names = [stored.tagname for stored in file.collect()]
+        assert names == sorted(names)
+
+
 def test_compaction_changes_no_snapshot(plant, odd_plant):
     archive = Archive.copy_of(plant.archive)
     main(["compact", "--archive", archive.folder.uri])
