@@ -2,7 +2,7 @@
 
 import pytest
 
-from tagstream.plans import streams
+from tagstream.plans import snapshots, streams
 from tagstream.session import TASK_ROWS_SETTING, fit_shuffles, settings, task_count
 from tagstream.sources.tables import PlantTables
 from tests.failures import Interrupted, fail_at
@@ -10,6 +10,7 @@ from tests.plant import NOON, row, write_plant
 
 JOBS = [
     streams.stream_model_scoring,
+    snapshots.discovered_column_snapshots,
 ]
 
 
