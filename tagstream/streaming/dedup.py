@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagstream.functions.clock import instant, time_span
 from tagstream.functions.parsing import to_processed_at
-from tagstream.operators.readings import reading_hash
 from tagstream.schemas import READING_KEY
 from tagstream.sources.workspace import materialize
 from tagstream.streaming.runner import CarriedState, MicroBatch, start_batches
@@ -29,7 +28,7 @@ def _sightings(rows: DataFrame, remembered: DataFrame, memory: timedelta) -> Dat
     times = F.sort_array(F.collect_set("processed_at")).alias("times")
     return (
         rows.unionByName(remembered, allowMissingColumns=True)
-        .groupBy(reading_hash(), *READING_KEY)
+        .groupBy(*READING_KEY)
         .agg(times, F.max("last_seen").alias("last_seen"))
         .select(
             *READING_KEY,

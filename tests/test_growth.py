@@ -11,6 +11,7 @@ from tests.plant import NOON, row, write_plant
 JOBS = [
     streams.stream_model_scoring,
     snapshots.discovered_column_snapshots,
+    streams.stream_dedup_readings,
 ]
 
 
