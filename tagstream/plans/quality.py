@@ -14,10 +14,10 @@ from tagstream.sources.workspace import scratch, unique_name
 
 
 def readings_dedup(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Each reading of the archive once, with its number of copies, exported as CSV."""
-    readings = count_copies(PlantTables(spark, data_dir).archive)
+    """Each reading of the archive once, with its number of copies, exported as gzipped CSV."""
+    readings = count_copies(PlantTables(spark, data_dir).fitted().archive)
     export_dir = export_dir or scratch(spark, "readings_csv")
-    export_csv(readings, export_dir)
+    export_csv(readings, export_dir, gzip=True)
     return read_csv(spark, export_dir, readings.schema)
 
 

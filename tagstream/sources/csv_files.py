@@ -19,11 +19,12 @@ _DIALECT = {
 }
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
+def export_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Write CSV files with a header, in the place of those of an earlier export to this folder."""
     folder = Folder(rows.sparkSession, path)
     finish_replacement(folder)
-    replace_files(folder, folder.glob("part-*.csv"), rows.write.options(**_DIALECT).csv)
+    writer = rows.write.options(**_DIALECT, compression="gzip" if gzip else "none")
+    replace_files(folder, folder.glob("part-*.{csv,csv.gz}"), writer.csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Jobs on the whole archive take more tasks as it grows, and not larger ones."""
 
+import gzip
+
 import pytest
 
-from tagstream.plans import snapshots, streams
+from tagstream.plans import quality, snapshots, streams
 from tagstream.session import TASK_ROWS_SETTING, fit_shuffles, settings, task_count
 from tagstream.sources.tables import PlantTables
+from tests.compare import assert_same_rows
 from tests.failures import Interrupted, fail_at
 from tests.plant import NOON, row, write_plant
 
@@ -12,6 +15,7 @@ JOBS = [
     streams.stream_model_scoring,
     snapshots.discovered_column_snapshots,
     streams.stream_dedup_readings,
+    quality.readings_dedup,
 ]
 
 
@@ -31,3 +35,12 @@ def test_a_chosen_number_of_partitions_stays(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": 7}):
         fit_shuffles(spark, 10**9)
         assert task_count(spark) == 7
+
+
+def test_the_export_of_all_readings_is_packed_and_replaces_the_one_before(spark, tmp_path):
+    plant = write_plant(tmp_path, tag_archive=[row("a", NOON, 1)] * 2)
+    for _ in range(2):
+        kept = quality.readings_dedup(spark, plant, str(tmp_path / "export"))
+        assert_same_rows(kept.select("value", "copies"), [("1", 2)])
+    (file,) = (tmp_path / "export").glob("part-*")
+    assert gzip.decompress(file.read_bytes()).startswith(b"tagno,tagname,")
