@@ -8,11 +8,12 @@ from tagstream.functions.clock import next_batch
 from tagstream.functions.parsing import to_processed_at
 from tagstream.operators.mapping import attach_names
 from tagstream.operators.readings import numeric, timed
+from tagstream.sources.arrivals import Arrivals
 from tagstream.sources.catalog import Table, read_table
-from tagstream.sources.landing import stored_elements, stream_files
+from tagstream.sources.landing import stored_elements, stream_arrivals, stream_files
 from tagstream.sources.tag_xml import flatten
 from tagstream.sources.workspace import materialize
-from tagstream.streaming.runner import MicroBatch, start_batches
+from tagstream.streaming.runner import MicroBatch, has_unfinished_batch, start_batches
 
 
 def _latest(candidates: DataFrame) -> DataFrame:
@@ -63,4 +64,8 @@ def start_latest_values(
         stamped = readings.withColumn("processed_at", next_batch("arrived_at"))
         upsert_latest(table, attach_names(stamped, mapping, stored=True))
 
-    return start_batches(stream_files(spark, landing_dir), handle, checkpoint_dir, trigger_seconds)
+    arrivals = Arrivals(spark, landing_dir, checkpoint_dir)
+    files = stream_arrivals(arrivals) if arrivals.usable else stream_files(spark, landing_dir)
+    if trigger_seconds is None and has_unfinished_batch(spark, checkpoint_dir):
+        start_batches(files, handle, checkpoint_dir, None).awaitTermination()
+    return start_batches(files, handle, checkpoint_dir, trigger_seconds)
