@@ -16,6 +16,7 @@ JOBS = [
     snapshots.discovered_column_snapshots,
     streams.stream_dedup_readings,
     quality.readings_dedup,
+    snapshots.tag_average_replay,
 ]
 
 
