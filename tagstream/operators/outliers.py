@@ -18,59 +18,78 @@ from tagstream.sources.workspace import materialize
 _TIE_MARGIN = 1 + 1e-12
 
 
+def _summaries(seen: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Observations as summaries: of each second for the ``hot`` tags, else of each by itself."""
+
+    def one_by_one(rows: DataFrame) -> DataFrame:
+        return rows.select("tagname", "second", F.col("value_number").alias("mean"))
+
+    def per_second(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("tagname", "second").agg(
+            F.count("*").alias("n"),
+            F.avg("value_number").alias("mean"),
+            (F.var_pop("value_number") * F.count("*")).alias("squares"),
+            F.min("value_number").alias("low"),
+            F.max("value_number").alias("high"),
+        )
+
+    ordinary, large = (seen, seen.limit(0)) if hot is None else split_hot(seen, hot, "tagname")
+    return per_second(large).unionByName(one_by_one(ordinary), allowMissingColumns=True)
+
+
 def spikes(
     archive: DataFrame, minutes: int = 240, deviations: float = 4.0, min_history: int = 10
 ) -> DataFrame:
     """The observations more than ``deviations`` from the mean of the ``minutes`` before them.
 
-    A task sees one summary per second of one tag and day, plus the history leading into the day.
+    A task sees one tag and day, plus the history leading into the day. Of a hot tag it sees one
+    summary per second, and the observations of the seconds that it suspects are looked up later.
     """
     reach = minutes * MINUTE
     limit = deviations * _TIE_MARGIN
-    seen = materialize(observations(archive))
-    seconds = seen.groupBy("tagname", "second").agg(
-        F.count("*").alias("n"),
-        F.avg("value_number").alias("mean"),
-        (F.var_pop("value_number") * F.count("*")).alias("squares"),
-        F.min("value_number").alias("low"),
-        F.max("value_number").alias("high"),
-    )
+    hot = hot_keys(archive, ["tagname"])
+    seen = observations(archive) if hot is None else materialize(observations(archive))
+    seconds = _summaries(seen, hot)
     own_day = floor_to(F.col("second"), DAY)
     days = seconds.withColumn("day", F.explode(steps(own_day, F.col("second") + reach, DAY)))
 
     def seconds_with_spikes(group, second, n, mean, squares, low, high, own) -> Columns:
+        alone = np.isnan(n)
+        moments = np.stack([np.where(alone, 1, n), mean, np.where(alone, 0, squares)])
         axis = end_to_end(group, second, reach)
-        start = np.searchsorted(axis, axis - reach)
-        count, level, spread = range_moments(np.stack([n, mean, squares]), start, np.arange(len(n)))
+        start, stop = np.searchsorted(axis, axis - reach), np.searchsorted(axis, axis)
+        count, level, spread = range_moments(moments, start, stop)
         sd = np.sqrt(spread / (count - 1))
-        farthest = np.maximum(level - low, high - level)
+        farthest = np.where(alone, np.abs(mean - level), np.maximum(level - low, high - level))
         found = own & (count >= min_history) & (spread > 0) & (farthest > limit * sd)
         return {
             "group": group[found],
             "second": second[found],
+            "value_number": np.where(alone, mean, np.nan)[found],
             "history_n": count[found].astype(np.int64),
             "history_avg": level[found],
             "history_sd": sd[found],
         }
 
-    suspects = map_groups_at_once(
+    found = map_groups_at_once(
         days.withColumn("own", F.col("day") == own_day),
         ["tagname", "day"],
         seconds_with_spikes,
-        "second long, history_n long, history_avg double, history_sd double",
-        order=["second"],
+        "second long, value_number double, history_n long, history_avg double, history_sd double",
+        order=["second", "mean"],
     )
-    return (
-        lookup(seen, materialize(suspects), ["tagname", "second"])
-        .where(F.abs(F.col("value_number") - F.col("history_avg")) > limit * F.col("history_sd"))
-        .select(
-            "tagname",
-            F.timestamp_seconds("second").alias("device_time"),
-            "value_number",
-            "history_n",
-            "history_avg",
-            "history_sd",
-        )
+    if hot is not None:
+        certain, suspects = split_hot(materialize(found), hot, "tagname")
+        candidates = lookup(seen, suspects.drop("value_number"), ["tagname", "second"])
+        is_far = F.abs(F.col("value_number") - F.col("history_avg")) > limit * F.col("history_sd")
+        found = certain.unionByName(candidates.where(is_far))
+    return found.select(
+        "tagname",
+        F.timestamp_seconds("second").alias("device_time"),
+        "value_number",
+        "history_n",
+        "history_avg",
+        "history_sd",
     )
 
 

@@ -55,7 +55,7 @@ def flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values over four standard deviations away from their tag's preceding four hours."""
-    return outliers.spikes(PlantTables(spark, data_dir).archive)
+    return outliers.spikes(PlantTables(spark, data_dir).fitted().archive)
 
 
 def clipped_tag_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

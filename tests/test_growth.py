@@ -4,12 +4,13 @@ import gzip
 
 import pytest
 
-from tagstream.plans import quality, snapshots, streams
+from tagstream.plans import quality, signals, snapshots, streams
 from tagstream.session import TASK_ROWS_SETTING, fit_shuffles, settings, task_count
 from tagstream.sources.tables import PlantTables
 from tests.compare import assert_same_rows
 from tests.failures import Interrupted, fail_at
-from tests.plant import NOON, row, write_plant
+from tests.plans import executed_plans
+from tests.plant import NOON, minutes, row, write_plant
 
 JOBS = [
     streams.stream_model_scoring,
@@ -17,6 +18,7 @@ JOBS = [
     streams.stream_dedup_readings,
     quality.readings_dedup,
     snapshots.tag_average_replay,
+    signals.spike_readings,
 ]
 
 
@@ -45,3 +47,14 @@ def test_the_export_of_all_readings_is_packed_and_replaces_the_one_before(spark,
         assert_same_rows(kept.select("value", "copies"), [("1", 2)])
     (file,) = (tmp_path / "export").glob("part-*")
     assert gzip.decompress(file.read_bytes()).startswith(b"tagno,tagname,")
+
+
+def test_spikes_of_ordinary_tags_need_no_second_pass(spark, tmp_path):
+    history = [row("a", NOON - minutes(n), n % 2) for n in range(1, 13)]
+    plant = write_plant(tmp_path, tag_archive=[*history, *(row("a", NOON, n) for n in (0, 8, 9))])
+    with executed_plans() as plans:
+        found = signals.spike_readings(spark, plant).toArrow()
+    expected = [(8.0, 12, 0.5), (9.0, 12, 0.5)]
+    assert_same_rows(found.select(["value_number", "history_n", "history_avg"]), expected)
+    assert len(plans) == 2
+    assert not any("Join" in plan for plan in plans)
