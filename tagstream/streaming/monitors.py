@@ -15,7 +15,7 @@ from tagstream.functions.clock import MICROS, MINUTE, instant, time_span
 from tagstream.functions.parsing import to_number, to_processed_at
 from tagstream.operators.averages import tag_windows
 from tagstream.operators.groups import Columns, map_groups
-from tagstream.operators.joins import lookup
+from tagstream.operators.joins import Dimension, lookup
 from tagstream.operators.readings import named, numeric, timed
 from tagstream.schemas import READING_KEY
 from tagstream.sources.catalog import Table, read_table
@@ -63,6 +63,20 @@ def _high_marks(readings: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def _with_high_mark(readings: DataFrame, marks: DataFrame) -> DataFrame:
+    """The readings that may lie behind one of the marks, beside it.
+
+    If that takes a shuffle, those behind no mark at all of their processing time are left out.
+    """
+    keys = ["tagname", "processed_at"]
+    table = Dimension.of(marks.select(*keys, "high_mark"))
+    if not table.small:
+        highest = materialize(marks.groupBy("processed_at").agg(F.max("high_mark").alias("top")))
+        bounded = lookup(readings, highest, ["processed_at"])
+        readings = bounded.where(F.col("device_time") < F.col("top")).drop("top")
+    return lookup(readings, table, keys)
+
+
 def start_late_readings(
     rows: DataFrame, output_dir: str, checkpoint_dir: str, trigger_seconds: int | None = None
 ) -> StreamingQuery:
@@ -73,8 +87,7 @@ def start_late_readings(
     def handle(batch: MicroBatch) -> None:
         readings = materialize(batch.rows, into=spark)
         marks = materialize(_high_marks(readings, state.before(batch)))
-        keys = ["tagname", "processed_at"]
-        suspects = lookup(readings, marks.where("overtaken").select(*keys, "high_mark"), keys)
+        suspects = _with_high_mark(readings, marks.where("overtaken"))
         behind = F.unix_seconds("high_mark") - F.unix_seconds("device_time")
         batch.append(suspects.withColumn("behind_seconds", behind).where(behind > 0), output_dir)
         state.save(batch, marks.where("is_last").select("tagname", "latest"))

@@ -19,6 +19,7 @@ JOBS = [
     quality.readings_dedup,
     snapshots.tag_average_replay,
     signals.spike_readings,
+    streams.stream_late_readings,
 ]
 
 
