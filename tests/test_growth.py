@@ -20,6 +20,7 @@ JOBS = [
     snapshots.tag_average_replay,
     signals.spike_readings,
     streams.stream_late_readings,
+    streams.stream_smoothed_values,
 ]
 
 
