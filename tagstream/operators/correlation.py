@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from tagstream.functions.clock import DAY, MICROS, MINUTE, floor_to, steps
 from tagstream.functions.parsing import is_finite
 from tagstream.operators.groups import Columns, map_groups_at_once
-from tagstream.operators.joins import fan_out, lookup
+from tagstream.operators.joins import fan_out, lookup, salted_join
 from tagstream.operators.mapping import listed_only
 from tagstream.operators.moments import end_to_end, range_moments
 from tagstream.operators.readings import measurements
+from tagstream.operators.vectors import VECTOR_WEIGHT, to_vectors
 from tagstream.schemas import WINDOW_CLASSES
 from tagstream.sources.workspace import materialize
 
 MIN_PAIRS = 3
 
+# The intervals of a series that share a row.
+_STRETCH = 144
+
 # A series whose range is at most this share of its size is constant but for floating-point error.
 FLAT_TOLERANCE = 1e-9
 
@@ -37,21 +41,32 @@ def input_correlations(archive: DataFrame, model_tags: DataFrame, minutes: int =
     """The correlation of every two tags of a model, over their means per interval of device time.
 
     Tags are paired in the small table of inputs, never as readings, and a pair that several models
-    share is computed once.
+    share is computed once. A series travels to its pairs in stretches of many intervals to a row.
     """
-    interval = floor_to(F.unix_seconds("device_time"), minutes * MINUTE).alias("interval")
-    series = materialize(
+    interval = F.floor(F.unix_seconds("device_time") / (minutes * MINUTE)).alias("interval")
+    means = (
         measurements(listed_only(archive, model_tags))
         .groupBy("tagname", interval)
-        .agg(F.avg("value_number").alias("mean"))
+        .agg(F.avg("value_number").alias("feature"))
+    )
+    cells = means.select(
+        "tagname",
+        floor_to(F.col("interval"), _STRETCH).alias("stretch"),
+        F.pmod("interval", _STRETCH).cast("int").alias("position"),
+        F.lit(_STRETCH).alias("width"),
+        "feature",
     )
+    series = materialize(to_vectors(cells, ["tagname", "stretch"]))
     inputs = model_tags.select("model_id", "tagname").distinct()
     firsts, others = inputs.toDF("model_id", "tag_a"), inputs.toDF("model_id", "tag_b")
     wanted = materialize(lookup(firsts, others, ["model_id"]).where("tag_a < tag_b"))
     pairs = wanted.select("tag_a", "tag_b").distinct()
+    left = fan_out(series.toDF("tag_a", "stretch", "a"), pairs, ["tag_a"], by="stretch")
+    right = series.toDF("tag_b", "stretch", "b")
     correlations = (
-        fan_out(series.toDF("tag_a", "interval", "a"), pairs, ["tag_a"], by="interval")
-        .join(series.toDF("tag_b", "interval", "b"), ["tag_b", "interval"])
+        salted_join(left, right, ["tag_b", "stretch"], weight=VECTOR_WEIGHT)
+        .select("tag_a", "tag_b", F.inline(F.arrays_zip("a", "b")))
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .groupBy("tag_a", "tag_b")
         .agg(F.count("*").alias("intervals"), pearson("a", "b").alias("correlation"))
         .where(F.col("intervals") >= MIN_PAIRS)

@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from tagstream.plans import quality, signals, snapshots, streams
+from tagstream.plans import models, quality, signals, snapshots, streams
 from tagstream.session import TASK_ROWS_SETTING, fit_shuffles, settings, task_count
 from tagstream.sources.tables import PlantTables
 from tests.compare import assert_same_rows
@@ -21,6 +21,7 @@ JOBS = [
     signals.spike_readings,
     streams.stream_late_readings,
     streams.stream_smoothed_values,
+    models.model_tag_correlations,
 ]
 
 
@@ -60,3 +61,13 @@ def test_spikes_of_ordinary_tags_need_no_second_pass(spark, tmp_path):
     assert_same_rows(found.select(["value_number", "history_n", "history_avg"]), expected)
     assert len(plans) == 2
     assert not any("Join" in plan for plan in plans)
+
+
+def test_series_are_paired_by_stretches_and_keep_their_gaps(spark, tmp_path):
+    hours = {"a": (0, 1, 11, 12, 40), "b": (0, 2, 11, 12, 40, 90)}
+    rows = [row(tag, NOON + minutes(60 * n), n) for tag in hours for n in hours[tag]]
+    plant = write_plant(tmp_path, tag_archive=rows, model_tags=[(1, 0, "a"), (1, 1, "b")])
+    with executed_plans() as plans:
+        found = models.model_tag_correlations(spark, plant).toArrow()
+    assert_same_rows(found, [(1, "a", "b", 4, 1.0)])
+    assert "interval#" not in plans[-1]
