@@ -35,7 +35,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the partitions that the look-back no longer needs by hourly summaries per tag."""
-    archive = Archive.copy_of(PlantTables(spark, data_dir).archive)
+    archive = Archive.copy_of(PlantTables(spark, data_dir).fitted().archive)
     summaries = Table.in_scratch(spark, "hourly_summaries")
     maintenance.roll_up_expired(archive, summaries)
     return summaries.read()
