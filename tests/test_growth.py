@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from tagstream.plans import models, quality, signals, snapshots, streams, upkeep
+from tagstream.plans import files, models, quality, signals, snapshots, streams, upkeep
 from tagstream.session import TASK_ROWS_SETTING, fit_shuffles, settings, task_count
 from tagstream.sources.tables import PlantTables
 from tests.compare import assert_same_rows
@@ -23,6 +23,7 @@ JOBS = [
     streams.stream_smoothed_values,
     models.model_tag_correlations,
     upkeep.archive_retention_rollup,
+    files.archive_merge_new_readings,
 ]
 
 
