@@ -5,6 +5,7 @@ copied or are played back, a name like ``20250101T024426.000000Z_<percent-encode
 it instead. Files must appear at once, by rename or upload, and each under a new name.
 """
 
+import os
 import re
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
@@ -19,8 +20,16 @@ from pyspark.sql.streaming import DataStreamReader
 from tagstream.functions.clock import from_micros
 from tagstream.sources.arrivals import Arrivals
 from tagstream.sources.storage import Folder, Listed, for_each_row, task_file_system, tasks_can_open
-from tagstream.sources.tag_xml import COMPRESSED_NAME, cut_pieces, parse_pieces, scan_pieces
-from tagstream.sources.workspace import materialize
+from tagstream.sources.tag_xml import (
+    COMPRESSED_NAME,
+    SIFTED,
+    cut_pieces,
+    parse_pieces,
+    parse_sifted,
+    scan_pieces,
+    sift_pieces,
+)
+from tagstream.sources.workspace import OwnFolder, materialize
 
 FILE_COLUMNS = ("stored_name", "file_name", "arrived_at")
 
@@ -29,6 +38,9 @@ FILE_COLUMNS = ("stored_name", "file_name", "arrived_at")
 WHOLE_FILE_BYTES_SETTING = "spark.tagstream.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# A file system changes one folder's entries one at a time, so tasks that share it wait in turn.
+_FILES_PER_FOLDER = 500
+
 _WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 _GLOB_CHARACTER = r"[\\*?\[\]{}]"
 _FOR_EVER = timedelta(days=3_000_000)
@@ -133,7 +145,7 @@ def stream_arrivals(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = [content(name) if name else b"" for name in batch["whole"].to_pylist()]
-            yield batch.append_column("content", pa.array(contents, pa.binary()))
+            yield from sift_pieces(batch.drop_columns("whole"), pa.array(contents, pa.binary()))
 
     listing = arrivals.stream(max_files).where(F.col("size") > 0)
     wanted, fits = F.lit(wanted), _fits_whole(listing.sparkSession, "name", "size")
@@ -142,10 +154,9 @@ def stream_arrivals(
         F.when(wanted & ~fits, F.concat(F.lit(arrivals.folder / ""), "name")).alias("path"),
         F.when(wanted & fits, F.col("name")).alias("whole"),
     )
-    fetched = files.mapInArrow(fetch, f"{files.schema.toNullable().toDDL()}, content binary")
-    texts = fetched.select(*FILE_COLUMNS, "path", F.col("content").cast("string"))
-    elements = parse_pieces(cut_pieces(texts, spread=False))
-    return elements.select(*FILE_COLUMNS, "tagno", "tagdata", "path")
+    kept = files.drop("whole").schema
+    fetched = files.mapInArrow(fetch, f"{kept.toNullable().toDDL()}, {SIFTED}")
+    return parse_sifted(fetched).select(*FILE_COLUMNS, "tagno", "tagdata", "path")
 
 
 def listed_files(spark: SparkSession, files: Sequence[Listed]) -> DataFrame:
@@ -182,26 +193,35 @@ def stored_elements(spark: SparkSession, batch: DataFrame) -> DataFrame:
 def deliver(files: DataFrame, landing_dir: str) -> None:
     """Drop rows of ``file_name``, ``arrived_at`` and ``content`` into the folder as files."""
     landing = Folder(files.sparkSession, landing_dir)
-    landing.create()
+    drafts, made = OwnFolder(files.sparkSession, landing.uri, "_drafts"), set()
     file_system, root = task_file_system(landing.uri)
+    _, drafts_root = task_file_system(drafts.uri)
 
     def write(name: str, micros: int, content: bytes) -> None:
         stamp = f"{from_micros(micros):%Y%m%dT%H%M%S.%fZ}"
         # Spark would take other endings for a compression format or for an unfinished copy.
         encoded_name = re.sub(r"\.(?!xml$)", "%2E", quote(name, safe=""))
-        partial = f"{root}/.{uuid4().hex}"
+        folder = f"{drafts_root}/{os.getpid()}"
+        if folder not in made:
+            file_system.create_dir(folder)
+            made.add(folder)
+        partial = f"{folder}/.{uuid4().hex}"
         with file_system.open_output_stream(partial, compression=None) as stream:
             stream.write(content)
         file_system.move(partial, f"{root}/{stamp}_{encoded_name}")
 
     arrival = F.unix_micros("arrived_at").alias("micros")
-    for_each_row(files.select("file_name", arrival, F.col("content").cast("binary")), write)
+    try:
+        for_each_row(files.select("file_name", arrival, F.col("content").cast("binary")), write)
+    finally:
+        drafts.discard()
 
 
 def move_consumed(files: DataFrame, landing_dir: str, consumed_dir: str) -> None:
     """Move each ``stored_name`` of one batch to ``consumed_dir``, where it is kept. Safe to repeat.
 
-    The executors share this work, unless only Hadoop can open the store.
+    The executors share this work, unless only Hadoop can open the store. They deal a batch of a
+    thousand files or more out to numbered subfolders, each of which is filled by one task.
     """
     landing, consumed = (Folder(files.sparkSession, path) for path in (landing_dir, consumed_dir))
     consumed.create()
@@ -212,10 +232,17 @@ def move_consumed(files: DataFrame, landing_dir: str, consumed_dir: str) -> None
 
     file_system, source = task_file_system(landing.uri)
     _, target = task_file_system(consumed.uri)
-
-    def move(name: str) -> None:
-        waiting, kept = file_system.get_file_info([f"{source}/{name}", f"{target}/{name}"])
+    folders, made = files.count() // _FILES_PER_FOLDER, {target}
+
+    def move(share: int, name: str) -> None:
+        folder = f"{target}/{share}" if folders > 1 else target
+        if folder not in made:
+            file_system.create_dir(folder)
+            made.add(folder)
+        waiting, kept = file_system.get_file_info([f"{source}/{name}", f"{folder}/{name}"])
         if waiting.is_file and not kept.is_file:
             file_system.move(waiting.path, kept.path)
 
-    for_each_row(files.select("stored_name"), move)
+    digest = F.crc32("stored_name")
+    share = digest % folders if folders > 1 else digest
+    for_each_row(files.select(share.alias("share"), "stored_name"), move)

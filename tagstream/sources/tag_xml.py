@@ -3,11 +3,18 @@
 Spark's XML file source gives up on a file at its first damaged element, and reads each file in one
 task. Here the text is first cut into *pieces* that end at ``</tag>``. Pieces spread over the
 cluster whatever the file sizes are, and ``from_xml`` judges every element by itself.
+
+``from_xml`` sets up a new parser for each element. A task that holds the files' bytes anyway can
+spare it the *plain* elements: those that are well-formed by their shape, with nothing to decode.
 """
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +38,22 @@ _CONTENT = rf"(?:[^<]++|{_LITERAL}|(?!{TAG_END}|{TAG_START})<|{TAG_START}{_ATTRI
 _ELEMENT_REST = rf"(?s){TAG_START}(?=({_ATTRIBUTES}(?:/>|>{_CONTENT}{TAG_END})|))"
 _START_AFTER_LITERAL = rf"(?s)\A(?>.*?{TAG_START})(?>.*?<[!?])(?>.*?{TAG_START})"
 
+_SPACE = r"[ \t\r\n]*"
+# Text that XML leaves as it is, in an attribute as well as between tags.
+_PLAIN_TEXT = r"[+-:A-Z_a-z][+-:A-Z_a-z ]*"
+_QUOTED = rf"""(?:"{_PLAIN_TEXT}"|'{_PLAIN_TEXT}')"""
+# By its first letter, this attribute neither repeats the one that is read nor opens a namespace.
+_UNREAD = rf"(?: [a-su-wyz]\w*={_QUOTED})?"
+_PLAIN_ELEMENT = (
+    rf"\A{_SPACE}<tag{_UNREAD} tagno={_QUOTED}>{_SPACE}"
+    rf"(?:<tagdata{_UNREAD} timestamp={_QUOTED}>{_SPACE}"
+    rf"<value>{_PLAIN_TEXT}</value>{_SPACE}<confidence>{_PLAIN_TEXT}</confidence>{_SPACE}"
+    rf"</tagdata>{_SPACE})*\z"
+)
+
+_TAGDATA = "array<struct<timestamp1: string, value: string, confidence: string>>"
+SIFTED = f"plain_tagno string, plain_tagdata {_TAGDATA}, piece binary"
+
 _PIECES_PER_CHUNK = 200
 
 _DAMAGE = "_damaged text"
@@ -147,9 +170,7 @@ def parse_pieces(pieces: DataFrame) -> DataFrame:
     texts = rests.select(*kept, "index", _xml(F.col("rest")).alias("xml"))
     element = _parsed(F.col("xml"))
     sound = F.col("xml").isNotNull() & F.col("element")[_DAMAGE].isNull()
-    tagdata = F.col("element.tagdata").cast(
-        "array<struct<timestamp1: string, value: string, confidence: string>>"
-    )
+    tagdata = F.col("element.tagdata").cast(_TAGDATA)
     return with_parsed(texts, element=element).select(
         *kept,
         (F.coalesce("index", F.lit(0)) == 0).alias("first_in_piece"),
@@ -160,6 +181,61 @@ def parse_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _plain_fields(elements: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The ``tagno`` and ``tagdata`` of plain elements.
+
+    Cut at each "<", an element gives two tokens of its own and then six for every reading.
+    """
+    lists = pc.split_pattern(elements, "<")
+    tokens, starts = lists.flatten(), lists.offsets.to_numpy()
+    offsets = (starts - 2 * np.arange(len(starts))) // 6
+    owners = np.repeat(np.arange(len(elements)), np.diff(offsets))
+    readings = 2 * (owners + 1) + 6 * np.arange(len(owners))
+
+    def attribute(places: np.ndarray) -> pa.Array:
+        tags = pc.replace_substring(tokens.take(places), "'", '"').cast(pa.string())
+        return pc.list_element(pc.split_pattern(tags, '"', max_splits=2, reverse=True), 1)
+
+    def text(places: np.ndarray, name: str) -> pa.Array:
+        return pc.binary_replace_slice(tokens.take(places), 0, len(name) + 1, "").cast(pa.string())
+
+    fields = [attribute(readings), text(readings + 1, "value"), text(readings + 3, "confidence")]
+    tagdata = pa.StructArray.from_arrays(fields, ["timestamp1", "value", "confidence"])
+    return attribute(starts[:-1] + 1), pa.ListArray.from_arrays(offsets, tagdata)
+
+
+def sift_pieces(files: pa.RecordBatch, contents: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Cut files' bytes to one row per piece, which adds the columns of ``SIFTED`` to its file's.
+
+    A plain element is given by its fields, and anything else as a ``piece`` for ``parse_sifted``.
+    """
+    lists = pc.split_pattern(contents, TAG_END)
+    parts, owners = lists.flatten(), pc.list_parent_indices(lists)
+    closed = np.ones(len(parts), bool)
+    closed[lists.offsets.to_numpy()[1:] - 1] = False
+    plain = closed & pc.match_substring_regex(parts, _PLAIN_ELEMENT).to_numpy(zero_copy_only=False)
+
+    tagno, tagdata = _plain_fields(parts.filter(plain))
+    endings = pc.if_else(closed[~plain], TAG_END.encode(), b"")
+    pieces = pc.binary_join_element_wise(parts.filter(~plain), endings, b"")
+    unread = [pa.nulls(len(pieces), field.type) for field in (tagno, tagdata)]
+    names = [*files.schema.names, "plain_tagno", "plain_tagdata", "piece"]
+    for chosen, columns in (
+        (plain, [tagno, tagdata, pa.nulls(len(tagno), pa.binary())]),
+        (~plain, [*unread, pieces]),
+    ):
+        if chosen.any():
+            yield pa.record_batch([*files.take(owners.filter(chosen)).columns, *columns], names)
+
+
+def parse_sifted(sifted: DataFrame) -> DataFrame:
+    """One row per element of ``sift_pieces``, with ``tagno`` and ``tagdata``; no file vanishes."""
+    parsed = parse_pieces(sifted.withColumn("piece", F.col("piece").cast("string")))
+    kept = sifted.drop("plain_tagno", "plain_tagdata", "piece").columns
+    fields = (F.coalesce(f"plain_{name}", name).alias(name) for name in ("tagno", "tagdata"))
+    return parsed.select(*kept, *fields)
+
+
 def sound_elements(pieces: DataFrame) -> DataFrame:
     """The complete, well-formed elements, with or without readings."""
     return parse_pieces(pieces).where("sound").drop("first_in_piece", "sound")

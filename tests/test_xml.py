@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tagstream.operators.file_checks import audit_files, matching_lines
 from tagstream.session import settings
+from tagstream.sources import tag_xml
+from tagstream.sources.arrivals import Arrivals
 from tagstream.sources.concat import upload_joined
 from tagstream.sources.landing import (
     WHOLE_FILE_BYTES_SETTING,
     deliver,
     read_pieces,
     stored_elements,
+    stream_arrivals,
     stream_files,
 )
 from tagstream.sources.storage import Folder
@@ -93,6 +96,45 @@ def test_a_damaged_element_loses_only_itself(spark):
     assert_same_rows(elements.select("file_name", "tagno", "tagdata"), expected_elements(contents))
 
 
+def streamed_readings(spark, folder: Path, contents: dict[str, str]) -> list[tuple]:
+    landing, checkpoint, found = folder / "landing", str(folder / "checkpoint"), []
+    landing.mkdir()
+    for name, text in contents.items():
+        (landing / name).write_bytes(text.encode())
+
+    def handle(batch):
+        found.extend(rows_of(flatten(batch.rows.select("file_name", "tagno", "tagdata"))))
+
+    files = stream_arrivals(Arrivals(spark, str(landing), checkpoint))
+    start_batches(files, handle, checkpoint, None).awaitTermination()
+    return found
+
+
+def test_a_plain_element_needs_no_parser_of_its_own(spark, tmp_path, monkeypatch):
+    contents = {"f": "\n" + element("1", ("noon", -1.5, 100), ("later", "Bad Input", 0))}
+    parsed = tag_xml._parsed
+    monkeypatch.setattr(tag_xml, "_element_rests", tag_xml._element_rests.__wrapped__)
+    monkeypatch.setattr(tag_xml, "_parsed", lambda xml: parsed(F.lit("<tag")))
+    expected = [("f", "1", "noon", "-1.5", "100"), ("f", "1", "later", "Bad Input", "0")]
+    assert_same_rows(streamed_readings(spark, tmp_path, contents), expected)
+
+
+def test_elements_that_are_nearly_plain_read_as_a_parser_reads_them(spark, tmp_path):
+    plain = element("1", ("2", 3, 4), ("5", 6, 7))
+    odd = [*map(chr, range(1, 128)), "", "  ", " 1", "1  2 ", "null", "]]>", "&lt;", "\r\n", "é"]
+    texts = [plain.replace(field, text) for field in "1237" for text in odd]
+    texts += [plain[:place] + plain[place + 1 :] for place in range(len(plain))]
+    texts += [plain.replace("><", f">{gap}<") for gap in ("\r\n\t ", "\f", "<!-- -->")]
+    texts += [plain.replace('"', "'", count) for count in range(1, 7)]
+    for name in ("tagno", "timestamp"):
+        texts += [plain.replace(name, f"{other}='8' {name}") for other in (name, "unit", "9")]
+    contents = {str(n): document(plain, text, plain) for n, text in enumerate(texts + FRAGMENTS)}
+    contents |= {f"cut{length}": plain + plain[:length] for length in range(len(plain) + 1)}
+    elements = expected_elements(contents)
+    expected = [(name, tagno, *reading) for name, tagno, data in elements for reading in data]
+    assert_same_rows(streamed_readings(spark, tmp_path, contents), expected)
+
+
 def test_a_tag_in_a_comment_is_no_element(spark):
     content = '<tag tagno="1"><!-- was <tag tagno="2"> --><tagdata><value>7</value></tagdata></tag>'
     files = files_of(spark, {"f": content})
