@@ -5,6 +5,7 @@ from contextlib import ExitStack, contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tagstream.sources import catalog
@@ -41,3 +42,16 @@ def executed_plans() -> Iterator[list[str]]:
     plans = []
     with on_execution(lambda frame: plans.append(physical_plan(frame))):
         yield plans
+
+
+@contextmanager
+def broadcast_sizes() -> Iterator[list[int]]:
+    """The number of rows of each frame that is marked for a broadcast."""
+    sizes, original = [], F.broadcast
+
+    def counted(frame: DataFrame) -> DataFrame:
+        sizes.append(frame.count())
+        return original(frame)
+
+    with patch.object(F, "broadcast", counted):
+        yield sizes

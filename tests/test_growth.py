@@ -9,8 +9,8 @@ from tagstream.session import TASK_ROWS_SETTING, fit_shuffles, settings, task_co
 from tagstream.sources.tables import PlantTables
 from tests.compare import assert_same_rows
 from tests.failures import Interrupted, fail_at
-from tests.plans import executed_plans
-from tests.plant import NOON, minutes, row, write_plant
+from tests.plans import broadcast_sizes, executed_plans
+from tests.plant import NOON, document, element, minutes, row, write_plant
 
 JOBS = [
     streams.stream_model_scoring,
@@ -73,3 +73,22 @@ def test_series_are_paired_by_stretches_and_keep_their_gaps(spark, tmp_path):
         found = models.model_tag_correlations(spark, plant).toArrow()
     assert_same_rows(found, [(1, "a", "b", 4, 1.0)])
     assert "interval#" not in plans[-1]
+
+
+MAIN_JOBS = [
+    streams.stream_processing_clock,
+]
+
+
+@pytest.mark.parametrize("job", MAIN_JOBS)
+def test_a_batch_broadcasts_only_the_mapping_of_its_own_ids(spark, tmp_path, job):
+    content = document(element("1", ("1/1/2030 0:00:00", 7)), element("unmapped", (NOON, 1)))
+    plant = write_plant(
+        tmp_path,
+        tag_files=[("one.xml", NOON, content)],
+        tag_mapping=[(str(number), f"U1.AI{100 + number}.PV") for number in range(500)],
+        tag_description=[("U1.AI101.PV", 5)],
+    )
+    with broadcast_sizes() as sizes:
+        assert_same_rows(job(spark, plant).select("u1_ai101_pv"), [(7.0,)])
+    assert max(sizes) == 1
