@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tagstream.functions.clock import MICROS, MINUTE, floor_to
 from tagstream.functions.parsing import to_processed_at
 from tagstream.operators.averages import tag_windows
-from tagstream.operators.readings import numeric, timed
+from tagstream.operators.joins import broadcast_rows
+from tagstream.operators.readings import numeric, reading_hash, timed
 from tagstream.schemas import READING_KEY, WINDOW_CLASSES
 from tagstream.sources.catalog import Table, read_table
-from tagstream.streaming.runner import MicroBatch, start_batches
+from tagstream.sources.workspace import materialize
+from tagstream.streaming.runner import MicroBatch, RecentRows, start_batches
 
 # Partition the table by `period`, so that a batch only rewrites the few that it can still change.
 WINDOW_AVERAGES = (
@@ -19,6 +21,41 @@ WINDOW_AVERAGES = (
 )
 _KEYS = ["tagname", "windowsec", "window_start", "period"]
 
+_REMEMBERED = "tagname string, timestamp1 string, value string, confidence string, second long"
+# An epoch second before any readable device time.
+_BEFORE_ALL = -(10**12)
+
+
+def _plausible(rows: DataFrame, tolerance: int) -> DataFrame:
+    """The readings, with their device ``second``, taken within so many seconds of processing."""
+    lag = F.unix_micros(to_processed_at()) - F.unix_micros("device_time")
+    second = F.unix_seconds("device_time").alias("second")
+    return timed(rows).where(F.abs(lag) <= tolerance * MICROS).select(*READING_KEY, second)
+
+
+def _possible_copies(remembered: DataFrame, rows: DataFrame) -> DataFrame:
+    """What a few rows may repeat, so that a small batch doesn't shuffle hours of readings."""
+    hashes = F.broadcast(rows.select(reading_hash().alias("hash")))
+    return remembered.join(hashes, reading_hash() == F.col("hash"), "semi")
+
+
+def _new_per_minute(readings: DataFrame, remembered: DataFrame) -> DataFrame:
+    """Per tag and minute: ``n``, ``total`` and ``newest`` second of the numbers not yet counted.
+
+    One shuffle serves both aggregations, and a busy tag spreads over the tasks by its minutes.
+    """
+    new = (
+        readings.withColumn("counted", F.lit(False))
+        .unionByName(remembered.withColumn("counted", F.lit(True)))
+        .withColumn("minute", floor_to(F.col("second"), MINUTE))
+        .repartition("tagname", "minute")
+        .groupBy(*READING_KEY, "second", "minute")
+        .agg(F.bool_or("counted").alias("counted"))
+        .where("not counted")
+    )
+    totals = F.count("*").alias("n"), F.sum("value_number").alias("total")
+    return numeric(new).groupBy("tagname", "minute").agg(*totals, F.max("second").alias("newest"))
+
 
 def _add(stored: DataFrame, increments: DataFrame, batch_name: str) -> DataFrame:
     """Add a batch's counts and sums to those windows that don't have them yet."""
@@ -47,25 +84,30 @@ def start_window_averages(
     """Average a stream of archive rows, in processing order, over each tag's own window length.
 
     A reading counts once, if its device time is within ``tolerance_minutes`` of its processing.
+
+    Copies within a batch are removed by an aggregation, and only the readings that a later batch
+    can still repeat are remembered. A state store would look up and store every single reading.
     """
-    tolerance = tolerance_minutes * MINUTE * MICROS
-    plausible = F.abs(F.unix_micros("device_time") - F.unix_micros(to_processed_at())) <= tolerance
+    spark = rows.sparkSession
+    tolerance = tolerance_minutes * MINUTE
     # One clock may run ahead by the tolerance while another lags by as much.
-    delay = f"{2 * tolerance_minutes + 1} minutes"
-    readings = (
-        timed(numeric(rows))
-        .where(plausible)
-        .select(*READING_KEY, "device_time", "value_number")
-        .withWatermark("device_time", delay)
-        .dropDuplicates([*READING_KEY, "device_time"])
-    )
+    delay = 2 * tolerance + MINUTE
+    memory = RecentRows(spark, checkpoint_dir, _REMEMBERED, delay)
     table.create(WINDOW_AVERAGES)
 
     def handle(batch: MicroBatch) -> None:
-        minute = floor_to(F.unix_seconds("device_time"), MINUTE).alias("minute")
-        per_minute = batch.rows.groupBy("tagname", minute).agg(
-            F.count("*").alias("n"), F.sum("value_number").alias("total")
-        )
+        remembered, reached = memory.before(batch)
+        if reached is None:
+            reached = _BEFORE_ALL
+        elif batch.rows.count() <= broadcast_rows(spark, len(READING_KEY)):
+            remembered = _possible_copies(remembered, batch.rows)
+        readings = _plausible(batch.rows, tolerance).where(F.col("second") > reached - delay)
+        per_minute = materialize(_new_per_minute(readings, remembered), into=spark)
+        reached = per_minute.agg(F.greatest(F.max("newest"), F.lit(reached))).first()[0]
+        oldest = reached - delay
+        recent = batch.rows.where(F.unix_seconds(to_processed_at()) >= oldest - tolerance)
+        memory.add(batch, _plausible(recent, tolerance).where(F.col("second") > oldest), reached)
+
         start = floor_to(F.col("minute"), F.col("windowsec") * MINUTE)
         increments = (
             per_minute.join(tag_windows(read_table(table.spark, description_table)), "tagname")
@@ -76,4 +118,5 @@ def start_window_averages(
         )
         table.merge(increments, lambda stored, new: _add(stored, new, batch.name))
 
-    return start_batches(readings, handle, checkpoint_dir, trigger_seconds)
+    used = rows.select(*READING_KEY, "processed_timestamp")
+    return start_batches(used, handle, checkpoint_dir, trigger_seconds)

@@ -12,7 +12,8 @@ from tagstream.session import settings
 from tagstream.sources.catalog import Table
 from tagstream.streaming import monitors, playback
 from tagstream.streaming.dedup import REMEMBERED, start_dedup
-from tagstream.streaming.runner import CarriedState, MicroBatch
+from tagstream.streaming.runner import CarriedState, MicroBatch, RecentRows
+from tagstream.streaming.window_averages import start_window_averages
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import fail_at
 from tests.plant import NOON, archive_of, minutes, row
@@ -100,3 +101,35 @@ def test_an_alert_opens_before_the_tag_returns(spark, tmp_path, feed):
     assert_same_rows(alerts_after("OFF", 6), [])
     assert_same_rows(alerts_after("OFF", 7), [(NOON, None)])
     assert_same_rows(alerts_after(2, 9), [(NOON, NOON + minutes(9))])
+
+
+def test_window_averages_remember_only_readings_that_can_come_again(spark, tmp_path, feed):
+    description = Table.in_scratch(spark, "description")
+    description.append(spark.createDataFrame([("a", 5)], "tagname string, windowsec int"))
+    averages, checkpoint = Table.in_scratch(spark, "averages", "period"), tmp_path / "checkpoint"
+
+    def run(*rows):
+        query = start_window_averages(feed(*rows), description.name, averages, str(checkpoint))
+        query.awaitTermination()
+
+    early, late = NOON - minutes(600), NOON + minutes(240)
+    run(row("a", "unreadable", 1, early))
+    run(row("a", early, 1, early), row("a", early, 1, early), row("a", NOON, 2, confidence=None))
+    run(row("a", NOON, 4, NOON + minutes(1)), row("b", late, 0, NOON + minutes(1)))
+    remembered = spark.read.parquet(str(checkpoint / "recent"), recursiveFileLookup=True)
+    assert_same_rows(remembered.select("value"), [("2",), ("4",), ("0",)])
+    assert not (checkpoint / "state").exists()
+
+    run(row("a", NOON, 2, late, None), row("a", NOON, 4, late), row("a", NOON, 9, late))
+    assert_same_rows(averages.read(["window_start", "n", "avg"]), [(early, 1, 1.0), (NOON, 3, 5.0)])
+
+
+def test_recent_rows_expire_but_outlast_a_repeat_of_their_batch(spark, tmp_path):
+    memory = RecentRows(spark, str(tmp_path), "id long", 10)
+    for number, reached in enumerate((0, 10, 11, 30)):
+        memory.add(MicroBatch(None, number, ""), spark.range(number, number + 1), reached)
+    assert len(list((tmp_path / "recent").iterdir())) == 3
+    for number, expected, time in ((3, [(1,), (2,)], 11), (4, [(3,)], 30)):
+        rows, reached = memory.before(MicroBatch(None, number, ""))
+        assert_same_rows(rows, expected)
+        assert reached == time
