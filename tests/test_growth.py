@@ -78,6 +78,7 @@ def test_series_are_paired_by_stretches_and_keep_their_gaps(spark, tmp_path):
 MAIN_JOBS = [
     streams.stream_processing_clock,
     streams.snapshot_stream_job,
+    streams.backlog_catchup_run,
 ]
 
 
