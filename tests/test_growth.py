@@ -5,7 +5,13 @@ import gzip
 import pytest
 
 from tagstream.plans import files, models, quality, signals, snapshots, streams, upkeep
-from tagstream.session import TASK_ROWS_SETTING, fit_shuffles, settings, task_count
+from tagstream.session import (
+    TASK_ROWS_SETTING,
+    fit_shuffles,
+    settings,
+    task_count,
+    widened_shuffles,
+)
 from tagstream.sources.tables import PlantTables
 from tests.compare import assert_same_rows
 from tests.failures import Interrupted, fail_at
@@ -45,6 +51,18 @@ def test_a_chosen_number_of_partitions_stays(spark):
         assert task_count(spark) == 7
 
 
+def test_widening_never_narrows_shuffles_nor_overrides_a_chosen_number(session):
+    spark = session.newSession()
+    spark.conf.set(TASK_ROWS_SETTING, "10")
+    fit_shuffles(spark, 200)
+    for rows, expected in ((300, 30), (100, 20)):
+        with widened_shuffles(spark, rows):
+            assert task_count(spark) == expected
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "7")
+    with widened_shuffles(spark, 300):
+        assert task_count(spark) == 7
+
+
 def test_the_export_of_all_readings_is_packed_and_replaces_the_one_before(spark, tmp_path):
     plant = write_plant(tmp_path, tag_archive=[row("a", NOON, 1)] * 2)
     for _ in range(2):
